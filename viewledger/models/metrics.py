@@ -45,16 +45,20 @@ def age_days() -> Column:
     return F.datediff("snapshot_date", F.col("published_at").cast("date"))
 
 
+def is_trusted() -> Column:
+    """Whether a snapshot shows its own day's views: the counter is visible and it was not backfilled."""
+    return (F.col("view_count") > 0) & (F.to_date("extracted_at") == F.col("snapshot_date"))
+
+
 def with_one_day_gain(metrics: DataFrame) -> DataFrame:
     """The dated snapshots with `gain`: their daily views where those truly cover one day, else null.
 
-    That takes snapshots on consecutive days, each with a visible counter and each extracted on its
-    own date. A gap, a hidden counter or a backfill would otherwise pass for a burst of views.
+    That takes trusted snapshots on consecutive days. A gap, a hidden counter or a backfill would
+    otherwise pass for a burst of views.
     """
-    trusted = (F.col("view_count") > 0) & (F.to_date("extracted_at") == F.col("snapshot_date"))
-    was_trusted = F.lag(trusted).over(timeline("video_id", "snapshot_date"))
+    was_trusted = F.lag(is_trusted()).over(timeline("video_id", "snapshot_date"))
     return dated(metrics).withColumn(
-        "gain", F.when(trusted & was_trusted & (gap_days() == 1), F.col("daily_views"))
+        "gain", F.when(is_trusted() & was_trusted & (gap_days() == 1), F.col("daily_views"))
     )
 
 

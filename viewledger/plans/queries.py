@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from viewledger import schemas
 from viewledger.dataset import Dataset
-from viewledger.functions.parsing import with_flat_record
 from viewledger.functions.times import time_literal, utc_now
 from viewledger.models import staging
 from viewledger.operators.joins import null_safe_key
@@ -55,13 +54,6 @@ def _before_second_run(spark: SparkSession, data_dir: str, first_run_at: datetim
     return warehouse
 
 
-def loaded_records(raw: DataFrame) -> DataFrame:
-    """Raw rows with the id and view counter of each payload, for a look at what was loaded."""
-    fields = {"video_id": "string", "view_count": "string"}
-    records = with_flat_record(raw, F.col("raw_payload"), fields, "record")
-    return records.select("raw_payload", "execution_date", "source_file", "record.*")
-
-
 def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every successful run, before they land."""
     return _extraction(spark, data_dir).records
@@ -92,7 +84,7 @@ def raw_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _restored_landing(Dataset(spark, data_dir))
     warehouse = Warehouse(spark)
     load.load_partitions(warehouse, landing, landing.dates())
-    return loaded_records(warehouse.raw())
+    return load.loaded_records(warehouse.raw())
 
 
 def marts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,11 @@ def topic_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return subjects.category_performance(Dataset(spark, data_dir).metrics)
 
 
+def similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's five closest competitors by subject."""
+    return subjects.similar_channels(Dataset(spark, data_dir).staged)
+
+
 def title_term_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach and growth per word in video titles."""
     return subjects.title_term_performance(Dataset(spark, data_dir).metrics)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.measures import median_of
 from viewledger.functions.times import floor_div
 from viewledger.models.metrics import age_days, dated, gap_days, one_day_gains, with_one_day_gain
 from viewledger.operators.snapshots import having, timeline, trailing_days
@@ -68,13 +69,6 @@ def smoothed_view_velocity(metrics: DataFrame, half_life: int = HALF_LIFE_DAYS)
     return steps.select("video_id", "snapshot_date", "gap_days", bounded.alias("smoothed_views"))
 
 
-def median_of(values: Column) -> Column:
-    """The median of a short array; null if it is empty."""
-    ordered, size = F.sort_array(values), F.size(values)
-    middle = [F.get(ordered, F.floor(position / 2).cast("int")).cast("double") for position in (size - 1, size)]
-    return (middle[0] + middle[1]) / 2
-
-
 def view_spikes(metrics: DataFrame) -> DataFrame:
     """The days on which a video gained many times its median of the two weeks before."""
     before = trailing_days("video_id", "snapshot_date", -SPIKE_BASELINE_DAYS, -1)

@@ -16,12 +16,14 @@ from viewledger.operators.snapshots import having, on_newest_date
 
 def with_video(fact: DataFrame, videos: DataFrame) -> DataFrame:
     """Add each video's current title and publication time. A null id matches nothing."""
-    return fact.join(videos.select("video_id", "video_title", "published_at"), "video_id")
+    named = fact.join(videos.select("video_id", "video_title", "published_at"), "video_id")
+    return named.select(*fact.columns, "video_title", "published_at")
 
 
 def with_channel_titles(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Pair each row with every title of its channel. A null id matches nothing."""
-    return attach(rows, channels.select("channel_id", "channel_title"), ["channel_id"], "inner")
+    titled = attach(rows, channels.select("channel_id", "channel_title"), ["channel_id"], "inner")
+    return titled.select(*rows.columns, "channel_title")
 
 
 def top_videos_by_velocity(fact: DataFrame, videos: DataFrame, channels: DataFrame, k: int = 5) -> DataFrame:

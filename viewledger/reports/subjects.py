@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.models.metrics import attributed
+from viewledger.operators.neighbours import nearest_neighbours
 from viewledger.operators.ranking import exact_quantiles, value_counts
-from viewledger.operators.snapshots import on_newest_date
+from viewledger.operators.snapshots import latest_per_key, on_newest_date
 from viewledger.storage import materialize
 
 # A term is a run of Unicode letters, marks and decimal digits.
 TERM_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 TERM_MIN_VIDEOS = 3
+PEERS = 5
 
 
 def categories() -> Column:
@@ -23,6 +25,23 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0), lambda t: F.lower(t)))
 
 
+def latest_versions(staged: DataFrame, *columns: str) -> DataFrame:
+    """Each video's channel and these columns, from its newest fully keyed snapshot."""
+    versions = attributed(staged).select("video_id", "snapshot_date", "channel_id", *columns)
+    return latest_per_key(versions, ["video_id"], ["snapshot_date"])
+
+
+def similar_channels(staged: DataFrame, k: int = PEERS) -> DataFrame:
+    """Each channel's k closest competitors, by the cosine of their numbers of videos per category."""
+    profiles = (
+        latest_versions(staged, "topic_categories")
+        .select(F.col("channel_id").alias("id"), F.explode(categories()).alias("feature"))
+        .groupBy("id", "feature")
+        .agg(F.count("*").alias("value"))
+    )
+    return nearest_neighbours(profiles, k).toDF("channel_id", "place", "peer_channel_id", "similarity")
+
+
 def category_performance(metrics: DataFrame) -> DataFrame:
     """Daily views per category, in full and shared equally between a video's categories.
 

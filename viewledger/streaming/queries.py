@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.dataset import Dataset
-from viewledger.plans.queries import loaded_records
+from viewledger.plans.load import loaded_records
 from viewledger.sources.landing import LandingZone
 from viewledger.sources.payload_files import restore_files
 from viewledger.storage import new_folder
