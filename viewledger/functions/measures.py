@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ORDINARY_COUNTER = 10**12
+
 
 def clamped_gain(current: Column, previous: Column) -> Column:
     """Growth of a cumulative counter: 0 without a previous value, and 0 when the counter fell."""
@@ -23,9 +25,15 @@ def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Col
 
 
 def engagement_rate_pct(views: Column, likes: Column, comments: Column) -> Column:
-    """Likes and comments per hundred views, to four places; null when there are no views."""
-    responses = F.coalesce(likes, F.lit(0)).cast("decimal(19,0)") + F.coalesce(comments, F.lit(0))
-    return rounded_quotient(responses * F.lit(100).cast("decimal(3,0)"), views.cast("decimal(19,0)"), 4)
+    """Likes and comments per hundred views, exact to four places; null when there are no views.
+
+    Ordinary counters are divided in 64 bits. Only negative or enormous ones need the slower decimals.
+    """
+    likes, comments = F.zeroifnull(likes), F.zeroifnull(comments)
+    ordinary = (F.least(likes, comments) >= 0) & (F.greatest(views, likes, comments) < _ORDINARY_COUNTER) & (views > 0)
+    steps = F.call_function("div", (likes.cast("bigint") + comments) * 2_000_000 + views, views.cast("bigint") * 2)
+    responses = (likes.cast("decimal(19,0)") + comments) * F.lit(100).cast("decimal(3,0)")
+    return F.when(ordinary, steps / 10_000).otherwise(rounded_quotient(responses, views.cast("decimal(19,0)"), 4))
 
 
 def median_of(values: Column) -> Column:

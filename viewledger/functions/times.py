@@ -1,6 +1,6 @@
 """Times. Stored times carry no zone and mean UTC; so do the Python values here."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -18,7 +20,15 @@ def naive_utc(moment: datetime) -> datetime:
 
 
 def epoch_seconds(moment: datetime) -> int:
-    return int(naive_utc(moment).replace(tzinfo=UTC).timestamp())
+    return (naive_utc(moment) - _EPOCH) // timedelta(seconds=1)
+
+
+def to_micros(moment: datetime) -> int:
+    return (naive_utc(moment) - _EPOCH) // timedelta(microseconds=1)
+
+
+def from_micros(micros: int) -> datetime:
+    return _EPOCH + timedelta(microseconds=micros)
 
 
 def time_literal(moment: datetime) -> Column:

@@ -1,5 +1,7 @@
 """Daily metrics: cumulative counters as gains since the previous snapshot."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,12 @@ def daily_metrics(staged: DataFrame) -> DataFrame:
 
 
 def with_engagement_rate(snapshots: DataFrame) -> DataFrame:
-    return snapshots.withColumn("engagement_rate_pct", engagement_rate_pct(*map(F.col, COUNTERS)))
+    return snapshots.withColumn("engagement_rate_pct", _engagement_rate())
+
+
+@cache
+def _engagement_rate() -> Column:
+    return engagement_rate_pct(*map(F.col, COUNTERS))
 
 
 def dated(metrics: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from viewledger import schemas
 from viewledger.dataset import Dataset
+from viewledger.defaults import FIRST_RUN_AT
 from viewledger.models import history, marts, merge_replay, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.operators import merge, snapshots
-from viewledger.plans.queries import FIRST_RUN_AT
 from viewledger.schemas import COUNTERS, GAINS, SNAPSHOT_KEY
 from viewledger.warehouse import Warehouse
 

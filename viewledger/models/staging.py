@@ -1,6 +1,6 @@
 """Staging: raw JSON payloads as typed rows, one per video and day."""
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,19 @@ def classify_raw(raw: DataFrame) -> DataFrame:
     A missing field is no fault: it gives null, or 0 for a counter. A value that is there but is not
     a whole number, a date or a time is one.
     """
-    record = F.col("record")
     rows = with_flat_record(raw, F.col("raw_payload"), _PAYLOAD_FIELDS, "record")
-    rows = computed_once(rows, **{name: parse(record[name]) for name, parse in _PARSERS.items()})
+    return computed_once(rows, **_parsed_values()).select(*_classified_columns())
+
+
+# Nearly every job starts with these two sets of expressions, and building them takes a thousand calls to the JVM.
+@cache
+def _parsed_values() -> dict[str, Column]:
+    return {name: parse(F.col(f"record.{name}")) for name, parse in _PARSERS.items()}
+
+
+@cache
+def _classified_columns() -> list[Column]:
+    record = F.col("record")
 
     def unparsed(*names: str) -> Column:
         return reduce(Column.__or__, (record[name].isNotNull() & F.col(name).isNull() for name in names))
@@ -48,7 +58,7 @@ def classify_raw(raw: DataFrame) -> DataFrame:
         .when(unparsed("snapshot_date"), "bad_date")
         .when(unparsed("published_at", "extracted_at"), "bad_time")
     )
-    columns = {
+    derived = {
         "video_id": record["video_id"],
         "channel_id": record["channel_id"],
         "video_title": record["title"],
@@ -58,7 +68,8 @@ def classify_raw(raw: DataFrame) -> DataFrame:
         **{name: F.coalesce(name, F.lit(0)) for name in COUNTERS},
         "reason": reason,
     }
-    return rows.withColumns(columns).select(*schemas.STAGING, "raw_payload", "reason")
+    names = (*schemas.STAGING, "raw_payload", "reason")
+    return [derived[name].alias(name) if name in derived else F.col(name) for name in names]
 
 
 def typed_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -70,7 +81,7 @@ def typed_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         complaint = F.format_string("Unreadable record in %s: %s", "source_file", "reason")
         readable = F.when(readable, True).otherwise(F.raise_error(complaint))
-    return classify_raw(raw).where(readable).select(*schemas.STAGING)
+    return classify_raw(raw).where(readable).drop("raw_payload", "reason")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -89,3 +100,17 @@ def latest_snapshots(typed: DataFrame) -> DataFrame:
 def stage(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The staging model: typed and deduplicated."""
     return latest_snapshots(typed_rows(raw, strict))
+
+
+def snapshot_month() -> Column:
+    return F.trunc("snapshot_date", "month")
+
+
+def month_ends(staged: DataFrame) -> DataFrame:
+    """A video's last snapshot of each month under each channel, channel title and publication time it had.
+
+    This thirtieth of the rows gives the same dimensions as all of them, and the same gains for later months.
+    """
+    snapshots = staged.select(*schemas.SNAPSHOT, snapshot_month().alias("month"))
+    described_as = ["video_id", "channel_id", "channel_title", "published_at"]
+    return latest_per_key(snapshots, [*described_as, "month"], ["snapshot_date"])

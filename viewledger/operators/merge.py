@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import null_safe_key
-from viewledger.operators.snapshots import latest_per_key, newest
+from viewledger.operators.snapshots import newest
 from viewledger.storage import Table, materialize, scratch_scope
 
 LOOKBACK_DAYS = 2
@@ -73,15 +73,3 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> list:
         if most_copies:
             table.replace_partitions(merge_rows(table.read().where(is_among(partition, most_copies)), source, keys))
     return list(most_copies)
-
-
-def upsert_latest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Merge rows into a stored table so that each key keeps its greatest row, whichever came first.
-
-    The rows are read twice, so they should be cheap to read.
-    """
-    (partition,) = table.partition_by
-    touched = partitions_of(rows, partition)
-    if touched:
-        contenders = table.read().where(is_among(partition, touched)).unionByName(rows)
-        table.replace_partitions(latest_per_key(contenders, keys, order))

@@ -17,7 +17,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     that uses the result several times scans its input once.
     """
     winner = F.max(precedence(rows.columns, order)).alias("winner")
-    return rows.groupBy(*keys).agg(winner).select("winner.*").select(*rows.columns)
+    # The aggregate sorts by its keys. With their hash in front, the sort seldom has to look at a row.
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys)
+    return grouped.agg(winner).select(*(f"winner.{name}" for name in rows.columns))
 
 
 def precedence(columns: Sequence[str], order: Sequence[str]) -> Column:
@@ -37,7 +39,8 @@ def trailing_days(key: str, day: str, first: int, last: int) -> WindowSpec:
 
 def with_previous(rows: DataFrame, key: str, day: str, columns: Sequence[str]) -> DataFrame:
     """Add `previous_<column>` from the entity's nearest earlier snapshot, however old."""
-    return rows.withColumns({f"previous_{name}": F.lag(name).over(timeline(key, day)) for name in columns})
+    in_order = timeline(key, day)
+    return rows.withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in columns})
 
 
 def with_gains(rows: DataFrame, gains: Mapping[str, str]) -> DataFrame:

@@ -55,7 +55,7 @@ def extract_snapshots(
     details = batches.groupBy(*WALK).agg(
         F.bool_and("sound").alias("hydrated"), F.sum(F.array_size("items")).alias("records")
     )
-    runs = _summarise(attach(entries, listings.join(details, list(WALK), "left"), WALK))
+    runs = materialize(_summarise(attach(entries, listings.join(details, list(WALK), "left"), WALK)))
 
     succeeded = runs.where(F.col("status") == "SUCCESS").select(*RUN)
     wanted = attach(entries, succeeded, RUN, "left_semi").select("config_path", *WALK)
@@ -68,12 +68,12 @@ def land_extraction(extraction: Extraction, landing: LandingZone, now: datetime
     # The time, then a hash of the roster's path, keeps apart runs that start in the same second.
     roster_digits = F.lpad(F.conv(F.hex(F.xxhash64("config_path")), 16, 10), 20, "0")
     number = F.concat(F.lit(str(epoch_seconds(now or utc_now()))), roster_digits)
-    payloads = landing.land_payloads(extraction.records, F.col("execution_date"), number, list(schemas.RECORD))
+    record = F.struct(*schemas.RECORD).alias("record")
+    dates = landing.land_payloads(extraction.records.select("execution_date", number.alias("payload"), record))
     return (
         extraction.runs.withColumn("payload", number)
-        .join(payloads.drop("records"), list(PAYLOAD), "left")
-        .fillna(0, ["bytes"])
-        .select(*extraction.runs.columns, "payload", "bytes", "location")
+        .join(landing.payloads(dates), list(PAYLOAD), "left")
+        .select(*extraction.runs.columns, "payload", F.zeroifnull("bytes").alias("bytes"), "location")
     )
 
 

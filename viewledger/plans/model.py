@@ -1,10 +1,6 @@
-"""The modelling job: from the raw table to stored staging, both dimensions and the fact.
+"""The modelling job: from the raw table to staging, both dimensions and the fact."""
 
-Parsing JSON is the costliest step, so staging is stored and a run parses only the loads since the last
-one. The marts then read a few typed columns of it.
-"""
-
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,81 +8,52 @@ from pyspark.sql import functions as F
 
 from viewledger import schemas
 from viewledger.concurrency import side_by_side
-from viewledger.functions.times import time_literal, utc_now
-from viewledger.models import marts, staging
-from viewledger.operators.merge import compare_rows, is_among, partitions_of, upsert, upsert_latest, within_lookback
+from viewledger.functions.times import time_literal, to_micros, utc_now
+from viewledger.models import marts
+from viewledger.models.metrics import daily_metrics
+from viewledger.operators.merge import LOOKBACK_DAYS, compare_rows, upsert
+from viewledger.plans.stage import condense_history, history_from, refresh_staging
 from viewledger.schemas import SNAPSHOT_KEY
 from viewledger.storage import materialize, scratch_scope
-from viewledger.warehouse import Warehouse, newest_ingestion
+from viewledger.warehouse import Warehouse
 
 
 def run_models(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:
     """Bring every layer up to date. `full_refresh` rebuilds them all, which also corrects old dates."""
     refresh_staging(warehouse, full_refresh)
-    publish_views(warehouse)
+    if not full_refresh:
+        condense_history(warehouse, reopened_from(warehouse) or date.min)
     side_by_side(
         warehouse.spark,
         partial(refresh_fact, warehouse, full_refresh, now),
         partial(refresh_dimensions, warehouse),
+        partial(publish_views, warehouse),
     )
 
 
-def refresh_staging(warehouse: Warehouse, full_refresh: bool = False, before: datetime | None = None) -> None:
-    """Stage the loads that are new, optionally only those `before` a time, and set unreadable rows aside.
-
-    The mark of how far staging has got is withdrawn while it is written. If a run dies then, the next
-    one stages everything again rather than trust a table that may be partly replaced.
-    """
-    since = None if full_refresh else warehouse.staged_through
-    raw = warehouse.raw(after=since, before=before)
-    newest = newest_ingestion(raw)
-    if since is not None and newest is None:
-        return
-    warehouse.staged_through = None
-    if since is None:
-        rejects = staging.rejected_rows(raw).withColumn("batch", F.lit("initial"))
-        side_by_side(
-            warehouse.spark,
-            partial(warehouse.staging.replace, staging.stage(raw)),
-            partial(warehouse.rejects.replace, rejects),
-        )
-    else:
-        with scratch_scope(warehouse.spark):
-            stage_batch(warehouse, raw, f"after-{since:%Y%m%d%H%M%S%f}")
-    warehouse.staged_through = newest
-
-
-def stage_batch(warehouse: Warehouse, raw: DataFrame, batch: str) -> DataFrame:
-    """Merge raw rows into stored staging and return their typed form. Repeating a batch is harmless."""
-    rows = materialize(
-        staging.classify_raw(raw).withColumn("raw_payload", F.when(F.col("reason").isNotNull(), F.col("raw_payload"))),
-        warehouse.spark,
-    )
-    typed = rows.where(F.col("reason").isNull()).select(*schemas.STAGING)
-    rejects = rows.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
-    side_by_side(
-        warehouse.spark,
-        partial(upsert_latest, warehouse.staging, typed, SNAPSHOT_KEY, staging.LOAD_ORDER),
-        partial(warehouse.rejects.replace_partitions, rejects),
-    )
-    return typed
-
-
 def publish_views(warehouse: Warehouse) -> None:
     """Offer staging and the daily metrics to SQL as `stg_videos` and `daily_video_metrics`."""
-    warehouse.staging.read().createOrReplaceTempView("stg_videos")
-    warehouse.metrics().select(*schemas.DAILY_METRICS).createOrReplaceTempView("daily_video_metrics")
+    staged = warehouse.staging.read()
+    staged.createOrReplaceTempView("stg_videos")
+    daily_metrics(staged).select(*schemas.DAILY_METRICS).createOrReplaceTempView("daily_video_metrics")
 
 
 def refresh_dimensions(warehouse: Warehouse) -> None:
-    staged = warehouse.staging.read()
+    """Replace both dimensions."""
+    snapshots = history_from(warehouse, date.max)
     side_by_side(
         warehouse.spark,
-        partial(warehouse.dim_videos.replace, marts.video_dimension(staged)),
-        partial(warehouse.dim_channels.replace, marts.channel_dimension(staged)),
+        partial(warehouse.dim_videos.replace, marts.video_dimension(snapshots)),
+        partial(warehouse.dim_channels.replace, marts.channel_dimension(snapshots)),
     )
 
 
+def reopened_from(warehouse: Warehouse) -> date | None:
+    """The first date that a merge reopens, counted back from the fact's newest; None if it has no dated row."""
+    dates = warehouse.fact.dates()
+    return date.fromordinal(max(dates[-1].toordinal() - LOOKBACK_DAYS, 1)) if dates else None
+
+
 def refresh_fact(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:
     """Build the fact, or merge into it the dates that the lookback reopens.
 
@@ -94,9 +61,9 @@ def refresh_fact(warehouse: Warehouse, full_refresh: bool = False, now: datetime
     counts as the previous one for the days after it.
     """
     if full_refresh or not warehouse.fact.exists():
-        warehouse.fact.replace(stamped(marts.fact_rows(warehouse.metrics()), now))
+        warehouse.fact.replace(stamped(_facts_from(warehouse, None), now))
     else:
-        upsert(warehouse.fact, stamped(_reopened_facts(warehouse), now), SNAPSHOT_KEY)
+        upsert(warehouse.fact, stamped(_facts_from(warehouse, reopened_from(warehouse)), now), SNAPSHOT_KEY)
 
 
 def refresh_fact_with_feed(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
@@ -105,13 +72,12 @@ def refresh_fact_with_feed(warehouse: Warehouse, now: datetime | None = None) ->
     They are first added to the table `fact_changes`, in a partition for the run. A run that dies in
     between publishes them again, which consumers that upsert do not notice.
     """
-    now = now or utc_now()
-    run = f"{now:%Y%m%d%H%M%S%f}"
+    now, first = now or utc_now(), reopened_from(warehouse)
+    run = to_micros(now)
     with scratch_scope(warehouse.spark):
-        source = materialize(_reopened_facts(warehouse))
-        stored = warehouse.facts().where(is_among("snapshot_date", partitions_of(source, "snapshot_date")))
-        changes = differences(stored, source, "old")
-        feed = warehouse.table("fact_changes", {**dict(changes.dtypes), "run": "string"}, ["run"])
+        source = materialize(_facts_from(warehouse, first))
+        changes = differences(_dated_from(warehouse.facts(), first), source, "old")
+        feed = warehouse.table("fact_changes", {**dict(changes.dtypes), "run": "bigint"}, ["run"])
         feed.replace_partitions(changes.withColumn("run", F.lit(run)))
         upsert(warehouse.fact, stamped(source, now), SNAPSHOT_KEY)
     return feed.read().where(F.col("run") == run).drop("run")
@@ -129,5 +95,9 @@ def stamped(facts: DataFrame, now: datetime | None = None) -> DataFrame:
     return facts.withColumn("updated_at", time_literal(now or utc_now()))
 
 
-def _reopened_facts(warehouse: Warehouse) -> DataFrame:
-    return marts.fact_rows(within_lookback(warehouse.metrics(), warehouse.fact.read()))
+def _facts_from(warehouse: Warehouse, first: date | None) -> DataFrame:
+    return marts.fact_rows(_dated_from(daily_metrics(history_from(warehouse, first or date.min)), first))
+
+
+def _dated_from(rows: DataFrame, first: date | None) -> DataFrame:
+    return rows if first is None else rows.where(F.col("snapshot_date") >= first)

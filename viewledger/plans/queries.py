@@ -10,23 +10,20 @@ from pyspark.sql import functions as F
 
 from viewledger import schemas
 from viewledger.dataset import Dataset
+from viewledger.defaults import CHECKED_ON, FIRST_RUN_AT
 from viewledger.functions.times import time_literal, utc_now
 from viewledger.models import staging
 from viewledger.operators.joins import null_safe_key
 from viewledger.operators.merge import compare_rows
 from viewledger.operators.snapshots import union_batches
-from viewledger.plans import check, extract, load, model, upkeep
+from viewledger.plans import check, extract, load, model, stage, upkeep
 from viewledger.plans.daily import DailyJob
 from viewledger.schemas import SNAPSHOT_KEY
 from viewledger.sources import payload_files
 from viewledger.sources.landing import PAYLOAD, LandingZone
-from viewledger.storage import materialize, new_folder
+from viewledger.storage import new_folder
 from viewledger.warehouse import Warehouse
 
-# The first of two modelling runs sees only the loads before this time.
-FIRST_RUN_AT = datetime(2026, 9, 28)
-CHECKED_ON = date(2026, 10, 4)
-
 
 def _extraction(spark: SparkSession, data_dir: str) -> extract.Extraction:
     data = Dataset(spark, data_dir)
@@ -48,9 +45,9 @@ def _built_warehouse(data: Dataset) -> Warehouse:
 def _before_second_run(spark: SparkSession, data_dir: str, first_run_at: datetime) -> Warehouse:
     """A warehouse whose fact dates from the first run, while staging holds all loads."""
     warehouse = Warehouse(spark, history=Dataset(spark, data_dir).raw)
-    model.refresh_staging(warehouse, before=first_run_at)
+    stage.refresh_staging(warehouse, before=first_run_at)
     model.refresh_fact(warehouse)
-    model.refresh_staging(warehouse)
+    stage.refresh_staging(warehouse)
     return warehouse
 
 
@@ -74,8 +71,7 @@ def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_lineage(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The records of the sound landed files with their lineage; the date is null off the layout."""
-    decoded = materialize(payload_files.decode_files(Dataset(spark, data_dir).landed_files))
-    records = payload_files.sound_records(decoded)
+    records = payload_files.sound_records(Dataset(spark, data_dir).landed_files)
     return load.with_lineage(records, time_literal(now or utc_now())).select(*schemas.RAW)
 
 
@@ -95,7 +91,7 @@ def marts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two views and store the two dimensions; return the number of rows of each."""
     warehouse = Warehouse(spark, history=Dataset(spark, data_dir).raw)
-    model.refresh_staging(warehouse)
+    stage.refresh_staging(warehouse)
     model.publish_views(warehouse)
     model.refresh_dimensions(warehouse)
     layers = {

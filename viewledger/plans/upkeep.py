@@ -9,7 +9,8 @@ from viewledger import schemas
 from viewledger.models import marts
 from viewledger.operators.merge import upsert
 from viewledger.plans.load import Load, load_partitions
-from viewledger.plans.model import differences, refresh_staging, run_models, stamped
+from viewledger.plans.model import differences, run_models, stamped
+from viewledger.plans.stage import refresh_staging
 from viewledger.reports.star import star_export
 from viewledger.schemas import SNAPSHOT_KEY
 from viewledger.sources.landing import LandingZone

@@ -5,13 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.dataset import Dataset
+from viewledger.defaults import CHECKED_ON, FIRST_RUN_AT, WATCHED_FROM, WATCHED_UNTIL
 from viewledger.models import marts, staging
-from viewledger.plans.queries import CHECKED_ON, FIRST_RUN_AT
 from viewledger.quality import checks, coverage, freshness, loads
 
-WATCHED_FROM = datetime(2026, 9, 1)
-WATCHED_UNTIL = datetime(2026, 10, 8)
-
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the fact, and the repeated channel ids that multiply report rows."""

@@ -63,7 +63,8 @@ STAGING = {
     **LINEAGE,
 }
 
-DAILY_METRICS = {
+# The part of a staged row that the marts are built from.
+SNAPSHOT = {
     "video_id": "string",
     "channel_id": "string",
     "video_title": "string",
@@ -73,12 +74,10 @@ DAILY_METRICS = {
     "view_count": "bigint",
     "like_count": "bigint",
     "comment_count": "bigint",
-    "daily_views": "bigint",
-    "daily_likes": "bigint",
-    "daily_comments": "bigint",
-    "engagement_rate_pct": "double",
 }
 
+DAILY_METRICS = {**SNAPSHOT, **dict.fromkeys(GAINS, "bigint"), "engagement_rate_pct": "double"}
+
 DIM_VIDEOS = {
     "video_id": "string",
     "channel_id": "string",

@@ -12,28 +12,45 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+ONE_MACHINE_SETTINGS = {
+    # Compressed JSON text expands tenfold, so even small inputs are worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a local disk is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+# Batch work wants throughput rather than short pauses. Huge pages are ignored where there are none.
+BATCH_JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results and skew handling depend on."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply the settings that results and skew handling depend on; on one machine, also tune what is unset."""
+    settings = dict(REQUIRED_SETTINGS)
+    if is_local(spark):
+        settings |= {key: spark.conf.get(key, value) for key, value in ONE_MACHINE_SETTINGS.items()}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session sized for one machine. On a cluster, pass your own session to `configure`."""
-    sized_for_one_machine = {
+    at_start = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": f"{BATCH_JVM_OPTIONS} -Xms{memory}",
         "spark.sql.shuffle.partitions": str(cores),
-        # Compressed JSON text expands tenfold, so even small files are worth spreading over the cores.
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.sql.codegen.cache.maxEntries": "4096",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("viewledger")
-    spark = builder.config(map=sized_for_one_machine | (settings or {})).getOrCreate()
+    spark = builder.config(map=at_start | (settings or {})).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)

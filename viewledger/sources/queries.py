@@ -3,16 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewledger import schemas
 from viewledger.dataset import Dataset
+from viewledger.defaults import RECENT_UPLOADS_SINCE
 from viewledger.operators.snapshots import union_batches
 from viewledger.sources import discovery, payload_files, responses
 from viewledger.sources.landing import LandingZone
-from viewledger.storage import materialize, new_folder
-
-RECENT_UPLOADS_SINCE = datetime(2026, 1, 1)
+from viewledger.storage import new_folder
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +97,5 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of every record in the sound landed files, whatever their path."""
-    decoded = materialize(payload_files.decode_files(Dataset(spark, data_dir).landed_files))
-    return payload_files.sound_records(decoded).select(F.col("object_key").alias("source_file"), "raw_payload")
+    records = payload_files.sound_records(Dataset(spark, data_dir).landed_files)
+    return records.withColumnRenamed("object_key", "source_file")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,8 +170,12 @@ def detail_answers(video_calls: DataFrame) -> DataFrame:
             "extracted_at": F.date_format("called_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"),
         }
     )
-    items = F.coalesce(F.transform("answer.items", _flat_record), F.array())
-    return stamped.select(*schemas.DETAIL_REQUEST, "call_id", items.alias("items"))
+    return stamped.select(*schemas.DETAIL_REQUEST, "call_id", _flat_records().alias("items"))
+
+
+@cache
+def _flat_records() -> Column:
+    return F.coalesce(F.transform("answer.items", _flat_record), F.array())
 
 
 def _flat_record(item: Column) -> Column:

@@ -1,16 +1,20 @@
 """Parquet tables and intermediate results on storage that all executors share."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.functions.parsing import DATE_PATTERN
 from viewledger.schemas import Columns, ddl
+from viewledger.session import is_local
 
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -19,8 +23,7 @@ class Folder:
     """Metadata operations below one folder, on whichever file system Spark uses for it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(root).toString()
@@ -31,11 +34,21 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._at(relative))
 
-    def names(self, relative: str = "") -> list[str]:
-        """List the entries of a folder; a missing folder has none."""
-        if not self.exists(relative):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(relative)))
+    def matching(self, pattern: str) -> list[str]:
+        """The last part of each path that matches a glob."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern)) or ()]
+
+    def dates(self, prefix: str) -> list[date]:
+        """The valid dates of the entries named `<prefix>=<date>`, oldest first."""
+        texts = (name.partition("=")[2] for name in self.matching(f"{prefix}=*"))
+        return sorted(filter(None, map(_as_date, texts)))
+
+    def empty_files(self, relative: str) -> Iterator[str]:
+        """The files of no bytes below a folder, hidden ones aside."""
+        for entry in self._files.listStatus(self._at(relative)):
+            is_folder = entry.isDirectory()
+            if (is_folder or not entry.getLen()) and not (name := entry.getPath().getName()).startswith(("_", ".")):
+                yield from self.empty_files(f"{relative}/{name}") if is_folder else [f"{relative}/{name}"]
 
     def make(self, relative: str = "") -> None:
         self._files.mkdirs(self._at(relative))
@@ -95,6 +108,10 @@ class Table:
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 
+    def dates(self) -> list[date]:
+        """The dates that a table split by date has rows for, oldest first. No file is opened."""
+        return Folder(self.spark, self.path).dates(self.partition_by[0])
+
     def read(self) -> DataFrame:
         """Read the files that are there now; a table never written is empty."""
         if not self.exists():
@@ -118,8 +135,7 @@ class Table:
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
-    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{ddl(columns)}>>"))).limit(0)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -128,7 +144,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="viewledger-"))
     return context.getCheckpointDir()
@@ -167,5 +183,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _as_date(text: str) -> date | None:
+    try:
+        return date.fromisoformat(text) if re.fullmatch(DATE_PATTERN, text) else None
+    except ValueError:
+        return None
+
+
 def _unique(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"

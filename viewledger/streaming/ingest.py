@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.times import time_literal
-from viewledger.plans.load import with_lineage
+from viewledger.plans.load import load_files
 from viewledger.sources.landing import LandingZone, key_date
-from viewledger.sources.payload_files import decode_files, sound_records
-from viewledger.storage import materialize
 from viewledger.streaming.runner import start_stream
 from viewledger.warehouse import Warehouse
 
@@ -16,19 +14,15 @@ from viewledger.warehouse import Warehouse
 def start_ingest(warehouse: Warehouse, landing: LandingZone, every: str | None = None) -> StreamingQuery:
     """Append new files to the raw table. A damaged file is quarantined and holds up no other.
 
-    A batch's time is part of the checkpoint. It becomes `ingested_at`, which names the load's partitions,
-    so a batch that is run again overwrites its own rows.
+    A batch's time is part of the checkpoint. It becomes `ingested_at`, which names the load, so a batch
+    that is run again adds only the dates that it had not added yet.
     """
     files = landing.file_stream().where(key_date(F.col("object_key")).isNotNull())
 
     def load(batch: DataFrame, _: int) -> None:
         first = batch.select("batch_time").first()
-        if first is None:
-            return
-        ingested_at = time_literal(first.batch_time)
-        decoded = materialize(decode_files(batch), warehouse.spark)
-        warehouse.append_raw(with_lineage(sound_records(decoded), ingested_at))
-        warehouse.quarantine_files(with_lineage(decoded.where(F.col("problem").isNotNull()), ingested_at))
+        if first is not None:
+            load_files(warehouse, batch, time_literal(first.batch_time), whole_dates=False)
 
     timed = files.withColumn("batch_time", F.current_timestamp().cast("timestamp_ntz"))
     return start_stream(warehouse, "ingest", timed, load, every)

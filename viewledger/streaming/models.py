@@ -5,6 +5,8 @@ themselves: what a batch changes follows from its keys and from staging, never f
 batch that died halfway is simply run again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,8 @@ from viewledger.operators.joins import null_safe_key
 from viewledger.operators.merge import is_among, upsert
 from viewledger.operators.ranking import top_per_group
 from viewledger.operators.snapshots import timeline
-from viewledger.plans.model import stage_batch, stamped
+from viewledger.plans.model import stamped
+from viewledger.plans.stage import Batch, condense_history, history_from, stage_batch
 from viewledger.reports.videos import CHART_SIZE, fastest_first
 from viewledger.schemas import SNAPSHOT_KEY
 from viewledger.storage import Table
@@ -59,15 +62,17 @@ def start_leaderboard(warehouse: Warehouse, raw: DataFrame, every: str | None =
     return start_stream(warehouse, "leaderboard", raw, write, every)
 
 
-def _stage(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> DataFrame:
+def _stage(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> Batch:
     return stage_batch(warehouse, raw, f"stream-{batch_id}")
 
 
-def _correct_fact(warehouse: Warehouse, typed: DataFrame) -> list:
+def _correct_fact(warehouse: Warehouse, batch: Batch) -> list:
     """Recompute the batch's snapshots and the one after each; return the dates that were rewritten."""
+    first = min(filter(None, batch.dates), default=date.min)
+    condense_history(warehouse, first)
     video = null_safe_key(["video_id"])
-    arrivals = typed.groupBy(video.alias("video")).agg(F.collect_set(F.struct("snapshot_date")).alias("dates"))
-    history = warehouse.staging.read().join(arrivals, video == F.col("video"))
+    arrivals = batch.typed.groupBy(video.alias("video")).agg(F.collect_set(F.struct("snapshot_date")).alias("dates"))
+    history = history_from(warehouse, first).join(arrivals, video == F.col("video"))
     arrived = history.withColumn("arrived", F.array_contains("dates", F.struct("snapshot_date")))
     follows_arrival = F.lag("arrived", default=False).over(timeline("video_id", "snapshot_date"))
     affected = daily_metrics(arrived).withColumn("affected", F.col("arrived") | follows_arrival).where("affected")

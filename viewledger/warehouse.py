@@ -1,20 +1,22 @@
 """The stored tables, all below one folder."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schemas
-from viewledger.functions.times import epoch_micros, time_literal
+from viewledger.functions.times import epoch_micros, from_micros, time_literal, to_micros
 from viewledger.models.metrics import daily_metrics
 from viewledger.schemas import Columns
 from viewledger.session import configure
 from viewledger.storage import Folder, Table, new_folder
 
-_STAGING_MARK = "stg_videos.loaded_through"
+_RAW = "raw_videos"
+# A load is named by its `ingested_at` in microseconds.
+_LOAD_ID = {"load_id": "bigint"}
 
 
 class Warehouse:
@@ -28,10 +30,11 @@ class Warehouse:
         self.spark = configure(spark)
         self.folder = Folder(spark, root or new_folder(spark, "warehouse"))
         self._history = history
-        self._loads = self.table("raw_videos", {**schemas.RAW, "load_id": "bigint"}, ["execution_date", "load_id"])
-        self.unsound_files = self.table("unsound_files", {**schemas.UNSOUND_FILES, "load_id": "bigint"}, ["load_id"])
-        self.rejects = self.table("staging_rejects", {**schemas.REJECTS, "batch": "string"}, ["batch"])
+        self._loads = self.table(_RAW, schemas.RAW | _LOAD_ID, ["execution_date", "load_id"])
+        self.unsound_files = self.table("unsound_files", schemas.UNSOUND_FILES | _LOAD_ID, ["load_id"])
+        self.rejects = self.table("staging_rejects", schemas.REJECTS | {"batch": "string"}, ["batch"])
         self.staging = self.table("stg_videos", schemas.STAGING, ["snapshot_date"])
+        self.month_ends = self.table("stg_month_ends", schemas.SNAPSHOT | {"month": "date"}, ["month"])
         self.dim_videos = self.table("dim_videos", schemas.DIM_VIDEOS)
         self.dim_channels = self.table("dim_channels", schemas.DIM_CHANNELS)
         self.fact = self.table("fct_daily_video_performance", schemas.STORED_FACT, ["snapshot_date"])
@@ -45,18 +48,23 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def append_raw(self, rows: DataFrame) -> None:
-        """Add loads to the raw table. Each has its own partition, so writing one again adds nothing."""
-        self._loads.replace_partitions(_with_load_id(rows))
+    def publish_load(self, pending: str, execution_date: date, ingested_at: datetime) -> None:
+        """Add a finished subfolder of raw rows to the raw table by one rename. A load is only added once."""
+        day = f"{_RAW}/execution_date={execution_date}"
+        load = f"{day}/load_id={to_micros(ingested_at)}"
+        if not self.folder.exists(load):
+            self.folder.make(day)
+            self.folder.move(pending, load)
 
     def quarantine_files(self, files: DataFrame) -> None:
-        self.unsound_files.replace_partitions(_with_load_id(files))
+        """Record the damaged files of loads. Recording a load again adds nothing."""
+        self.unsound_files.replace_partitions(files.withColumn("load_id", epoch_micros(F.col("ingested_at"))))
 
     def raw(self, after: datetime | None = None, before: datetime | None = None) -> DataFrame:
         """The raw rows ingested strictly between two times. Earlier loads are not read at all."""
         rows = self._loads.read()
         if after is not None:
-            rows = rows.where(F.col("load_id") > epoch_micros(time_literal(after)))
+            rows = rows.where(F.col("load_id") > to_micros(after))
         rows = rows.drop("load_id")
         if self._history is not None and after is None:
             rows = rows.unionByName(self._history)
@@ -64,19 +72,14 @@ class Warehouse:
             rows = rows.unionByName(self._history.where(F.col("ingested_at") > time_literal(after)))
         return rows if before is None else rows.where(F.col("ingested_at") < time_literal(before))
 
+    def newest_load(self) -> datetime | None:
+        """The raw table's greatest `ingested_at`. Folder names give it for all but adopted rows."""
+        loads = [from_micros(int(name.partition("=")[2])) for name in self.folder.matching(f"{_RAW}/*/load_id=*")]
+        return max(filter(None, [*loads, self._history_end]), default=None)
+
     @cached_property
     def _history_end(self) -> datetime | None:
-        return None if self._history is None else newest_ingestion(self._history)
-
-    @property
-    def staged_through(self) -> datetime | None:
-        """The newest load that staging is known to hold in full."""
-        mark = self.folder.read_text(_STAGING_MARK)
-        return datetime.fromisoformat(mark) if mark else None
-
-    @staged_through.setter
-    def staged_through(self, moment: datetime | None) -> None:
-        self.folder.write_text(_STAGING_MARK, moment.isoformat() if moment else "")
+        return None if self._history is None else self._history.agg(F.max("ingested_at")).first()[0]
 
     def metrics(self) -> DataFrame:
         """The daily metrics of the stored staging table."""
@@ -85,11 +88,3 @@ class Warehouse:
     def facts(self) -> DataFrame:
         """The stored fact without its audit time."""
         return self.fact.read().drop("updated_at")
-
-
-def newest_ingestion(raw: DataFrame) -> datetime | None:
-    return raw.agg(F.max("ingested_at")).first()[0]
-
-
-def _with_load_id(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("load_id", epoch_micros(F.col("ingested_at")))
