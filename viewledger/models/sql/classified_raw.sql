@@ -30,7 +30,8 @@ SELECT
     coalesce(typed_views, 0) AS view_count,
     coalesce(typed_likes, 0) AS like_count,
     coalesce(typed_comments, 0) AS comment_count,
-    CASE WHEN json_type(doc, '$.topic_categories') = 'ARRAY' THEN doc ->> '$.topic_categories[*]' END AS topic_categories,
+    CASE WHEN json_type(doc, '$.topic_categories') = 'ARRAY'
+        THEN doc ->> '$.topic_categories[*]' END AS topic_categories,
     snapshot_date, extracted_at, execution_date, ingested_at, source_file, raw_payload,
     CASE
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'not_object'

@@ -25,6 +25,7 @@ from viewledger.operators.ranking import top_per_group
 from viewledger.storage import materialize
 
 TILE_SIZE = 2_048
+_TILE_COLUMNS = ("id", "features", "weights", "is_candidate", "to_beat")
 _MATCHES = "id string, peer string, similarity double"
 
 
@@ -85,9 +86,11 @@ def _nearby_tiles(postings: DataFrame, tile_size: int) -> DataFrame:
         return F.aggregate(F.zip_with("features", "weights", term), F.lit(0.0), lambda total, x: total + x) > 0
 
     planes = F.sequence(F.lit(1), F.ceil(F.log2(F.col("members") / tile_size)))
-    cells = postings.withColumn("cell", F.xxhash64("feature", F.when(F.col("members").isNotNull(), F.transform(planes, side))))
+    sides = F.when(F.col("members").isNotNull(), F.transform(planes, side))
+    cells = postings.withColumn("cell", F.xxhash64("feature", sides))
     parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    return attach(cells, parts, ["cell"]).withColumn("tile", F.xxhash64("cell", F.pmod(F.xxhash64("id", "cell"), "parts")))
+    part = F.pmod(F.xxhash64("id", "cell"), "parts")
+    return attach(cells, parts, ["cell"]).withColumn("tile", F.xxhash64("cell", part))
 
 
 def _standing(best: DataFrame, in_long_lists: DataFrame, k: int, quality: float) -> DataFrame:
@@ -134,9 +137,6 @@ def _whole_list_tiles(in_long_lists: DataFrame, unsettled: DataFrame, tile_size:
     return placed(seekers, "rows", "columns").unionByName(placed(candidates, "columns", "rows"))
 
 
-_TILE_COLUMNS = ("id", "features", "weights", "is_candidate", "to_beat")
-
-
 def _search(tiles: DataFrame, k: int) -> DataFrame:
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile, k)
@@ -146,7 +146,8 @@ def _search(tiles: DataFrame, k: int) -> DataFrame:
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     distinct = matches.groupBy("id", "peer").agg(F.max("similarity").alias("similarity"))
-    return top_per_group(distinct, ["id"], [F.desc("similarity"), "peer"], k).select("id", "place", "peer", "similarity")
+    placed = top_per_group(distinct, ["id"], [F.desc("similarity"), "peer"], k)
+    return placed.select("id", "place", "peer", "similarity")
 
 
 def _sum(values: Column) -> Column:
@@ -176,9 +177,8 @@ def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     top = np.argsort(-similarity, axis=1) if len(candidates) <= k else np.argpartition(-similarity, k, axis=1)[:, :k]
     scores = np.take_along_axis(similarity, top, axis=1)
     seeker, place = np.nonzero(scores > to_beat[seekers, None])
-    return pa.table(
-        {"id": ids.take(seekers[seeker]), "peer": ids.take(candidates[top[seeker, place]]), "similarity": scores[seeker, place]}
-    )
+    peers = ids.take(candidates[top[seeker, place]])
+    return pa.table({"id": ids.take(seekers[seeker]), "peer": peers, "similarity": scores[seeker, place]})
 
 
 # Task code travels with the job, so executors need not have this package installed.

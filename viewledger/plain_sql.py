@@ -8,7 +8,7 @@ way, with no regard for scale. In a statement, `{name}` stands for another one a
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _SUBQUERY = re.compile(r"\{([a-z_]+)(?: over ([a-z_]+))?\}")
 
 
@@ -20,4 +20,4 @@ def plain_sql(name: str) -> str:
         text = plain_sql(statement)
         return f"(\n{text.replace('FROM raw_videos', f'FROM ({plain_sql(raw)})') if raw else text})"
 
-    return _SUBQUERY.sub(expand, _FILES[name].read_text(encoding="utf-8"))
+    return _SUBQUERY.sub(expand, STATEMENTS[name].read_text(encoding="utf-8"))

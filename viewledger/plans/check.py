@@ -1,5 +1,6 @@
 """The check job: the quality gate on the stored marts. It only reads them."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from viewledger.quality.checks import quality_gate
 from viewledger.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class ChecksFailed(RuntimeError):
     """At least one check found offending rows."""
@@ -29,9 +32,12 @@ class CheckReport:
 
 
 def check_results(warehouse: Warehouse, today: date) -> DataFrame:
+    """One row per check, with its number of `failures`."""
     return quality_gate(warehouse.fact.read(), warehouse.dim_videos.read(), warehouse.dim_channels.read(), today)
 
 
 def run_checks(warehouse: Warehouse, today: date) -> CheckReport:
     """Run all checks, whichever of them fail."""
-    return CheckReport({row.check_name: row.failures for row in check_results(warehouse, today).collect()})
+    report = CheckReport({row.check_name: row.failures for row in check_results(warehouse, today).collect()})
+    log.log(logging.INFO if report.passed else logging.WARNING, "Check failures on %s: %s", today, report.failures)
+    return report

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.plans.check import CheckReport, run_checks
-from viewledger.plans.extract import extract_snapshots, land_extraction
+from viewledger.plans.extract import extract_snapshots, land_extraction, raise_if_failed
 from viewledger.plans.load import Load, load_partition
 from viewledger.plans.model import run_models
 from viewledger.sources.landing import LandingZone
@@ -36,6 +36,13 @@ class DailyReport:
     load: Load | None
     checks: CheckReport | None
 
+    def raise_if_failed(self) -> None:
+        """Raise if a roster's run or a check failed, neither of which stops the daily run itself."""
+        if self.runs is not None:
+            raise_if_failed(self.runs)
+        if self.checks is not None:
+            self.checks.raise_if_failed()
+
 
 @dataclass(frozen=True)
 class DailyJob:
@@ -54,6 +61,8 @@ class DailyJob:
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
+        if "extract" in stages and (self.rosters is None or self.service is None):
+            raise ValueError("The extract stage needs rosters and a service")
         actions = {
             "extract": lambda: self._extract(execution_date),
             "load": lambda: load_partition(self.warehouse, self.landing, execution_date),

@@ -34,10 +34,11 @@ class ExtractionError(RuntimeError):
 
 @dataclass(frozen=True)
 class Extraction:
-    """One row per run in `runs`, and the `records` of the successful ones with their run."""
+    """One row per run in `runs`, the `records` of the successful ones, and the entries that are `failures`."""
 
     runs: DataFrame
     records: DataFrame
+    failures: DataFrame
 
 
 def extract_snapshots(
@@ -55,12 +56,14 @@ def extract_snapshots(
     details = batches.groupBy(*WALK).agg(
         F.bool_and("sound").alias("hydrated"), F.sum(F.array_size("items")).alias("records")
     )
-    runs = materialize(_summarise(attach(entries, listings.join(details, list(WALK), "left"), WALK)))
+    outcomes = attach(entries, listings.join(details, list(WALK), "left"), WALK).withColumn("stage", _failing_stage())
+    runs = materialize(_summarise(outcomes))
+    failures = having(outcomes, "stage").select(*RUN, "entry_no", "channel_id", _stage_name(F.col("stage")))
 
     succeeded = runs.where(F.col("status") == "SUCCESS").select(*RUN)
     wanted = attach(entries, succeeded, RUN, "left_semi").select("config_path", *WALK)
     records = batches.join(wanted, list(WALK)).select(*RUN, F.inline_outer("items"))
-    return Extraction(runs, having(records, "video_id").select(*RUN, *schemas.RECORD))
+    return Extraction(runs, having(records, "video_id").select(*RUN, *schemas.RECORD), failures)
 
 
 def land_extraction(extraction: Extraction, landing: LandingZone, now: datetime | None = None) -> DataFrame:
@@ -86,19 +89,21 @@ def run_extract(
 ) -> DataFrame:
     """Extract and land one date for a roster file, or for each in a folder; return the runs.
 
-    Raises FileNotFoundError without a roster, and ExtractionError, after the other runs have landed,
-    if a run failed.
+    Raises FileNotFoundError without a roster. A failed run stops no other: see `raise_if_failed`.
     """
     rosters = read_roster_files(landing.spark, roster_path)
-    runs = land_extraction(extract_snapshots(rosters, service, [execution_date], published_after), landing)
-    failed = runs.where(F.col("status") == "FAILED")
-    first = failed.orderBy("config_path").first()
-    if first is not None:
+    return land_extraction(extract_snapshots(rosters, service, [execution_date], published_after), landing)
+
+
+def raise_if_failed(runs: DataFrame) -> None:
+    """Raise ExtractionError, naming a roster and its failing channel, if any of the runs failed."""
+    example = F.min(F.struct("config_path", "failed_stage", "failed_channel"))
+    count, first = runs.where(F.col("status") == "FAILED").agg(F.count("*"), example).first()
+    if count:
         channel = f" for channel {first.failed_channel}" if first.failed_channel else ""
         raise ExtractionError(
-            f"{failed.count()} run(s) failed, among them {first.config_path} in its {first.failed_stage}{channel}"
+            f"{count} run(s) failed, among them {first.config_path} in its {first.failed_stage}{channel}"
         )
-    return runs
 
 
 def _resolved_entries(rosters: DataFrame, service: VideoService, dates: Sequence[date]) -> DataFrame:
@@ -139,14 +144,24 @@ def _fetch_details(items: DataFrame, service: VideoService) -> DataFrame:
     return materialize(batches.join(answered, request, "left").select(*WALK, "items", sound.alias("sound")))
 
 
+def _failing_stage() -> Column:
+    """The index of the first stage in which a roster entry fails; null if it passes all."""
+    is_entry = F.col("entry_no").isNotNull()
+    fails = {
+        "roster": F.col("problem").isNotNull(),
+        "lookup": is_entry & F.col("playlist_id").isNull(),
+        "listing": is_entry & ~F.col("listed").eqNullSafe(True),
+        "details": F.col("hydrated").eqNullSafe(False),
+    }
+    return F.coalesce(*(F.when(fails[stage], index) for index, stage in enumerate(STAGES)))
+
+
+def _stage_name(index: Column) -> Column:
+    return F.get(F.lit(list(STAGES)), index).alias("failed_stage")
+
+
 def _summarise(entries: DataFrame) -> DataFrame:
-    stage = _first_that_holds(
-        F.col("problem").isNotNull(),
-        F.col("entry_no").isNotNull() & F.col("playlist_id").isNull(),
-        F.col("entry_no").isNotNull() & ~F.col("listed").eqNullSafe(True),
-        F.col("hydrated").eqNullSafe(False),
-    )
-    failure = F.when(stage.isNotNull(), F.struct(stage.alias("stage"), "entry_no", "channel_id"))
+    failure = F.when(F.col("stage").isNotNull(), F.struct("stage", "entry_no", "channel_id"))
     runs = entries.groupBy(*RUN).agg(
         F.min(failure).alias("failure"),
         F.count("entry_no").alias("channel_count"),
@@ -156,12 +171,8 @@ def _summarise(entries: DataFrame) -> DataFrame:
     return runs.select(
         *RUN,
         F.when(succeeded, "SUCCESS").otherwise("FAILED").alias("status"),
-        F.get(F.lit(list(STAGES)), F.col("failure.stage")).alias("failed_stage"),
+        _stage_name(F.col("failure.stage")),
         "channel_count",
         F.coalesce(F.when(succeeded, F.col("records")), F.lit(0)).alias("records_extracted"),
         F.col("failure.channel_id").alias("failed_channel"),
     )
-
-
-def _first_that_holds(*conditions: Column) -> Column:
-    return F.coalesce(*(F.when(condition, index) for index, condition in enumerate(conditions)))

@@ -61,6 +61,11 @@ def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extraction(spark, data_dir).runs.select(*extract.SUMMARY_COLUMNS)
 
 
+def extract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every roster entry that fails its run, with the stage, so that a roster can be mended in one go."""
+    return _extraction(spark, data_dir).failures
+
+
 def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and land every run, and read the landed records back with their roster."""
     landing = LandingZone(spark, new_folder(spark, "landing"))

@@ -1,14 +1,4 @@
-WITH listings AS (
-    SELECT execution_date, playlist_id, true AS listed FROM (
-        FROM {complete_walks}
-        EXCEPT
-        SELECT execution_date, playlist_id FROM {playlist_items_flatten} WHERE video_id IS NULL
-    )
-), details AS (
-    SELECT execution_date, playlist_id, bool_or(call_id IS NULL OR problem IS NOT NULL) AS spoilt, count(item_no) AS records
-    FROM {answered_batches} LEFT JOIN {detail_items} USING (call_id)
-    GROUP BY ALL
-), runs AS (
+WITH runs AS (
     SELECT config_path, execution_date, count(entry_no) AS channel_count, sum(records) AS records,
         CASE
             WHEN count(problem) > 0 THEN 'roster'
@@ -16,9 +6,7 @@ WITH listings AS (
             WHEN count(listed) < count(entry_no) THEN 'listing'
             WHEN bool_or(spoilt) THEN 'details'
         END AS failed_stage
-    FROM {run_entries}
-    LEFT JOIN listings USING (execution_date, playlist_id)
-    LEFT JOIN details USING (execution_date, playlist_id)
+    FROM {entry_outcomes}
     GROUP BY config_path, execution_date
 )
 SELECT config_path, execution_date, if(failed_stage IS NULL, 'SUCCESS', 'FAILED') AS status, failed_stage,

@@ -3,4 +3,5 @@ SELECT changed.*, if(old.performance_pk IS NULL, 'inserted', 'updated') AS chang
     old.daily_views AS old_daily_views, old.cumulative_views AS old_cumulative_views
 FROM (FROM {merge_upsert} EXCEPT FROM earlier) changed
 LEFT JOIN earlier old
-    ON old.video_id IS NOT DISTINCT FROM changed.video_id AND old.snapshot_date IS NOT DISTINCT FROM changed.snapshot_date
+    ON old.video_id IS NOT DISTINCT FROM changed.video_id
+    AND old.snapshot_date IS NOT DISTINCT FROM changed.snapshot_date

@@ -62,7 +62,8 @@ def quality_gate(fact: DataFrame, videos: DataFrame, channels: DataFrame, today:
         return findings.select(F.lit(name).alias("check_name"), F.coalesce(failures, F.lit(0)).alias("failures"))
 
     def relationship(column: str, dimension: DataFrame) -> DataFrame:
-        return counted(f"relationships_{column}", orphans(fact.groupBy(column).count(), column, dimension), F.sum("count"))
+        unmatched_keys = orphans(fact.groupBy(column).count(), column, dimension)
+        return counted(f"relationships_{column}", unmatched_keys, F.sum("count"))
 
     results = union_batches(
         counted("unique_performance_pk", repeated_values(fact, "performance_pk"), F.count("*")),

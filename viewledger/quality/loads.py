@@ -1,6 +1,6 @@
 """Audits of the raw table: its loads, the shape of its payloads, and copies that disagree or come late."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.parsing import with_document
@@ -102,6 +102,6 @@ def _versions(typed: DataFrame, *further: str) -> DataFrame:
     )
 
 
-def _opens_payload():
+def _opens_payload() -> Column:
     """True for exactly one exploded row of each payload, also of an empty object."""
     return F.coalesce("index", F.lit(0)) == 0

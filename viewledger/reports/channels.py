@@ -75,7 +75,10 @@ def weekly_channel_growth(metrics: DataFrame) -> DataFrame:
         .groupBy("video_id", "channel_id", week_start)
         .agg(*_sums(GAIN_TOTALS), F.max_by("view_count", "snapshot_date").alias("closing_views"))
         .groupBy("channel_id", "week_start")
-        .agg(F.count("*").alias("active_videos"), *(F.sum(name).alias(name) for name in (*GAIN_TOTALS, "closing_views")))
+        .agg(
+            F.count("*").alias("active_videos"),
+            *(F.sum(name).alias(name) for name in (*GAIN_TOTALS, "closing_views")),
+        )
     )
     week_before = F.max("views_gained").over(trailing_days("channel_id", "week_start", -7, -7))
     return weeks.withColumn("growth_ratio", F.try_divide("views_gained", week_before))
@@ -108,7 +111,8 @@ def view_concentration(metrics: DataFrame) -> DataFrame:
     lesser ones by its views times their number, less their views, so no pairs are formed.
     """
     watched = on_newest_date(attributed(metrics)).where(F.col("view_count") > 0)
-    counts = value_counts(watched, ["channel_id"], "view_count").withColumn("views", F.col("rows") * F.col("view_count"))
+    counts = value_counts(watched, ["channel_id"], "view_count")
+    counts = counts.withColumn("views", F.col("rows") * F.col("view_count"))
     ranked = running_totals(counts, ["channel_id"], ["view_count"], ["rows", "views"])
 
     excess = _exact("rows") * (_exact("view_count") * F.col("rows_before") - F.col("views_before"))
@@ -183,7 +187,7 @@ def _upload_gaps(times: DataFrame) -> DataFrame:
     Gaps are taken within each clock hour and then between the hours, so no task sorts a whole channel.
     """
     moment = epoch_micros(F.col("published_at"))
-    uploads = times.select("channel_id", "rows", moment.alias("moment"), floor_div(moment, MICROS_PER_HOUR).alias("hour"))
+    uploads = times.withColumns({"moment": moment, "hour": floor_div(moment, MICROS_PER_HOUR)})
     hours = uploads.groupBy("channel_id", "hour").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
     within_hour = F.col("moment") - F.lag("moment").over(Window.partitionBy("channel_id", "hour").orderBy("moment"))
     between_hours = F.col("first") - F.lag("last").over(Window.partitionBy("channel_id").orderBy("hour"))

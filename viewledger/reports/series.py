@@ -98,7 +98,10 @@ def retitle_impact(metrics: DataFrame) -> DataFrame:
 
     def week(side: str, first: int, last: int) -> list[Column]:
         days = trailing_days("video_id", "snapshot_date", first, last)
-        return [F.count("gain").over(days).cast("int").alias(f"days_{side}"), F.avg("gain").over(days).alias(f"mean_{side}")]
+        return [
+            F.count("gain").over(days).cast("int").alias(f"days_{side}"),
+            F.avg("gain").over(days).alias(f"mean_{side}"),
+        ]
 
     return (
         with_one_day_gain(metrics)

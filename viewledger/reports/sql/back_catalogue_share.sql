@@ -6,4 +6,5 @@ WITH bands AS (
     FROM (SELECT *, snapshot_date - published_at::DATE AS age FROM {attributed_snapshots})
     GROUP BY ALL
 )
-SELECT *, views_gained / nullif(sum(views_gained) OVER (PARTITION BY channel_id, month_start), 0) AS view_share FROM bands
+SELECT *, views_gained / nullif(sum(views_gained) OVER (PARTITION BY channel_id, month_start), 0) AS view_share
+FROM bands

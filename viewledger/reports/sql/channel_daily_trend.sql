@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT channel_id, snapshot_date, sum(daily_views)::BIGINT AS total_daily_views FROM {attributed_snapshots} GROUP BY ALL
+    SELECT channel_id, snapshot_date, sum(daily_views)::BIGINT AS total_daily_views
+    FROM {attributed_snapshots} GROUP BY ALL
 ), weeks AS (
     SELECT today.*, sum(past.total_daily_views)::BIGINT AS views_7d, count(*)::INT AS days_7d
     FROM days today

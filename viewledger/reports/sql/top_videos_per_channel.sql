@@ -7,5 +7,6 @@ WITH ranked AS (
 SELECT today.*, past.place AS previous_place
 FROM ranked today
 LEFT JOIN ranked past
-    ON past.channel_id = today.channel_id AND past.video_id = today.video_id AND past.snapshot_date = today.snapshot_date - 1
+    ON past.channel_id = today.channel_id AND past.video_id = today.video_id
+    AND past.snapshot_date = today.snapshot_date - 1
 WHERE today.place <= 5

@@ -1,6 +1,7 @@
 WITH snapshots AS (
     SELECT *, date_trunc('week', snapshot_date)::DATE AS week_start,
-        snapshot_date = max(snapshot_date) OVER (PARTITION BY video_id, channel_id, date_trunc('week', snapshot_date)) AS closes
+        snapshot_date = max(snapshot_date)
+            OVER (PARTITION BY video_id, channel_id, date_trunc('week', snapshot_date)) AS closes
     FROM {attributed_snapshots}
 ), weeks AS (
     SELECT channel_id, week_start, count(DISTINCT video_id) AS active_videos,

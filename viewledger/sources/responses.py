@@ -34,7 +34,6 @@ STATISTICS = {"view_count": "viewCount", "like_count": "likeCount", "comment_cou
 MAX_BATCH_SIZE = 50
 
 WALK = ("execution_date", "playlist_id")
-ITEM_COLUMNS = (*WALK, "page_no", "item_no", "video_id", "published_at")
 
 # An empty token ends a walk and is never requested, so it can stand for the first page's lack of one.
 _FIRST_PAGE = ""

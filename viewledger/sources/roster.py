@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.parsing import with_document
 from viewledger.operators.snapshots import having
+from viewledger.storage import Folder
 
 ENTRY = "struct<channel_id:string, name:string, topic:string>"
 ROSTER = "struct<channels:variant>"
@@ -12,9 +13,10 @@ ROSTER = "struct<channels:variant>"
 
 def read_roster_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a roster file, a folder of them or a glob as `config_path` and `body`."""
-    if not spark.read.format("binaryFile").load(path).inputFiles():
+    found = Folder(spark, path).matching("")
+    files = spark.read.format("binaryFile").load(path) if found else None
+    if files is None or files.isEmpty():
         raise FileNotFoundError(f"There is no roster at {path}")
-    files = spark.read.format("binaryFile").load(path)
     return files.select(F.col("path").alias("config_path"), F.col("content").cast("string").alias("body"))
 
 

@@ -7,7 +7,6 @@ no later step can spend quota by fetching again.
 import json
 import sys
 import time
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -16,7 +15,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger import schemas
@@ -60,8 +59,14 @@ class RecordedService:
 
     @classmethod
     def from_call_log(cls, spark: SparkSession, call_log: str) -> "RecordedService":
-        """Replay what a `LiveService` kept."""
-        return cls(*(_call_log_table(spark, call_log, endpoint).read() for endpoint in _CALL_COLUMNS))
+        """Replay what a `LiveService` kept. Of a request that several runs made, the latest run's calls count."""
+
+        def latest_calls(endpoint: str) -> DataFrame:
+            calls = Table(spark, f"{call_log}/{endpoint}", _CALL_COLUMNS[endpoint] | {"run": "bigint"}).read()
+            latest_run = F.max("run").over(Window.partitionBy(*_REQUEST_COLUMNS[endpoint]))
+            return calls.withColumn("counts", F.col("run") == latest_run).where("counts").drop("run", "counts")
+
+        return cls(*map(latest_calls, _CALL_COLUMNS))
 
     def dates(self) -> list[date]:
         """The days on which channels were looked up, oldest first."""
@@ -114,10 +119,10 @@ class LiveService:
             .mapInArrow(caller.make_calls, ddl({**request_columns, **schemas.CALL_RESULT}))
             .withColumn("call_id", F.monotonically_increasing_id())
         )
-        log = _call_log_table(requests.sparkSession, self.call_log, endpoint)
-        session = Table(log.spark, f"{log.path}/session={uuid.uuid4().hex}", log.columns)
-        session.replace(calls)
-        return session.read()
+        folder = f"{self.call_log}/{endpoint}/run={time.time_ns()}"
+        kept = Table(requests.sparkSession, folder, _CALL_COLUMNS[endpoint])
+        kept.replace(calls)
+        return kept.read()
 
 
 _REQUEST_COLUMNS: dict[str, Columns] = {
@@ -132,10 +137,6 @@ _CALL_COLUMNS: dict[str, Columns] = {
 }
 
 
-def _call_log_table(spark: SparkSession, call_log: str, endpoint: str) -> Table:
-    return Table(spark, f"{call_log}/{endpoint}", _CALL_COLUMNS[endpoint])
-
-
 class _Caller:
     """The part of a live service that runs in a task."""
 

@@ -81,7 +81,8 @@ def _correct_fact(warehouse: Warehouse, batch: Batch) -> list:
 
 def _chart(warehouse: Warehouse, dates: list) -> None:
     on_these_dates = is_among("snapshot_date", dates)
-    chart = top_per_group(dated(warehouse.facts().where(on_these_dates)), ["snapshot_date"], fastest_first(), CHART_SIZE)
+    facts = dated(warehouse.facts().where(on_these_dates))
+    chart = top_per_group(facts, ["snapshot_date"], fastest_first(), CHART_SIZE)
     titles = warehouse.staging.read().where(on_these_dates).select(*SNAPSHOT_KEY, "video_title")
     # The chart has five rows for each date.
     leaderboard_table(warehouse).replace_partitions(titles.join(F.broadcast(chart), list(SNAPSHOT_KEY)))

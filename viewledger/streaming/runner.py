@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +39,7 @@ def parquet_stream(like: DataFrame, inbox: str) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
-def delivery_of(*columns: str, deliveries: int = DELIVERIES):
+def delivery_of(*columns: str, deliveries: int = DELIVERIES) -> Column:
     """Which delivery a row comes in. It follows from a hash, so it is unrelated to the row's times."""
     return F.pmod(F.xxhash64(*columns), F.lit(deliveries))
 
