@@ -5,6 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The least difference between two stored times.
+TICK = timedelta(microseconds=1)
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
@@ -24,7 +26,7 @@ def epoch_seconds(moment: datetime) -> int:
 
 
 def to_micros(moment: datetime) -> int:
-    return (naive_utc(moment) - _EPOCH) // timedelta(microseconds=1)
+    return (naive_utc(moment) - _EPOCH) // TICK
 
 
 def from_micros(micros: int) -> datetime:

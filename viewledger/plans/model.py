@@ -21,6 +21,11 @@ from viewledger.warehouse import Warehouse
 def run_models(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:
     """Bring every layer up to date. `full_refresh` rebuilds them all, which also corrects old dates."""
     refresh_staging(warehouse, full_refresh)
+    refresh_marts(warehouse, full_refresh, now)
+
+
+def refresh_marts(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:
+    """Bring the fact, the dimensions and the views up to date with the stored staging table."""
     if not full_refresh:
         condense_history(warehouse, reopened_from(warehouse) or date.min)
     side_by_side(

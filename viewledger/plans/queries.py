@@ -4,15 +4,17 @@ Each function leaves the folder as it is, works in a fresh warehouse, and return
 """
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schemas
+from viewledger.concurrency import side_by_side
 from viewledger.dataset import Dataset
 from viewledger.defaults import CHECKED_ON, FIRST_RUN_AT
 from viewledger.functions.times import time_literal, utc_now
-from viewledger.models import staging
+from viewledger.models import marts, staging
 from viewledger.operators.joins import null_safe_key
 from viewledger.operators.merge import compare_rows
 from viewledger.operators.snapshots import union_batches
@@ -21,7 +23,7 @@ from viewledger.plans.daily import DailyJob
 from viewledger.schemas import SNAPSHOT_KEY
 from viewledger.sources import payload_files
 from viewledger.sources.landing import PAYLOAD, LandingZone
-from viewledger.storage import new_folder
+from viewledger.storage import materialize, new_folder
 from viewledger.warehouse import Warehouse
 
 
@@ -152,7 +154,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the fact with the number of readable `raw_rows` behind each row, where both loads show.
     """
     data = Dataset(spark, data_dir)
-    warehouse, landing = _built_warehouse(data), _restored_landing(data)
+    warehouse, landing = side_by_side(spark, partial(_built_warehouse, data), partial(_restored_landing, data))
     for day in reversed(landing.dates()):
         (stopped,) = load.load_partitions(warehouse, landing, [day])
         if stopped.rows_loaded:
@@ -168,8 +170,10 @@ def lake_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every landed date, and return the fact with how the backfill changed each row."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, history=data.raw)
-    upkeep.backfill(warehouse, _restored_landing(data))
-    return compare_rows(data.fact, warehouse.facts(), SNAPSHOT_KEY).drop("old")
+    landing, _ = side_by_side(spark, partial(_restored_landing, data), partial(stage.refresh_staging, warehouse))
+    earlier = materialize(marts.fact_rows(warehouse.metrics()))
+    upkeep.backfill(warehouse, landing)
+    return compare_rows(earlier, warehouse.facts(), SNAPSHOT_KEY).drop("old")
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

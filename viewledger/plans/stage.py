@@ -7,7 +7,7 @@ need old snapshots too, but only each video's last ones, so past months are cond
 import json
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,32 +16,38 @@ from viewledger import schemas
 from viewledger.concurrency import side_by_side
 from viewledger.functions.times import to_micros
 from viewledger.models import staging
-from viewledger.operators.merge import is_among
+from viewledger.operators.merge import is_among, partitions_of
 from viewledger.storage import empty_frame, materialize, scratch_scope
-from viewledger.warehouse import Warehouse
+from viewledger.warehouse import Extent, Warehouse
 
 _MARK = "stg_videos.mark.json"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Parsed raw rows: the `typed` ones and their snapshot `dates`, the `rejects`, and the `newest_load`."""
+    """Parsed raw rows: the `typed` ones and their snapshot `dates`, and the `rejects`."""
 
     typed: DataFrame
-    dates: list[date | None]
     rejects: DataFrame
-    newest_load: datetime | None
 
+    @cached_property
+    def dates(self) -> list[date | None]:
+        return partitions_of(self.typed, "snapshot_date")
 
-def refresh_staging(warehouse: Warehouse, full_refresh: bool = False, before: datetime | None = None) -> None:
+
+def refresh_staging(warehouse: Warehouse, full_refresh: bool = False, before: datetime = datetime.max) -> None:
     """Stage the loads that are new, optionally only those `before` a time, and set unreadable rows aside."""
-    since = None if full_refresh else staged_through(warehouse)
-    if since is not None and since == warehouse.newest_load():
+    done = None if full_refresh else staged_extent(warehouse)
+    wanted = warehouse.extent(before) | (done or Extent())
+    if wanted == done:
         return
     with scratch_scope(warehouse.spark):
-        raw = warehouse.raw(after=since, before=before)
-        batch = _rebuild(warehouse, raw) if since is None else stage_batch(warehouse, raw, f"after-{to_micros(since)}")
-    _mark(warehouse, batch.newest_load or since)
+        raw = warehouse.raw_between(done or Extent(), wanted)
+        if done is None:
+            _rebuild(warehouse, raw)
+        else:
+            stage_batch(warehouse, raw, f"after-{len(done.loads)}-loads-{to_micros(done.through)}")
+    _mark(warehouse, wanted)
 
 
 def stage_batch(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
@@ -57,8 +63,8 @@ def stage_batch(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
     return batch
 
 
-def staged_through(warehouse: Warehouse) -> datetime | None:
-    """The newest load that staging holds in full; None if it has to be built from scratch.
+def staged_extent(warehouse: Warehouse) -> Extent | None:
+    """The part of the raw table that staging holds; None if it has to be built from scratch.
 
     That is also the case once a date has gone missing, as when an application dies in the instant between
     dropping a partition and putting its replacement in place.
@@ -67,8 +73,8 @@ def staged_through(warehouse: Warehouse) -> datetime | None:
         mark = json.loads(warehouse.folder.read_text(_MARK))
     except ValueError:
         return None
-    intact = set(map(date.fromisoformat, mark["dates"])) <= set(warehouse.staging.dates())
-    return datetime.fromisoformat(mark["through"]) if intact else None
+    intact = set(mark["partitions"]) <= set(warehouse.staging.partitions())
+    return Extent(frozenset(mark["loads"]), datetime.fromisoformat(mark["through"])) if intact else None
 
 
 def condense_history(warehouse: Warehouse, until: date) -> None:
@@ -91,18 +97,16 @@ def _parse(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
     readable = F.col("reason").isNull()
     classified = staging.classify_raw(raw).withColumn("raw_payload", F.when(~readable, F.col("raw_payload")))
     rows = materialize(classified, warehouse.spark)
-    days = rows.groupBy("snapshot_date").agg(F.bool_or(readable), F.max("ingested_at")).collect()
     return Batch(
         typed=rows.where(readable).drop("raw_payload", "reason"),
-        dates=[day for day, has_readable_rows, _ in days if has_readable_rows],
         rejects=rows.where(~readable).withColumn("batch", F.lit(name)),
-        newest_load=max((loaded for _, _, loaded in days), default=None),
     )
 
 
-def _rebuild(warehouse: Warehouse, raw: DataFrame) -> Batch:
+def _rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
     batch = _parse(warehouse, raw, "initial")
-    _mark(warehouse, None)
+    # Without a mark, a run that dies from here on is followed by another rebuild.
+    warehouse.folder.write_text(_MARK, "")
     if warehouse.month_ends.exists():
         warehouse.month_ends.replace(empty_frame(warehouse.spark, warehouse.month_ends.columns))
     side_by_side(
@@ -110,12 +114,11 @@ def _rebuild(warehouse: Warehouse, raw: DataFrame) -> Batch:
         partial(warehouse.staging.replace, staging.latest_snapshots(batch.typed)),
         partial(warehouse.rejects.replace, batch.rejects),
     )
-    return batch
 
 
-def _mark(warehouse: Warehouse, through: datetime | None) -> None:
-    mark = {"through": through, "dates": warehouse.staging.dates()}
-    warehouse.folder.write_text(_MARK, json.dumps(mark, default=str) if through else "")
+def _mark(warehouse: Warehouse, staged: Extent) -> None:
+    mark = {"loads": sorted(staged.loads), "through": staged.through, "partitions": warehouse.staging.partitions()}
+    warehouse.folder.write_text(_MARK, json.dumps(mark, default=str))
 
 
 def _condense(warehouse: Warehouse, months: set[date]) -> None:

@@ -9,7 +9,7 @@ from viewledger import schemas
 from viewledger.models import marts
 from viewledger.operators.merge import upsert
 from viewledger.plans.load import Load, load_partitions
-from viewledger.plans.model import differences, run_models, stamped
+from viewledger.plans.model import differences, refresh_marts, stamped
 from viewledger.plans.stage import refresh_staging
 from viewledger.reports.star import star_export
 from viewledger.schemas import SNAPSHOT_KEY
@@ -24,9 +24,11 @@ def backfill(
     """Load the landed dates in a range, then rebuild all marts so that old dates are corrected too.
 
     The service is not called and the landing folder is only read. Aborted dates are in the result.
+    Staging has no lookback to undo, so only the payloads loaded here are parsed.
     """
     loads = load_partitions(warehouse, landing, [day for day in landing.dates() if first <= day <= last])
-    run_models(warehouse, full_refresh=True)
+    refresh_staging(warehouse)
+    refresh_marts(warehouse, full_refresh=True)
     return loads
 
 

@@ -32,7 +32,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results and skew handling depend on; on one machine, also tune what is unset."""
     settings = dict(REQUIRED_SETTINGS)
     if is_local(spark):
-        settings |= {key: spark.conf.get(key, value) for key, value in ONE_MACHINE_SETTINGS.items()}
+        tuning = ONE_MACHINE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        settings |= {key: spark.conf.get(key, value) for key, value in tuning.items()}
     for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
@@ -45,7 +46,6 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": memory,
         "spark.driver.defaultJavaOptions": f"{BATCH_JVM_OPTIONS} -Xms{memory}",
-        "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.codegen.cache.maxEntries": "4096",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

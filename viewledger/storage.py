@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -16,6 +16,9 @@ from viewledger.functions.parsing import DATE_PATTERN
 from viewledger.schemas import Columns, ddl
 from viewledger.session import is_local
 
+# A file stream would otherwise skip files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,9 +37,14 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._at(relative))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that match a glob, relative to the folder."""
+        entries = self._files.globStatus(self._at(pattern)) or ()
+        return [entry.getPath().toString().removeprefix(f"{self.path}/") for entry in entries]
+
     def matching(self, pattern: str) -> list[str]:
         """The last part of each path that matches a glob."""
-        return [entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern)) or ()]
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def dates(self, prefix: str) -> list[date]:
         """The valid dates of the entries named `<prefix>=<date>`, oldest first."""
@@ -108,6 +116,10 @@ class Table:
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 
+    def partitions(self) -> list[str]:
+        """The names of the table's outermost partition folders."""
+        return Folder(self.spark, self.path).matching(f"{self.partition_by[0]}=*")
+
     def dates(self) -> list[date]:
         """The dates that a table split by date has rows for, oldest first. No file is opened."""
         return Folder(self.spark, self.path).dates(self.partition_by[0])
@@ -118,6 +130,21 @@ class Table:
             return empty_frame(self.spark, self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(self.path).select(*self.columns)
 
+    def read_partitions(self, folders: Collection[str]) -> DataFrame:
+        """Read only these subfolders, without listing the rest of the table."""
+        if not folders:
+            return empty_frame(self.spark, self.columns)
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).select(*self.columns)
+
+    def stream(self) -> DataFrame:
+        """The rows of an append-only table as its files arrive, however old they are."""
+        Folder(self.spark, self.path).make()
+        # Files give their partition columns last, and a stream that starts on an empty folder cannot find that out.
+        in_file_order = dict(sorted(self.columns.items(), key=lambda column: column[0] in self.partition_by))
+        reader = self.spark.readStream.schema(ddl(in_file_order)).option("maxFileAge", ANY_FILE_AGE)
+        return reader.option("recursiveFileLookup", not self.partition_by).parquet(self.path).select(*self.columns)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. The rows must not be derived from it."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)

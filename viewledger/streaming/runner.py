@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.concurrency import side_by_side
-from viewledger.storage import Folder, new_folder, scratch_scope
+from viewledger.storage import Folder, Table, scratch_scope, shared_root
 from viewledger.warehouse import Warehouse
 
 DELIVERIES = 3
@@ -33,12 +33,6 @@ def start_stream(
     return writer.option("checkpointLocation", f"{warehouse.folder.path}/checkpoints/{name}").start()
 
 
-def parquet_stream(like: DataFrame, inbox: str) -> DataFrame:
-    """The rows of Parquet files that arrive anywhere below a folder, however old the files are."""
-    reader = like.sparkSession.readStream.schema(like.schema)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
-
-
 def delivery_of(*columns: str, deliveries: int = DELIVERIES) -> Column:
     """Which delivery a row comes in. It follows from a hash, so it is unrelated to the row's times."""
     return F.pmod(F.xxhash64(*columns), F.lit(deliveries))
@@ -51,17 +45,19 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], de
     checkpoint for the next.
     """
     spark = tables[0].sparkSession
-    folder = Folder(spark, new_folder(spark, "replay"))
-
-    def hold(index: int, table: DataFrame) -> None:
-        delivery = delivery_of(*table.columns, deliveries=deliveries)
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/held/{index}")
-        folder.make(f"inbox/{index}")
-
-    side_by_side(spark, *(partial(hold, index, table) for index, table in enumerate(tables)))
-    streams = [parquet_stream(table, f"{folder.path}/inbox/{index}") for index, table in enumerate(tables)]
-    for delivery in range(deliveries):
-        for index in range(len(tables)):
-            if folder.exists(f"held/{index}/delivery={delivery}"):
-                folder.move(f"held/{index}/delivery={delivery}", f"inbox/{index}/{delivery}")
-        start(*streams).awaitTermination()
+    root = Folder(spark, shared_root(spark))
+    with root.temporary("replay") as name:
+        folders = [Folder(spark, f"{root.path}/{name}/{index}") for index in range(len(tables))]
+        streams = side_by_side(spark, *(partial(_hold, *pair, deliveries) for pair in zip(tables, folders)))
+        for delivery in range(deliveries):
+            for folder in folders:
+                if folder.exists(f"held/delivery={delivery}"):
+                    folder.move(f"held/delivery={delivery}", f"inbox/{delivery}")
+            start(*streams).awaitTermination()
+
+
+def _hold(table: DataFrame, folder: Folder, deliveries: int) -> DataFrame:
+    """Write a table's deliveries aside, and return the stream of the inbox that they will be moved to."""
+    delivery = delivery_of(*table.columns, deliveries=deliveries)
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/held")
+    return Table(table.sparkSession, f"{folder.path}/inbox", dict(table.dtypes)).stream()

@@ -1,6 +1,7 @@
 """The stored tables, all below one folder."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schemas
-from viewledger.functions.times import epoch_micros, from_micros, time_literal, to_micros
+from viewledger.functions.times import TICK, epoch_micros, from_micros, time_literal, to_micros
 from viewledger.models.metrics import daily_metrics
 from viewledger.schemas import Columns
 from viewledger.session import configure
@@ -19,6 +20,20 @@ _RAW = "raw_videos"
 _LOAD_ID = {"load_id": "bigint"}
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What the raw table held at some moment: the folders of its `loads`, and adopted rows `through` a time.
+
+    Loads are listed one by one because a restarted loader can add one that is older than the newest.
+    """
+
+    loads: frozenset[str] = frozenset()
+    through: datetime = datetime.min
+
+    def __or__(self, other: "Extent") -> "Extent":
+        return Extent(self.loads | other.loads, max(self.through, other.through))
+
+
 class Warehouse:
     """The raw table, staging and the marts.
 
@@ -60,26 +75,38 @@ class Warehouse:
         """Record the damaged files of loads. Recording a load again adds nothing."""
         self.unsound_files.replace_partitions(files.withColumn("load_id", epoch_micros(F.col("ingested_at"))))
 
-    def raw(self, after: datetime | None = None, before: datetime | None = None) -> DataFrame:
-        """The raw rows ingested strictly between two times. Earlier loads are not read at all."""
-        rows = self._loads.read()
-        if after is not None:
-            rows = rows.where(F.col("load_id") > to_micros(after))
-        rows = rows.drop("load_id")
-        if self._history is not None and after is None:
-            rows = rows.unionByName(self._history)
-        elif self._history_end is not None and after < self._history_end:
-            rows = rows.unionByName(self._history.where(F.col("ingested_at") > time_literal(after)))
-        return rows if before is None else rows.where(F.col("ingested_at") < time_literal(before))
+    def raw(self) -> DataFrame:
+        """The whole raw table."""
+        rows = self._loads.read().drop("load_id")
+        return rows if self._history is None else rows.unionByName(self._history)
+
+    def raw_stream(self) -> DataFrame:
+        """The rows of every load as a stream. Adopted rows are not among them."""
+        return self._loads.stream().drop("load_id")
+
+    def extent(self, before: datetime = datetime.max) -> Extent:
+        """What the raw table holds now, or held before a time."""
+        folders = Folder(self.spark, self._loads.path).paths("*/load_id=*")
+        loads = frozenset(load for load in folders if _ingested_at(load) < before)
+        return Extent(loads, min(self._history_end, before - TICK))
+
+    def raw_between(self, earlier: Extent, later: Extent) -> DataFrame:
+        """The raw rows that were added from one extent to another. No other load is read, or even listed."""
+        rows = self._loads.read_partitions(later.loads - earlier.loads).drop("load_id")
+        if later.through <= earlier.through:
+            return rows
+        added = F.col("ingested_at").between(time_literal(earlier.through + TICK), time_literal(later.through))
+        return rows.unionByName(self._history.where(added))
 
     def newest_load(self) -> datetime | None:
         """The raw table's greatest `ingested_at`. Folder names give it for all but adopted rows."""
-        loads = [from_micros(int(name.partition("=")[2])) for name in self.folder.matching(f"{_RAW}/*/load_id=*")]
-        return max(filter(None, [*loads, self._history_end]), default=None)
+        extent = self.extent()
+        return None if extent == Extent() else max([extent.through, *map(_ingested_at, extent.loads)])
 
     @cached_property
-    def _history_end(self) -> datetime | None:
-        return None if self._history is None else self._history.agg(F.max("ingested_at")).first()[0]
+    def _history_end(self) -> datetime:
+        newest = None if self._history is None else self._history.agg(F.max("ingested_at")).first()[0]
+        return newest or datetime.min
 
     def metrics(self) -> DataFrame:
         """The daily metrics of the stored staging table."""
@@ -88,3 +115,7 @@ class Warehouse:
     def facts(self) -> DataFrame:
         """The stored fact without its audit time."""
         return self.fact.read().drop("updated_at")
+
+
+def _ingested_at(load: str) -> datetime:
+    return from_micros(int(load.rpartition("=")[2]))
