@@ -6,7 +6,9 @@ import random
 from datetime import date, datetime, time, timedelta
 
 from tests.frames import local_path
+from viewledger.plans.load import load_partition
 from viewledger.sources.landing import LandingZone
+from viewledger.warehouse import Warehouse
 
 ABSENT = object()
 
@@ -68,6 +70,12 @@ def put_file(landing: LandingZone, key: str, content: bytes) -> None:
     path.write_bytes(content)
 
 
+def load_records(warehouse: Warehouse, landing: LandingZone, number: int, *records) -> None:
+    """Land records as the only file of a day, and load it on that day."""
+    put_file(landing, file_key(number), lines_file(*records))
+    load_partition(warehouse, landing, day(number), now=at(number))
+
+
 def awkward_history(days: range = range(24, 35), seed: int = 7) -> list[tuple]:
     """Raw rows with gaps, falls, renames, null keys, ties, exact copies, late loads and unreadable payloads."""
     chance = random.Random(seed)

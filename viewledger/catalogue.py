@@ -1,11 +1,12 @@
-"""What can be asked for by name: queries over exported tables, and reports over a stored warehouse."""
+"""What can be asked for by name: queries over exported tables, and reports, models and streams of a warehouse."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.learning import inflation
+from viewledger.learning import inflation, jobs
 from viewledger.learning import queries as learning_queries
 from viewledger.models import history, merge_replay
 from viewledger.models import queries as model_queries
@@ -17,6 +18,8 @@ from viewledger.reports import channels, identity, series, sketches, star, subje
 from viewledger.reports import queries as report_queries
 from viewledger.sources import queries as source_queries
 from viewledger.sources.roster import read_roster_files, roster_entries
+from viewledger.sources.service import call_stream
+from viewledger.streaming import milestones, models, monitors
 from viewledger.streaming import queries as stream_queries
 from viewledger.warehouse import Warehouse
 
@@ -61,6 +64,7 @@ REPORTS = {
     "topic_category_performance": (subjects.category_performance, "metrics"),
     "title_term_performance": (subjects.title_term_performance, "metrics"),
     "similar_channels": (subjects.similar_channels, "staging"),
+    "approx_active_videos": (sketches.weekly_active_videos, "activity_sketches"),
     "approx_daily_view_quantiles": (sketches.daily_view_quantiles, "metrics"),
     "approx_heavy_channels": (sketches.heavy_channels, "raw"),
     "inflated_view_detection": (inflation.inflation_scores, "staging"),
@@ -76,20 +80,65 @@ REPORTS = {
     "roster_coverage": (coverage.roster_coverage, "metrics", "roster"),
 }
 
+# Each model's training and scoring job, followed by the layers that both read.
+MODELS = {
+    jobs.FORECAST: (jobs.train_forecast, jobs.score_forecast, "metrics"),
+    jobs.TOPICS: (jobs.train_topics, jobs.score_topics, "staging", "roster"),
+    jobs.SEGMENTS: (jobs.train_segments, jobs.score_segments, "metrics"),
+}
+
+# Each stream job, followed by what it listens to: the raw table, or the calls to endpoints.
+STREAMS = {
+    "staging": (models.start_staging, "raw"),
+    "fact": (models.start_fact, "raw"),
+    "leaderboard": (models.start_leaderboard, "raw"),
+    "milestones": (milestones.start_milestones, "raw"),
+    "channel_freshness": (monitors.start_channel_freshness, "raw"),
+    "api_error_rates": (monitors.start_api_error_rates, "channels", "playlists", "videos"),
+    "hydration": (monitors.start_hydration_watch, "playlists", "videos"),
+}
+
 
 def stored_report(warehouse: Warehouse, name: str, roster_path: str | None = None) -> DataFrame:
-    """Run a report on the layers that the warehouse has stored, so that no payload is parsed again for it."""
-    report, *inputs = REPORTS[name]
-    if "roster" in inputs and roster_path is None:
-        raise FileNotFoundError(f"The report {name} needs rosters, and none were named")
+    """Run a report on the layers that the warehouse has stored. Only audits of the loads parse payloads again."""
+    report, *layers = REPORTS[name]
+    return report(*_stored_layers(warehouse, layers, roster_path))
+
+
+def train_model(warehouse: Warehouse, name: str, roster_path: str | None = None) -> DataFrame:
+    """Train and store a model; return the rows that it was tried on."""
+    train, _, *layers = MODELS[name]
+    return train(warehouse, *_stored_layers(warehouse, layers, roster_path))
+
+
+def score_with_model(warehouse: Warehouse, name: str, roster_path: str | None = None) -> DataFrame:
+    """Apply a stored model to what the warehouse holds now."""
+    _, score, *layers = MODELS[name]
+    return score(warehouse, *_stored_layers(warehouse, layers, roster_path))
+
+
+def start_job(warehouse: Warehouse, name: str, call_log: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Start a stream job on the warehouse's own raw table, or on the calls that extraction keeps."""
+    start, *sources = STREAMS[name]
+    if sources == ["raw"]:
+        return start(warehouse, warehouse.raw_stream(), every=every)
+    if call_log is None:
+        raise FileNotFoundError(f"The stream {name} needs a call log, and none was named")
+    return start(warehouse, *(call_stream(warehouse.spark, call_log, source) for source in sources), every=every)
+
+
+def _stored_layers(warehouse: Warehouse, names: list[str], roster_path: str | None) -> list[DataFrame]:
+    if "roster" in names and roster_path is None:
+        raise FileNotFoundError("This needs rosters, and none were named")
     layers = {
         "raw": warehouse.raw,
-        "typed": lambda: typed_rows(warehouse.raw()),
+        "typed": lambda: typed_rows(warehouse.raw(), topics=False),
         "staging": warehouse.staging.read,
         "metrics": warehouse.metrics,
+        "activity_sketches": lambda: sketches.daily_activity_sketches(warehouse.metrics()),
         "fact": warehouse.facts,
         "dim_videos": warehouse.dim_videos.read,
         "dim_channels": warehouse.dim_channels.read,
         "roster": lambda: roster_entries(read_roster_files(warehouse.spark, roster_path)),
     }
-    return report(*(layers[layer]() for layer in inputs))
+    return [layers[name]() for name in names]

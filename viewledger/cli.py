@@ -41,6 +41,12 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     extract.raise_if_failed(runs)
 
 
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Land flat records that were extracted elsewhere, as one payload per snapshot date."""
+    records = spark.read.schema(schemas.ddl(schemas.RECORD)).parquet(args.records)
+    _print(LandingZone(spark, args.landing).land_by_snapshot_date(records).report())
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Append a date's landed files to the raw table, all or none."""
     _print(asdict(load.load_partition(_warehouse(spark, args), LandingZone(spark, args.landing), args.date)))
@@ -117,6 +123,21 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _deliver(catalogue.stored_report(_built_warehouse(spark, args), args.report, args.rosters), args.output)
 
 
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Bring a stream job's tables up to date, from where it last stopped."""
+    catalogue.start_job(Warehouse(spark, args.warehouse), args.stream, args.calls, args.every).awaitTermination()
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a model on the warehouse and store it there."""
+    _print({"rows_scored": catalogue.train_model(_built_warehouse(spark, args), args.model, args.rosters).count()})
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Apply a stored model to the newest data."""
+    _deliver(catalogue.score_with_model(_built_warehouse(spark, args), args.model, args.rosters), args.output)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on a folder of exported tables."""
     _deliver(catalogue.QUERIES[args.query](spark, args.tables), args.output)
@@ -129,9 +150,11 @@ _OPTIONS = {
     "--landing": dict(required=True, help="the landing folder"),
     "--warehouse": dict(required=True, help="the folder of the stored tables"),
     "--history": dict(help="an existing raw table in Parquet, to count as loaded"),
+    "--records": dict(required=True, help="a Parquet table of flat video records"),
     "--roster": dict(required=True, help="a roster file, a folder of them or a glob"),
-    "--rosters": dict(help="the rosters, for reports that need them"),
+    "--rosters": dict(help="the rosters, for reports and models that need them"),
     "--call-log": dict(required=True, help="the folder that keeps all calls; replayed without --url or --fetch"),
+    "--calls": dict(help="the call log, for streams that watch the service"),
     "--url": dict(help=f"the service's base URL; executors take its key from {KEY_VARIABLE}"),
     "--fetch": dict(type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="your own way to make a call"),
     "--max-concurrency": dict(type=int, default=8, help="the most calls in flight at a time"),
@@ -143,12 +166,15 @@ _OPTIONS = {
     "--tables": dict(required=True, help="the folder of exported Parquet tables"),
     "--output": dict(help="write the result to this new folder as Parquet instead of printing it"),
     "report": dict(choices=catalogue.REPORTS, metavar="NAME", help=", ".join(catalogue.REPORTS)),
+    "stream": dict(choices=catalogue.STREAMS, metavar="NAME", help=", ".join(catalogue.STREAMS)),
+    "model": dict(choices=catalogue.MODELS, metavar="NAME", help=", ".join(catalogue.MODELS)),
     "query": dict(choices=catalogue.QUERIES, metavar="NAME", help=", ".join(catalogue.QUERIES)),
 }
 _STORED = ("--warehouse", "--history")
 _SOURCE = ("--roster", "--call-log", "--url", "--fetch", "--max-concurrency")
 _COMMANDS = {
     "extract": (_extract, "--date", "--landing", *_SOURCE, "--published-after"),
+    "land": (_land, "--records", "--landing"),
     "load": (_load, "--date", "--landing", *_STORED),
     "ingest": (_ingest, "--landing", *_STORED, "--every"),
     "model": (_model, *_STORED, "--full-refresh"),
@@ -160,6 +186,9 @@ _COMMANDS = {
     "compact": (_compact, *_STORED),
     "export": (_export, *_STORED),
     "report": (_report, "report", *_STORED, "--rosters", "--output"),
+    "stream": (_stream, "stream", "--warehouse", "--calls", "--every"),
+    "train": (_train, "model", *_STORED, "--rosters"),
+    "score": (_score, "model", *_STORED, "--rosters", "--output"),
     "query": (_query, "query", "--tables", "--output"),
 }
 

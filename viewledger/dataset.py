@@ -67,16 +67,23 @@ class Dataset:
         return roster_entries(self.roster_files)
 
     @cached_property
-    def typed(self) -> DataFrame:
-        return staging.typed_rows(self.raw)
+    def staged(self) -> DataFrame:
+        """The staging model in full."""
+        return staging.stage(self.raw)
 
     @cached_property
-    def staged(self) -> DataFrame:
-        return staging.latest_snapshots(self.typed)
+    def observations(self) -> DataFrame:
+        """Every readable raw row, typed, without its list of categories."""
+        return staging.typed_rows(self.raw, topics=False)
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """The observation that counts for each video and day."""
+        return staging.latest_snapshots(self.observations)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return daily_metrics(self.staged)
+        return daily_metrics(self.snapshots)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -84,8 +91,8 @@ class Dataset:
 
     @cached_property
     def dim_videos(self) -> DataFrame:
-        return marts.video_dimension(self.staged)
+        return marts.video_dimension(self.snapshots)
 
     @cached_property
     def dim_channels(self) -> DataFrame:
-        return marts.channel_dimension(self.staged)
+        return marts.channel_dimension(self.snapshots)

@@ -36,6 +36,11 @@ def engagement_rate_pct(views: Column, likes: Column, comments: Column) -> Colum
     return F.when(ordinary, steps / 10_000).otherwise(rounded_quotient(responses, views.cast("decimal(19,0)"), 4))
 
 
+def clipped(value: Column, least: float, greatest: float) -> Column:
+    """The nearest value within two bounds."""
+    return F.greatest(F.lit(least), F.least(F.lit(greatest), value))
+
+
 def median_of(values: Column) -> Column:
     """The median of a short array; null if it is empty."""
     ordered, size = F.sort_array(values), F.size(values)

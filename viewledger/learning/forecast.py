@@ -2,7 +2,8 @@
 
 A linear model corrects the naive forecast, "the same as today", on a logarithmic scale. It learns how far
 a noisy day falls back to the video's recent level, how views fade with age, and the weekly rhythm. It is
-fitted by normal equations, in one pass over the examples.
+fitted by normal equations, in one pass over the examples. An example counts less the more its video has
+scattered lately, or a few junk counters would outweigh everything else.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.measures import median_of
+from viewledger.functions.measures import clipped, median_of
 from viewledger.models.metrics import age_days, one_day_gains
 from viewledger.operators.snapshots import trailing_days
 from viewledger.storage import materialize
@@ -22,6 +23,10 @@ from viewledger.storage import materialize
 RIDGE_PENALTY = 0.001
 # Below about twenty views a day, counting noise hides the weekly rhythm.
 _BUSY_LOG_VIEWS = 3.0
+# The variance of logarithmic gains at which an example counts half.
+_ORDINARY_SCATTER = 0.25
+# In training, a jump to more than about twenty times the recent level counts as no more than that.
+_GREATEST_SURPRISE = 3.0
 # No forecast exceeds the greatest possible counter.
 _MAX_LOG_VIEWS = 43.6
 
@@ -71,11 +76,13 @@ def _features() -> dict[str, Column]:
 def examples(metrics: DataFrame) -> DataFrame:
     """One row per video and day to forecast, with features from earlier days and `actual_views` if known."""
     tomorrow = F.max("gain").over(trailing_days("video_id", "snapshot_date", 1, 1))
+    scatter = F.var_pop(F.log1p("gain")).over(trailing_days("video_id", "snapshot_date", -13, 0))
     return one_day_gains(metrics).select(
         "video_id",
         F.date_add("snapshot_date", 1).alias("snapshot_date"),
         F.col("gain").alias("previous_views"),
         tomorrow.alias("actual_views"),
+        (1 / (1 + scatter / _ORDINARY_SCATTER)).alias("weight"),
         *(feature.alias(name) for name, feature in _features().items()),
     )
 
@@ -87,15 +94,17 @@ def train(rows: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         VectorAssembler(inputCols=list(_features()), outputCol="features"),
-        LinearRegression(labelCol="change", solver="normal", regParam=RIDGE_PENALTY),
+        LinearRegression(labelCol="change", weightCol="weight", solver="normal", regParam=RIDGE_PENALTY),
     ]
-    return Pipeline(stages=stages).fit(known.withColumn("change", F.log1p("actual_views") - F.log1p("previous_views")))
+    change, to_level = F.log1p("actual_views") - F.log1p("previous_views"), F.col("to_7_day_median")
+    surprise = clipped(change - to_level, -_GREATEST_SURPRISE, _GREATEST_SURPRISE)
+    return Pipeline(stages=stages).fit(known.withColumn("change", to_level + surprise))
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Forecast the examples; without a model, naively."""
     scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
-    log_views = F.greatest(F.lit(0.0), F.least(F.lit(_MAX_LOG_VIEWS), F.log1p("previous_views") + F.col("prediction")))
+    log_views = clipped(F.log1p("previous_views") + F.col("prediction"), 0.0, _MAX_LOG_VIEWS)
     return scored.select(
         "video_id", "snapshot_date", "previous_views", "actual_views", F.expm1(log_views).alias("predicted_views")
     )

@@ -9,7 +9,7 @@ as log odds.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.measures import median_of
+from viewledger.functions.measures import clipped, median_of
 from viewledger.models.metrics import daily_metrics, dated, gap_days, is_trusted
 from viewledger.operators.snapshots import trailing_days
 
@@ -90,5 +90,4 @@ def _silence() -> Column:
     responses = F.col("like_count").cast("double") + F.col("comment_count") - before
     rate = before / F.col("previous_view_count")
     ratio = rate * F.col("excess_views") - responses * F.log(F.col("daily_views") / F.col("usual_views"))
-    bounded = F.greatest(F.lit(-RESPONSE_ODDS), F.least(F.lit(RESPONSE_ODDS), ratio))
-    return F.when((before > 0) & (responses >= 0), bounded).otherwise(0.0)
+    return F.when((before > 0) & (responses >= 0), clipped(ratio, -RESPONSE_ODDS, RESPONSE_ODDS)).otherwise(0.0)

@@ -1,50 +1,28 @@
 """Training and scoring over a folder of exported tables. Models and their test results are stored below `root`."""
 
-from functools import partial
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.concurrency import side_by_side
 from viewledger.dataset import Dataset
-from viewledger.learning import forecast, inflation, segments, topics
-from viewledger.storage import materialize
+from viewledger.learning import inflation, jobs
 from viewledger.warehouse import Warehouse
 
 
-def _store(warehouse: Warehouse, name: str, model: PipelineModel | None, evaluation: DataFrame) -> None:
-    """Keep a model as `models/<name>`, for `PipelineModel.load`, and its results as `<name>_evaluation`."""
-    jobs = [partial(warehouse.store, f"{name}_evaluation", evaluation)]
-    if model is not None:
-        jobs.append(partial(model.write().overwrite().save, f"{warehouse.folder.path}/models/{name}"))
-    side_by_side(warehouse.spark, *jobs)
-
-
 def next_day_views_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Forecasts for the newest date, from a model trained on the days before, beside the true views."""
-    test = forecast.backtest(Dataset(spark, data_dir).metrics)
-    _store(Warehouse(spark, root), "next_day_views", test.model, test.errors())
-    return test.forecasts
+    return jobs.train_forecast(Warehouse(spark, root), Dataset(spark, data_dir).metrics)
 
 
 def video_topic_classifier(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every video's topic as the rosters give it and as the classifier predicts it."""
     data = Dataset(spark, data_dir)
-    videos = materialize(topics.examples(data.staged, data.roster))
-    model = topics.train(videos)
-    labelled = topics.predict(model, videos)
-    _store(Warehouse(spark, root), "video_topics", model, topics.accuracy(labelled))
-    return labelled
+    return jobs.train_topics(Warehouse(spark, root), data.staged, data.roster)
 
 
 def video_performance_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Every watched video's features and segment. The centres and scaling go to `segment_centres`."""
-    videos = materialize(segments.video_features(Dataset(spark, data_dir).metrics))
-    segmentation = segments.train(videos)
-    Warehouse(spark, root).store("segment_centres", segmentation.as_rows(spark))
-    return segmentation.assign(videos)
+    """Every watched video's reach, momentum and response, and which of five segments that puts it in."""
+    return jobs.train_segments(Warehouse(spark, root), Dataset(spark, data_dir).metrics)
 
 
 def inflated_view_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video's score for bought views, with the evidence."""
-    return inflation.inflation_scores(Dataset(spark, data_dir).staged)
+    return inflation.inflation_scores(Dataset(spark, data_dir).snapshots)

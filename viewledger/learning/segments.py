@@ -12,6 +12,7 @@ from viewledger.operators.snapshots import on_newest_date
 
 FEATURES = ("reach", "momentum", "response")
 SEGMENTS = 5
+CENTRES = {"segment": "int", "centre": "array<double>", "factors": "array<double>"}
 _MAX_ITERATIONS = 100
 _TOLERANCE = 0.002
 _SEED = 1
@@ -64,7 +65,8 @@ def train(videos: DataFrame, segments: int = SEGMENTS) -> Segmentation:
     if not count:
         return Segmentation(factors, [])
     points = videos.select(array_to_vector(F.array(*_scaled(factors))).alias("features"))
-    model = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=_SEED).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=_SEED, solver="row").fit(points)
     return Segmentation(factors, sorted(centre.tolist() for centre in model.clusterCenters()))
 
 

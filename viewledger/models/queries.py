@@ -15,9 +15,9 @@ from viewledger.schemas import COUNTERS, GAINS, SNAPSHOT_KEY
 from viewledger.warehouse import Warehouse
 
 
-def staging_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable raw row, typed."""
-    return Dataset(spark, data_dir).typed
+def staging_typed_projection(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every readable raw row, typed. The others are left to `staging_rejects`, or with `strict` fail the job."""
+    return staging.typed_rows(Dataset(spark, data_dir).raw, strict)
 
 
 def staging_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -69,13 +69,13 @@ def latest_snapshot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _earlier_fact(data: Dataset, loaded_before: datetime) -> DataFrame:
-    return marts.fact_rows(daily_metrics(staging.stage(data.raw_before(loaded_before))))
+    return marts.fact_rows(daily_metrics(staging.stage(data.raw_before(loaded_before), topics=False)))
 
 
 def lookback_filter(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
     """The fact rows that a merge reopens when the stored fact dates from `first_run_at`."""
     data = Dataset(spark, data_dir)
-    return merge.within_lookback(data.fact, staging.typed_rows(data.raw_before(first_run_at)))
+    return merge.within_lookback(data.fact, staging.typed_rows(data.raw_before(first_run_at), topics=False))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
@@ -113,4 +113,4 @@ def channel_title_history(spark: SparkSession, data_dir: str, root: str | None =
 
 def daily_merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that one merge per day would have left, with when each row came and last changed."""
-    return merge_replay.replay_daily_merges(Dataset(spark, data_dir).typed)
+    return merge_replay.replay_daily_merges(Dataset(spark, data_dir).observations)

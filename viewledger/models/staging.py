@@ -20,7 +20,7 @@ from viewledger.schemas import COUNTERS, SNAPSHOT_KEY
 # The latest load wins. One load can hold several extractions of a day, hence the further columns.
 LOAD_ORDER = ("ingested_at", "extracted_at", "source_file")
 
-_PAYLOAD_FIELDS = dict.fromkeys(schemas.RECORD, "string") | {"topic_categories": "variant"}
+_SCALAR_FIELDS = {name: "string" for name in schemas.RECORD if name != "topic_categories"}
 _PARSERS = {
     **dict.fromkeys(COUNTERS, parse_integer),
     "snapshot_date": parse_date,
@@ -29,14 +29,18 @@ _PARSERS = {
 }
 
 
-def classify_raw(raw: DataFrame) -> DataFrame:
+def classify_raw(raw: DataFrame, topics: bool = True) -> DataFrame:
     """Every raw row with its staging columns and the `reason` it cannot be typed, null if it can.
 
     A missing field is no fault: it gives null, or 0 for a counter. A value that is there but is not
     a whole number, a date or a time is one.
+
+    Without `topics`, the costly list of categories is left out. It never makes a row unreadable, and
+    breaks ties only after the counters, so no other column of a snapshot's metrics depends on it.
     """
-    rows = with_flat_record(raw, F.col("raw_payload"), _PAYLOAD_FIELDS, "record")
-    return computed_once(rows, **_parsed_values()).select(*_classified_columns())
+    fields = _SCALAR_FIELDS | ({"topic_categories": "variant"} if topics else {})
+    rows = computed_once(with_flat_record(raw, F.col("raw_payload"), fields, "record"), **_parsed_values())
+    return rows.select([column for name, column in _classified().items() if topics or name != "topic_categories"])
 
 
 # Nearly every job starts with these two sets of expressions, and building them takes a thousand calls to the JVM.
@@ -46,7 +50,7 @@ def _parsed_values() -> dict[str, Column]:
 
 
 @cache
-def _classified_columns() -> list[Column]:
+def _classified() -> dict[str, Column]:
     record = F.col("record")
 
     def unparsed(*names: str) -> Column:
@@ -69,10 +73,10 @@ def _classified_columns() -> list[Column]:
         "reason": reason,
     }
     names = (*schemas.STAGING, "raw_payload", "reason")
-    return [derived[name].alias(name) if name in derived else F.col(name) for name in names]
+    return {name: derived[name].alias(name) if name in derived else F.col(name) for name in names}
 
 
-def typed_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
+def typed_rows(raw: DataFrame, strict: bool = False, topics: bool = True) -> DataFrame:
     """One typed row per readable raw row, with its lineage.
 
     Unreadable rows are left to `rejected_rows`. With `strict`, the first of them fails the job.
@@ -81,12 +85,12 @@ def typed_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         complaint = F.format_string("Unreadable record in %s: %s", "source_file", "reason")
         readable = F.when(readable, True).otherwise(F.raise_error(complaint))
-    return classify_raw(raw).where(readable).drop("raw_payload", "reason")
+    return classify_raw(raw, topics).where(readable).drop("raw_payload", "reason")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that cannot be typed, unchanged, each with its reason."""
-    return classify_raw(raw).where(F.col("reason").isNotNull()).select(*schemas.REJECTS)
+    return classify_raw(raw, topics=False).where(F.col("reason").isNotNull()).select(*schemas.REJECTS)
 
 
 def latest_snapshots(typed: DataFrame) -> DataFrame:
@@ -97,9 +101,9 @@ def latest_snapshots(typed: DataFrame) -> DataFrame:
     return latest_per_key(typed, SNAPSHOT_KEY, LOAD_ORDER)
 
 
-def stage(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage(raw: DataFrame, strict: bool = False, topics: bool = True) -> DataFrame:
     """The staging model: typed and deduplicated."""
-    return latest_snapshots(typed_rows(raw, strict))
+    return latest_snapshots(typed_rows(raw, strict, topics))
 
 
 def snapshot_month() -> Column:

@@ -10,10 +10,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """Join a lookup with few rows per key onto rows whose keys may be hot.
 
     Adaptive execution broadcasts the lookup if its measured size is small, and otherwise splits hot
-    keys over many tasks. It can split only when both sides arrive by the join's own shuffle, so the
-    lookup is first taken out of the partitioning that an aggregate on the same keys leaves behind.
+    keys over many tasks. It can split only when both sides arrive by the join's own shuffle, which a
+    lookup aggregated on the same keys would skip. Restating its keys as expressions prevents that, and
+    costs no shuffle when it is broadcast.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
 def null_safe_key(keys: Sequence[str]) -> Column:

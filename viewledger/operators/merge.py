@@ -1,16 +1,21 @@
 """Merging rows into tables. Keys match null-safely, so that repeating a merge changes nothing."""
 
+import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import null_safe_key
 from viewledger.operators.snapshots import newest
-from viewledger.storage import Table, materialize, scratch_scope
+from viewledger.storage import Table
 
 LOOKBACK_DAYS = 2
 
+_REPEATED = "The source of a merge repeats the key "
+
 
 class RepeatedKeyError(ValueError):
     """A merge source holds a key twice, so the result would be ambiguous."""
@@ -25,9 +30,15 @@ def within_lookback(
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target with matching rows replaced and new rows added; nothing is deleted."""
-    replaced = source.select(null_safe_key(keys).alias("_key"))
-    return target.join(replaced, null_safe_key(keys) == F.col("_key"), "left_anti").unionByName(source)
+    """The target with matching rows replaced and new rows added; nothing is deleted.
+
+    A key that the source repeats fails the job. One shuffle serves both that check and the match.
+    """
+    rows = target.withColumn("_new", F.lit(0)).unionByName(source.withColumn("_new", F.lit(1)))
+    counted = rows.withColumn("_copies", F.sum("_new").over(Window.partitionBy(*keys)))
+    refusal = F.raise_error(F.concat(F.lit(_REPEATED), F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})))
+    wins = F.when(F.col("_copies") > 1, refusal).otherwise(F.col("_new") == F.col("_copies"))
+    return counted.where(wins).drop("_new", "_copies")
 
 
 def compare_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,16 +71,21 @@ def partitions_of(rows: DataFrame, column: str) -> list:
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> list:
     """Merge rows into a stored table, rewriting only the partitions they fall into, which it returns.
 
-    The keys must determine the table's partition column.
+    The keys must determine the table's partition column. The source is read twice.
     """
     (partition,) = table.partition_by
-    with scratch_scope(table.spark):
-        source = materialize(source.select(*table.columns), table.spark)
-        copies = source.groupBy(*dict.fromkeys([*keys, partition])).count()
-        most_copies = dict(copies.groupBy(partition).max("count").collect())
-        ambiguous = [str(value) for value, count in most_copies.items() if count > 1]
-        if ambiguous:
-            raise RepeatedKeyError(f"Keys repeat in the source where {partition} is {', '.join(ambiguous)}")
-        if most_copies:
-            table.replace_partitions(merge_rows(table.read().where(is_among(partition, most_copies)), source, keys))
-    return list(most_copies)
+    touched = partitions_of(source, partition)
+    if touched:
+        upsert_within(table, source, keys, is_among(partition, touched))
+    return touched
+
+
+def upsert_within(table: Table, source: DataFrame, keys: Sequence[str], partitions: Column) -> None:
+    """Merge the source's rows of some partitions in one job. A refused merge leaves the table as it was."""
+    merged = merge_rows(table.read().where(partitions), source.where(partitions).select(*table.columns), keys)
+    try:
+        table.replace_partitions(merged)
+    except (PySparkException, Py4JJavaError) as failure:
+        if complaint := re.search(f"{_REPEATED}.*}}", str(failure)):
+            raise RepeatedKeyError(complaint[0]) from None
+        raise

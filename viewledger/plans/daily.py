@@ -5,10 +5,10 @@ them. Starting it each day is left to the scheduler that submits the application
 """
 
 import logging
-import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,5 +86,5 @@ class DailyJob:
             return action()
         except Exception:
             log.exception("The %s stage failed; trying once more in %s seconds", stage, self.retry_wait_seconds)
-        time.sleep(self.retry_wait_seconds)
+        sleep(self.retry_wait_seconds)
         return action()

@@ -51,17 +51,24 @@ def extract_snapshots(
     """
     entries = _resolved_entries(rosters, service, dates)
     playlists = having(entries, "playlist_id").select(*WALK).distinct()
-    listings, items = _list_videos(playlists, service, published_after)
-    batches = _fetch_details(attach(items, listings.where("listed").select(*WALK), WALK, "left_semi"), service)
-    details = batches.groupBy(*WALK).agg(
-        F.bool_and("sound").alias("hydrated"), F.sum(F.array_size("items")).alias("records")
+    findings, items = _list_videos(playlists, service, published_after)
+    spoilt = findings.where(~F.col("listed")).select(*WALK).distinct()
+    batches = _fetch_details(attach(items, spoilt, WALK, "left_anti"), service)
+    verdicts = (
+        findings.unionByName(batches.drop("items"), allowMissingColumns=True)
+        .groupBy(*WALK)
+        .agg(
+            F.bool_and("listed").alias("listed"),
+            F.bool_and("hydrated").alias("hydrated"),
+            F.sum("records").alias("records"),
+        )
     )
-    outcomes = attach(entries, listings.join(details, list(WALK), "left"), WALK).withColumn("stage", _failing_stage())
+    outcomes = attach(entries, verdicts, WALK).withColumn("stage", _failing_stage())
     runs = materialize(_summarise(outcomes))
     failures = having(outcomes, "stage").select(*RUN, "entry_no", "channel_id", _stage_name(F.col("stage")))
 
     succeeded = runs.where(F.col("status") == "SUCCESS").select(*RUN)
-    wanted = attach(entries, succeeded, RUN, "left_semi").select("config_path", *WALK)
+    wanted = entries.join(succeeded, list(RUN), "left_semi").select("config_path", *WALK)
     records = batches.join(wanted, list(WALK)).select(*RUN, F.inline_outer("items"))
     return Extraction(runs, having(records, "video_id").select(*RUN, *schemas.RECORD), failures)
 
@@ -120,7 +127,7 @@ def _resolved_entries(rosters: DataFrame, service: VideoService, dates: Sequence
 def _list_videos(
     playlists: DataFrame, service: VideoService, published_after: datetime | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Whether each playlist was `listed` without fault, and the items to fetch."""
+    """Findings on whether playlists were `listed`, true for each walk and false for each fault, and the items."""
     pages = responses.walk_playlists(service.playlist_calls(playlists))
     # An unanswered page spoils a listing just as an item without an id does, so it stands in as one.
     unanswered = F.array(F.lit(None).cast(pages.schema["items"].dataType.elementType))
@@ -132,16 +139,17 @@ def _list_videos(
         items = responses.until_cutoff(items, published_after)
     walked = pages.where(F.col("page_no") == 1).select(*WALK, F.lit(True).alias("listed"))
     spoilt = items.where(F.col("video_id").isNull()).select(*WALK, F.lit(False).alias("listed"))
-    return walked.unionByName(spoilt).groupBy(*WALK).agg(F.bool_and("listed").alias("listed")), items
+    return walked.unionByName(spoilt), items
 
 
 def _fetch_details(items: DataFrame, service: VideoService) -> DataFrame:
-    """One row per detail request of each playlist, with its `items` and whether they are all `sound`."""
+    """One row per detail request of each playlist, with its `items`; it is `hydrated` if they all are sound."""
     request = list(schemas.DETAIL_REQUEST)
     batches = responses.id_batches(items)
     answered = responses.detail_answers(service.video_calls(batches.select(*request)))
     sound = F.coalesce(F.forall("items", lambda item: item["problem"].isNull()), F.lit(False))
-    return materialize(batches.join(answered, request, "left").select(*WALK, "items", sound.alias("sound")))
+    fetched = attach(batches, answered, request)
+    return materialize(fetched.select(*WALK, "items", sound.alias("hydrated"), F.array_size("items").alias("records")))
 
 
 def _failing_stage() -> Column:

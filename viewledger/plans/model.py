@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger import schemas
@@ -11,7 +11,7 @@ from viewledger.concurrency import side_by_side
 from viewledger.functions.times import time_literal, to_micros, utc_now
 from viewledger.models import marts
 from viewledger.models.metrics import daily_metrics
-from viewledger.operators.merge import LOOKBACK_DAYS, compare_rows, upsert
+from viewledger.operators.merge import LOOKBACK_DAYS, compare_rows, upsert_within
 from viewledger.plans.stage import condense_history, history_from, refresh_staging
 from viewledger.schemas import SNAPSHOT_KEY
 from viewledger.storage import materialize, scratch_scope
@@ -68,7 +68,8 @@ def refresh_fact(warehouse: Warehouse, full_refresh: bool = False, now: datetime
     if full_refresh or not warehouse.fact.exists():
         warehouse.fact.replace(stamped(_facts_from(warehouse, None), now))
     else:
-        upsert(warehouse.fact, stamped(_facts_from(warehouse, reopened_from(warehouse)), now), SNAPSHOT_KEY)
+        first = reopened_from(warehouse)
+        upsert_within(warehouse.fact, stamped(_facts_from(warehouse, first), now), SNAPSHOT_KEY, _is_from(first))
 
 
 def refresh_fact_with_feed(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
@@ -81,10 +82,10 @@ def refresh_fact_with_feed(warehouse: Warehouse, now: datetime | None = None) ->
     run = to_micros(now)
     with scratch_scope(warehouse.spark):
         source = materialize(_facts_from(warehouse, first))
-        changes = differences(_dated_from(warehouse.facts(), first), source, "old")
+        changes = differences(warehouse.facts().where(_is_from(first)), source, "old")
         feed = warehouse.table("fact_changes", {**dict(changes.dtypes), "run": "bigint"}, ["run"])
         feed.replace_partitions(changes.withColumn("run", F.lit(run)))
-        upsert(warehouse.fact, stamped(source, now), SNAPSHOT_KEY)
+        upsert_within(warehouse.fact, stamped(source, now), SNAPSHOT_KEY, _is_from(first))
     return feed.read().where(F.col("run") == run).drop("run")
 
 
@@ -101,8 +102,8 @@ def stamped(facts: DataFrame, now: datetime | None = None) -> DataFrame:
 
 
 def _facts_from(warehouse: Warehouse, first: date | None) -> DataFrame:
-    return marts.fact_rows(_dated_from(daily_metrics(history_from(warehouse, first or date.min)), first))
+    return marts.fact_rows(daily_metrics(history_from(warehouse, first or date.min)).where(_is_from(first)))
 
 
-def _dated_from(rows: DataFrame, first: date | None) -> DataFrame:
-    return rows if first is None else rows.where(F.col("snapshot_date") >= first)
+def _is_from(first: date | None) -> Column:
+    return F.lit(True) if first is None else F.col("snapshot_date") >= first

@@ -162,7 +162,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             DailyJob(reopened, landing, retry_wait_seconds=0).run(day, stages=["load", "model", "check"])
             break
     key = null_safe_key(SNAPSHOT_KEY)
-    copies = staging.typed_rows(warehouse.raw()).groupBy(key.alias("key")).agg(F.count("*").alias("raw_rows"))
+    readable = staging.typed_rows(warehouse.raw(), topics=False)
+    copies = readable.groupBy(key.alias("key")).agg(F.count("*").alias("raw_rows"))
     return warehouse.facts().join(copies, key == F.col("key")).drop("key")
 
 

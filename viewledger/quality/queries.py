@@ -27,7 +27,7 @@ def check_relationships(spark: SparkSession, data_dir: str, dimensions_from: dat
     """The fact rows whose video or channel is missing from dimensions built at an earlier time."""
     data = Dataset(spark, data_dir)
     keys = data.fact.select(*checks.REQUIRED_KEYS)
-    stale = staging.stage(data.raw_before(dimensions_from))
+    stale = staging.stage(data.raw_before(dimensions_from), topics=False)
     return checks.orphans(keys, "video_id", marts.video_dimension(stale)).unionByName(
         checks.orphans(keys, "channel_id", marts.channel_dimension(stale))
     )
@@ -62,12 +62,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots whose loaded copies disagree, and which file won."""
-    return loads.restatements(Dataset(spark, data_dir).typed)
+    return loads.restatements(Dataset(spark, data_dir).observations)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late snapshots settle."""
-    return loads.late_arrivals(Dataset(spark, data_dir).typed)
+    return loads.late_arrivals(Dataset(spark, data_dir).observations)
 
 
 def channel_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.dataset import Dataset
+from viewledger.models.metrics import daily_metrics
 from viewledger.reports import channels, identity, series, sketches, star, subjects, videos
 from viewledger.warehouse import Warehouse
 
@@ -119,7 +120,7 @@ def view_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views per subject category."""
-    return subjects.category_performance(Dataset(spark, data_dir).metrics)
+    return subjects.category_performance(daily_metrics(Dataset(spark, data_dir).staged))
 
 
 def similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:

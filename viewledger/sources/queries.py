@@ -1,5 +1,6 @@
 """Extraction steps over a folder of exported tables."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from viewledger.sources import discovery, payload_files, responses
 from viewledger.sources.landing import LandingZone
 from viewledger.storage import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.walk_playlists(Dataset(spark, data_dir).playlist_calls)
@@ -86,7 +89,7 @@ def raw_landing_write(spark: SparkSession, data_dir: str, landing_root: str | No
     """Land the waiting records as one payload per date, and read them back."""
     records = Dataset(spark, data_dir).video_records
     landing = LandingZone(spark, landing_root or new_folder(spark, "landing"))
-    landing.land_by_snapshot_date(records)
+    log.info("Landed %s", landing.land_by_snapshot_date(records).report())
     return landing.records().drop("payload")
 
 

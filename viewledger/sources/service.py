@@ -62,7 +62,7 @@ class RecordedService:
         """Replay what a `LiveService` kept. Of a request that several runs made, the latest run's calls count."""
 
         def latest_calls(endpoint: str) -> DataFrame:
-            calls = Table(spark, f"{call_log}/{endpoint}", _CALL_COLUMNS[endpoint] | {"run": "bigint"}).read()
+            calls = _logged_calls(spark, call_log, endpoint).read()
             latest_run = F.max("run").over(Window.partitionBy(*_REQUEST_COLUMNS[endpoint]))
             return calls.withColumn("counts", F.col("run") == latest_run).where("counts").drop("run", "counts")
 
@@ -137,6 +137,15 @@ _CALL_COLUMNS: dict[str, Columns] = {
 }
 
 
+def call_stream(spark: SparkSession, call_log: str, endpoint: str) -> DataFrame:
+    """Every call that a `LiveService` keeps for an endpoint, as it arrives."""
+    return _logged_calls(spark, call_log, endpoint).stream().drop("run")
+
+
+def _logged_calls(spark: SparkSession, call_log: str, endpoint: str) -> Table:
+    return Table(spark, f"{call_log}/{endpoint}", _CALL_COLUMNS[endpoint] | {"run": "bigint"}, ["run"])
+
+
 class _Caller:
     """The part of a live service that runs in a task."""
 

@@ -44,7 +44,7 @@ def start_milestones(
     """
     table = _table(warehouse)
     reached = F.filter(F.lit(THRESHOLDS).cast("array<bigint>"), lambda threshold: threshold <= F.col("view_count"))
-    sightings = having(typed_rows(raw), "video_id", "extracted_at").select(
+    sightings = having(typed_rows(raw, topics=False), "video_id", "extracted_at").select(
         "video_id",
         F.explode(reached).alias("milestone"),
         F.col("extracted_at").alias("reached_at"),

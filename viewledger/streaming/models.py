@@ -21,7 +21,7 @@ from viewledger.plans.model import stamped
 from viewledger.plans.stage import Batch, condense_history, history_from, stage_batch
 from viewledger.reports.videos import CHART_SIZE, fastest_first
 from viewledger.schemas import SNAPSHOT_KEY
-from viewledger.storage import Table
+from viewledger.storage import Table, materialize
 from viewledger.streaming.runner import start_stream
 from viewledger.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ def _correct_fact(warehouse: Warehouse, batch: Batch) -> list:
     arrived = history.withColumn("arrived", F.array_contains("dates", F.struct("snapshot_date")))
     follows_arrival = F.lag("arrived", default=False).over(timeline("video_id", "snapshot_date"))
     affected = daily_metrics(arrived).withColumn("affected", F.col("arrived") | follows_arrival).where("affected")
-    return upsert(warehouse.fact, stamped(fact_rows(affected)), SNAPSHOT_KEY)
+    return upsert(warehouse.fact, materialize(stamped(fact_rows(affected))), SNAPSHOT_KEY)
 
 
 def _chart(warehouse: Warehouse, dates: list) -> None:

@@ -61,7 +61,7 @@ def start_channel_freshness(warehouse: Warehouse, raw: DataFrame, every: str | N
     """
     channel = F.when(F.col("reason").isNull(), F.col("channel_id")).alias("channel_id")
     totals = (
-        classify_raw(raw)
+        classify_raw(raw, topics=False)
         .groupBy(channel)
         .agg(
             F.count("*").alias("rows_received"),
@@ -115,7 +115,7 @@ def start_api_error_rates(
     )
 
     def write(batch: DataFrame, _: int) -> None:
-        upsert(_error_rate_table(warehouse), batch, ["endpoint", "window_start"])
+        upsert(_error_rate_table(warehouse), materialize(batch, warehouse.spark), ["endpoint", "window_start"])
 
     return start_stream(warehouse, "api_error_rates", windows, write, every, "update")
 
