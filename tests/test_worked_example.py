@@ -120,4 +120,5 @@ def test_rates_round_half_away_from_zero_at_any_size(spark):
 
     rates = with_engagement_rate(frame(spark, dict.fromkeys(schemas.COUNTERS, "bigint"), counters))
     for views, likes, comments, rate in tuples(rates):
-        assert rate == pytest.approx(brute_force.rate(views, likes + comments), rel=1e-15, abs=0)
+        exact = brute_force.rate(views, likes + comments)
+        assert rate == (None if exact is None else pytest.approx(exact, rel=1e-15, abs=0))
