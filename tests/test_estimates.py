@@ -75,6 +75,11 @@ def test_heavy_channels_stand_out_among_more_channels_than_the_sketch_has_counte
         assert (estimate, total) == (pytest.approx(counts[channel], abs=60), 60_000)
 
 
+@pytest.mark.parametrize("payloads", [[], ["null", {}]], ids=["no rows", "no channels"])
+def test_a_table_without_channels_has_no_heavy_ones(spark, payloads):
+    assert sketches.heavy_channels(frame(spark, schemas.RAW, [raw_row(row, 1) for row in payloads])).collect() == []
+
+
 def test_similar_channels_are_the_best_five_by_cosine(spark, tables, raw):
     keyed = [row for key, row in brute_force.staged(raw).items() if None not in (*key, row.channel_id)]
     profiles = defaultdict(Counter)

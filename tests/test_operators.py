@@ -31,7 +31,8 @@ def test_standings_count_lower_higher_and_all_peers(spark, grouped_values):
 
 def test_quantiles_are_exact_and_interpolated(spark, grouped_values):
     quantiles = {"least": 0.0, "lower": 0.25, "median": 0.5, "upper": 0.9, "greatest": 1.0}
-    counts = ranking.value_counts(frame(spark, {"group": "string", "value": "bigint"}, grouped_values), ["group"], "value")
+    rows = frame(spark, {"group": "string", "value": "bigint"}, grouped_values)
+    counts = ranking.value_counts(rows, ["group"], "value")
 
     def exact(group: str) -> list[float]:
         return np.quantile([value for name, value in grouped_values if name == group], [*quantiles.values()]).tolist()

@@ -1,5 +1,6 @@
 """Every query that SQL can state, against DuckDB, on the smallest exported tables with awkward rows mixed in."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import duckdb
@@ -38,9 +39,18 @@ def database(tables):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries, run a few at a time, because each is too small to keep the cores busy."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, tables).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS or name in SAME_RESULT_AS])
-def test_query_gives_the_rows_of_its_statement(spark, tables, database, name):
-    actual = QUERIES[name](spark, tables).toArrow()
+def test_query_gives_the_rows_of_its_statement(results, database, name):
+    actual = results[name].result()
     expected = database.sql(plain_sql(SAME_RESULT_AS.get(name, name))).to_arrow_table()
 
     assert sorted(actual.column_names) == sorted(expected.column_names)

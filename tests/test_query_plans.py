@@ -57,6 +57,11 @@ def test_a_plan_that_uses_staging_twice_parses_once(spark, data_root, executed_p
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["check_relationships", "merge_upsert"])
+def test_a_plan_with_an_earlier_and_the_current_state_parses_once(spark, data_root, executed_plan, name):
+    assert final_plans(executed_plan(QUERIES[name](spark, str(data_root / "sf0.01")))).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, executed_plan, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))

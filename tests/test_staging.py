@@ -13,7 +13,10 @@ from viewledger import schemas
 from viewledger.models import staging
 
 REASONS = {
-    "not_object": ["", " ", "null", "7", '""', '"{}"', "[{}]", "{", "{} junk", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}'],
+    "not_object": [
+        *("null", "7", '""', '"{}"', "[{}]"),
+        *("", " ", "{", "{} junk", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}'),
+    ],
     "bad_counter": [
         *({"view_count": value} for value in ("n/a", "1,204", "", " 7", "7\n", 1.5, True, [1], 2**63)),
         {"like_count": {}, "snapshot_date": "junk"},
@@ -78,6 +81,12 @@ def test_the_last_of_repeated_keys_counts_and_topics_must_be_an_array(spark):
     assert tuples(typed, "view_count", "video_title", "topic_categories") == [(5, None, None)]
 
 
+def test_topics_of_any_other_shape_are_null_and_spoil_no_other_field(spark):
+    shapes = ["", "a", 7, True, {"a": ["b"]}, {}, None]
+    typed = staging.typed_rows(raw(spark, *(record("a", 1, 5, topic_categories=shape) for shape in shapes)))
+    assert tuples(typed, "topic_categories", "snapshot_date") == [(None, day(1))] * len(shapes)
+
+
 def test_the_latest_load_wins_and_ties_go_down_the_columns(spark):
     later = "2026-09-01T05:00:00Z"
     rows = [

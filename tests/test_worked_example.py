@@ -102,7 +102,9 @@ def test_each_check_counts_its_own_fault(spark, data):
     }
 
 
-@pytest.mark.parametrize("hours, status", [(24, "pass"), (24.5, "warn"), (48, "warn"), (48.01, "error"), (-999, "error")])
+@pytest.mark.parametrize(
+    "hours, status", [(24, "pass"), (24.5, "warn"), (48, "warn"), (48.01, "error"), (-999, "error")]
+)
 def test_freshness_worsens_only_above_each_limit(data, hours, status):
     assert tuples(freshness.source_freshness(data.raw, at(6, 1 + hours)), "status") == [(status,)]
 

@@ -1,13 +1,10 @@
 """A folder of exported Parquet tables, and the model layers derived from it on the fly."""
 
-from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewledger import schemas
-from viewledger.functions.times import time_literal
 from viewledger.models import marts, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.schemas import Columns, ddl
@@ -30,10 +27,6 @@ class Dataset:
     def raw(self) -> DataFrame:
         return self._read("raw_videos", schemas.RAW)
 
-    def raw_before(self, moment: datetime) -> DataFrame:
-        """The raw table as it stood at an earlier time."""
-        return self.raw.where(F.col("ingested_at") < time_literal(moment))
-
     @cached_property
     def landed_files(self) -> DataFrame:
         return self._read("landed_files", schemas.LANDED_FILES)

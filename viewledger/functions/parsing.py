@@ -66,12 +66,24 @@ def with_document(rows: DataFrame, text: Column, kind: str, name: str) -> DataFr
 
 
 def with_flat_record(rows: DataFrame, text: Column, fields: Columns, name: str) -> DataFrame:
-    """Parse top-level members of a JSON object as `string` or `variant`; null unless it is an object.
+    """Parse top-level members of a JSON object as `string` or `array<string>`; null unless it is an object.
 
-    It is about twice as fast as `with_document`. A string field gives any other value's JSON text.
+    It is about twice as fast as `with_document`. A string field gives any other value's JSON text, and
+    an array field is null unless its value is an array.
     """
+    record = _only_element(F.col("_json"))
+    lenient = {field: kind if kind == "string" else "variant" for field, kind in fields.items()}
+    if lenient != fields:
+        # A value that is no array makes the whole text look malformed, so such rows get a slower second try.
+        retried = _only_element(_wrapped_json(F.when(record.isNull(), text), lenient))
+        record = F.coalesce(record, retried.try_cast(f"struct<{ddl(fields)}>"))
+    return computed_once(rows, _json=_wrapped_json(text, fields)).withColumn(name, record).drop("_json")
+
+
+def _wrapped_json(text: Column, fields: Columns) -> Column:
     wrapped = F.concat(F.lit('{"elements":['), text, F.lit(",null]}"))
-    schema = f"elements array<struct<{ddl(fields)}>>, malformed string"
-    parsed = computed_once(rows, _json=F.from_json(wrapped, schema, _STRICT_JSON))
-    well_formed = F.col("_json.malformed").isNull() & (F.size("_json.elements") == 2)
-    return parsed.withColumn(name, F.when(well_formed, F.get("_json.elements", 0))).drop("_json")
+    return F.from_json(wrapped, f"elements array<struct<{ddl(fields)}>>, malformed string", _STRICT_JSON)
+
+
+def _only_element(parsed: Column) -> Column:
+    return F.when(parsed["malformed"].isNull() & (F.size(parsed["elements"]) == 2), F.get(parsed["elements"], 0))

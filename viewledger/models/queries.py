@@ -68,21 +68,21 @@ def latest_snapshot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.on_newest_date(Dataset(spark, data_dir).fact)
 
 
-def _earlier_fact(data: Dataset, loaded_before: datetime) -> DataFrame:
-    return marts.fact_rows(daily_metrics(staging.stage(data.raw_before(loaded_before), topics=False)))
+def _facts_then_and_now(spark: SparkSession, data_dir: str, moment: datetime) -> list[DataFrame]:
+    versions = staging.snapshots_then_and_now(Dataset(spark, data_dir).observations, moment)
+    return [marts.fact_rows(daily_metrics(staged)) for staged in versions]
 
 
 def lookback_filter(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
     """The fact rows that a merge reopens when the stored fact dates from `first_run_at`."""
-    data = Dataset(spark, data_dir)
-    return merge.within_lookback(data.fact, staging.typed_rows(data.raw_before(first_run_at), topics=False))
+    target, fact = _facts_then_and_now(spark, data_dir, first_run_at)
+    return merge.within_lookback(fact, target)
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
     """The rows of `lookback_filter` merged into the earlier fact, without storing either."""
-    data = Dataset(spark, data_dir)
-    target = _earlier_fact(data, first_run_at)
-    return merge.merge_rows(target, merge.within_lookback(data.fact, target), SNAPSHOT_KEY)
+    target, fact = _facts_then_and_now(spark, data_dir, first_run_at)
+    return merge.merge_rows(target, merge.within_lookback(fact, target), SNAPSHOT_KEY)
 
 
 def dim_videos(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Staging: raw JSON payloads as typed rows, one per video and day."""
 
+from datetime import datetime
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from viewledger.functions.parsing import (
     parse_wall_clock,
     with_flat_record,
 )
+from viewledger.functions.times import time_literal
 from viewledger.operators.snapshots import latest_per_key
 from viewledger.schemas import COUNTERS, SNAPSHOT_KEY
 
@@ -35,10 +37,10 @@ def classify_raw(raw: DataFrame, topics: bool = True) -> DataFrame:
     A missing field is no fault: it gives null, or 0 for a counter. A value that is there but is not
     a whole number, a date or a time is one.
 
-    Without `topics`, the costly list of categories is left out. It never makes a row unreadable, and
+    Without `topics`, the bulky list of categories is left out. It never makes a row unreadable, and
     breaks ties only after the counters, so no other column of a snapshot's metrics depends on it.
     """
-    fields = _SCALAR_FIELDS | ({"topic_categories": "variant"} if topics else {})
+    fields = _SCALAR_FIELDS | ({"topic_categories": "array<string>"} if topics else {})
     rows = computed_once(with_flat_record(raw, F.col("raw_payload"), fields, "record"), **_parsed_values())
     return rows.select([column for name, column in _classified().items() if topics or name != "topic_categories"])
 
@@ -101,6 +103,14 @@ def latest_snapshots(typed: DataFrame) -> DataFrame:
     return latest_per_key(typed, SNAPSHOT_KEY, LOAD_ORDER)
 
 
+def snapshots_then_and_now(typed: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """What the marts would be built from before a moment, and now. A plan with both reads its input once."""
+    marked = typed.withColumn("later", F.col("ingested_at") >= time_literal(moment))
+    versions = latest_per_key(marked, [*SNAPSHOT_KEY, "later"], LOAD_ORDER).select(*schemas.SNAPSHOT, "later")
+    newest = latest_per_key(versions, SNAPSHOT_KEY, ["later"])
+    return versions.where(~F.col("later")).drop("later"), newest.drop("later")
+
+
 def stage(raw: DataFrame, strict: bool = False, topics: bool = True) -> DataFrame:
     """The staging model: typed and deduplicated."""
     return latest_snapshots(typed_rows(raw, strict, topics))

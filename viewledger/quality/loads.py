@@ -8,6 +8,7 @@ from viewledger.models.staging import LOAD_ORDER
 from viewledger.operators.joins import attach
 from viewledger.operators.snapshots import having, precedence
 from viewledger.schemas import COUNTERS, SNAPSHOT_KEY
+from viewledger.storage import materialize
 
 
 def load_summary(raw: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def schema_drift(raw: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     objects = having(with_document(raw, F.col("raw_payload"), "map<string, variant>", "fields"), "fields")
-    counts = (
+    counts = materialize(
         objects.select("execution_date", F.posexplode_outer("fields").alias("index", "field_name", "value"))
         .groupBy("execution_date", "field_name", json_type.alias("json_type"), _opens_payload().alias("opens"))
         .count()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.dataset import Dataset
 from viewledger.defaults import CHECKED_ON, FIRST_RUN_AT, WATCHED_FROM, WATCHED_UNTIL
 from viewledger.models import marts, staging
+from viewledger.models.metrics import daily_metrics
 from viewledger.quality import checks, coverage, freshness, loads
 
 
@@ -25,9 +26,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str, dimensions_from: datetime = FIRST_RUN_AT) -> DataFrame:
     """The fact rows whose video or channel is missing from dimensions built at an earlier time."""
-    data = Dataset(spark, data_dir)
-    keys = data.fact.select(*checks.REQUIRED_KEYS)
-    stale = staging.stage(data.raw_before(dimensions_from), topics=False)
+    stale, current = staging.snapshots_then_and_now(Dataset(spark, data_dir).observations, dimensions_from)
+    keys = marts.fact_rows(daily_metrics(current)).select(*checks.REQUIRED_KEYS)
     return checks.orphans(keys, "video_id", marts.video_dimension(stale)).unionByName(
         checks.orphans(keys, "channel_id", marts.channel_dimension(stale))
     )

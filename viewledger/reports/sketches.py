@@ -55,7 +55,7 @@ def heavy_channels(raw: DataFrame) -> DataFrame:
     """The channels that hold half a percent of the raw rows or more, in one pass with fixed memory.
 
     Each task fills one frequent-items sketch. They are merged in two levels, so that no task has to
-    take those of all others.
+    take those of all others. The last level has a constant key, because merging no sketches at all fails.
     """
     records = with_flat_record(raw, F.col("raw_payload"), {"channel_id": "string"}, "record")
     counters, most_reported = F.lit(HEAVY_COUNTERS), F.lit(int(1 / HEAVY_SHARE) + 10)
@@ -65,6 +65,7 @@ def heavy_channels(raw: DataFrame) -> DataFrame:
         records.withColumn("branch", F.spark_partition_id() % _SKETCH_FAN_IN)
         .groupBy("branch")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)), "total_rows")
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_rows") * HEAVY_SHARE))

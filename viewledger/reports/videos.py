@@ -28,15 +28,18 @@ def top_videos_per_channel(metrics: DataFrame, k: int = CHART_SIZE) -> DataFrame
         F.lag("channel_id").over(in_order) == F.col("channel_id")
     )
     day = ["channel_id", "snapshot_date"]
-    growing = attributed(metrics).where(F.col("daily_views") > 0)
-    with_day_before = growing.select(
-        *day,
-        "video_id",
-        "video_title",
-        "daily_views",
-        F.when(ranked_day_before, F.lag("daily_views").over(in_order)).alias("views_day_before"),
+    growing = materialize(
+        attributed(metrics)
+        .where(F.col("daily_views") > 0)
+        .select(
+            *day,
+            "video_id",
+            "video_title",
+            "daily_views",
+            F.when(ranked_day_before, F.lag("daily_views").over(in_order)).alias("views_day_before"),
+        )
     )
-    chart = materialize(top_per_group(with_day_before, day, fastest_first(), k))
+    chart = top_per_group(growing, day, fastest_first(), k)
     standings = having(chart, "views_day_before").select(
         "channel_id",
         F.date_sub("snapshot_date", 1).alias("snapshot_date"),
