@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.fake_service import details_body, page_body
-from tests.frames import assert_same_rows, files_below, frame, tuples
+from tests.frames import assert_same_rows, changed_partitions, files_below, frame, tuples
 from tests.samples import array_file, at, day, file_key, on_time, put_file, raw_row, record
 from viewledger import schemas
 from viewledger.storage import Table
@@ -72,6 +72,11 @@ def test_an_earlier_observation_adds_a_milestone_and_moves_another(warehouse):
     assert after(record("a", 3, 2_000), record("a", 5, 20_000)) == [(10_000, 20_000)]
     assert after(record("a", 1, 999), record("a", 4, 10_000)) == [(1_000, 2_000), (10_000, 10_000)]
 
+    stored = files_below(milestones.milestone_table(warehouse).path)
+    same_day = record("a", 3, 1_500, extracted_at=f"{day(3)}T00:10:00Z")
+    assert after(same_day, record("a", 4, 10_000), record("a", 9, 30_000)) == [(1_000, 1_500), (10_000, 10_000)]
+    assert changed_partitions(stored, files_below(milestones.milestone_table(warehouse).path)) == {str(day(3))}
+
 
 def test_a_silent_channel_goes_stale_even_if_only_unreadable_rows_arrive(warehouse):
     inbox = warehouse.table("inbox", schemas.RAW)
