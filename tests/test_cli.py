@@ -55,6 +55,25 @@ def test_upkeep_commands_work_on_the_stored_tables(run, root):
     assert run(f"export --warehouse {root}/tables") == [{"rows_exported": 6}]
 
 
+def test_the_landing_folder_and_the_call_log_can_be_audited(run, root):
+    files = run(f"manifest --landing {root}/landing --first {day(2)}")
+    assert {(file["execution_date"], file["is_sound"]) for file in files} == {(str(day(2)), True)}
+    assert sum(file["records_count"] for file in files) == 3
+
+    audits = {name: run(f"calls {name} --call-log {root}/calls") for name in catalogue.CALL_AUDITS}
+    assert sum(row["quota_units"] for row in audits["api_quota_usage"]) == 12
+    assert [row["status"] for row in audits["uploads_playlist_resolve"]] == ["ok"] * 4
+    assert audits["catalogue_changes"] == audits["bad_detail_items"] == []
+
+
+def test_a_merge_can_publish_what_it_changed(spark, run, root, tmp_path):
+    for number in (1, 2):
+        run(f"load --date {day(number)} --landing {root}/landing --warehouse {tmp_path}")
+        run(f"model --change-feed --warehouse {tmp_path}")
+    changes = tuples(spark.read.parquet(f"{tmp_path}/fact_changes"), "snapshot_date", "change_type")
+    assert sorted(changes) == [(day(1), "inserted")] * 3 + [(day(2), "inserted")] * 3
+
+
 def test_streams_follow_the_raw_table_and_the_call_log(spark, run, root):
     run(f"stream channel_freshness --warehouse {root}/tables")
     run(f"stream api_error_rates --warehouse {root}/tables --calls {root}/calls")

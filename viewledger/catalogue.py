@@ -16,9 +16,10 @@ from viewledger.quality import coverage, loads
 from viewledger.quality import queries as quality_queries
 from viewledger.reports import channels, identity, series, sketches, star, subjects, videos
 from viewledger.reports import queries as report_queries
+from viewledger.sources import discovery, responses
 from viewledger.sources import queries as source_queries
 from viewledger.sources.roster import read_roster_files, roster_entries
-from viewledger.sources.service import call_stream
+from viewledger.sources.service import RecordedService, call_stream
 from viewledger.streaming import milestones, models, monitors
 from viewledger.streaming import queries as stream_queries
 from viewledger.warehouse import Warehouse
@@ -80,6 +81,17 @@ REPORTS = {
     "roster_coverage": (coverage.roster_coverage, "metrics", "roster"),
 }
 
+# Each audit of the call log, followed by how it reads the log.
+CALL_AUDITS = {
+    "api_quota_usage": (discovery.quota_usage, RecordedService.from_every_run),
+    "uploads_playlist_resolve": (lambda log: responses.resolve_playlists(log.channels), RecordedService.from_call_log),
+    "bad_detail_items": (lambda log: responses.bad_detail_items(log.videos), RecordedService.from_call_log),
+    "catalogue_changes": (
+        lambda log: discovery.catalogue_changes(responses.walk_playlists(log.playlists)),
+        RecordedService.from_call_log,
+    ),
+}
+
 # Each model's training and scoring job, followed by the layers that both read.
 MODELS = {
     jobs.FORECAST: (jobs.train_forecast, jobs.score_forecast, "metrics"),
@@ -105,6 +117,12 @@ def stored_report(warehouse: Warehouse, name: str, roster_path: str | None = Non
     return report(*_stored_layers(warehouse, layers, roster_path))
 
 
+def audit_calls(spark: SparkSession, name: str, call_log: str) -> DataFrame:
+    """Run an audit on the calls that extraction has kept."""
+    audit, read = CALL_AUDITS[name]
+    return audit(read(spark, call_log))
+
+
 def train_model(warehouse: Warehouse, name: str, roster_path: str | None = None) -> DataFrame:
     """Train and store a model; return the rows that it was tried on."""
     train, _, *layers = MODELS[name]

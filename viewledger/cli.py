@@ -21,6 +21,7 @@ from viewledger.functions.times import utc_now
 from viewledger.plans import check, daily, extract, load, model, upkeep
 from viewledger.quality.freshness import source_freshness
 from viewledger.session import configure, local_session
+from viewledger.sources import payload_files
 from viewledger.sources.http_fetch import KEY_VARIABLE, HttpFetch
 from viewledger.sources.landing import LandingZone
 from viewledger.sources.roster import read_roster_files
@@ -47,6 +48,17 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     _print(LandingZone(spark, args.landing).land_by_snapshot_date(records).report())
 
 
+def _audit_calls(spark: SparkSession, args: Arguments) -> None:
+    """Audit the calls that extraction has kept."""
+    _deliver(catalogue.audit_calls(spark, args.audit, args.call_log), args.output)
+
+
+def _manifest(spark: SparkSession, args: Arguments) -> None:
+    """List the landed files of a range of dates, with their size, soundness and records."""
+    landing = LandingZone(spark, args.landing)
+    _deliver(payload_files.manifest(landing.files(landing.dates(args.first, args.last))), args.output)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Append a date's landed files to the raw table, all or none."""
     _print(asdict(load.load_partition(_warehouse(spark, args), LandingZone(spark, args.landing), args.date)))
@@ -59,7 +71,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _model(spark: SparkSession, args: Arguments) -> None:
     """Bring staging, the dimensions and the fact up to date."""
-    model.run_models(_warehouse(spark, args), args.full_refresh)
+    model.run_models(_warehouse(spark, args), args.full_refresh, change_feed=args.change_feed)
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
@@ -162,9 +174,11 @@ _OPTIONS = {
     "--start-at": dict(choices=daily.STAGES, default="extract", help="the stage to restart a stopped run from"),
     "--retry-wait": dict(type=float, default=daily.RETRY_WAIT_SECONDS, help="seconds before a stage's second try"),
     "--full-refresh": dict(action="store_true", help="rebuild every layer from the raw table"),
+    "--change-feed": dict(action="store_true", help="add the rows that the merge changes to fact_changes"),
     "--every": dict(metavar="INTERVAL", help="keep running and look for files this often, such as '5 minutes'"),
     "--tables": dict(required=True, help="the folder of exported Parquet tables"),
     "--output": dict(help="write the result to this new folder as Parquet instead of printing it"),
+    "audit": dict(choices=catalogue.CALL_AUDITS, metavar="NAME", help=", ".join(catalogue.CALL_AUDITS)),
     "report": dict(choices=catalogue.REPORTS, metavar="NAME", help=", ".join(catalogue.REPORTS)),
     "stream": dict(choices=catalogue.STREAMS, metavar="NAME", help=", ".join(catalogue.STREAMS)),
     "model": dict(choices=catalogue.MODELS, metavar="NAME", help=", ".join(catalogue.MODELS)),
@@ -175,9 +189,11 @@ _SOURCE = ("--roster", "--call-log", "--url", "--fetch", "--max-concurrency")
 _COMMANDS = {
     "extract": (_extract, "--date", "--landing", *_SOURCE, "--published-after"),
     "land": (_land, "--records", "--landing"),
+    "calls": (_audit_calls, "audit", "--call-log", "--output"),
+    "manifest": (_manifest, "--landing", "--first", "--last", "--output"),
     "load": (_load, "--date", "--landing", *_STORED),
     "ingest": (_ingest, "--landing", *_STORED, "--every"),
-    "model": (_model, *_STORED, "--full-refresh"),
+    "model": (_model, *_STORED, "--full-refresh", "--change-feed"),
     "check": (_check, "--date", *_STORED),
     "freshness": (_freshness, *_STORED),
     "daily": (_daily, "--date", "--landing", *_STORED, *_SOURCE, "--start-at", "--retry-wait"),

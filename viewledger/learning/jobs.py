@@ -1,19 +1,26 @@
 """Training a model into the warehouse, and scoring newer data with it later.
 
-A pipeline is kept as `models/<name>`, and its results on held-out rows as the table `<name>_evaluation`.
+Each training adds a version below `models/<name>`, and scoring takes the newest. A version appears by one
+rename, so a training that dies leaves the earlier model in use. The table `<name>_evaluation` holds the
+latest results on held-out rows.
 """
 
+import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from viewledger.concurrency import side_by_side
+from viewledger.functions.times import to_micros, utc_now
 from viewledger.learning import forecast, segments, topics
 from viewledger.operators.snapshots import on_newest_date
 from viewledger.storage import Table, materialize
 from viewledger.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FORECAST = "next_day_views"
 TOPICS = "video_topics"
 SEGMENTS = "video_segments"
@@ -49,32 +56,38 @@ def train_segments(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
     """Store the segments' centres and the scaling of the features; return every watched video with its segment."""
     videos = materialize(segments.video_features(metrics))
     segmentation = segments.train(videos)
-    _centres(warehouse).replace(segmentation.as_rows(warehouse.spark))
+    _add_version(warehouse, SEGMENTS, segmentation.as_rows(warehouse.spark).write.parquet)
     return segmentation.assign(videos)
 
 
 def score_segments(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
     """Put every watched video into the nearest of the stored segments."""
-    _require(warehouse, SEGMENTS)
-    return segments.Segmentation.from_rows(_centres(warehouse).read()).assign(segments.video_features(metrics))
-
-
-def _centres(warehouse: Warehouse) -> Table:
-    return warehouse.table(f"models/{SEGMENTS}", segments.CENTRES)
+    centres = Table(warehouse.spark, _newest_version(warehouse, SEGMENTS), segments.CENTRES).read()
+    return segments.Segmentation.from_rows(centres).assign(segments.video_features(metrics))
 
 
 def _store(warehouse: Warehouse, name: str, model: PipelineModel | None, evaluation: DataFrame) -> None:
     jobs = [partial(warehouse.store, f"{name}_evaluation", evaluation)]
     if model is not None:
-        jobs.append(partial(model.write().overwrite().save, f"{warehouse.folder.path}/models/{name}"))
-    side_by_side(warehouse.spark, *jobs)
+        jobs.append(partial(_add_version, warehouse, name, model.save))
+    results, *_ = side_by_side(warehouse.spark, *jobs)
+    log.info("Evaluation of %s: %s", name, [row.asDict() for row in results.collect()])
 
 
 def _load(warehouse: Warehouse, name: str) -> PipelineModel:
-    _require(warehouse, name)
-    return PipelineModel.load(f"{warehouse.folder.path}/models/{name}")
+    return PipelineModel.load(_newest_version(warehouse, name))
+
+
+def _add_version(warehouse: Warehouse, name: str, save: Callable[[str], None]) -> None:
+    folder = warehouse.folder
+    with folder.temporary("_pending") as pending:
+        save(f"{folder.path}/{pending}/model")
+        folder.make(f"models/{name}")
+        folder.move(f"{pending}/model", f"models/{name}/{to_micros(utc_now())}")
 
 
-def _require(warehouse: Warehouse, name: str) -> None:
-    if not warehouse.folder.exists(f"models/{name}"):
+def _newest_version(warehouse: Warehouse, name: str) -> str:
+    versions = warehouse.folder.matching(f"models/{name}/[0-9]*")
+    if not versions:
         raise FileNotFoundError(f"{warehouse.folder.path} has no model {name}; train it first")
+    return f"{warehouse.folder.path}/models/{name}/{max(versions, key=int)}"

@@ -79,7 +79,8 @@ def land_extraction(extraction: Extraction, landing: LandingZone, now: datetime
     roster_digits = F.lpad(F.conv(F.hex(F.xxhash64("config_path")), 16, 10), 20, "0")
     number = F.concat(F.lit(str(epoch_seconds(now or utc_now()))), roster_digits)
     record = F.struct(*schemas.RECORD).alias("record")
-    dates = landing.land_payloads(extraction.records.select("execution_date", number.alias("payload"), record))
+    records = extraction.records.select("execution_date", number.alias("payload"), record)
+    dates = landing.land_payloads(records.hint("rebalance", *PAYLOAD))
     return (
         extraction.runs.withColumn("payload", number)
         .join(landing.payloads(dates), list(PAYLOAD), "left")

@@ -18,19 +18,29 @@ from viewledger.storage import materialize, scratch_scope
 from viewledger.warehouse import Warehouse
 
 
-def run_models(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:
-    """Bring every layer up to date. `full_refresh` rebuilds them all, which also corrects old dates."""
+def run_models(
+    warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None, change_feed: bool = False
+) -> None:
+    """Bring every layer up to date. `full_refresh` rebuilds them all, which also corrects old dates.
+
+    With `change_feed`, a merge also publishes the fact rows that it changes; a full refresh has no feed.
+    """
+    if full_refresh and change_feed:
+        raise ValueError("Only a merge has a change feed, not a full refresh")
     refresh_staging(warehouse, full_refresh)
-    refresh_marts(warehouse, full_refresh, now)
+    refresh_marts(warehouse, full_refresh, now, change_feed)
 
 
-def refresh_marts(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:
+def refresh_marts(
+    warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None, change_feed: bool = False
+) -> None:
     """Bring the fact, the dimensions and the views up to date with the stored staging table."""
     if not full_refresh:
         condense_history(warehouse, reopened_from(warehouse) or date.min)
+    update_fact = refresh_fact_with_feed if change_feed else partial(refresh_fact, full_refresh=full_refresh)
     side_by_side(
         warehouse.spark,
-        partial(refresh_fact, warehouse, full_refresh, now),
+        partial(update_fact, warehouse, now=now),
         partial(refresh_dimensions, warehouse),
         partial(publish_views, warehouse),
     )

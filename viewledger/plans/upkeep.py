@@ -26,7 +26,7 @@ def backfill(
     The service is not called and the landing folder is only read. Aborted dates are in the result.
     Staging has no lookback to undo, so only the payloads loaded here are parsed.
     """
-    loads = load_partitions(warehouse, landing, [day for day in landing.dates() if first <= day <= last])
+    loads = load_partitions(warehouse, landing, landing.dates(first, last))
     refresh_staging(warehouse)
     refresh_marts(warehouse, full_refresh=True)
     return loads

@@ -68,6 +68,12 @@ class RecordedService:
 
         return cls(*map(latest_calls, _CALL_COLUMNS))
 
+    @classmethod
+    def from_every_run(cls, spark: SparkSession, call_log: str) -> "RecordedService":
+        """All calls that a `LiveService` kept, for counting what they cost. Their ids order them run by run."""
+        logs = (_logged_calls(spark, call_log, endpoint).read() for endpoint in _CALL_COLUMNS)
+        return cls(*(calls.withColumn("call_id", F.struct("run", "call_id")).drop("run") for calls in logs))
+
     def dates(self) -> list[date]:
         """The days on which channels were looked up, oldest first."""
         return sorted(row[0] for row in self.channels.select("execution_date").distinct().collect())
