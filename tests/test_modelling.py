@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.frames import assert_same_rows, changed_partitions, files_below, frame, local_path, tuples
@@ -17,9 +16,9 @@ from viewledger.plans import load, model, stage, upkeep
 from viewledger.warehouse import Warehouse
 
 
-def adopting(warehouse: Warehouse, raw: list[tuple]) -> Warehouse:
+def adopting(warehouse: Warehouse, raw: list[tuple], **options) -> Warehouse:
     """The same folder, opened anew with these rows as its raw table."""
-    return Warehouse(warehouse.spark, warehouse.folder.path, frame(warehouse.spark, schemas.RAW, raw))
+    return Warehouse(warehouse.spark, warehouse.folder.path, frame(warehouse.spark, schemas.RAW, raw), **options)
 
 
 def test_merges_across_a_month_end_match_a_plain_replay_and_a_repair_completes_them(warehouse):
@@ -67,6 +66,16 @@ def test_a_merge_rewrites_only_the_lookback_and_a_repair_only_the_dates_that_dri
     assert changed_partitions(merged_again, files_below(warehouse.fact.path)) == {str(day(3))}
 
 
+def test_a_wider_lookback_takes_in_a_snapshot_that_came_later(warehouse):
+    early = on_time(*(record("a", number, 100 * number) for number in (1, 6)))
+    late = [raw_row(record("a", number, 100 * number), 7) for number in (2, 3)]
+    for raw in (early, early + late):
+        warehouse = adopting(warehouse, raw, lookback_days=3)
+        stage.refresh_staging(warehouse)
+        model.refresh_fact(warehouse)
+    assert warehouse.fact.dates() == [day(1), day(3), day(6)]
+
+
 def test_a_fact_without_a_dated_row_takes_everything(warehouse):
     raw = [raw_row(record("a", 1, 5, snapshot_date=None), 1)]
     for rows in (raw, raw + on_time(record("a", 2, 1), record("a", 9, 3))):

@@ -12,6 +12,7 @@ from tests.samples import day, on_time, record
 from viewledger import schemas
 from viewledger.catalogue import QUERIES
 from viewledger.operators.joins import attach
+from viewledger.operators.ranking import running_totals
 from viewledger.plans import stage
 from viewledger.warehouse import Warehouse
 
@@ -77,6 +78,21 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, exe
         assert "skew=true" in executed_plan(attach(rows, lookup, ["key"], how))
 
 
+def test_the_running_totals_of_one_huge_group_are_shared_between_tasks(spark):
+    rows = spark.range(200_000).select(F.lit("hot").alias("group"), F.col("id").alias("value"), F.lit(1).alias("rows"))
+    eight_tasks = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with settings(spark, eight_tasks):
+        totals = running_totals(rows, ["group"], ["value"], ["rows"])
+        tasks = totals.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("rows_before") == F.col("value")))
+        right_totals = [count for _, count in tasks.collect()]
+    assert sum(right_totals) == 200_000
+    assert max(right_totals) < 50_000
+
+
 def test_a_merge_opens_no_staged_file_of_a_condensed_month(spark, tmp_path):
     raw = frame(spark, schemas.RAW, on_time(*(record("a", number, number) for number in (1, 2, 30, 35))))
     warehouse = Warehouse(spark, str(tmp_path), raw)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from viewledger import catalogue, schemas
 from viewledger.functions.times import utc_now
+from viewledger.operators.merge import LOOKBACK_DAYS
 from viewledger.plans import check, daily, extract, load, model, upkeep
 from viewledger.quality.freshness import source_freshness
 from viewledger.session import configure, local_session
@@ -174,6 +175,7 @@ _OPTIONS = {
     "--start-at": dict(choices=daily.STAGES, default="extract", help="the stage to restart a stopped run from"),
     "--retry-wait": dict(type=float, default=daily.RETRY_WAIT_SECONDS, help="seconds before a stage's second try"),
     "--full-refresh": dict(action="store_true", help="rebuild every layer from the raw table"),
+    "--lookback-days": dict(type=int, help=f"how many earlier days a merge reopens; {LOOKBACK_DAYS} by default"),
     "--change-feed": dict(action="store_true", help="add the rows that the merge changes to fact_changes"),
     "--every": dict(metavar="INTERVAL", help="keep running and look for files this often, such as '5 minutes'"),
     "--tables": dict(required=True, help="the folder of exported Parquet tables"),
@@ -193,10 +195,10 @@ _COMMANDS = {
     "manifest": (_manifest, "--landing", "--first", "--last", "--output"),
     "load": (_load, "--date", "--landing", *_STORED),
     "ingest": (_ingest, "--landing", *_STORED, "--every"),
-    "model": (_model, *_STORED, "--full-refresh", "--change-feed"),
+    "model": (_model, *_STORED, "--lookback-days", "--full-refresh", "--change-feed"),
     "check": (_check, "--date", *_STORED),
     "freshness": (_freshness, *_STORED),
-    "daily": (_daily, "--date", "--landing", *_STORED, *_SOURCE, "--start-at", "--retry-wait"),
+    "daily": (_daily, "--date", "--landing", *_STORED, *_SOURCE, "--lookback-days", "--start-at", "--retry-wait"),
     "backfill": (_backfill, "--landing", *_STORED, "--first", "--last"),
     "repair": (_repair, *_STORED),
     "compact": (_compact, *_STORED),
@@ -229,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(run=run, date=utc_now().date())
+        command.set_defaults(run=run, date=utc_now().date(), lookback_days=LOOKBACK_DAYS)
     return parser
 
 
@@ -240,7 +242,7 @@ def _session() -> SparkSession:
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     history = spark.read.schema(schemas.ddl(schemas.RAW)).parquet(args.history) if args.history else None
-    return Warehouse(spark, args.warehouse, history)
+    return Warehouse(spark, args.warehouse, history, args.lookback_days)
 
 
 def _built_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:

@@ -74,16 +74,20 @@ def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     return rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
 
 
-def with_standing(rows: DataFrame, group: Sequence[str], value: str, step: float = 1) -> DataFrame:
-    """Add how many rows of the group have a lower value (`below`), a higher (`above`), or any (`peers`)."""
-    standings = running_totals(value_counts(rows, group, value), group, [value], ["rows"], step).select(
+def standings(rows: DataFrame, group: Sequence[str], value: str, step: float = 1) -> DataFrame:
+    """Per group and value: how many of the group's rows have a lower one (`below`), a higher (`above`), or any."""
+    return running_totals(value_counts(rows, group, value), group, [value], ["rows"], step).select(
         *group,
         value,
         F.col("rows_before").alias("below"),
         (F.col("rows_total") - F.col("rows_before") - F.col("rows")).alias("above"),
         F.col("rows_total").alias("peers"),
     )
-    return attach(rows, standings, [*group, value], "inner")
+
+
+def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add to each row the `standings` of its value."""
+    return attach(rows, standings(rows, group, value), [*group, value], "inner")
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from viewledger.concurrency import side_by_side
 from viewledger.functions.times import time_literal, to_micros, utc_now
 from viewledger.models import marts
 from viewledger.models.metrics import daily_metrics
-from viewledger.operators.merge import LOOKBACK_DAYS, compare_rows, upsert_within
+from viewledger.operators.merge import compare_rows, upsert_within
 from viewledger.plans.stage import condense_history, history_from, refresh_staging
 from viewledger.schemas import SNAPSHOT_KEY
 from viewledger.storage import materialize, scratch_scope
@@ -66,7 +66,7 @@ def refresh_dimensions(warehouse: Warehouse) -> None:
 def reopened_from(warehouse: Warehouse) -> date | None:
     """The first date that a merge reopens, counted back from the fact's newest; None if it has no dated row."""
     dates = warehouse.fact.dates()
-    return date.fromordinal(max(dates[-1].toordinal() - LOOKBACK_DAYS, 1)) if dates else None
+    return date.fromordinal(max(dates[-1].toordinal() - warehouse.lookback_days, 1)) if dates else None
 
 
 def refresh_fact(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:

@@ -39,12 +39,14 @@ def _is_after(today: date) -> Column:
 
 
 def negative_views(fact: DataFrame) -> DataFrame:
+    """The rows whose total or daily views are below zero."""
     return fact.where(_has_negative_views()).select(
         "performance_pk", "video_id", "snapshot_date", "cumulative_views", "daily_views"
     )
 
 
 def future_snapshots(fact: DataFrame, today: date) -> DataFrame:
+    """The rows dated after today. Undated ones are left to `missing_values`."""
     return fact.where(_is_after(today)).select("performance_pk", "video_id", "snapshot_date")
 
 

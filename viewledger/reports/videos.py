@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.models.metrics import attributed, dated
-from viewledger.operators.ranking import top_per_group, with_standing
+from viewledger.operators.joins import attach
+from viewledger.operators.ranking import standings, top_per_group
 from viewledger.operators.snapshots import having, newest, on_newest_date, timeline
 from viewledger.storage import materialize
 
 CHART_SIZE = 5
 TRENDING_SIZE = 100
 _RATE_STEP = 0.0001
+_PEER_GROUPS = {"channel_id": "channel_percentile", "reach_band": "band_percentile"}
 
 
 def fastest_first() -> list[Column]:
@@ -91,11 +93,11 @@ def engagement_peer_rank(metrics: DataFrame) -> DataFrame:
             F.length(F.col("view_count").cast("string")).alias("reach_band"),
         )
     )
-
-    def percentiles(group: str, name: str) -> DataFrame:
-        standings = with_standing(videos, [group], "engagement_rate_pct", _RATE_STEP)
-        return standings.select("video_id", F.try_divide("below", F.col("peers") - 1).alias(name))
-
-    return videos.join(percentiles("channel_id", "channel_percentile"), "video_id").join(
-        percentiles("reach_band", "band_percentile"), "video_id"
-    )
+    ranked = videos
+    for group, name in _PEER_GROUPS.items():
+        key = [group, "engagement_rate_pct"]
+        percentiles = standings(videos, [group], "engagement_rate_pct", _RATE_STEP).select(
+            *key, F.try_divide("below", F.col("peers") - 1).alias(name)
+        )
+        ranked = attach(ranked, percentiles, key)
+    return ranked.select(*videos.columns, *_PEER_GROUPS.values())

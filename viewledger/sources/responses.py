@@ -40,6 +40,7 @@ _FIRST_PAGE = ""
 
 
 def succeeded() -> Column:
+    """Whether a call got status 200; false, not null, after a timeout."""
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 

@@ -162,6 +162,7 @@ class Table:
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, in a form that Catalyst knows to be empty and that starts no Python worker."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{ddl(columns)}>>"))).limit(0)
 
 

@@ -50,6 +50,7 @@ def _freshness_table(warehouse: Warehouse) -> Table:
 
 
 def channel_freshness(warehouse: Warehouse) -> DataFrame:
+    """Each channel's grade as of the latest batch."""
     return _freshness_table(warehouse).read()
 
 
@@ -83,6 +84,7 @@ def _error_rate_table(warehouse: Warehouse) -> Table:
 
 
 def api_error_rates(warehouse: Warehouse) -> DataFrame:
+    """Every window that has had calls so far."""
     return _error_rate_table(warehouse).read().drop("day")
 
 

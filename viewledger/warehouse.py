@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewledger import schemas
 from viewledger.functions.times import TICK, epoch_micros, from_micros, time_literal, to_micros
 from viewledger.models.metrics import daily_metrics
+from viewledger.operators.merge import LOOKBACK_DAYS
 from viewledger.schemas import Columns
 from viewledger.session import configure
 from viewledger.storage import Folder, Table, new_folder
@@ -39,10 +40,20 @@ class Warehouse:
 
     `history` adopts an existing raw table where it lies: its rows count as loaded, and are never
     copied or changed. Without a `root`, the warehouse is a fresh folder in the session's shared storage.
+    A merge reopens the fact's newest date and the `lookback_days` before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, history: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        history: DataFrame | None = None,
+        lookback_days: int = LOOKBACK_DAYS,
+    ):
+        if lookback_days < 0:
+            raise ValueError("A negative lookback would keep new dates out of the fact")
         self.spark = configure(spark)
+        self.lookback_days = lookback_days
         self.folder = Folder(spark, root or new_folder(spark, "warehouse"))
         self._history = history
         self._loads = self.table(_RAW, schemas.RAW | _LOAD_ID, ["execution_date", "load_id"])
