@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from viewledger.session import is_local
 # A file stream would otherwise skip files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+_CONCURRENT_RENAMES = 16
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -69,6 +71,11 @@ class Folder:
         if not self._files.rename(origin, destination):
             raise OSError(f"Could not move {source} to {target} in {self.path}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename each source to its target, several at a time, since each is a round trip to the storage."""
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def read_text(self, relative: str) -> str:
         """Read a small marker file; a missing one is empty."""
         if not self.exists(relative):
