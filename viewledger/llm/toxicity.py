@@ -32,6 +32,7 @@ _NUMBER = re.compile(r"[0-9](?<![\w@$].)[0-9]*+(?![\w@$])")
 
 _REFERENCE_WORDS = 100
 _STEM_LENGTHS = (4, 5, 6)
+_STEM_WORDS = 3
 _CHANCE = 0.002
 _MIN_LIFT = 0.8
 
@@ -76,7 +77,10 @@ class Lexicon:
         return automaton
 
     def score(self, text: str) -> float:
-        """From 0 to 1. Each word counts with the heaviest term that starts at it; longer texts need more."""
+        """From 0 to 1. Each word counts with the heaviest term that starts at it, and longer texts need more.
+
+        Length is measured in distinct words, so repeating filler does not water a text down.
+        """
         words = f" {fold(text)} "
         hits: dict[int, float] = {}
         excused: set[int] = set()
@@ -87,7 +91,7 @@ class Lexicon:
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
         evidence = sum(weight for start, weight in hits.items() if start not in excused)
-        return 1 - math.exp(-evidence / math.sqrt(1 + (words.count(" ") - 1) / _REFERENCE_WORDS))
+        return 1 - math.exp(-evidence / (1 + len(set(words.split())) / _REFERENCE_WORDS)) if evidence else 0.0
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -129,7 +133,7 @@ def learn_lexicon(
     terms = support.join(_occurrences(words.where(~F.col("toxic"))), "term", "left")
     precision = F.col("support") / (F.col("support") + F.zeroifnull("occurrences"))
     lift = (precision - toxic_share) / (1 - toxic_share)
-    weight = lift * F.col("support") / (F.col("support") + least_support + 1)
+    weight = lift * F.col("support") / (F.col("support") + least_support)
     learned = terms.where(lift >= _MIN_LIFT).select("term", weight.alias("weight"))
     heaviest = learned.orderBy(F.desc("weight"), "term").limit(max_terms)
     return Lexicon(dict(heaviest.collect()) | dict(base.weights), base.exceptions)
@@ -154,12 +158,16 @@ def _terms_of_word() -> Column:
 
 
 def _support(words: DataFrame) -> DataFrame:
-    """In how many surroundings each term occurs. Near copies of a text repeat the surroundings, and add nothing."""
+    """In how many surroundings each term occurs. Near copies of a text repeat the surroundings, and add nothing.
+
+    A stem counts only if several words begin with it.
+    """
     padded = words.select(F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))).alias("words"))
     shifted = (F.slice("words", first, F.size("words") - 2) for first in (1, 2, 3))
     triples = padded.select(F.inline(F.arrays_zip(*shifted))).toDF("before", "word", "after")
     surroundings = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    return triples.select(_terms_of_word(), "before", "after").groupBy("term").agg(surroundings.alias("support"))
+    is_general = ~F.col("term").endswith("*") | (F.count_distinct("word") >= _STEM_WORDS)
+    return triples.select("*", _terms_of_word()).groupBy("term").agg(F.when(is_general, surroundings).alias("support"))
 
 
 def _occurrences(words: DataFrame) -> DataFrame:
