@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 4096
 
 # BM25's usual saturation of term counts, and its weight of document length.
 _K1, _B = 1.2, 0.75
+# Below this share of the best score, it is better to cut a good neighbour than to fit a poor one.
+_NEARLY = 0.5
 _TERM_SLOTS = 1 << 20
 _ROW_BYTES = 256
 _PIECES_PER_BATCH = 512
@@ -55,12 +57,12 @@ class _Index:
         self._lists = Ragged(lists, self._weights.offsets)
 
     def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> np.ndarray:
-        """The unused documents that have one of the seed's most telling terms, the best first."""
+        """The unused documents that match the seed's most telling terms nearly as well as any, the best first."""
         shared = self._sizes[self._lists[seed]] > 1
         query = self._lists[seed][shared][np.argsort(-self._weights[seed][shared], kind="stable")[:query_terms]]
         entries = ranges(self._postings.offsets[query], self._sizes[query])
         scores = np.bincount(self._postings.values[entries], self._posting_weights[entries], len(unused))
-        found = np.flatnonzero(unused & (scores > 0))
+        found = np.flatnonzero(unused & (scores > _NEARLY * scores.max(where=unused, initial=0)))
         return found[np.argsort(-scores[found], kind="stable")]
 
 
