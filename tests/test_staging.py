@@ -8,14 +8,21 @@ from pyspark.errors import PySparkException
 
 from tests import brute_force
 from tests.frames import assert_same_rows, frame, tuples
-from tests.samples import ABSENT, awkward_history, day, raw_row, record
+from tests.samples import ABSENT, at, awkward_history, day, raw_row, record
 from viewledger import schemas
 from viewledger.models import staging
+from viewledger.models.metrics import daily_metrics
+from viewledger.quality.loads import schema_drift
+from viewledger.sources.responses import resolve_playlists
+from viewledger.sources.roster import roster_entries
+
+CLOSES_ITS_WRAPPER = ['{"video_id":"a"},null],"x":[1', '{}],"elements":[{},{"video_id":"a"}', '{"channels":[]},null]']
 
 REASONS = {
     "not_object": [
         *("null", "7", '""', '"{}"', "[{}]"),
         *("", " ", "{", "{} junk", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}'),
+        *CLOSES_ITS_WRAPPER,
     ],
     "bad_counter": [
         *({"view_count": value} for value in ("n/a", "1,204", "", " 7", "7\n", 1.5, True, [1], 2**63)),
@@ -45,6 +52,19 @@ def test_every_row_is_either_typed_or_rejected_for_the_first_reason_that_applies
     assert staging.typed_rows(rows).count() == len(REASONS[None])
 
 
+def test_no_reader_takes_a_text_with_a_malformed_tail_for_an_object(spark):
+    assert schema_drift(raw(spark, *CLOSES_ITS_WRAPPER)).isEmpty()
+    rosters = frame(spark, schemas.ROSTER_FILES, [(text, text) for text in CLOSES_ITS_WRAPPER])
+    assert tuples(roster_entries(rosters), "problem") == [("unreadable",)] * 3
+    calls = frame(spark, schemas.CHANNEL_CALLS, [(1, day(1), text, at(1), 200, text) for text in CLOSES_ITS_WRAPPER])
+    assert tuples(resolve_playlists(calls), "status") == [("unanswered",)] * 3
+
+
+def test_a_gain_beyond_64_bits_is_none(spark):
+    metrics = daily_metrics(staging.stage(raw(spark, record("a", 1, -1), record("a", 2, 2**63 - 1))))
+    assert tuples(metrics, "daily_views") == [(0,), (0,)]
+
+
 def test_strict_mode_fails_on_an_unreadable_row_and_names_its_file(spark):
     assert staging.typed_rows(raw(spark, {}), strict=True).count() == 1
     with pytest.raises(PySparkException, match="payload_1.json.gz: bad_counter"):

@@ -7,8 +7,11 @@ _ORDINARY_COUNTER = 10**12
 
 
 def clamped_gain(current: Column, previous: Column) -> Column:
-    """Growth of a cumulative counter: 0 without a previous value, and 0 when the counter fell."""
-    return F.when(current > previous, current - previous).otherwise(F.lit(0).cast("bigint"))
+    """Growth of a cumulative counter: 0 without a previous value, and 0 when the counter fell.
+
+    Growth beyond 64 bits is 0 too. It can only start from a negative counter, which is not a true reading.
+    """
+    return F.greatest(F.try_subtract(current, previous), F.lit(0).cast("bigint"))
 
 
 def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Column:

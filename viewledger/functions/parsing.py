@@ -1,5 +1,7 @@
 """Strict parsing of untrusted text. Whatever does not parse becomes null and never fails a job."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-# Spark's JSON parsers stop after the first value and ignore what follows. The two readers below wrap
-# the text in an array with a closing element, so that trailing junk makes it malformed.
+# Spark's JSON parsers stop after the first value and ignore what follows. The readers below therefore put the
+# text in an array with a seal, which no text can know, and accept it only if the seal is found in its place.
+_SEAL = secrets.token_hex(6)
+
+
+def is_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value."""
+    return _is_sealed(_sealed_variant(text))
 
 
 def with_document(rows: DataFrame, text: Column, kind: str, name: str) -> DataFrame:
@@ -60,9 +68,8 @@ def with_document(rows: DataFrame, text: Column, kind: str, name: str) -> DataFr
 
     Keys are case-sensitive, and a member of the wrong shape is null without spoiling the others.
     """
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]"))).try_cast(f"array<{kind}>")
-    parsed = computed_once(rows, _values=values)
-    return parsed.withColumn(name, F.when(F.size("_values") == 2, F.get("_values", 0))).drop("_values")
+    document = F.when(_is_sealed(F.col("_values")), F.try_variant_get("_values", "$[0]", kind))
+    return computed_once(computed_once(rows, _values=_sealed_variant(text)), **{name: document}).drop("_values")
 
 
 def with_flat_record(rows: DataFrame, text: Column, fields: Columns, name: str) -> DataFrame:
@@ -77,13 +84,25 @@ def with_flat_record(rows: DataFrame, text: Column, fields: Columns, name: str)
         # A value that is no array makes the whole text look malformed, so such rows get a slower second try.
         retried = _only_element(_wrapped_json(F.when(record.isNull(), text), lenient))
         record = F.coalesce(record, retried.try_cast(f"struct<{ddl(fields)}>"))
-    return computed_once(rows, _json=_wrapped_json(text, fields)).withColumn(name, record).drop("_json")
+    return computed_once(computed_once(rows, _json=_wrapped_json(text, fields)), **{name: record}).drop("_json")
+
+
+def _sealed_variant(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+
+
+def _is_sealed(values: Column) -> Column:
+    return F.try_variant_get(values, "$[1]", "string").eqNullSafe(_SEAL)
 
 
 def _wrapped_json(text: Column, fields: Columns) -> Column:
-    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(",null]}"))
-    return F.from_json(wrapped, f"elements array<struct<{ddl(fields)}>>, malformed string", _STRICT_JSON)
+    """Only an object can report that it is malformed. A text could repeat its key, so there is a seal on each side."""
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    wrapped = F.concat(F.lit(f'{{"elements":[{seal},'), text, F.lit(f",{seal}]}}"))
+    return F.from_json(wrapped, f"elements array<struct<{ddl(fields)}, _seal string>>, malformed string", _STRICT_JSON)
 
 
 def _only_element(parsed: Column) -> Column:
-    return F.when(parsed["malformed"].isNull() & (F.size(parsed["elements"]) == 2), F.get(parsed["elements"], 0))
+    before, element, after = (F.get(parsed["elements"], index) for index in range(3))
+    is_sealed = parsed["malformed"].isNull() & (before["_seal"] == _SEAL) & (after["_seal"] == _SEAL)
+    return F.when(is_sealed, element.dropFields("_seal"))
