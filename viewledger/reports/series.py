@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import median_of
-from viewledger.functions.times import floor_div
 from viewledger.models.metrics import age_days, dated, gap_days, one_day_gains, with_one_day_gain
 from viewledger.operators.snapshots import having, timeline, trailing_days
 
@@ -18,9 +17,6 @@ SPIKE_FACTOR = 5
 DECAY_AGES = (2, 90)
 DECAY_MIN_POINTS = 5
 
-# Weights span 2 ** 500 within an era, which a double holds with room for any counter.
-_ERA_HALF_LIVES = 500
-
 
 def gap_filled_daily_views(metrics: DataFrame) -> DataFrame:
     """An unbroken daily series per video. Growth after a gap is spread evenly, the last days getting the rest."""
@@ -43,30 +39,23 @@ def gap_filled_daily_views(metrics: DataFrame) -> DataFrame:
 def smoothed_view_velocity(metrics: DataFrame, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
     """An exponentially weighted mean of views per day that allows for uneven gaps.
 
-    Unrolled, the recurrence is a running sum of contributions that each fade by half per half-life. They
-    are scaled to the start of their era so that the powers stay finite. An era three or more back has
-    faded to less than 2 ** -1000 of itself.
+    The recurrence runs over the whole of each video's series, whose length the calendar bounds.
     """
-    in_order = timeline("video_id", "snapshot_date")
-    era_days = _ERA_HALF_LIVES * half_life
-    day = F.unix_date("snapshot_date")
-    growth = F.pow(2.0, F.pmod(day, F.lit(era_days)) / half_life)
-    weight = F.when(F.row_number().over(in_order) == 1, 1.0).otherwise(1 - F.pow(0.5, F.col("gap_days") / half_life))
-    steps = (
-        having(dated(metrics).withColumn("gap_days", gap_days()), "gap_days")
-        .withColumns({"rate": F.col("daily_views") / F.col("gap_days"), "era": floor_div(day, era_days)})
-        .withColumn("term", weight * F.col("rate") * growth)
-    )
 
-    def carried(eras_back: int) -> Column:
-        that_era = Window.partitionBy("video_id").orderBy("era").rangeBetween(-eras_back, -eras_back)
-        return F.coalesce(F.sum("term").over(that_era), F.lit(0.0)) * 0.5 ** (_ERA_HALF_LIVES * eras_back)
-
-    this_era = F.sum("term").over(Window.partitionBy("video_id", "era").orderBy("snapshot_date"))
-    smoothed = (this_era + carried(1) + carried(2)) / growth
-    # A weighted mean lies within its values; this only takes back the last bit of rounding.
-    bounded = F.greatest(F.min("rate").over(in_order), F.least(F.max("rate").over(in_order), smoothed))
-    return steps.select("video_id", "snapshot_date", "gap_days", bounded.alias("smoothed_views"))
+    def advance(means: Column, step: Column) -> Column:
+        rate, kept = step["rate"], F.pow(0.5, step["gap_days"] / half_life)
+        previous = F.coalesce(F.try_element_at(means, F.lit(-1)), rate)
+        mean = kept * previous + (1 - kept) * rate
+        # A weighted mean lies between its values; this only takes back the last bit of rounding.
+        return F.array_append(means, F.greatest(F.least(previous, rate), F.least(F.greatest(previous, rate), mean)))
+
+    steps = having(dated(metrics).withColumn("gap_days", gap_days()), "gap_days")
+    step = F.struct("snapshot_date", "gap_days", (F.col("daily_views") / F.col("gap_days")).alias("rate"))
+    series = steps.groupBy("video_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    means = F.aggregate("steps", F.array().cast("array<double>"), advance).alias("smoothed_views")
+    return series.select("video_id", F.inline(F.arrays_zip("steps", means))).select(
+        "video_id", "steps.snapshot_date", "steps.gap_days", "smoothed_views"
+    )
 
 
 def view_spikes(metrics: DataFrame) -> DataFrame:
