@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.frames import export_tables, frame, tuples
 from tests.samples import awkward_history, on_time, raw_row, record
 from viewledger import schemas
+from viewledger.operators.neighbours import nearest_neighbours
 from viewledger.reports import queries, sketches
 
 
@@ -96,3 +98,18 @@ def test_similar_channels_are_the_best_five_by_cosine(spark, tables, raw):
     for channel in profiles:
         best = sorted(filter(None, (cosine(channel, peer) for peer in profiles if peer != channel)), reverse=True)
         assert [row[3] for row in found if row[0] == channel] == pytest.approx(best[:5])
+
+
+def test_every_one_of_thousands_of_channels_in_one_category_gets_peers_near_the_best(spark):
+    chance = np.random.default_rng(8)
+    vectors = chance.integers(1, 20, (5_000, 40)) * (chance.random((5_000, 40)) < [1, 0.5, *[0.08] * 38])
+    vectors[:1_500] = vectors[0]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.partition(units @ units.T - np.eye(len(units)), -5)[:, -5:].sum(axis=1)
+    entries = [(str(row), str(column), int(vectors[row, column])) for row, column in zip(*vectors.nonzero())]
+
+    found = np.zeros(len(units))
+    profiles = frame(spark, {"id": "string", "feature": "string", "value": "bigint"}, entries)
+    for channel, similarity in tuples(nearest_neighbours(profiles, 5), "id", "similarity"):
+        found[int(channel)] += similarity
+    assert np.all((0.95 * best <= found) & (found <= best + 1e-9))

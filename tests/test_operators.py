@@ -81,7 +81,7 @@ def test_neighbours_meet_their_target_when_a_feature_outgrows_a_tile(spark, targ
 
     rows = frame(spark, {"id": "string", "feature": "string", "value": "bigint"}, entries)
     found = np.zeros(len(units))
-    for vector, _, peer, similarity in tuples(nearest_neighbours(rows, 3, target, target, tile_size=16)):
+    for vector, _, peer, similarity in tuples(nearest_neighbours(rows, 3, target, (1 - target) / 10, tile_size=16)):
         assert similarity == pytest.approx(cosines[int(vector), int(peer)])
         found[int(vector)] += similarity
     best = np.sort(cosines)[:, -3:].sum(axis=1)

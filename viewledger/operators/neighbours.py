@@ -1,147 +1,139 @@
 """Nearest neighbours by the cosine of sparse, non-negative vectors, without forming pairs.
 
-Vectors that share a feature meet in tiles of bounded size. A task multiplies a tile as one matrix and
-passes on only each vector's k best.
-
-1. Every vector joins the list of each of its features. A list that fits a tile is searched exactly. A
-   longer one is split by random hyperplanes (Charikar, 2002), which tends to keep close vectors together.
-2. What a vector may have missed is bounded by its weight in the split lists. If that could not improve
-   its result by more than the tolerance, it is settled.
-3. If too many are not, those are compared with the whole of each list that could still hold a better
-   neighbour (prefix filtering; Bayardo et al., 2007), which makes their results exact.
+Every vector joins the list of each of its features, and random hyperplanes (Charikar, 2002) halve each list until
+its cells have about the size of a tile. A task multiplies a tile as one matrix and passes on only the k best.
+
+1. Each vector searches its own tiles, which gives it a similarity to beat.
+2. Only a peer within some angle could beat that clearly, and such a peer seldom lies across many of the hyperplanes.
+   The vector probes just the cells within that many (Lv et al., 2007), and only in the lists whose weight leaves
+   room for such a peer (Bayardo et al., 2007).
 """
 
-import sys
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.parsing import computed_once
 from viewledger.operators.joins import attach
 from viewledger.operators.ranking import top_per_group
 from viewledger.storage import materialize
+from viewledger.workers import ship_package
 
 TILE_SIZE = 2_048
-_TILE_COLUMNS = ("id", "features", "weights", "is_candidate", "to_beat")
+
+_MOST_PLANES = 20
+_MATRIX_WIDTH = 512
+_CELL = ("feature", "code")
 _MATCHES = "id string, peer string, similarity double"
 
 
 def nearest_neighbours(
-    entries: DataFrame, k: int, quality: float = 0.95, coverage: float = 0.95, tile_size: int = TILE_SIZE
+    entries: DataFrame, k: int, quality: float = 0.95, risk: float = 0.005, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each vector's k most similar others, as `id`, `place`, `peer` and their true `similarity`.
 
-    `entries` has a text `id`, a `feature` and its positive `value`. For a share `coverage` of the vectors
-    that have any neighbour, the similarities are sure to add up to `quality` times those of the best k.
-    With both at 1 the search is exact.
+    `entries` has a text `id`, a `feature` and its positive `value`. Every vector has the same guarantee, at any
+    size: a peer so similar that the k-th result falls short of `quality` times it is missed with a probability
+    of at most `risk`. With a quality of 1 and no risk the search is exact.
     """
-    postings = _postings(materialize(_unit_vectors(entries)))
-    long_lists = materialize(
-        postings.groupBy("feature").agg(F.count("*").alias("members")).where(F.col("members") > tile_size)
-    )
-    if long_lists.isEmpty():
-        return _best(_search(postings.withColumn("tile", F.col("feature")), k), k)
+    ship_package(entries.sparkSession)
+    postings = _hashed(_postings(_unit_vectors(entries)), tile_size)
+    cells = materialize(postings.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_size).alias("parts")))
+    members = attach(postings, cells, _CELL).withColumn("part", F.pmod(F.xxhash64("id", *_CELL), "parts"))
 
-    postings = attach(postings, long_lists, ["feature"])
-    best = materialize(_best(_search(_nearby_tiles(postings, tile_size), k), k))
-    in_long_lists = postings.where(F.col("members").isNotNull())
-    standing = materialize(_standing(best, in_long_lists, k, quality))
-    if standing.agg(F.avg(F.col("settled").cast("int"))).first()[0] >= coverage:
-        return best
-    unsettled = standing.where(~F.col("settled"))
-    return _best(best.drop("place").unionByName(_search(_whole_list_tiles(in_long_lists, unsettled, tile_size), k)), k)
+    own_tiles = members.withColumns({"row": F.lit(0), "is_candidate": F.lit(True), "to_beat": F.lit(0.0)})
+    best = materialize(_best(_search(own_tiles, k), k))
+    probes = _probes(members, best.where(F.col("place") == k), cells, quality, risk)
+    return _best(best.drop("place").unionByName(_search(_probed_tiles(members, probes, tile_size), k)), k)
 
 
 def _unit_vectors(entries: DataFrame) -> DataFrame:
     value = F.col("value").cast("double")
+    pair = F.struct(F.xxhash64("feature").alias("feature"), value.alias("value"))
     vectors = entries.groupBy("id").agg(
-        F.collect_list(F.struct(F.xxhash64("feature").alias("feature"), value.alias("value"))).alias("entries"),
-        F.sqrt(F.sum(value * value)).alias("norm"),
-    )
-    return vectors.select(
-        "id",
-        F.col("entries.feature").alias("features"),
-        F.transform("entries.value", lambda entry: entry / F.col("norm")).alias("weights"),
+        F.sort_array(F.collect_list(pair)).alias("own"), F.sqrt(F.sum(value * value)).alias("norm")
     )
+    weights = F.transform("own.value", lambda entry: entry / F.col("norm"))
+    return materialize(vectors.select("id", F.col("own.feature").alias("features"), weights.alias("weights")))
 
 
 def _postings(vectors: DataFrame) -> DataFrame:
-    """One row per vector and feature. At first, each both looks for neighbours and is one to others."""
     listed = vectors.select("*", F.posexplode("features").alias("index", "feature"))
-    return listed.withColumns(
-        {"weight": F.get("weights", "index"), "is_candidate": F.lit(True), "to_beat": F.lit(0.0)}
-    )
+    return listed.withColumn("weight", F.get("weights", "index")).drop("index")
 
 
-def _nearby_tiles(postings: DataFrame, tile_size: int) -> DataFrame:
-    """Halve each long list by hyperplanes until its cells fit on average; deal out those still too full."""
+def _hashed(postings: DataFrame, tile_size: int) -> DataFrame:
+    """Add the number of `planes` that cut the posting's list, and the sides that it lies on as the bits of `code`."""
 
-    def side(plane: Column) -> Column:
-        def term(other: Column, weight: Column) -> Column:
-            return F.when(other != F.col("feature"), weight * F.xxhash64("feature", plane, other)).otherwise(0.0)
+    def with_side(code: Column, plane: Column) -> Column:
+        terms = F.zip_with("features", "weights", lambda axis, weight: weight * _normal(F.col("feature"), plane, axis))
+        return code * 2 + (_sum(terms) > 0).cast("int")
 
-        return F.aggregate(F.zip_with("features", "weights", term), F.lit(0.0), lambda total, x: total + x) > 0
+    planes = F.least(F.ceil(F.log2(F.ceil(F.count("*") / tile_size))), F.lit(_MOST_PLANES)).cast("int")
+    lists = postings.groupBy("feature").agg(planes.alias("planes"))
+    sides = F.aggregate(F.slice(F.sequence(F.lit(1), F.lit(_MOST_PLANES)), 1, "planes"), F.lit(0), with_side)
+    return attach(postings, lists, ["feature"], "inner").withColumn("code", sides)
 
-    planes = F.sequence(F.lit(1), F.ceil(F.log2(F.col("members") / tile_size)))
-    sides = F.when(F.col("members").isNotNull(), F.transform(planes, side))
-    cells = postings.withColumn("cell", F.xxhash64("feature", sides))
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    part = F.pmod(F.xxhash64("id", "cell"), "parts")
-    return attach(cells, parts, ["cell"]).withColumn("tile", F.xxhash64("cell", part))
 
+def _normal(*seed: Column) -> Column:
+    """A standard normal number that the seed determines, by the Box-Muller transform."""
+    first, second = ((F.pmod(F.xxhash64(*seed, F.lit(n)), F.lit(1 << 52)) + 1) / (1 << 52) for n in (1, 2))
+    return F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
 
-def _standing(best: DataFrame, in_long_lists: DataFrame, k: int, quality: float) -> DataFrame:
-    """Per vector: whether it is `settled`, the similarity `to_beat`, and its weights in long lists."""
-    found = best.groupBy("id").agg(F.collect_list("similarity").alias("found"))
-    exposed = in_long_lists.groupBy("id").agg(F.collect_list("weight").alias("exposed"))
-    similarities = F.concat(F.coalesce("found", F.array()), F.array_repeat(F.lit(0.0), k))
-    ceiling = _norm(F.coalesce("exposed", F.array().cast("array<double>")))
 
-    def best_k(values: Column) -> Column:
-        return F.slice(F.sort_array(values, asc=False), 1, k)
+def _probes(members: DataFrame, kth_best: DataFrame, cells: DataFrame, quality: float, risk: float) -> DataFrame:
+    """One row per vector and tile that it still has to search, with the similarity `to_beat`."""
+    in_cut_lists = members.where(F.col("planes") > 0).drop("part", "parts")
+    seekers = in_cut_lists.join(kth_best.select("id", "similarity"), "id", "left")
+    seekers = seekers.withColumn("to_beat", F.coalesce("similarity", F.lit(0.0)))
+    clearly_better = F.col("to_beat") / quality
+    # A peer that shares none of a vector's heavier features is at most as similar as the norm of the rest.
+    lighter = F.transform("weights", lambda weight: F.when(weight <= F.col("weight"), weight * weight).otherwise(0.0))
+    hopeful = seekers.where(F.least(F.sqrt(_sum(lighter)), F.lit(1.0)) > clearly_better)
 
-    possible = _sum(best_k(F.concat(similarities, F.array_repeat(ceiling, k))))
-    return found.join(exposed, "id", "full").select(
-        "id",
-        "exposed",
-        (_sum(similarities) >= quality * possible).alias("settled"),
-        F.array_min(best_k(similarities)).alias("to_beat"),
-    )
+    every_code = F.sequence(F.lit(0), F.pow(2, "planes").cast("int") - 1)
+    near = F.filter(every_code, lambda code: F.bit_count(code.bitwiseXOR(F.col("code"))) <= F.col("radius"))
+    reaching = computed_once(hopeful, radius=_radius(F.acos(clearly_better) / math.pi, risk))
+    probed = attach(reaching.withColumn("code", F.explode(near)), cells, _CELL, "inner")
+    return probed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
 
-def _whole_list_tiles(in_long_lists: DataFrame, unsettled: DataFrame, tile_size: int) -> DataFrame:
-    """Tiles in which every unsettled vector meets all of the lists that could still hold a better peer.
+def _radius(separation: Column, risk: float) -> Column:
+    """The fewest planes such that more, each with the chance `separation`, part two vectors only at that risk."""
+    planes = F.col("planes")
 
-    A peer that shares none of a vector's heavier features is at most as similar as the norm of the rest.
-    """
-    lighter = F.filter("exposed", lambda weight: weight <= F.col("weight"))
-    seekers = (
-        in_long_lists.drop("to_beat")
-        .join(unsettled, "id")
-        .where(_norm(lighter) > F.col("to_beat"))
-        .withColumn("is_candidate", F.lit(False))
-    )
-    grid = seekers.groupBy("feature").agg(
-        F.ceil(F.count("*") / tile_size).alias("rows"), F.ceil(F.max("members") / tile_size).alias("columns")
-    )
+    def exactly(count: Column) -> Column:
+        ways = F.factorial(planes) / F.factorial(count) / F.factorial(planes - count)
+        return ways * F.pow(separation, count) * F.pow(1 - separation, planes - count)
+
+    def is_likely(least: Column) -> Column:
+        return _sum(F.transform(F.sequence(least, planes), exactly)) > risk
 
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        spread = attach(rows, grid, ["feature"], "inner").withColumn(own, F.pmod(F.xxhash64("id"), own))
-        spread = spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return spread.select(*_TILE_COLUMNS, F.xxhash64("feature", "rows", "columns").alias("tile"))
+    return F.size(F.filter(F.sequence(F.lit(0), planes), is_likely)) - 1
 
-    candidates = in_long_lists.withColumn("to_beat", F.lit(None).cast("double"))
-    return placed(seekers, "rows", "columns").unionByName(placed(candidates, "columns", "rows"))
+
+def _probed_tiles(members: DataFrame, probes: DataFrame, tile_size: int) -> DataFrame:
+    """Each probed tile's members, once for every tileful of the vectors that probe it."""
+    tile = [*_CELL, "part"]
+    probes = materialize(probes.select(*tile, "id", "features", "weights", "to_beat"))
+    demand = probes.groupBy(*tile).agg(F.ceil(F.count("*") / tile_size).alias("rows"))
+    seekers = attach(probes, demand, tile, "inner").withColumn("row", F.pmod(F.xxhash64("id"), "rows"))
+    every_row = F.explode(F.sequence(F.lit(0), F.col("rows") - 1))
+    candidates = attach(members, demand, tile, "inner").withColumn("row", every_row)
+    return seekers.unionByName(candidates, allowMissingColumns=True).withColumn("is_candidate", F.isnull("to_beat"))
 
 
 def _search(tiles: DataFrame, k: int) -> DataFrame:
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile, k)
 
-    return tiles.select("tile", *_TILE_COLUMNS).groupBy("tile").applyInArrow(best_in_tile, _MATCHES)
+    tile = [*_CELL, "part", "row"]
+    rows = tiles.select(*tile, "id", "features", "weights", "is_candidate", "to_beat")
+    return rows.groupBy(*tile).applyInArrow(best_in_tile, _MATCHES)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -154,23 +146,12 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _norm(values: Column) -> Column:
-    return F.sqrt(_sum(F.transform(values, lambda value: value * value)))
-
-
 def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     """For each row with a similarity `to_beat`, the k most similar candidates that beat it."""
     ids, features, weights = (tile[name].combine_chunks() for name in ("id", "features", "weights"))
-    _, column, uses = np.unique(features.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    # A feature that only one row has adds to no product, so it needs no column.
-    shared = uses[column] > 1
-    matrix = np.zeros((len(ids), np.count_nonzero(uses > 1)))
-    row = pc.list_parent_indices(features).to_numpy()
-    matrix[row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]] = weights.flatten().to_numpy()[shared]
-
     to_beat = tile["to_beat"].to_numpy()
     seekers, candidates = np.flatnonzero(~np.isnan(to_beat)), np.flatnonzero(tile["is_candidate"].to_numpy())
-    similarity = np.minimum(matrix[seekers] @ matrix[candidates].T, 1.0)
+    similarity = np.minimum(_products(features, weights, seekers, candidates), 1.0)
     identity = ids.dictionary_encode().indices.to_numpy()
     similarity[identity[seekers, None] == identity[None, candidates]] = 0.0
 
@@ -181,5 +162,16 @@ def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     return pa.table({"id": ids.take(seekers[seeker]), "peer": peers, "similarity": scores[seeker, place]})
 
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _products(features: pa.Array, weights: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot products of two sets of rows, from dense matrices of a bounded number of features at a time."""
+    _, feature, uses = np.unique(features.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # A feature that only one row has adds to no product, so it needs no column.
+    shared = uses[feature] > 1
+    strip, column = np.divmod((np.cumsum(uses > 1) - 1)[feature[shared]], _MATRIX_WIDTH)
+    row, values = pc.list_parent_indices(features).to_numpy()[shared], weights.flatten().to_numpy()[shared]
+    products = np.zeros((len(left), len(right)))
+    for own in (strip == number for number in np.unique(strip)):
+        matrix = np.zeros((len(features), column[own].max() + 1))
+        matrix[row[own], column[own]] = values[own]
+        products += matrix[left] @ matrix[right].T
+    return products
