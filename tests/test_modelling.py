@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests import brute_force
-from tests.frames import assert_same_rows, changed_partitions, files_below, frame, local_path, tuples
+from tests.frames import assert_same_rows, changed_partitions, export_tables, files_below, frame, local_path, tuples
 from tests.samples import at, awkward_history, day, load_records, on_time, raw_row, record
 from viewledger import schemas
 from viewledger.functions.times import time_literal
@@ -13,7 +13,8 @@ from viewledger.models import marts, staging
 from viewledger.models.merge_replay import replay_daily_merges
 from viewledger.operators.merge import RepeatedKeyError, upsert
 from viewledger.plans import load, model, stage, upkeep
-from viewledger.warehouse import Warehouse
+from viewledger.streaming.models import start_staging
+from viewledger.warehouse import MissingHistory, Warehouse
 
 
 def adopting(warehouse: Warehouse, raw: list[tuple], **options) -> Warehouse:
@@ -107,6 +108,20 @@ def test_staging_that_lost_a_date_is_rebuilt(warehouse, tmp_path):
     assert warehouse.staging.dates() == [day(1), day(2)]
 
 
+def test_a_warehouse_remembers_its_history_or_refuses_to_rebuild(spark, warehouse, tmp_path):
+    history = on_time(record("a", 1, 1), record("a", 2, 5))
+    Warehouse(spark, f"{tmp_path}/by path", f"{export_tables(tmp_path, raw_videos=history)}/raw_videos.parquet")
+    reopened = Warehouse(spark, f"{tmp_path}/by path")
+    assert_same_rows(reopened.raw(), history)
+    start_staging(reopened, reopened.raw_stream()).awaitTermination()
+    assert reopened.staging.read().count() == 2
+
+    stage.refresh_staging(adopting(warehouse, history))
+    with pytest.raises(MissingHistory):
+        model.run_models(Warehouse(spark, warehouse.folder.path), full_refresh=True)
+    assert warehouse.staging.read().count() == 2
+
+
 def test_an_upsert_matches_null_keys_and_refuses_repeated_ones(spark, warehouse):
     columns = {"id": "string", "day": "date", "value": "int"}
     table = warehouse.table("values", columns, ["day"])

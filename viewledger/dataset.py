@@ -20,8 +20,11 @@ class Dataset:
         self.spark = configure(spark)
         self.folder = folder
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str, columns: Columns) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -38,19 +38,27 @@ def refresh_marts(
     if not full_refresh:
         condense_history(warehouse, reopened_from(warehouse) or date.min)
     update_fact = refresh_fact_with_feed if change_feed else partial(refresh_fact, full_refresh=full_refresh)
-    side_by_side(
-        warehouse.spark,
-        partial(update_fact, warehouse, now=now),
-        partial(refresh_dimensions, warehouse),
-        partial(publish_views, warehouse),
-    )
+    side_by_side(warehouse.spark, partial(update_fact, warehouse, now=now), partial(refresh_dimensions, warehouse))
+    publish_views(warehouse)
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Offer staging and the daily metrics to SQL as `stg_videos` and `daily_video_metrics`."""
-    staged = warehouse.staging.read()
-    staged.createOrReplaceTempView("stg_videos")
-    daily_metrics(staged).select(*schemas.DAILY_METRICS).createOrReplaceTempView("daily_video_metrics")
+    """Offer the stored layers to SQL by name, as they are now. Nothing is built or written."""
+    layers = {
+        "stg_videos": warehouse.staging.read,
+        "daily_video_metrics": lambda: warehouse.metrics().select(*schemas.DAILY_METRICS),
+        "dim_videos": warehouse.dim_videos.read,
+        "dim_channels": warehouse.dim_channels.read,
+        "fct_daily_video_performance": warehouse.fact.read,
+    }
+    for name, rows in zip(layers, side_by_side(warehouse.spark, *layers.values())):
+        rows.createOrReplaceTempView(name)
+
+
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run an analyst's own Spark SQL on the layers that `publish_views` names."""
+    publish_views(warehouse)
+    return warehouse.spark.sql(statement)
 
 
 def refresh_dimensions(warehouse: Warehouse) -> None:
@@ -78,6 +86,7 @@ def refresh_fact(warehouse: Warehouse, full_refresh: bool = False, now: datetime
     if full_refresh or not warehouse.fact.exists():
         warehouse.fact.replace(stamped(_facts_from(warehouse, None), now))
     else:
+        warehouse.fact.fold()
         first = reopened_from(warehouse)
         upsert_within(warehouse.fact, stamped(_facts_from(warehouse, first), now), SNAPSHOT_KEY, _is_from(first))
 
@@ -88,6 +97,7 @@ def refresh_fact_with_feed(warehouse: Warehouse, now: datetime | None = None) ->
     They are first added to the table `fact_changes`, in a partition for the run. A run that dies in
     between publishes them again, which consumers that upsert do not notice.
     """
+    warehouse.fact.fold()
     now, first = now or utc_now(), reopened_from(warehouse)
     run = to_micros(now)
     with scratch_scope(warehouse.spark):

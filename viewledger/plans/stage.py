@@ -5,6 +5,7 @@ need old snapshots too, but only each video's last ones, so past months are cond
 """
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -16,8 +17,10 @@ from viewledger import schemas
 from viewledger.concurrency import side_by_side
 from viewledger.functions.times import to_micros
 from viewledger.models import staging
+from viewledger.models.metrics import attributed, daily_metrics
 from viewledger.operators.merge import is_among, partitions_of
-from viewledger.storage import empty_frame, materialize, scratch_scope
+from viewledger.operators.snapshots import precedence
+from viewledger.storage import materialize, scratch_scope
 from viewledger.warehouse import Extent, Warehouse
 
 _MARK = "stg_videos.mark.json"
@@ -25,7 +28,7 @@ _MARK = "stg_videos.mark.json"
 
 @dataclass(frozen=True)
 class Batch:
-    """Parsed raw rows: the `typed` ones and their snapshot `dates`, and the `rejects`."""
+    """Parsed raw rows: the `typed` one that counts for each snapshot, their `dates`, and the `rejects`."""
 
     typed: DataFrame
     rejects: DataFrame
@@ -37,6 +40,7 @@ class Batch:
 
 def refresh_staging(warehouse: Warehouse, full_refresh: bool = False, before: datetime = datetime.max) -> None:
     """Stage the loads that are new, optionally only those `before` a time, and set unreadable rows aside."""
+    fold_staging(warehouse)
     done = None if full_refresh else staged_extent(warehouse)
     wanted = warehouse.extent(before) | (done or Extent())
     if wanted == done:
@@ -46,11 +50,30 @@ def refresh_staging(warehouse: Warehouse, full_refresh: bool = False, before: da
         if done is None:
             _rebuild(warehouse, raw)
         else:
-            stage_batch(warehouse, raw, f"after-{len(done.loads)}-loads-{to_micros(done.through)}")
+            _merge(warehouse, raw, f"after-{len(done.loads)}-loads-{to_micros(done.through)}")
     _mark(warehouse, wanted)
 
 
 def stage_batch(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
+    """Add a stream's batch to staging as a revision. Repeating a batch under its name is harmless."""
+    if warehouse.staging.is_due():
+        fold_staging(warehouse)
+    batch = _parse(warehouse, raw, name)
+    side_by_side(
+        warehouse.spark,
+        partial(warehouse.staging.revise, batch.typed),
+        partial(warehouse.rejects.replace_partitions, batch.rejects),
+    )
+    return batch
+
+
+def fold_staging(warehouse: Warehouse) -> None:
+    """Fold the waiting revisions into their condensed months, and then into their dates."""
+    _condense(warehouse, _months(warehouse.staging.revised_dates()) & set(warehouse.month_ends.dates()))
+    warehouse.staging.fold()
+
+
+def _merge(warehouse: Warehouse, raw: DataFrame, name: str) -> None:
     """Merge raw rows into staging, rewriting only their dates. Repeating a batch under its name is harmless."""
     batch = _parse(warehouse, raw, name)
     contenders = warehouse.staging.read().where(is_among("snapshot_date", batch.dates)).unionByName(batch.typed)
@@ -60,7 +83,6 @@ def stage_batch(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
         partial(warehouse.rejects.replace_partitions, batch.rejects),
     )
     _condense(warehouse, _months(batch.dates) & set(warehouse.month_ends.dates()))
-    return batch
 
 
 def staged_extent(warehouse: Warehouse) -> Extent | None:
@@ -85,7 +107,8 @@ def condense_history(warehouse: Warehouse, until: date) -> None:
 
 def history_from(warehouse: Warehouse, first: date) -> DataFrame:
     """Every snapshot from a date on, and enough earlier ones to give their gains and both dimensions."""
-    months = [month for month in warehouse.month_ends.dates() if month < first.replace(day=1)]
+    current = set(warehouse.month_ends.dates()) - _months(warehouse.staging.revised_dates())
+    months = sorted(month for month in current if month < first.replace(day=1))
     snapshots = warehouse.staging.read().select(*schemas.SNAPSHOT)
     if not months:
         return snapshots
@@ -93,25 +116,38 @@ def history_from(warehouse: Warehouse, first: date) -> DataFrame:
     return snapshots.where(~staging.snapshot_month().isin(months).eqNullSafe(True)).unionByName(condensed)
 
 
+def recent_metrics(warehouse: Warehouse, days: int) -> DataFrame:
+    """The daily metrics from `days` before the newest date that has a fully keyed snapshot.
+
+    Of the months that are condensed, only the last snapshots are read.
+    """
+    keyed = attributed(warehouse.staging.read())
+    dates = reversed(warehouse.staging.dates())
+    newest = next((day for day in dates if not keyed.where(F.col("snapshot_date") == day).isEmpty()), date.min)
+    first = date.fromordinal(max(newest.toordinal() - days, 1))
+    return daily_metrics(history_from(warehouse, first)).where(F.col("snapshot_date") >= first)
+
+
 def _parse(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
+    """Parse once, and fold copies before anything is written: to a snapshot's winner, or to a reject's count."""
     readable = F.col("reason").isNull()
     classified = staging.classify_raw(raw).withColumn("raw_payload", F.when(~readable, F.col("raw_payload")))
-    rows = materialize(classified, warehouse.spark)
-    return Batch(
-        typed=rows.where(readable).drop("raw_payload", "reason"),
-        rejects=rows.where(~readable).withColumn("batch", F.lit(name)),
-    )
+    keys = [*schemas.SNAPSHOT_KEY, F.when(~readable, F.struct(*schemas.RAW))]
+    winner = F.max(precedence(classified.columns, staging.LOAD_ORDER)).alias("row")
+    folded = classified.groupBy(F.xxhash64(*keys), *keys).agg(winner, F.count("*").alias("copies"))
+    rows = materialize(folded.select("row.*", "copies"), warehouse.spark)
+    rejects = rows.where(~readable).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return Batch(rows.where(readable).select(*schemas.STAGING), rejects.withColumn("batch", F.lit(name)))
 
 
 def _rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
     batch = _parse(warehouse, raw, "initial")
     # Without a mark, a run that dies from here on is followed by another rebuild.
     warehouse.folder.write_text(_MARK, "")
-    if warehouse.month_ends.exists():
-        warehouse.month_ends.replace(empty_frame(warehouse.spark, warehouse.month_ends.columns))
+    warehouse.month_ends.clear()
     side_by_side(
         warehouse.spark,
-        partial(warehouse.staging.replace, staging.latest_snapshots(batch.typed)),
+        partial(warehouse.staging.replace, batch.typed),
         partial(warehouse.rejects.replace, batch.rejects),
     )
 
@@ -127,5 +163,5 @@ def _condense(warehouse: Warehouse, months: set[date]) -> None:
         warehouse.month_ends.replace_partitions(staging.month_ends(snapshots))
 
 
-def _months(dates: list[date | None]) -> set[date]:
+def _months(dates: Collection[date | None]) -> set[date]:
     return {day.replace(day=1) for day in dates if day}

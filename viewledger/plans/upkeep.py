@@ -38,6 +38,7 @@ def repair_drift(warehouse: Warehouse, now: datetime | None = None) -> DataFrame
     Dates without drift are not rewritten.
     """
     refresh_staging(warehouse)
+    warehouse.fact.fold()
     found = differences(warehouse.facts(), marts.fact_rows(warehouse.metrics()), "stored")
     kind = F.when(F.col("change_type") == "inserted", "missing").otherwise("stale")
     drift = materialize(found.withColumn("change_type", kind).withColumnRenamed("change_type", "drift"))

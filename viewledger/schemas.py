@@ -39,6 +39,34 @@ RECORD = {
     "extracted_at": "string",
 }
 
+# An attempt at some runs is named by its start in microseconds.
+EXTRACT_RUNS = {
+    "config_path": "string",
+    "execution_date": "date",
+    "status": "string",
+    "failed_stage": "string",
+    "channel_count": "bigint",
+    "records_extracted": "bigint",
+    "failed_channel": "string",
+    "payload": "string",
+    "bytes": "bigint",
+    "location": "string",
+    "elapsed_ms": "bigint",
+    "attempt": "bigint",
+}
+
+EXTRACT_LOG = {
+    "config_path": "string",
+    "execution_date": "date",
+    "entry_no": "int",
+    "channel_id": "string",
+    "name": "string",
+    "run_status": "string",
+    **dict.fromkeys(("video_count", "records_fetched", "quota_units", "duration_ms"), "bigint"),
+    "failed_stage": "string",
+    "attempt": "bigint",
+}
+
 LINEAGE = {"execution_date": "date", "ingested_at": "timestamp_ntz", "source_file": "string"}
 
 RAW = {"raw_payload": "string", **LINEAGE}

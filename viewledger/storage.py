@@ -19,6 +19,7 @@ from viewledger.session import is_local
 
 # A file stream would otherwise skip files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+BATCH_BYTES = 32 << 30
 
 _CONCURRENT_RENAMES = 16
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -53,13 +54,6 @@ class Folder:
         texts = (name.partition("=")[2] for name in self.matching(f"{prefix}=*"))
         return sorted(filter(None, map(_as_date, texts)))
 
-    def empty_files(self, relative: str) -> Iterator[str]:
-        """The files of no bytes below a folder, hidden ones aside."""
-        for entry in self._files.listStatus(self._at(relative)):
-            is_folder = entry.isDirectory()
-            if (is_folder or not entry.getLen()) and not (name := entry.getPath().getName()).startswith(("_", ".")):
-                yield from self.empty_files(f"{relative}/{name}") if is_folder else [f"{relative}/{name}"]
-
     def make(self, relative: str = "") -> None:
         self._files.mkdirs(self._at(relative))
 
@@ -123,8 +117,8 @@ class Table:
     columns: Columns
     partition_by: Sequence[str] = ()
 
-    def exists(self) -> bool:
-        return Folder(self.spark, self.path).exists()
+    def exists(self, partition: str = "") -> bool:
+        return Folder(self.spark, self.path).exists(partition)
 
     def partitions(self) -> list[str]:
         """The names of the table's outermost partition folders."""
@@ -147,12 +141,19 @@ class Table:
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).select(*self.columns)
 
-    def stream(self) -> DataFrame:
-        """The rows of an append-only table as its files arrive, however old they are."""
-        Folder(self.spark, self.path).make()
+    def partition(self, folder: str) -> "Table":
+        """One innermost subfolder as a table of the columns that its files hold."""
+        columns = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
+        return Table(self.spark, f"{self.path}/{folder}", columns)
+
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The rows of an append-only table as its files arrive, however old. A backlog is taken in several batches."""
+        if not (folder := Folder(self.spark, self.path)).paths(""):
+            folder.make()
         # Files give their partition columns last, and a stream that starts on an empty folder cannot find that out.
         in_file_order = dict(sorted(self.columns.items(), key=lambda column: column[0] in self.partition_by))
-        reader = self.spark.readStream.schema(ddl(in_file_order)).option("maxFileAge", ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(ddl(in_file_order))
+        reader = reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
         return reader.option("recursiveFileLookup", not self.partition_by).parquet(self.path).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -163,6 +164,11 @@ class Table:
         """Replace the partitions that have rows, once all tasks have succeeded; leave the others."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def clear(self) -> None:
+        """Leave the table without rows, if it was ever written."""
+        if self.exists():
+            self.replace(empty_frame(self.spark, self.columns))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if self.partition_by:
@@ -189,8 +195,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder under the shared root, for output that was given no other place."""
-    return f"{Folder(spark, shared_root(spark)).path}/{_unique(label)}"
+    """Make a folder under the shared root, for output that was given no other place. It goes with the application."""
+    root = Folder(spark, shared_root(spark))
+    return f"{root.path}/{root.until_exit(label)}"
 
 
 @contextmanager
@@ -212,11 +219,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     reader prune columns. It lasts as long as the enclosing `scratch_scope`, or else the application.
     """
     spark = spark or rows.sparkSession
-    scope = _scratch_scope.get()
-    if scope is None:
-        root = Folder(spark, shared_root(spark))
-        scope = f"{root.path}/{root.until_exit('scratch')}"
-    path = f"{scope}/{_unique('rows')}"
+    path = f"{_scratch_scope.get() or new_folder(spark, 'scratch')}/{_unique('rows')}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

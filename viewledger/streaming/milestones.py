@@ -1,76 +1,58 @@
 """When each video was first seen past a thousand views, ten thousand, and so on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.models.staging import typed_rows
-from viewledger.operators.merge import upsert
+from viewledger.operators.revisions import KeyedTable
 from viewledger.operators.snapshots import having
-from viewledger.storage import Table, materialize
 from viewledger.streaming.runner import start_stream
 from viewledger.warehouse import Warehouse
 
-# Every observation reaches the first threshold, so its row tells when a video was first observed.
-THRESHOLDS = [1, *(10**power for power in range(3, 19))]
+THRESHOLDS = [10**power for power in range(3, 19)]
 
-_SIGHTING = {"video_id": "string", "milestone": "bigint", "reached_at": "timestamp", "view_count": "bigint"}
-_KEY = ("video_id", "milestone", "reached_on")
+_BUCKETS = 8
+_CROSSINGS = "array<struct<milestone: bigint, reached_at: timestamp, view_count: bigint>>"
 
 
-def milestone_table(warehouse: Warehouse) -> Table:
-    """Sightings by the day they were made. One that an earlier day's has replaced stays, but is not `crossed`."""
-    return warehouse.table("view_milestones", {**_SIGHTING, "crossed": "boolean", "reached_on": "date"}, ["reached_on"])
+def milestone_table(warehouse: Warehouse) -> KeyedTable:
+    """One row per video with all its `crossings`, so that a correction can also take one back."""
+    columns = {"video_id": "string", "crossings": _CROSSINGS, "bucket": "int"}
+    path = f"{warehouse.folder.path}/view_milestones"
+    return KeyedTable(warehouse.spark, path, columns, ["bucket"], keys=["video_id", "bucket"])
 
 
 def milestones(warehouse: Warehouse) -> DataFrame:
     """The milestones that videos were seen to cross, leaving out those passed before they were first seen."""
-    return milestone_table(warehouse).read().where("crossed").select(*_SIGHTING)
+    return milestone_table(warehouse).read().select("video_id", F.inline("crossings"))
 
 
 def start_milestones(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the earliest observation at or above each threshold, which an earlier one may still replace.
 
-    Most observations only confirm milestones reached long ago. A batch rewrites just the days that it changes.
+    Those observations are the stream's state, of fixed size for each video. A batch therefore reads no table,
+    and writes only its own videos.
     """
     table = milestone_table(warehouse)
-    reached = F.filter(F.lit(THRESHOLDS).cast("array<bigint>"), lambda threshold: threshold <= F.col("view_count"))
-    sightings = having(typed_rows(raw, topics=False), "video_id", "extracted_at").select(
-        "video_id", F.explode(reached).alias("milestone"), F.col("extracted_at").alias("reached_at"), "view_count"
-    )
+    observed = having(typed_rows(raw, topics=False), "video_id", "extracted_at").where(F.col("view_count") > 0)
+    crossings = F.array_compact(F.array(*map(_crossing, THRESHOLDS))).alias("crossings")
+    videos = observed.groupBy("video_id").agg(crossings).withColumn("bucket", F.pmod(F.hash("video_id"), _BUCKETS))
 
     def write(batch: DataFrame, _: int) -> None:
-        arrived = materialize(_earliest(batch), warehouse.spark)
-        stored = table.read().join(arrived, "video_id", "left_semi")
-        upsert(table, materialize(_changes(stored, arrived)), _KEY)
+        if table.is_due():
+            table.fold()
+        table.revise(batch)
 
-    return start_stream(warehouse, "milestones", sightings, write, every)
+    return start_stream(warehouse, "milestones", videos, write, every, "update")
 
 
-def _earliest(sightings: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct("reached_at", (-F.col("view_count")).alias("negated_views")))
-    return sightings.groupBy("video_id", "milestone").agg(
-        earliest["reached_at"].alias("reached_at"),
+def _crossing(threshold: int) -> Column:
+    sighting = F.struct("extracted_at", (-F.col("view_count")).alias("negated_views"))
+    earliest = F.min(F.when(F.col("view_count") >= threshold, sighting))
+    crossing = F.struct(
+        F.lit(threshold).cast("bigint").alias("milestone"),
+        earliest["extracted_at"].alias("reached_at"),
         (-earliest["negated_views"]).alias("view_count"),
-        F.to_date(earliest["reached_at"]).alias("reached_on"),
-    )
-
-
-def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrivals that are the earliest so far, and the stored sightings that they make or unmake a crossing."""
-    is_new = F.col("crossed").isNull()
-    order = ["reached_at", F.desc("view_count"), is_new]
-
-    def is_first_of(*key: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*key).orderBy(*order)) == 1
-
-    judged = stored.unionByName(arrived, allowMissingColumns=True).withColumns(
-        {
-            "seen_before": F.col("reached_at") > F.min("reached_at").over(Window.partitionBy("video_id")),
-            "earliest": is_first_of("video_id", "milestone"),
-            "earliest_of_day": is_first_of(*_KEY),
-        }
     )
-    crossed = F.col("earliest") & F.col("seen_before")
-    changed = F.when(is_new, F.col("earliest")).otherwise(F.col("earliest_of_day") & (F.col("crossed") != crossed))
-    return judged.where(changed).select(*arrived.columns, crossed.alias("crossed"))
+    return F.when(earliest["extracted_at"] > F.min("extracted_at"), crossing)

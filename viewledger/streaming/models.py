@@ -2,7 +2,7 @@
 
 Each job includes the one before it, so a warehouse runs one of them. The state is the stored tables
 themselves: what a batch changes follows from its keys and from staging, never from a difference, so a
-batch that died halfway is simply run again.
+batch that died halfway is simply run again. A batch writes only its own rows, as revisions.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewledger.models.marts import fact_rows
 from viewledger.models.metrics import daily_metrics, dated
 from viewledger.operators.joins import null_safe_key
-from viewledger.operators.merge import is_among, upsert
+from viewledger.operators.merge import is_among, partitions_of
 from viewledger.operators.ranking import top_per_group
 from viewledger.operators.snapshots import timeline
 from viewledger.plans.model import stamped
@@ -67,7 +67,7 @@ def _stage(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> Batch:
 
 
 def _correct_fact(warehouse: Warehouse, batch: Batch) -> list:
-    """Recompute the batch's snapshots and the one after each; return the dates that were rewritten."""
+    """Recompute the batch's snapshots and the one after each; return the dates that were revised."""
     first = min(filter(None, batch.dates), default=date.min)
     condense_history(warehouse, first)
     video = null_safe_key(["video_id"])
@@ -76,7 +76,11 @@ def _correct_fact(warehouse: Warehouse, batch: Batch) -> list:
     arrived = history.withColumn("arrived", F.array_contains("dates", F.struct("snapshot_date")))
     follows_arrival = F.lag("arrived", default=False).over(timeline("video_id", "snapshot_date"))
     affected = daily_metrics(arrived).withColumn("affected", F.col("arrived") | follows_arrival).where("affected")
-    return upsert(warehouse.fact, materialize(stamped(fact_rows(affected))), SNAPSHOT_KEY)
+    corrected = materialize(stamped(fact_rows(affected)))
+    if warehouse.fact.is_due():
+        warehouse.fact.fold()
+    warehouse.fact.revise(corrected)
+    return partitions_of(corrected, "snapshot_date")
 
 
 def _chart(warehouse: Warehouse, dates: list) -> None:

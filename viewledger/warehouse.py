@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from viewledger import schemas
 from viewledger.functions.times import TICK, epoch_micros, from_micros, time_literal, to_micros
 from viewledger.models.metrics import daily_metrics
+from viewledger.models.staging import LOAD_ORDER
 from viewledger.operators.merge import LOOKBACK_DAYS
+from viewledger.operators.revisions import KeyedTable
 from viewledger.schemas import Columns
 from viewledger.session import configure
 from viewledger.storage import Folder, Table, new_folder
@@ -19,6 +21,11 @@ from viewledger.storage import Folder, Table, new_folder
 _RAW = "raw_videos"
 # A load is named by its `ingested_at` in microseconds.
 _LOAD_ID = {"load_id": "bigint"}
+_HISTORY = "raw_videos.history"
+
+
+class MissingHistory(FileNotFoundError):
+    """The adopted part of the raw table cannot be found, and models built without it would lose rows."""
 
 
 @dataclass(frozen=True)
@@ -38,8 +45,9 @@ class Extent:
 class Warehouse:
     """The raw table, staging and the marts.
 
-    `history` adopts an existing raw table where it lies: its rows count as loaded, and are never
-    copied or changed. Without a `root`, the warehouse is a fresh folder in the session's shared storage.
+    `history` adopts an existing raw table where it lies: its rows count as loaded, and are never copied or
+    changed. Given as a path, it is remembered. Given as a DataFrame, it must be given again before the raw table
+    can be read. Without a `root`, the warehouse is a fresh folder in the session's shared storage.
     A merge reopens the fact's newest date and the `lookback_days` before it.
     """
 
@@ -47,7 +55,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str | None = None,
-        history: DataFrame | None = None,
+        history: DataFrame | str | None = None,
         lookback_days: int = LOOKBACK_DAYS,
     ):
         if lookback_days < 0:
@@ -55,15 +63,45 @@ class Warehouse:
         self.spark = configure(spark)
         self.lookback_days = lookback_days
         self.folder = Folder(spark, root or new_folder(spark, "warehouse"))
-        self._history = history
-        self._loads = self.table(_RAW, schemas.RAW | _LOAD_ID, ["execution_date", "load_id"])
+        self._given_history = history
+        if history is not None:
+            self._remember_history(history)
+        self.loads = self.table(_RAW, schemas.RAW | _LOAD_ID, ["execution_date", "load_id"])
         self.unsound_files = self.table("unsound_files", schemas.UNSOUND_FILES | _LOAD_ID, ["load_id"])
         self.rejects = self.table("staging_rejects", schemas.REJECTS | {"batch": "string"}, ["batch"])
-        self.staging = self.table("stg_videos", schemas.STAGING, ["snapshot_date"])
+        self.staging = self._by_snapshot("stg_videos", schemas.STAGING, LOAD_ORDER)
         self.month_ends = self.table("stg_month_ends", schemas.SNAPSHOT | {"month": "date"}, ["month"])
         self.dim_videos = self.table("dim_videos", schemas.DIM_VIDEOS)
         self.dim_channels = self.table("dim_channels", schemas.DIM_CHANNELS)
-        self.fact = self.table("fct_daily_video_performance", schemas.STORED_FACT, ["snapshot_date"])
+        self.fact = self._by_snapshot("fct_daily_video_performance", schemas.STORED_FACT, ["revision"])
+        self.check_failures = self.table("check_failures", {"check_name": "string", **schemas.FACT}, ["check_name"])
+        self.extract_runs = self.table("extract_runs", schemas.EXTRACT_RUNS, ["execution_date", "attempt"])
+        self.extract_log = self.table("extract_log", schemas.EXTRACT_LOG, ["execution_date", "attempt"])
+
+    def _by_snapshot(self, name: str, columns: Columns, order: Sequence[str]) -> KeyedTable:
+        path = f"{self.folder.path}/{name}"
+        return KeyedTable(self.spark, path, columns, ["snapshot_date"], keys=schemas.SNAPSHOT_KEY, order=order)
+
+    def _remember_history(self, history: DataFrame | str) -> None:
+        path = Folder(self.spark, history).path if isinstance(history, str) else ""
+        if path and not Folder(self.spark, path).exists():
+            raise MissingHistory(f"There is no raw table at {path}")
+        if not self.has_history() or self.folder.read_text(_HISTORY) != path:
+            self.folder.write_text(_HISTORY, path)
+
+    def has_history(self) -> bool:
+        return self.folder.exists(_HISTORY)
+
+    def _history_path(self) -> str:
+        if path := self.folder.read_text(_HISTORY):
+            return path
+        raise MissingHistory(f"{self.folder.path} has adopted raw rows, and does not know where they lie")
+
+    @cached_property
+    def _history(self) -> DataFrame | None:
+        if isinstance(self._given_history, DataFrame) or not self.has_history():
+            return self._given_history
+        return self.spark.read.schema(schemas.ddl(schemas.RAW)).parquet(self._history_path())
 
     def table(self, name: str, columns: Columns, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder.path}/{name}", columns, partition_by)
@@ -88,22 +126,33 @@ class Warehouse:
 
     def raw(self) -> DataFrame:
         """The whole raw table."""
-        rows = self._loads.read().drop("load_id")
+        rows = self.loads.read().drop("load_id")
         return rows if self._history is None else rows.unionByName(self._history)
 
     def raw_stream(self) -> DataFrame:
-        """The rows of every load as a stream. Adopted rows are not among them."""
-        return self._loads.stream().drop("load_id")
+        """The whole raw table as a stream."""
+        rows = self.loads.stream().drop("load_id")
+        if not self.has_history():
+            return rows
+        folder, _, name = self._history_path().rpartition("/")
+        is_split = bool(Folder(self.spark, f"{folder}/{name}").matching("execution_date=*"))
+        # A stream takes a single file only if a pattern names it.
+        path, split_by = (f"{folder}/{name}", ["execution_date"]) if is_split else (f"{folder}/{{{name}}}", [])
+        return rows.unionByName(Table(self.spark, path, schemas.RAW, split_by).stream())
+
+    def import_raw(self, raw: DataFrame) -> None:
+        """Copy the loads of another raw table into this one. Importing the same rows again adds nothing."""
+        self.loads.replace_partitions(raw.withColumn("load_id", epoch_micros(F.col("ingested_at"))))
 
     def extent(self, before: datetime = datetime.max) -> Extent:
         """What the raw table holds now, or held before a time."""
-        folders = Folder(self.spark, self._loads.path).paths("*/load_id=*")
+        folders = Folder(self.spark, self.loads.path).paths("*/load_id=*")
         loads = frozenset(load for load in folders if _ingested_at(load) < before)
         return Extent(loads, min(self._history_end, before - TICK))
 
     def raw_between(self, earlier: Extent, later: Extent) -> DataFrame:
         """The raw rows that were added from one extent to another. No other load is read, or even listed."""
-        rows = self._loads.read_partitions(later.loads - earlier.loads).drop("load_id")
+        rows = self.loads.read_partitions(later.loads - earlier.loads).drop("load_id")
         if later.through <= earlier.through:
             return rows
         added = F.col("ingested_at").between(time_literal(earlier.through + TICK), time_literal(later.through))
