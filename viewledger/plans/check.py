@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from viewledger.quality.checks import quality_gate
+from viewledger.quality.checks import offending_rows, quality_gate
 from viewledger.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,3 +42,20 @@ def run_checks(warehouse: Warehouse, today: date) -> CheckReport:
     report = CheckReport({row.check_name: row.failures for row in check_results(warehouse, today).collect()})
     log.log(logging.INFO if report.passed else logging.WARNING, "Check failures on %s: %s", today, report.failures)
     return report
+
+
+def audit_checks(warehouse: Warehouse, today: date) -> CheckReport:
+    """Run all checks, and replace the table `check_failures` with the rows that fail them."""
+    report = run_checks(warehouse, today)
+    if report.passed:
+        warehouse.check_failures.clear()
+    else:
+        marts = warehouse.facts(), warehouse.dim_videos.read(), warehouse.dim_channels.read()
+        warehouse.check_failures.replace(offending_rows(*marts, today))
+    return report
+
+
+def failing_rows(warehouse: Warehouse, check_name: str | None = None) -> DataFrame:
+    """What the last audit found, for one check or for all."""
+    rows = warehouse.check_failures.read()
+    return rows if check_name is None else rows.where(F.col("check_name") == check_name)

@@ -11,6 +11,8 @@ from viewledger.operators.snapshots import having, union_batches
 
 REQUIRED_KEYS = ("performance_pk", "video_id", "channel_id", "snapshot_date")
 
+_UNIQUE = "unique_performance_pk"
+
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The values that occur more than once. Nulls are left to `missing_values`."""
@@ -50,27 +52,52 @@ def future_snapshots(fact: DataFrame, today: date) -> DataFrame:
     return fact.where(_is_after(today)).select("performance_pk", "video_id", "snapshot_date")
 
 
+def _row_rules(today: date) -> dict[str, Column]:
+    rules = {f"not_null_{name}": F.col(name).isNull() for name in REQUIRED_KEYS}
+    return rules | {"non_negative_views": _has_negative_views(), "snapshot_date_not_future": _is_after(today)}
+
+
 def quality_gate(fact: DataFrame, videos: DataFrame, channels: DataFrame, today: date) -> DataFrame:
     """All nine checks as `check_name`, `failures` and `passed`, also for an empty fact.
 
-    The six rules on single rows share one scan. Keys are counted before they are looked up in a
-    dimension, so only distinct ones are shuffled.
+    The fact is scanned once. Each row yields its three keys and the rules that it breaks, and one shuffle
+    counts those together with the dimensions' keys.
     """
-    rules = {f"not_null_{name}": F.col(name).isNull() for name in REQUIRED_KEYS}
-    rules |= {"non_negative_views": _has_negative_views(), "snapshot_date_not_future": _is_after(today)}
-    broken_rules = fact.agg(*(F.count_if(rule).alias(name) for name, rule in rules.items()))
+    rules = _row_rules(today)
+    keyed = {_UNIQUE: "performance_pk", "relationships_video_id": "video_id", "relationships_channel_id": "channel_id"}
+
+    def entry(check: str, key: Column, rows: int = 1) -> Column:
+        return F.struct(F.lit(check).alias("check"), key.cast("string").alias("key"), F.lit(rows).alias("rows"))
 
-    def counted(name: str, findings: DataFrame, failures: Column) -> DataFrame:
-        return findings.select(F.lit(name).alias("check_name"), F.coalesce(failures, F.lit(0)).alias("failures"))
+    entries = [F.when(F.col(key).isNotNull(), entry(check, F.col(key))) for check, key in keyed.items()]
+    entries += [F.when(broken, entry(check, F.lit(None))) for check, broken in rules.items()]
+    parents = (
+        dimension.select(F.inline(F.array(entry(f"relationships_{key}", F.col(key), rows=0))))
+        for key, dimension in (("video_id", videos), ("channel_id", channels))
+    )
+    has_parent = F.min("rows") == 0
+    failures = F.when(F.col("check") == _UNIQUE, (F.sum("rows") > 1).cast("bigint")).when(~has_parent, F.sum("rows"))
+    checks = [*keyed, *rules]
+    return (
+        union_batches(fact.select(F.inline(F.array_compact(F.array(*entries)))), *parents)
+        .groupBy("check", "key")
+        .agg(failures.alias("failures"))
+        .agg(*(F.zeroifnull(F.sum(F.when(F.col("check") == name, F.col("failures")))).alias(name) for name in checks))
+        .unpivot([], checks, "check_name", "failures")
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
-    def relationship(column: str, dimension: DataFrame) -> DataFrame:
-        unmatched_keys = orphans(fact.groupBy(column).count(), column, dimension)
-        return counted(f"relationships_{column}", unmatched_keys, F.sum("count"))
 
-    results = union_batches(
-        counted("unique_performance_pk", repeated_values(fact, "performance_pk"), F.count("*")),
-        broken_rules.unpivot([], list(rules), "check_name", "failures"),
-        relationship("video_id", videos),
-        relationship("channel_id", channels),
+def offending_rows(fact: DataFrame, videos: DataFrame, channels: DataFrame, today: date) -> DataFrame:
+    """Each fact row once for every check that it fails, with the `check_name`. All rows of a repeated key fail."""
+    broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in _row_rules(today).items())))
+    repeated = repeated_values(fact, "performance_pk").select(F.col("key_value").alias("performance_pk"))
+    findings = {
+        _UNIQUE: attach(fact, repeated, ["performance_pk"], "left_semi"),
+        "relationships_video_id": orphans(fact, "video_id", videos),
+        "relationships_channel_id": orphans(fact, "channel_id", channels),
+    }
+    return union_batches(
+        fact.select(F.explode(broken).alias("check_name"), *fact.columns),
+        *(rows.select(F.lit(name).alias("check_name"), *fact.columns) for name, rows in findings.items()),
     )
-    return results.withColumn("passed", F.col("failures") == 0)
