@@ -16,6 +16,8 @@ Fact = namedtuple("Fact", schemas.FACT)
 
 def file_records(content: bytes) -> list | None:
     """A file's records, or None if it is unsound."""
+    if not content:
+        return None
     try:
         values = [json.loads(line) for line in gzip.decompress(content).decode().split("\n") if line.strip()]
     except (OSError, EOFError, ValueError):

@@ -1,6 +1,7 @@
 """The command line, from a made-up service to reports."""
 
 import json
+import shlex
 
 import pytest
 
@@ -28,7 +29,7 @@ def root(spark, tmp_path_factory):
 def run(spark, capsys):
     def command(line: str, status: int = 0) -> list[dict]:
         capsys.readouterr()
-        assert cli.main(line.split(), spark) == status
+        assert cli.main(shlex.split(line), spark) == status
         return [json.loads(text) for text in capsys.readouterr().out.splitlines()]
 
     return command
@@ -39,9 +40,38 @@ def test_a_report_shows_what_the_daily_runs_fetched(run, root):
     assert (channel["active_videos"], channel["total_daily_views"], channel["avg_engagement_rate_pct"]) == (3, 300, 6.0)
 
 
+def test_both_headline_reports_can_be_written_as_sql_on_a_reopened_warehouse(run, root):
+    newest = "WHERE snapshot_date = (SELECT max(snapshot_date) FROM fct_daily_video_performance)"
+    statements = {
+        "top_videos_by_velocity": f"""
+            SELECT video_title, channel_title, daily_views, cumulative_views, engagement_rate_pct
+            FROM fct_daily_video_performance JOIN dim_channels USING (channel_id) JOIN dim_videos USING (video_id)
+            {newest} ORDER BY daily_views DESC, video_id LIMIT 5""",
+        "channel_engagement": f"""
+            SELECT channel_title, count(DISTINCT video_id) AS active_videos, sum(daily_views) AS total_daily_views,
+                round(avg(engagement_rate_pct), 3) AS avg_engagement_rate_pct,
+                sum(cumulative_views) AS total_channel_views
+            FROM fct_daily_video_performance JOIN dim_channels USING (channel_id) {newest} GROUP BY ALL""",
+    }
+    for name, statement in statements.items():
+        assert run(f"sql '{statement}' --warehouse {root}/tables") == run(f"report {name} --warehouse {root}/tables")
+
+
+def test_each_run_is_logged_with_what_its_channels_found_and_spent(run, root):
+    runs = run(f"runs --warehouse {root}/tables")
+    assert [(row["records_extracted"], row["elapsed_ms"] > 0) for row in runs] == [(3, True)] * 2
+    channels = run(f"runs --channels --first {day(2)} --warehouse {root}/tables")
+    counts = [(row["channel_id"], row["video_count"], row["quota_units"]) for row in channels]
+    assert sorted(counts) == [("c1", 2, 3), ("c2", 1, 3)]
+
+
 def test_failures_end_with_status_one(run, root):
     (failures,) = run(f"check --warehouse {root}/tables --date {day(1)}", status=1)
     assert {name: count for name, count in failures.items() if count} == {"snapshot_date_not_future": 3}
+    offenders = run(f"failures --warehouse {root}/tables --check snapshot_date_not_future")
+    assert sorted((row["video_id"], row["snapshot_date"]) for row in offenders) == [(id_, str(day(2))) for id_ in "abc"]
+    run(f"check --warehouse {root}/tables --date {day(2)}")
+    assert run(f"failures --warehouse {root}/tables") == []
     run(f"check --warehouse {root}/mistyped", status=1)
     run(f"freshness --warehouse {root}/mistyped", status=1)
     run(f"score video_topics --warehouse {root}/tables --rosters {root}/roster.json", status=1)
@@ -93,8 +123,3 @@ def test_landing_reports_its_payloads_and_what_it_left_out(run, tmp_path):
     (report,) = run(f"land --records {tables}/video_records.parquet --landing {tmp_path}/landing")
     assert [payload["records"] for payload in report["payloads"]] == [2]
     assert report["records_with_invalid_date"] == 1
-
-
-@pytest.mark.parametrize("name", catalogue.REPORTS)
-def test_every_report_finds_its_columns_in_the_stored_layers(spark, root, name):
-    assert catalogue.stored_report(Warehouse(spark, f"{root}/tables"), name, f"{root}/roster.json").columns

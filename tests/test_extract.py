@@ -53,12 +53,14 @@ def test_runs_land_their_whole_catalogue_or_nothing(spark, landing, tmp_path):
     assert_same_rows(calls.select("video_ids"), [(",".join(batch),) for batch in batches * 2])
 
 
-def test_a_cutoff_ends_a_listing_at_its_first_older_item(spark, tmp_path):
+def test_a_cutoff_ends_a_listing_at_its_first_older_item_and_asks_for_no_later_page(spark, tmp_path):
     published = {"at": "2026-01-01T00:00:00Z", "older": "2025-12-31T23:59:59Z", "newer": "2026-06-01T00:00:00Z"}
-    service = live(tmp_path, FakeService({"c": ["undated", "at", "older", "newer"]}, published=published))
+    service = live(tmp_path, FakeService({"c": ["undated", "at", "older", "newer", *MANY]}, published=published))
     rosters = frame(spark, schemas.ROSTER_FILES, [("roster", roster("c"))])
     extraction = extract.extract_snapshots(rosters, service, [day(1)], datetime(2026, 1, 1))
     assert_same_rows(extraction.records.select("video_id"), [("undated",), ("at",)])
+    assert RecordedService.from_call_log(spark, service.call_log).playlists.count() == 1
+    assert tuples(extraction.log, "video_count", "records_fetched", "quota_units") == [(2, 2, 3)]
 
 
 def test_a_request_gets_five_attempts_and_a_later_run_replaces_them(spark, tmp_path):

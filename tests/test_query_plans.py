@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.frames import frame
 from tests.samples import day, on_time, record
 from viewledger import schemas
-from viewledger.catalogue import QUERIES
+from viewledger.catalogue import QUERIES, stored_report, train_model
 from viewledger.operators.joins import attach
 from viewledger.operators.ranking import running_totals
 from viewledger.plans import stage
@@ -102,3 +102,17 @@ def test_a_merge_opens_no_staged_file_of_a_condensed_month(spark, tmp_path):
         file.write_text("Spoilt on purpose, so that reading it would fail")
 
     assert sorted(row.view_count for row in stage.history_from(warehouse, day(35)).collect()) == [30, 35]
+
+
+def test_reports_on_the_newest_dates_open_no_staged_file_of_a_condensed_month(spark, tmp_path):
+    records = [record(video, number, number) for video in "abc" for number in (1, 30, 50)] + [record(None, 70, 1)]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, schemas.RAW, on_time(*records)))
+    stage.refresh_staging(warehouse)
+    stage.condense_history(warehouse, day(50))
+    for file in tmp_path.glob("stg_videos/snapshot_date=2026-09-*/*.parquet"):
+        file.write_text("Spoilt on purpose, so that reading it would fail")
+
+    assert stored_report(warehouse, "channel_scorecard").first().total_daily_views == 60
+    assert stored_report(warehouse, "title_term_performance").first().total_daily_views == 60
+    assert [row.recent_views for row in stored_report(warehouse, "trending_videos").collect()] == [20] * 3
+    assert train_model(warehouse, "video_segments").count() == 3

@@ -7,11 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.fake_service import details_body, page_body
-from tests.frames import assert_same_rows, changed_partitions, files_below, frame, tuples
+from tests.frames import assert_same_rows, files_below, frame, tuples
 from tests.samples import array_file, at, day, file_key, on_time, put_file, raw_row, record
 from viewledger import schemas
+from viewledger.operators import revisions
+from viewledger.plans import model
 from viewledger.storage import Table
 from viewledger.streaming import ingest, milestones, models, monitors
+from viewledger.warehouse import Warehouse
 
 
 def deliver(inbox: Table, rows: list[tuple]) -> None:
@@ -32,7 +35,7 @@ def test_a_correction_revises_the_next_day_and_its_chart_even_after_a_crash(ware
 
     deliver(inbox, correction)
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(models, "upsert", lose_storage)
+        broken.setattr(models, "stamped", lose_storage)
         models.start_leaderboard(warehouse, inbox.stream()).awaitTermination()
     models.start_leaderboard(warehouse, inbox.stream()).awaitTermination()
 
@@ -41,11 +44,46 @@ def test_a_correction_revises_the_next_day_and_its_chart_even_after_a_crash(ware
     assert [video for on, _, video in sorted(chart) if on == day(40)] == ["v5", "v4", "v3", "v2", "v1"]
 
 
+def test_one_late_row_rewrites_no_date_or_month_until_revisions_are_folded(spark, tmp_path):
+    history = on_time(*(record(f"v{n}", number, n * number) for n in range(1, 7) for number in (1, 29, 40)))
+    late = [raw_row(record("v1", 30, 35), 41)]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, schemas.RAW, history))
+    model.run_models(warehouse)
+    model.run_models(warehouse)
+    tables = warehouse.staging, warehouse.month_ends, warehouse.fact
+    stored = [files_below(table.path) for table in tables]
+
+    inbox = warehouse.table("inbox", schemas.RAW)
+    deliver(inbox, late)
+    models.start_fact(warehouse, inbox.stream()).awaitTermination()
+    assert [files_below(table.path) for table in tables] == stored
+    assert spark.read.parquet(f"{warehouse.fact.path}.revisions").count() == 2
+    assert_same_rows(warehouse.facts(), brute_force.fact(history + late).values())
+
+    model.run_models(warehouse)
+    assert warehouse.staging.revisions() == warehouse.fact.revisions() == []
+    assert_same_rows(warehouse.facts(), brute_force.fact(history + late).values())
+
+
+def test_a_backlog_is_taken_in_full_over_several_batches(warehouse, monkeypatch):
+    monkeypatch.setattr(revisions, "REVISIONS_PER_FOLD", 2)
+    inbox = warehouse.table("inbox", schemas.RAW)
+    rows = [raw_row(record(None, 1, views, snapshot_date=None), loaded) for views, loaded in ((5, 3), (6, 1), (7, 2))]
+    for row in rows:
+        deliver(inbox, [row])
+    job = models.start_staging(warehouse, inbox.stream(batch_bytes=1))
+    job.awaitTermination()
+    assert [batch.numInputRows for batch in job.recentProgress] == [1, 1, 1]
+    assert len(warehouse.staging.revisions()) == 1
+    assert_same_rows(warehouse.staging.read(), brute_force.staged(rows).values())
+
+
 def test_no_file_loads_twice_when_a_batch_dies_between_two_dates(warehouse, landing, monkeypatch):
     put_file(landing, file_key(1), array_file(1, 1))
     put_file(landing, file_key(2), array_file(2))
     # Made up to be unsound.
     put_file(landing, file_key(2, 2), b"not gzip")
+    put_file(landing, file_key(2, 3), b"")
     publish = warehouse.publish_load
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(warehouse, "publish_load", lambda *load: lose_storage(publish(*load)))
@@ -58,7 +96,7 @@ def test_no_file_loads_twice_when_a_batch_dies_between_two_dates(warehouse, land
 
     assert files_below(f"{warehouse.folder.path}/raw_videos") == stored
     assert_same_rows(warehouse.raw().select("raw_payload"), [("1",), ("1",), ("2",)])
-    assert tuples(warehouse.unsound_files.read(), "source_file") == [(file_key(2, 2),)]
+    assert_same_rows(warehouse.unsound_files.read().select("source_file"), [(file_key(2, 2),), (file_key(2, 3),)])
 
 
 def test_an_earlier_observation_adds_a_milestone_and_moves_another(warehouse):
@@ -72,10 +110,10 @@ def test_an_earlier_observation_adds_a_milestone_and_moves_another(warehouse):
     assert after(record("a", 3, 2_000), record("a", 5, 20_000)) == [(10_000, 20_000)]
     assert after(record("a", 1, 999), record("a", 4, 10_000)) == [(1_000, 2_000), (10_000, 10_000)]
 
-    stored = files_below(milestones.milestone_table(warehouse).path)
     same_day = record("a", 3, 1_500, extracted_at=f"{day(3)}T00:10:00Z")
     assert after(same_day, record("a", 4, 10_000), record("a", 9, 30_000)) == [(1_000, 1_500), (10_000, 10_000)]
-    assert changed_partitions(stored, files_below(milestones.milestone_table(warehouse).path)) == {str(day(3))}
+    milestones.milestone_table(warehouse).fold()
+    assert after(record("a", 0, 5_000)) == [(10_000, 10_000)]
 
 
 def test_a_silent_channel_goes_stale_even_if_only_unreadable_rows_arrive(warehouse):

@@ -12,6 +12,7 @@ from viewledger.models import history, merge_replay
 from viewledger.models import queries as model_queries
 from viewledger.models.staging import typed_rows
 from viewledger.plans import queries as job_queries
+from viewledger.plans.stage import recent_metrics
 from viewledger.quality import coverage, loads
 from viewledger.quality import queries as quality_queries
 from viewledger.reports import channels, identity, series, sketches, star, subjects, videos
@@ -45,25 +46,25 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 REPORTS = {
     "top_videos_by_velocity": (star.top_videos_by_velocity, "fact", "dim_videos", "dim_channels"),
     "channel_engagement": (star.channel_engagement, "fact", "dim_channels"),
-    "channel_scorecard": (channels.channel_scorecard, "metrics"),
+    "channel_scorecard": (channels.channel_scorecard, "newest_metrics"),
     "channel_daily_trend": (channels.channel_daily_trend, "metrics"),
     "weekly_channel_growth": (channels.weekly_channel_growth, "metrics"),
     "roster_topic_rollup": (channels.roster_topic_rollup, "metrics", "roster"),
-    "channel_view_concentration": (channels.view_concentration, "metrics"),
+    "channel_view_concentration": (channels.view_concentration, "newest_metrics"),
     "back_catalogue_share": (channels.back_catalogue_share, "metrics"),
     "publishing_cadence": (channels.publishing_cadence, "dim_videos"),
     "launch_curve": (channels.launch_curve, "metrics"),
     "channel_identity_groups": (identity.identity_groups, "dim_channels"),
     "top_videos_per_channel": (videos.top_videos_per_channel, "metrics"),
-    "trending_videos": (videos.trending_videos, "metrics"),
-    "engagement_peer_rank": (videos.engagement_peer_rank, "metrics"),
+    "trending_videos": (videos.trending_videos, "fortnight_metrics"),
+    "engagement_peer_rank": (videos.engagement_peer_rank, "newest_metrics"),
     "gap_filled_daily_views": (series.gap_filled_daily_views, "metrics"),
     "smoothed_view_velocity": (series.smoothed_view_velocity, "metrics"),
     "view_spikes": (series.view_spikes, "metrics"),
     "retitle_impact": (series.retitle_impact, "metrics"),
     "view_decay_fit": (series.view_decay_fit, "metrics"),
     "topic_category_performance": (subjects.category_performance, "metrics"),
-    "title_term_performance": (subjects.title_term_performance, "metrics"),
+    "title_term_performance": (subjects.title_term_performance, "newest_metrics"),
     "similar_channels": (subjects.similar_channels, "staging"),
     "approx_active_videos": (sketches.weekly_active_videos, "activity_sketches"),
     "approx_daily_view_quantiles": (sketches.daily_view_quantiles, "metrics"),
@@ -96,7 +97,7 @@ CALL_AUDITS = {
 MODELS = {
     jobs.FORECAST: (jobs.train_forecast, jobs.score_forecast, "metrics"),
     jobs.TOPICS: (jobs.train_topics, jobs.score_topics, "staging", "roster"),
-    jobs.SEGMENTS: (jobs.train_segments, jobs.score_segments, "metrics"),
+    jobs.SEGMENTS: (jobs.train_segments, jobs.score_segments, "newest_metrics"),
 }
 
 # Each stream job, followed by what it listens to: the raw table, or the calls to endpoints.
@@ -153,6 +154,8 @@ def _stored_layers(warehouse: Warehouse, names: list[str], roster_path: str | No
         "typed": lambda: typed_rows(warehouse.raw(), topics=False),
         "staging": warehouse.staging.read,
         "metrics": warehouse.metrics,
+        "newest_metrics": lambda: recent_metrics(warehouse, 0),
+        "fortnight_metrics": lambda: recent_metrics(warehouse, 13),
         "activity_sketches": lambda: sketches.daily_activity_sketches(warehouse.metrics()),
         "fact": warehouse.facts,
         "dim_videos": warehouse.dim_videos.read,

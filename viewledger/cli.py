@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from viewledger import catalogue, schemas
 from viewledger.functions.times import utc_now
 from viewledger.operators.merge import LOOKBACK_DAYS
-from viewledger.plans import check, daily, extract, load, model, upkeep
+from viewledger.plans import check, daily, extract, load, model, retention, upkeep
 from viewledger.quality.freshness import source_freshness
 from viewledger.session import configure, local_session
 from viewledger.sources import payload_files
@@ -38,7 +38,8 @@ _FAILURES = (check.ChecksFailed, extract.ExtractionError, load.LoadAborted, File
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Fetch the catalogue of every rostered channel and land it."""
     landing = LandingZone(spark, args.landing)
-    runs = extract.run_extract(landing, args.roster, _service(spark, args), args.date, args.published_after)
+    logbook = Warehouse(spark, args.log_to) if args.log_to else None
+    runs = extract.run_extract(landing, args.roster, _service(spark, args), args.date, args.published_after, logbook)
     _print_rows(runs)
     extract.raise_if_failed(runs)
 
@@ -46,7 +47,15 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Land flat records that were extracted elsewhere, as one payload per snapshot date."""
     records = spark.read.schema(schemas.ddl(schemas.RECORD)).parquet(args.records)
-    _print(LandingZone(spark, args.landing).land_by_snapshot_date(records).report())
+    _print(LandingZone(spark, args.landing).land_by_snapshot_date(records, args.number).report())
+
+
+def _runs(spark: SparkSession, args: Arguments) -> None:
+    """Show the logged extraction runs of a range of dates, or what each of their channels found and spent."""
+    warehouse = Warehouse(spark, args.warehouse)
+    table = warehouse.extract_log if args.channels else warehouse.extract_runs
+    dates = [f"execution_date={day}" for day in table.dates() if args.first <= day <= args.last]
+    _deliver(table.read_partitions(dates), args.output)
 
 
 def _audit_calls(spark: SparkSession, args: Arguments) -> None:
@@ -76,12 +85,17 @@ def _model(spark: SparkSession, args: Arguments) -> None:
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
-    """Run the nine checks on the marts."""
-    report = check.run_checks(_built_warehouse(spark, args), args.date)
+    """Run the nine checks on the marts, and keep the rows that fail."""
+    report = check.audit_checks(_built_warehouse(spark, args), args.date)
     _print(report.failures)
     report.raise_if_failed()
 
 
+def _failures(spark: SparkSession, args: Arguments) -> None:
+    """List the rows that failed the last check command."""
+    _deliver(check.failing_rows(_built_warehouse(spark, args), args.check), args.output)
+
+
 def _freshness(spark: SparkSession, args: Arguments) -> None:
     """Grade the age of the newest load."""
     grade = source_freshness(_warehouse(spark, args).raw(), utc_now()).first()
@@ -124,6 +138,27 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     _print_rows(compacted.agg(F.sum("copies").alias("rows_before"), F.count("*").alias("rows_after")))
 
 
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Copy an existing raw table into the warehouse's own."""
+    Warehouse(spark, args.warehouse).import_raw(spark.read.schema(schemas.ddl(schemas.RAW)).parquet(args.raw))
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Split a copy of the raw table into what later merges need and an archive."""
+    _print(retention.archive_raw(_warehouse(spark, args), args.horizon).report())
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Delete channels from the raw table and from every layer built on it."""
+    channels = spark.range(1).select(F.explode(F.lit(args.channel)).alias("channel_id"))
+    _print_rows(retention.erase_channels(_built_warehouse(spark, args), channels))
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run Spark SQL on the stored layers."""
+    _deliver(model.run_sql(_built_warehouse(spark, args), args.statement), args.output)
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the fact with current names, for reporting tools."""
     warehouse = _built_warehouse(spark, args)
@@ -138,7 +173,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a stream job's tables up to date, from where it last stopped."""
-    catalogue.start_job(Warehouse(spark, args.warehouse), args.stream, args.calls, args.every).awaitTermination()
+    catalogue.start_job(_warehouse(spark, args), args.stream, args.calls, args.every).awaitTermination()
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -162,7 +197,15 @@ _OPTIONS = {
     "--last": dict(type=date.fromisoformat, default=date.max, help="the last date; the newest by default"),
     "--landing": dict(required=True, help="the landing folder"),
     "--warehouse": dict(required=True, help="the folder of the stored tables"),
-    "--history": dict(help="an existing raw table in Parquet, to count as loaded"),
+    "--history": dict(help="an existing raw table in Parquet, to count as loaded from now on"),
+    "--raw": dict(required=True, help="an existing raw table in Parquet"),
+    "--horizon": dict(required=True, type=date.fromisoformat, help="the first date that is kept in full"),
+    "--number": dict(type=int, help="the payloads' number; by default the second of the newest extraction"),
+    "--log-to": dict(metavar="WAREHOUSE", help="add the runs to this warehouse's log"),
+    "--channels": dict(action="store_true", help="one row per roster entry instead of per run"),
+    "--check": dict(metavar="NAME", help="only the rows that fail this check"),
+    "channel": dict(nargs="+", metavar="CHANNEL_ID", help="the channels to erase"),
+    "statement": dict(metavar="SQL", help="a query over the layers, such as dim_videos"),
     "--records": dict(required=True, help="a Parquet table of flat video records"),
     "--roster": dict(required=True, help="a roster file, a folder of them or a glob"),
     "--rosters": dict(help="the rosters, for reports and models that need them"),
@@ -189,22 +232,28 @@ _OPTIONS = {
 _STORED = ("--warehouse", "--history")
 _SOURCE = ("--roster", "--call-log", "--url", "--fetch", "--max-concurrency")
 _COMMANDS = {
-    "extract": (_extract, "--date", "--landing", *_SOURCE, "--published-after"),
-    "land": (_land, "--records", "--landing"),
+    "extract": (_extract, "--date", "--landing", *_SOURCE, "--published-after", "--log-to"),
+    "land": (_land, "--records", "--landing", "--number"),
+    "runs": (_runs, "--warehouse", "--first", "--last", "--channels", "--output"),
     "calls": (_audit_calls, "audit", "--call-log", "--output"),
     "manifest": (_manifest, "--landing", "--first", "--last", "--output"),
     "load": (_load, "--date", "--landing", *_STORED),
     "ingest": (_ingest, "--landing", *_STORED, "--every"),
     "model": (_model, *_STORED, "--lookback-days", "--full-refresh", "--change-feed"),
     "check": (_check, "--date", *_STORED),
+    "failures": (_failures, *_STORED, "--check", "--output"),
     "freshness": (_freshness, *_STORED),
     "daily": (_daily, "--date", "--landing", *_STORED, *_SOURCE, "--lookback-days", "--start-at", "--retry-wait"),
     "backfill": (_backfill, "--landing", *_STORED, "--first", "--last"),
     "repair": (_repair, *_STORED),
     "compact": (_compact, *_STORED),
+    "import": (_import, "--warehouse", "--raw"),
+    "archive": (_archive, *_STORED, "--horizon"),
+    "erase": (_erase, "channel", *_STORED),
+    "sql": (_sql, "statement", *_STORED, "--output"),
     "export": (_export, *_STORED),
     "report": (_report, "report", *_STORED, "--rosters", "--output"),
-    "stream": (_stream, "stream", "--warehouse", "--calls", "--every"),
+    "stream": (_stream, "stream", *_STORED, "--calls", "--every"),
     "train": (_train, "model", *_STORED, "--rosters"),
     "score": (_score, "model", *_STORED, "--rosters", "--output"),
     "query": (_query, "query", "--tables", "--output"),
@@ -241,8 +290,7 @@ def _session() -> SparkSession:
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    history = spark.read.schema(schemas.ddl(schemas.RAW)).parquet(args.history) if args.history else None
-    return Warehouse(spark, args.warehouse, history, args.lookback_days)
+    return Warehouse(spark, args.warehouse, args.history, args.lookback_days)
 
 
 def _built_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:

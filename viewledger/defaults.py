@@ -14,3 +14,6 @@ CHECKED_ON = date(2026, 10, 4)
 # Freshness is graded for every hour of this span.
 WATCHED_FROM = datetime(2026, 9, 1)
 WATCHED_UNTIL = datetime(2026, 10, 8)
+
+# Snapshots before this date are archived.
+ARCHIVE_HORIZON = date(2026, 9, 22)

@@ -11,10 +11,9 @@ from datetime import date
 from time import sleep
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viewledger.plans.check import CheckReport, run_checks
-from viewledger.plans.extract import extract_snapshots, land_extraction, raise_if_failed
+from viewledger.plans.extract import extract_and_land, raise_if_failed
 from viewledger.plans.load import Load, load_partition
 from viewledger.plans.model import run_models
 from viewledger.sources.landing import LandingZone
@@ -72,13 +71,9 @@ class DailyJob:
         results = {name: self._with_one_retry(name, action) for name, action in actions.items() if name in stages}
         return DailyReport(results.get("extract"), results.get("load"), results.get("check"))
 
-    def _extract(self, execution_date: date) -> DataFrame:
-        """Land the day's records, and keep the outcome of each roster's run in `extract_runs`."""
+    def _extract(self, day: date) -> DataFrame:
         with scratch_scope(self.warehouse.spark):
-            runs = land_extraction(extract_snapshots(self.rosters, self.service, [execution_date]), self.landing)
-            table = self.warehouse.table("extract_runs", dict(runs.dtypes), ["execution_date"])
-            table.replace_partitions(runs)
-        return table.read().where(F.col("execution_date") == execution_date)
+            return extract_and_land(self.landing, self.rosters, self.service, [day], warehouse=self.warehouse)
 
     def _with_one_retry[T](self, stage: str, action: Callable[[], T]) -> T:
         log.info("Starting the %s stage", stage)

@@ -7,13 +7,15 @@ rosters list is fetched once.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger import schemas
-from viewledger.functions.times import epoch_seconds, utc_now
+from viewledger.concurrency import side_by_side
+from viewledger.functions.times import epoch_micros, epoch_seconds, floor_div, to_micros, utc_now
 from viewledger.operators.joins import attach
 from viewledger.operators.snapshots import having
 from viewledger.sources import responses
@@ -22,6 +24,7 @@ from viewledger.sources.responses import WALK
 from viewledger.sources.roster import read_roster_files, roster_entries
 from viewledger.sources.service import VideoService
 from viewledger.storage import materialize
+from viewledger.warehouse import Warehouse
 
 RUN = ("config_path", "execution_date")
 STAGES = ("roster", "lookup", "listing", "details")
@@ -34,11 +37,15 @@ class ExtractionError(RuntimeError):
 
 @dataclass(frozen=True)
 class Extraction:
-    """One row per run in `runs`, the `records` of the successful ones, and the entries that are `failures`."""
+    """One row per run in `runs`, the `records` of the successful ones, and the `log` of every roster entry."""
 
     runs: DataFrame
     records: DataFrame
-    failures: DataFrame
+    log: DataFrame
+
+    @property
+    def failures(self) -> DataFrame:
+        return having(self.log, "failed_stage").select(*RUN, "entry_no", "channel_id", "failed_stage")
 
 
 def extract_snapshots(
@@ -51,26 +58,29 @@ def extract_snapshots(
     """
     entries = _resolved_entries(rosters, service, dates)
     playlists = having(entries, "playlist_id").select(*WALK).distinct()
-    findings, items = _list_videos(playlists, service, published_after)
-    spoilt = findings.where(~F.col("listed")).select(*WALK).distinct()
-    batches = _fetch_details(attach(items, spoilt, WALK, "left_anti"), service)
+    pages = _list_videos(playlists, service, published_after)
+    spoilt = pages.where(~F.col("listed")).select(*WALK)
+    batches = _fetch_details(responses.playlist_items(pages.join(spoilt, list(WALK), "left_anti")), service)
     verdicts = (
-        findings.unionByName(batches.drop("items"), allowMissingColumns=True)
+        pages.drop("items")
+        .unionByName(batches.drop("items"), allowMissingColumns=True)
         .groupBy(*WALK)
         .agg(
             F.bool_and("listed").alias("listed"),
             F.bool_and("hydrated").alias("hydrated"),
+            F.sum("videos").alias("videos"),
             F.sum("records").alias("records"),
+            responses.total_spent().alias("spent"),
         )
     )
-    outcomes = attach(entries, verdicts, WALK).withColumn("stage", _failing_stage())
-    runs = materialize(_summarise(outcomes))
-    failures = having(outcomes, "stage").select(*RUN, "entry_no", "channel_id", _stage_name(F.col("stage")))
+    # A run's entries all come from one document, which bounds this window.
+    status = F.when(F.count("stage").over(Window.partitionBy(*RUN)) == 0, "SUCCESS").otherwise("FAILED")
+    judged = attach(entries, verdicts, WALK).withColumn("stage", _failing_stage())
+    outcomes = materialize(judged.withColumn("status", status))
 
-    succeeded = runs.where(F.col("status") == "SUCCESS").select(*RUN)
-    wanted = entries.join(succeeded, list(RUN), "left_semi").select("config_path", *WALK)
+    wanted = outcomes.where(F.col("status") == "SUCCESS").select("config_path", *WALK)
     records = batches.join(wanted, list(WALK)).select(*RUN, F.inline_outer("items"))
-    return Extraction(runs, having(records, "video_id").select(*RUN, *schemas.RECORD), failures)
+    return Extraction(_summarise(outcomes), having(records, "video_id").select(*RUN, *schemas.RECORD), _log(outcomes))
 
 
 def land_extraction(extraction: Extraction, landing: LandingZone, now: datetime | None = None) -> DataFrame:
@@ -88,19 +98,45 @@ def land_extraction(extraction: Extraction, landing: LandingZone, now: datetime
     )
 
 
+def extract_and_land(
+    landing: LandingZone,
+    rosters: DataFrame,
+    service: VideoService,
+    dates: Sequence[date],
+    published_after: datetime | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Extract and land every run, and return the runs. A failed run stops no other: see `raise_if_failed`.
+
+    With a warehouse, the runs are added to its `extract_runs` and their entries to its `extract_log`. Runs that are
+    worked out together share their `elapsed_ms`.
+    """
+    started_at = utc_now()
+    extraction = extract_snapshots(rosters, service, dates, published_after)
+    runs = land_extraction(extraction, landing)
+    runs = runs.withColumn("elapsed_ms", F.lit((utc_now() - started_at) // timedelta(milliseconds=1)).cast("bigint"))
+    if warehouse is None:
+        return runs
+    attempt = to_micros(started_at)
+    side_by_side(
+        landing.spark,
+        partial(warehouse.extract_runs.replace_partitions, runs.withColumn("attempt", F.lit(attempt))),
+        partial(warehouse.extract_log.replace_partitions, extraction.log.withColumn("attempt", F.lit(attempt))),
+    )
+    return warehouse.extract_runs.read().where(F.col("attempt") == attempt).drop("attempt")
+
+
 def run_extract(
     landing: LandingZone,
     roster_path: str,
     service: VideoService,
     execution_date: date,
     published_after: datetime | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Extract and land one date for a roster file, or for each in a folder; return the runs.
-
-    Raises FileNotFoundError without a roster. A failed run stops no other: see `raise_if_failed`.
-    """
+    """`extract_and_land` one date for a roster file, or for each in a folder. Raises FileNotFoundError without any."""
     rosters = read_roster_files(landing.spark, roster_path)
-    return land_extraction(extract_snapshots(rosters, service, [execution_date], published_after), landing)
+    return extract_and_land(landing, rosters, service, [execution_date], published_after, warehouse)
 
 
 def raise_if_failed(runs: DataFrame) -> None:
@@ -121,36 +157,38 @@ def _resolved_entries(rosters: DataFrame, service: VideoService, dates: Sequence
     )
     request = list(schemas.CHANNEL_REQUEST)
     calls = service.channel_calls(having(entries, "channel_id").select(*request))
-    lookups = responses.resolve_playlists(calls).select(*request, "playlist_id")
-    return materialize(attach(entries.drop("name", "topic"), lookups, request))
-
-
-def _list_videos(
-    playlists: DataFrame, service: VideoService, published_after: datetime | None
-) -> tuple[DataFrame, DataFrame]:
-    """Findings on whether playlists were `listed`, true for each walk and false for each fault, and the items."""
-    pages = responses.walk_playlists(service.playlist_calls(playlists))
-    # An unanswered page spoils a listing just as an item without an id does, so it stands in as one.
-    unanswered = F.array(F.lit(None).cast(pages.schema["items"].dataType.elementType))
-    pages = materialize(
-        pages.withColumn("items", F.when(F.col("outcome") == "unanswered", unanswered).otherwise(F.col("items")))
-    )
-    items = responses.playlist_items(pages)
-    if published_after is not None:
-        items = responses.until_cutoff(items, published_after)
-    walked = pages.where(F.col("page_no") == 1).select(*WALK, F.lit(True).alias("listed"))
-    spoilt = items.where(F.col("video_id").isNull()).select(*WALK, F.lit(False).alias("listed"))
-    return walked.unionByName(spoilt), items
+    resolved = responses.resolve_playlists(calls, "spent")
+    lookups = resolved.select(*request, "playlist_id", F.col("spent").alias("lookup"))
+    return materialize(attach(entries.drop("topic"), lookups, request))
+
+
+def _list_videos(playlists: DataFrame, service: VideoService, published_after: datetime | None) -> DataFrame:
+    """The pages of the playlists. One is `listed` if it was answered and all its `videos` have an id."""
+    pages = responses.walk_playlists(service.playlist_calls(playlists, published_after), published_after)
+    lacks_id = F.exists("items", lambda item: item["videoId"].isNull()).eqNullSafe(True)
+    listed = ((F.col("outcome") != "unanswered") & ~lacks_id).alias("listed")
+    return materialize(pages.select(*WALK, "page_no", "items", "spent", listed, F.array_size("items").alias("videos")))
 
 
 def _fetch_details(items: DataFrame, service: VideoService) -> DataFrame:
-    """One row per detail request of each playlist, with its `items`; it is `hydrated` if they all are sound."""
+    """One row per detail request of each playlist, with its `items`; it is `hydrated` if they all are sound.
+
+    A request that a playlist repeats is made once, so only its first row has `spent` anything.
+    """
     request = list(schemas.DETAIL_REQUEST)
     batches = responses.id_batches(items)
     answered = responses.detail_answers(service.video_calls(batches.select(*request)))
     sound = F.coalesce(F.forall("items", lambda item: item["problem"].isNull()), F.lit(False))
-    fetched = attach(batches, answered, request)
-    return materialize(fetched.select(*WALK, "items", sound.alias("hydrated"), F.array_size("items").alias("records")))
+    is_first = F.row_number().over(Window.partitionBy(*request, "playlist_id").orderBy("batch_no")) == 1
+    return materialize(
+        attach(batches.withColumn("is_first", is_first), answered, request).select(
+            *WALK,
+            "items",
+            sound.alias("hydrated"),
+            F.array_size("items").alias("records"),
+            F.when(F.col("is_first"), F.col("spent")).alias("spent"),
+        )
+    )
 
 
 def _failing_stage() -> Column:
@@ -170,18 +208,30 @@ def _stage_name(index: Column) -> Column:
 
 
 def _summarise(entries: DataFrame) -> DataFrame:
-    failure = F.when(F.col("stage").isNotNull(), F.struct("stage", "entry_no", "channel_id"))
-    runs = entries.groupBy(*RUN).agg(
-        F.min(failure).alias("failure"),
+    failure = F.min(F.when(F.col("stage").isNotNull(), F.struct("stage", "entry_no", "channel_id")))
+    return entries.groupBy(*RUN, "status").agg(
+        _stage_name(failure["stage"]),
         F.count("entry_no").alias("channel_count"),
-        F.sum("records").alias("records"),
+        F.zeroifnull(F.sum(F.when(F.col("status") == "SUCCESS", F.col("records")))).alias("records_extracted"),
+        failure["channel_id"].alias("failed_channel"),
     )
-    succeeded = F.col("failure").isNull()
-    return runs.select(
+
+
+def _log(entries: DataFrame) -> DataFrame:
+    """What each entry found and spent, whether or not its run landed. A failing entry has only its stage."""
+    began, ended = F.least("lookup.earliest", "spent.earliest"), F.greatest("lookup.latest", "spent.latest")
+    measures = {
+        "video_count": F.zeroifnull("videos"),
+        "records_fetched": F.zeroifnull("records"),
+        "quota_units": F.col("lookup.calls") + F.col("spent.calls"),
+        "duration_ms": floor_div(epoch_micros(ended) - epoch_micros(began), 1000),
+    }
+    return entries.where(F.col("entry_no").isNotNull() | F.col("stage").isNotNull()).select(
         *RUN,
-        F.when(succeeded, "SUCCESS").otherwise("FAILED").alias("status"),
-        _stage_name(F.col("failure.stage")),
-        "channel_count",
-        F.coalesce(F.when(succeeded, F.col("records")), F.lit(0)).alias("records_extracted"),
-        F.col("failure.channel_id").alias("failed_channel"),
+        "entry_no",
+        "channel_id",
+        "name",
+        F.col("status").alias("run_status"),
+        *(F.when(F.col("stage").isNull(), value).alias(name) for name, value in measures.items()),
+        _stage_name(F.col("stage")),
     )

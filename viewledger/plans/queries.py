@@ -3,6 +3,7 @@
 Each function leaves the folder as it is, works in a fresh warehouse, and returns what the job stored.
 """
 
+import logging
 from datetime import date, datetime
 from functools import partial
 
@@ -12,20 +13,24 @@ from pyspark.sql import functions as F
 from viewledger import schemas
 from viewledger.concurrency import side_by_side
 from viewledger.dataset import Dataset
-from viewledger.defaults import CHECKED_ON, FIRST_RUN_AT
+from viewledger.defaults import ARCHIVE_HORIZON, CHECKED_ON, FIRST_RUN_AT
 from viewledger.functions.times import time_literal, utc_now
 from viewledger.models import marts, staging
 from viewledger.operators.joins import null_safe_key
 from viewledger.operators.merge import compare_rows
 from viewledger.operators.snapshots import union_batches
-from viewledger.plans import check, extract, load, model, stage, upkeep
+from viewledger.plans import check, extract, load, model, retention, stage, upkeep
 from viewledger.plans.daily import DailyJob
+from viewledger.quality.coverage import roster_coverage
+from viewledger.quality.profile import profile_statement
 from viewledger.schemas import SNAPSHOT_KEY
-from viewledger.sources import payload_files
+from viewledger.sources import landed_files, payload_files
 from viewledger.sources.landing import PAYLOAD, LandingZone
 from viewledger.storage import materialize, new_folder
 from viewledger.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _extraction(spark: SparkSession, data_dir: str) -> extract.Extraction:
     data = Dataset(spark, data_dir)
@@ -34,19 +39,23 @@ def _extraction(spark: SparkSession, data_dir: str) -> extract.Extraction:
 
 def _restored_landing(data: Dataset) -> LandingZone:
     landing = LandingZone(data.spark, new_folder(data.spark, "landing"))
-    payload_files.restore_files(data.landed_files, landing.folder.path)
+    landed_files.restore_files(data.landed_files, landing.folder.path)
     return landing
 
 
+def _adopting(data: Dataset) -> Warehouse:
+    return Warehouse(data.spark, history=data.path("raw_videos"))
+
+
 def _built_warehouse(data: Dataset) -> Warehouse:
-    warehouse = Warehouse(data.spark, history=data.raw)
+    warehouse = _adopting(data)
     model.run_models(warehouse, full_refresh=True)
     return warehouse
 
 
 def _before_second_run(spark: SparkSession, data_dir: str, first_run_at: datetime) -> Warehouse:
     """A warehouse whose fact dates from the first run, while staging holds all loads."""
-    warehouse = Warehouse(spark, history=Dataset(spark, data_dir).raw)
+    warehouse = _adopting(Dataset(spark, data_dir))
     stage.refresh_staging(warehouse, before=first_run_at)
     model.refresh_fact(warehouse)
     stage.refresh_staging(warehouse)
@@ -76,6 +85,14 @@ def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("config_path", *schemas.RECORD)
 
 
+def extract_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract and land every run, and read back what each roster entry found and spent."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
+    landing = LandingZone(spark, new_folder(spark, "landing"))
+    extract.extract_and_land(landing, data.roster_files, data.service, data.service.dates(), warehouse=warehouse)
+    return warehouse.extract_log.read().drop("failed_stage", "attempt")
+
+
 def file_lineage(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The records of the sound landed files with their lineage; the date is null off the layout."""
     records = payload_files.sound_records(Dataset(spark, data_dir).landed_files)
@@ -97,7 +114,7 @@ def marts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two views and store the two dimensions; return the number of rows of each."""
-    warehouse = Warehouse(spark, history=Dataset(spark, data_dir).raw)
+    warehouse = _adopting(Dataset(spark, data_dir))
     stage.refresh_staging(warehouse)
     model.publish_views(warehouse)
     model.refresh_dimensions(warehouse)
@@ -138,6 +155,19 @@ def quality_gate(spark: SparkSession, data_dir: str, today: date = CHECKED_ON) -
     return check.check_results(_built_warehouse(Dataset(spark, data_dir)), today)
 
 
+def quality_failure_audit(spark: SparkSession, data_dir: str, today: date = CHECKED_ON) -> DataFrame:
+    """Build and check the marts, and read back the rows that fail each check."""
+    warehouse = _built_warehouse(Dataset(spark, data_dir))
+    check.audit_checks(warehouse, today)
+    return check.failing_rows(Warehouse(spark, warehouse.folder.path))
+
+
+def marts_sql_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, open them anew by their location, and count each column's nulls and values through SQL."""
+    location = _built_warehouse(Dataset(spark, data_dir)).folder.path
+    return model.run_sql(Warehouse(spark, location), profile_statement())
+
+
 def daily_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after one daily run for each recorded date, starting from the loaded history."""
     data = Dataset(spark, data_dir)
@@ -158,7 +188,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in reversed(landing.dates()):
         (stopped,) = load.load_partitions(warehouse, landing, [day])
         if stopped.rows_loaded:
-            reopened = Warehouse(spark, warehouse.folder.path, history=data.raw)
+            reopened = Warehouse(spark, warehouse.folder.path)
             DailyJob(reopened, landing, retry_wait_seconds=0).run(day, stages=["load", "model", "check"])
             break
     key = null_safe_key(SNAPSHOT_KEY)
@@ -170,7 +200,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every landed date, and return the fact with how the backfill changed each row."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, history=data.raw)
+    warehouse = _adopting(data)
     landing, _ = side_by_side(spark, partial(_restored_landing, data), partial(stage.refresh_staging, warehouse))
     earlier = materialize(marts.fact_rows(warehouse.metrics()))
     upkeep.backfill(warehouse, landing)
@@ -179,7 +209,24 @@ def lake_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the compacted raw table, and read it back."""
-    return upkeep.compact_raw(Warehouse(spark, history=Dataset(spark, data_dir).raw))
+    return upkeep.compact_raw(_adopting(Dataset(spark, data_dir)))
+
+
+def raw_history_archive(spark: SparkSession, data_dir: str, horizon: date = ARCHIVE_HORIZON) -> DataFrame:
+    """Split the raw table into what later merges need and an archive, and read both back."""
+    tiers = retention.archive_raw(_adopting(Dataset(spark, data_dir)), horizon)
+    log.info("Split the raw table at %s: %s", horizon, tiers.report())
+    return tiers.rows()
+
+
+def channel_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of a warehouse after the channels that no roster lists have been erased from it."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
+    warehouse.import_raw(data.raw)
+    model.run_models(warehouse, full_refresh=True)
+    unlisted = roster_coverage(warehouse.staging.read(), data.roster).where(F.col("status") == "unlisted")
+    warehouse.store("erased_channels", retention.erase_channels(warehouse, unlisted))
+    return warehouse.facts()
 
 
 def fact_star_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -26,6 +26,16 @@ def discovery_counts(roster: DataFrame, lookups: DataFrame, pages: DataFrame, da
     )
 
 
+def walk_costs(pages: DataFrame) -> DataFrame:
+    """How each walk ended, the pages and quota units that it took, and the items that it found."""
+    return pages.groupBy(*WALK).agg(
+        F.max_by("outcome", "page_no").alias("outcome"),
+        F.count("*").alias("pages_requested"),
+        F.zeroifnull(F.sum("spent.calls")).alias("quota_units"),
+        F.zeroifnull(F.sum(F.array_size("items"))).alias("video_count"),
+    )
+
+
 def catalogue_changes(pages: DataFrame) -> DataFrame:
     """The videos added to or removed from each playlist since its previous complete walk.
 

@@ -32,7 +32,7 @@ def uploads_playlist_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_response_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that following continuation tokens reaches, and how each walk ends."""
-    return _pages(spark, data_dir).drop("items")
+    return _pages(spark, data_dir).drop("items", "spent")
 
 
 def playlist_items_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,12 @@ def published_after_cutoff(
     spark: SparkSession, data_dir: str, cutoff: datetime = RECENT_UPLOADS_SINCE
 ) -> DataFrame:
     """Each listing up to its first item older than the cutoff."""
-    return responses.until_cutoff(playlist_items_flatten(spark, data_dir), cutoff)
+    return responses.playlist_items(responses.walk_playlists(Dataset(spark, data_dir).playlist_calls, cutoff))
+
+
+def cutoff_paging(spark: SparkSession, data_dir: str, cutoff: datetime | None = RECENT_UPLOADS_SINCE) -> DataFrame:
+    """What each walk costs and finds if it stops at the first page that has an item older than the cutoff."""
+    return discovery.walk_costs(responses.walk_playlists(Dataset(spark, data_dir).playlist_calls, cutoff))
 
 
 def id_batching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +90,13 @@ def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.quota_usage(Dataset(spark, data_dir).service)
 
 
-def raw_landing_write(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Land the waiting records as one payload per date, and read them back."""
+def raw_landing_write(
+    spark: SparkSession, data_dir: str, landing_root: str | None = None, number: int | None = None
+) -> DataFrame:
+    """Land the waiting records as one payload per date, and read them back. A second landing is refused."""
     records = Dataset(spark, data_dir).video_records
     landing = LandingZone(spark, landing_root or new_folder(spark, "landing"))
-    log.info("Landed %s", landing.land_by_snapshot_date(records).report())
+    log.info("Landed %s", landing.land_by_snapshot_date(records, number).report())
     return landing.records().drop("payload")
 
 

@@ -11,7 +11,6 @@ from viewledger import schemas
 from viewledger.functions.parsing import parse_instant, parse_integer, with_document
 from viewledger.functions.times import floor_div, time_literal
 from viewledger.operators.graphs import SHORT_CHAIN_LINKS, follow_chains
-from viewledger.operators.joins import attach
 from viewledger.operators.ranking import running_totals, top_per_group
 from viewledger.operators.snapshots import having
 from viewledger.sources.service import HTTP_OK, MAX_ATTEMPTS
@@ -53,25 +52,37 @@ def answers(calls: DataFrame, request: Sequence[str], body: str) -> DataFrame:
     """One row per request, with the call that ended it, its `attempt` number and its parsed `answer`.
 
     The first successful attempt ends a request. The answer is null if there is none, or if its body
-    is not a JSON object.
+    is not a JSON object. `spent` has the number of calls made and the times of the earliest and the latest.
     """
     parsed = with_document(calls, F.when(succeeded(), F.col("body")), body, "answer").drop("body")
     same_request = Window.partitionBy(*request)
     first_success = F.min(F.when(succeeded(), F.col("attempt"))).over(same_request)
+    so_far = same_request.orderBy("call_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spent = _spent(F.col("attempt"), F.min("called_at").over(so_far), F.max("called_at").over(so_far))
     return (
         counted_attempts(parsed, request)
+        .withColumn("spent", spent)
         .withColumn("final", F.coalesce(first_success, F.max("attempt").over(same_request)))
         .where(F.col("attempt") == F.col("final"))
-        .select(*request, "call_id", "called_at", "attempt", "answer")
+        .select(*request, "call_id", "called_at", "attempt", "spent", "answer")
     )
 
 
+def _spent(calls: Column, earliest: Column, latest: Column) -> Column:
+    return F.struct(calls.cast("bigint").alias("calls"), earliest.alias("earliest"), latest.alias("latest"))
+
+
+def total_spent() -> Column:
+    """Aggregate what several requests `spent`."""
+    return _spent(F.sum("spent.calls"), F.min("spent.earliest"), F.max("spent.latest"))
+
+
 def _item_count() -> Column:
     return F.coalesce(F.array_size("answer.items"), F.lit(0))
 
 
-def resolve_playlists(channel_calls: DataFrame) -> DataFrame:
-    """Each looked-up channel's uploads playlist, or the `status` that says why there is none."""
+def resolve_playlists(channel_calls: DataFrame, *carried: str) -> DataFrame:
+    """Each looked-up channel's uploads playlist or the `status` that says why not, with `carried` answer columns."""
     playlist_id = F.get("answer.items", 0)["contentDetails"]["relatedPlaylists"]["uploads"]
     status = (
         F.when(F.col("answer").isNull(), "unanswered")
@@ -84,29 +95,38 @@ def resolve_playlists(channel_calls: DataFrame) -> DataFrame:
         status.alias("status"),
         playlist_id.alias("playlist_id"),
         F.col("attempt").alias("attempts"),
+        *carried,
     )
 
 
-def walk_playlists(playlist_calls: DataFrame, short: int = SHORT_CHAIN_LINKS) -> DataFrame:
+def walk_playlists(
+    playlist_calls: DataFrame, cutoff: datetime | None = None, short: int = SHORT_CHAIN_LINKS
+) -> DataFrame:
     """The pages that following continuation tokens reaches, in order, each with its `items`.
 
     A page's `outcome` is 'more', except that every walk ends in 'unanswered', 'empty', 'last', or
-    'loop' when its token leads back to a page that it has already requested.
+    'loop' when its token leads back to a page that it has already requested. With a `cutoff`, a walk ends
+    in 'cutoff' at its first older item, and the page's `items` stop before it, even if newer ones follow.
     """
     token, next_token = F.col("page_token"), F.nullif(F.col("answer.nextPageToken"), F.lit(""))
     answered = F.col("answer").isNotNull()
+    items = F.col("answer.items.contentDetails")
+    first_old = F.lit(0) if cutoff is None else _first_older(items, cutoff)
     pages = materialize(
         answers(playlist_calls, list(schemas.PAGE_REQUEST), PAGE_BODY).select(
             *WALK,
             F.when(token.isNull(), _FIRST_PAGE).when(token != "", token).alias("node"),
-            F.when(_item_count() > 0, next_token).alias("successor"),
+            F.when((_item_count() > 0) & (first_old == 0), next_token).alias("successor"),
             F.when(answered, F.col("call_id")).alias("call_id"),
             F.when(answered, _item_count()).alias("item_count"),
-            F.col("answer.items.contentDetails").alias("items"),
+            F.when(first_old > 0, F.slice(items, 1, first_old - 1)).otherwise(items).alias("items"),
+            (first_old > 0).alias("reaches_cutoff"),
+            "spent",
         )
     )
     outcome = (
         F.when(F.col("call_id").isNull(), "unanswered")
+        .when(F.col("reaches_cutoff"), "cutoff")
         .when(F.col("item_count") == 0, "empty")
         .when(F.col("successor").isNull(), "last")
         .when(F.col("is_last"), "loop")
@@ -121,9 +141,20 @@ def walk_playlists(playlist_calls: DataFrame, short: int = SHORT_CHAIN_LINKS) ->
         "item_count",
         outcome.alias("outcome"),
         "items",
+        "spent",
     )
 
 
+def _first_older(items: Column, cutoff: datetime) -> Column:
+    """The place, from 1, of the first item published before the cutoff; 0 if there is none."""
+    is_old = F.transform(items, lambda item: _published_at(item) < time_literal(cutoff))
+    return F.coalesce(F.array_position(is_old, True), F.lit(0)).cast("int")
+
+
+def _published_at(item: Column) -> Column:
+    return parse_instant(item["videoPublishedAt"]).cast("timestamp_ntz")
+
+
 def complete_walks(pages: DataFrame) -> DataFrame:
     """The walks that reached their end, rather than a request without an answer."""
     return pages.where(~F.col("outcome").isin("more", "unanswered")).select(*WALK)
@@ -136,18 +167,10 @@ def playlist_items(pages: DataFrame) -> DataFrame:
         "page_no",
         (F.col("index") + 1).alias("item_no"),
         F.col("item.videoId").alias("video_id"),
-        parse_instant(F.col("item.videoPublishedAt")).cast("timestamp_ntz").alias("published_at"),
+        _published_at(F.col("item")).alias("published_at"),
     )
 
 
-def until_cutoff(items: DataFrame, cutoff: datetime) -> DataFrame:
-    """End each listing before its first item older than the cutoff, even if newer ones follow."""
-    place = F.struct("page_no", "item_no")
-    older = items.where(F.col("published_at") < time_literal(cutoff))
-    ends = older.groupBy(*WALK).agg(F.min(place).alias("end"))
-    return attach(items, ends, WALK).where(F.col("end").isNull() | (place < F.col("end"))).drop("end")
-
-
 def id_batches(items: DataFrame, size: int = MAX_BATCH_SIZE) -> DataFrame:
     """Cut each listing's ids, in order, into comma-joined detail requests."""
     if not 1 <= size <= MAX_BATCH_SIZE:
@@ -170,7 +193,7 @@ def detail_answers(video_calls: DataFrame) -> DataFrame:
             "extracted_at": F.date_format("called_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"),
         }
     )
-    return stamped.select(*schemas.DETAIL_REQUEST, "call_id", _flat_records().alias("items"))
+    return stamped.select(*schemas.DETAIL_REQUEST, "call_id", "spent", _flat_records().alias("items"))
 
 
 @cache

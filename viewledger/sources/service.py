@@ -5,7 +5,7 @@ no later step can spend quota by fetching again.
 """
 
 import json
-import sys
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -14,13 +14,15 @@ from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger import schemas
+from viewledger.functions.parsing import TIME_PATTERN
+from viewledger.functions.times import naive_utc
 from viewledger.schemas import Columns, ddl
 from viewledger.storage import Table
+from viewledger.workers import ship_package
 
 # The retry policy: attempts per request, and the bounds of the doubling wait between them.
 MAX_ATTEMPTS = 5
@@ -42,8 +44,8 @@ class VideoService(Protocol):
     def channel_calls(self, requests: DataFrame) -> DataFrame:
         """Look up each `execution_date` and `channel_id`."""
 
-    def playlist_calls(self, requests: DataFrame) -> DataFrame:
-        """Fetch all pages of each `execution_date` and `playlist_id`."""
+    def playlist_calls(self, requests: DataFrame, cutoff: datetime | None = None) -> DataFrame:
+        """Fetch the pages of each `execution_date` and `playlist_id`, up to the first with an item before `cutoff`."""
 
     def video_calls(self, requests: DataFrame) -> DataFrame:
         """Fetch the details of each `execution_date` and `video_ids`."""
@@ -86,7 +88,7 @@ class RecordedService:
     def channel_calls(self, requests: DataFrame) -> DataFrame:
         return self.channels
 
-    def playlist_calls(self, requests: DataFrame) -> DataFrame:
+    def playlist_calls(self, requests: DataFrame, cutoff: datetime | None = None) -> DataFrame:
         return self.playlists
 
     def video_calls(self, requests: DataFrame) -> DataFrame:
@@ -109,15 +111,16 @@ class LiveService:
     def channel_calls(self, requests: DataFrame) -> DataFrame:
         return self._record("channels", requests)
 
-    def playlist_calls(self, requests: DataFrame) -> DataFrame:
-        return self._record("playlists", requests.withColumn("page_token", F.lit(None).cast("string")))
+    def playlist_calls(self, requests: DataFrame, cutoff: datetime | None = None) -> DataFrame:
+        return self._record("playlists", requests.withColumn("page_token", F.lit(None).cast("string")), cutoff)
 
     def video_calls(self, requests: DataFrame) -> DataFrame:
         return self._record("videos", requests)
 
-    def _record(self, endpoint: str, requests: DataFrame) -> DataFrame:
+    def _record(self, endpoint: str, requests: DataFrame, cutoff: datetime | None = None) -> DataFrame:
+        ship_package(requests.sparkSession)
         request_columns = _REQUEST_COLUMNS[endpoint]
-        caller = _Caller(self.fetch, self.sleep, endpoint)
+        caller = _Caller(self.fetch, self.sleep, endpoint, cutoff)
         calls = (
             requests.select(*request_columns)
             .repartition(self.max_concurrency, *request_columns)
@@ -152,11 +155,14 @@ def _logged_calls(spark: SparkSession, call_log: str, endpoint: str) -> Table:
     return Table(spark, f"{call_log}/{endpoint}", _CALL_COLUMNS[endpoint] | {"run": "bigint"}, ["run"])
 
 
+@dataclass(frozen=True)
 class _Caller:
     """The part of a live service that runs in a task."""
 
-    def __init__(self, fetch: Fetch, sleep: Callable[[float], None], endpoint: str):
-        self.fetch, self.sleep, self.endpoint = fetch, sleep, endpoint
+    fetch: Fetch
+    sleep: Callable[[float], None]
+    endpoint: str
+    cutoff: datetime | None
 
     def make_calls(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +176,7 @@ class _Caller:
         while True:
             calls = self._attempts(request)
             yield from calls
-            token = _next_token(calls[-1]) if "page_token" in request else None
+            token = _next_token(calls[-1], self.cutoff) if "page_token" in request else None
             if not token or token in requested:
                 return
             requested.add(token)
@@ -192,17 +198,22 @@ class _Caller:
         return calls
 
 
-def _next_token(call: dict) -> str | None:
-    """The token to follow from a call, if it gave a page with items."""
+def _next_token(call: dict, cutoff: datetime | None) -> str | None:
+    """The token to follow from a call, if it gave a page with items of which none is older than the cutoff."""
     try:
         page = json.loads(call["body"]) if call["http_status"] == HTTP_OK else None
     except (TypeError, ValueError):
         return None
-    if isinstance(page, dict) and isinstance(page.get("items"), list) and page["items"]:
-        token = page.get("nextPageToken")
-        return None if token is None else str(token)
-    return None
+    if not (isinstance(page, dict) and isinstance(page.get("items"), list) and page["items"]):
+        return None
+    if page.get("nextPageToken") is None or cutoff and any(_is_older(item, cutoff) for item in page["items"]):
+        return None
+    return str(page["nextPageToken"])
 
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _is_older(item: dict, cutoff: datetime) -> bool:
+    try:
+        text = item["contentDetails"]["videoPublishedAt"]
+        return bool(re.fullmatch(TIME_PATTERN, text)) and naive_utc(datetime.fromisoformat(text)) < naive_utc(cutoff)
+    except (KeyError, TypeError, ValueError, OverflowError):
+        return False

@@ -4,25 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.functions.times import time_literal
+from viewledger.functions.times import time_literal, to_micros
 from viewledger.plans.load import load_files
-from viewledger.sources.landing import LandingZone, key_date
+from viewledger.sources.landing import LandingZone
 from viewledger.streaming.runner import start_stream
 from viewledger.warehouse import Warehouse
 
+_CLAIMS = {"object_key": "string", "compressed_bytes": "bigint", "location": "string", "load_id": "bigint"}
+
 
 def start_ingest(warehouse: Warehouse, landing: LandingZone, every: str | None = None) -> StreamingQuery:
     """Append new files to the raw table. A damaged file is quarantined and holds up no other.
 
-    A batch's time is part of the checkpoint. It becomes `ingested_at`, which names the load, so a batch
-    that is run again adds only the dates that it had not added yet.
+    Spark's file source would hide some files, so the stream only keeps time, and each batch lists the folder as
+    the batch loader does. It first claims the files that `ingested_files` lacks, and then loads its claim. A
+    batch's time is part of the checkpoint and names both the claim and the load, so a batch that is run again
+    takes the same files, and adds only the dates that it had not added yet.
     """
-    files = landing.file_stream().where(key_date(F.col("object_key")).isNotNull())
+    claims = warehouse.table("ingested_files", _CLAIMS, ["load_id"])
 
-    def load(batch: DataFrame, _: int) -> None:
-        first = batch.select("batch_time").first()
-        if first is not None:
-            load_files(warehouse, batch, time_literal(first.batch_time), whole_dates=False)
+    def load(tick: DataFrame, _: int) -> None:
+        batch_time = tick.first().batch_time
+        claim = f"load_id={to_micros(batch_time)}"
+        if not claims.exists(claim):
+            new = landing.files(landing.dates()).join(claims.read(), "object_key", "left_anti")
+            claims.replace_partitions(new.withColumn("load_id", F.lit(to_micros(batch_time))))
+        if claims.exists(claim):
+            load_files(warehouse, claims.read_partitions([claim]), time_literal(batch_time), whole_dates=False)
 
-    timed = files.withColumn("batch_time", F.current_timestamp().cast("timestamp_ntz"))
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    timed = ticks.select(F.current_timestamp().cast("timestamp_ntz").alias("batch_time"))
     return start_stream(warehouse, "ingest", timed, load, every)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.dataset import Dataset
 from viewledger.plans.load import loaded_records
+from viewledger.sources.landed_files import restore_files
 from viewledger.sources.landing import LandingZone
-from viewledger.sources.payload_files import restore_files
 from viewledger.storage import new_folder
 from viewledger.streaming import ingest, milestones, models, monitors
 from viewledger.streaming.runner import delivery_of, replay
