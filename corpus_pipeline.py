@@ -5,6 +5,8 @@ folder before the next reads it. Null and empty texts pass every filter and are
 second stage on, a row without an id is no document, and rows that share an id are the one with the greatest text.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated blocks and bring `n_chars` up to date. A document that had nothing else is dropped."""
-    cleaned = delete_repeated_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    # The other columns travel in a struct, where those that the operator adds cannot replace them.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = delete_repeated_lines(docs.select("doc_id", "text", others))
     is_changed = F.size("deleted_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder of the input tables")
+    parser.add_argument("output", help="a new folder for the pieces of the training sequences")
+    args = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
