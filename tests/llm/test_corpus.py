@@ -9,7 +9,8 @@ from tests.llm.corpora import documents
 from viewledger.llm.corpus import held_out, id_bounds, one_per_id
 from viewledger.llm.text import ALPHANUMERIC, NON_SPACE, byte_grams, hashed_words, slices
 
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(["a", "A", "b" * 8, "c" * 39, "é", "\0", " ", "\n", "-"])).map("".join))
+FRAGMENTS = ["a", "A", "b" * 8, "c" * 39, "é", "\0", " ", "\n", "-"]
+TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 
 
 @settings(deadline=None, database=None)

@@ -46,7 +46,8 @@ def test_repetitive_texts_equal_brute_force(spark, rule):
 def test_the_longest_match_is_located_and_none_spans_two_documents(spark):
     item = [f"q{n}" for n in range(40)]
     texts = [item[:13] + ["x", "y"] + item[15:35], item[:12], item[12:24]]
-    rows = by_id(find_contamination(documents(spark, list(map(" ".join, texts))), benchmark(spark, [(5, " ".join(item))])))
+    docs = documents(spark, list(map(" ".join, texts)))
+    rows = by_id(find_contamination(docs, benchmark(spark, [(5, " ".join(item))])))
     assert rows[0]["matches"] == [{"item_id": "5", "item_start": 15, "doc_start": 15, "length": 20}]
     assert [rows[n]["n_hit"] for n in range(3)] == [33, 0, 0]
 

@@ -39,8 +39,7 @@ def test_sketches_of_similar_sets_share_enough_blocks_and_bound_the_difference(p
     texts = [" ".join(map(str, range(start, start + size))) for start, size in spans] * 2
     sets, sketched = [shingles(text, 1) for text in texts], {}
     for batch in similarity.sketches(similarity.shingles(pa.array(texts))):
-        for row, band, signatures, needed, bits in zip(batch.rows, batch.bands, batch.signatures, batch.needed, batch.bits):
-            sketched[row, band] = set(signatures.tolist()), needed, bits
+        sketched.update(zip(zip(batch.rows, batch.bands), zip(map(set, batch.signatures), batch.needed, batch.bits)))
     links = [pair for pair in combinations(range(len(texts)), 2) if is_link(sets[pair[0]], sets[pair[1]], percent)]
     assert len(links) > 100
     for one, other in links:

@@ -29,7 +29,8 @@ def test_the_set_and_the_shares_of_a_mixture_are_found(spark, profiles):
 
 def test_texts_without_letters_are_undetermined(spark, profiles):
     texts = [*ODD_TEXTS, "12 + 3 😀"]
-    rows = identify_languages(documents(spark, texts, [None] * len(texts), score="a", lang_pred="b"), profiles).collect()
+    docs = documents(spark, texts, [None] * len(texts), score="a", lang_pred="b")
+    rows = identify_languages(docs, profiles).collect()
     assert len(rows) == len(texts)
     for row in rows:
         has_letter = any(map(str.isalpha, row.text or ""))

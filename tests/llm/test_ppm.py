@@ -63,9 +63,8 @@ def test_without_training_rows_all_bytes_are_alike(spark):
 
 
 def test_the_word_baseline_equals_plain_counts(spark):
-    tokens = {
-        row["doc_id"]: [*re.findall(rb"[^ \t-\r]+", row["text"].encode().lower()), None] for row in exported("documents")
-    }
+    texts = {row["doc_id"]: row["text"].encode().lower() for row in exported("documents")}
+    tokens = {doc_id: [*re.findall(rb"[^ \t-\r]+", text), None] for doc_id, text in texts.items()}
     held = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in tokens}
     counts = Counter(token for doc_id, own in tokens.items() if not held[doc_id] for token in own)
     total = counts.total()

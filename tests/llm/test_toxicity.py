@@ -29,7 +29,8 @@ def test_words_are_learned_from_labels_but_not_from_copies(spark):
     copies = [edited(f"{prose('copy', 80)} bystander {prose('tail', 80)}", n, 1) for n in range(20)]
     texts = abusive + copies + [prose(n, 80) for n in range(100, 400)]
     verdicts = [(n, int(n < 40)) for n in range(len(texts))] + [(0, 0), (None, 1), (50, None)]
-    lexicon = learn_lexicon(documents(spark, texts, toxic="x"), spark.createDataFrame(verdicts, "doc_id long, toxic int"))
+    labels = spark.createDataFrame(verdicts, "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents(spark, texts, toxic="x"), labels)
     assert lexicon.score("what a z0rkw1t") > 0.3
     assert lexicon.score("a bystander") == 0
 

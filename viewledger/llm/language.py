@@ -56,8 +56,9 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
     def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
         for language in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            tables = counters.reshape(shape)[languages.index(language)]
             for part in slices(texts, _SLICE_BYTES):
-                for table, slots in zip(counters.reshape(shape)[languages.index(language)], _slots(_grams(texts[part]))):
+                for table, slots in zip(tables, _slots(_grams(texts[part]))):
                     table += np.bincount(slots, minlength=_SLOTS)
 
     counts = sum_counters(rows, count, int(np.prod(shape))).reshape(shape)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.llm import language, toxicity
-from viewledger.llm.corpus import held_out, prepare
+from viewledger.llm.corpus import held_out
 from viewledger.llm.decontamination import find_contamination
 from viewledger.llm.jaccard import near_duplicate_groups
 from viewledger.llm.line_dedup import delete_repeated_lines
@@ -13,7 +13,7 @@ from viewledger.llm.personal_data import RECOGNIZERS, find_personal_data
 from viewledger.llm.ppm import score_documents
 from viewledger.llm.token_files import read_token_files, write_token_files
 from viewledger.llm.tokens import Encoder, tokenizer_file
-from viewledger.storage import Folder, shared_root
+from viewledger.storage import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 FILE_END_ID = 1
@@ -61,8 +61,7 @@ def compression_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write token files, which last until the application ends, and read each document's place and checksum back."""
-    root = Folder(prepare(spark), shared_root(spark))
-    target = f"{root.path}/{root.until_exit('tokens')}/corpus"
+    target = f"{new_folder(spark, 'tokens')}/corpus"
     write_token_files(read_table(spark, folder, "documents"), target, Encoder(tokenizer_file(VOCABULARY), FILE_END_ID))
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
