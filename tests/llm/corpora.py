@@ -28,8 +28,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n",
     "x",
-    "ÉCOLE İstanbul ΣΟΦΟΣ STRASSE é J̌. ́a",
-    "emoji 😀 and 𝒜 中文没有空格 no break\x0bvertical\x00null\x1fend",
+    "ÉCOLE İstanbul ΣΟΦΟΣ STRASSE e\u0301 J\u030c. \u0301a",
+    "emoji 😀 and 𝒜 中文没有空格\u00a0no break\x0bvertical\x00null\x1fend",
     "it's  two!.  spaces,, <|endoftext|>. 'S 12.5,",
     "y" * 5000 + " " + "y" * 4999 + "z",
     prose("long", 60_000),

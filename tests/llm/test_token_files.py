@@ -15,7 +15,7 @@ from viewledger.llm.tokens import Encoder, tokenizer_file
 
 TEXTS = [*ODD_TEXTS, *(prose(n, 50) for n in range(30))]
 IDS = [(n * 37) % 101 - 20 for n in range(len(TEXTS))]
-FRAGMENTS = ["a", "Z", "'s", "'", ".", ",", "!", " ", "\n", "\t", "́", "é", "Σ", "7", "\x1c", "<|endoftext|>"]
+FRAGMENTS = ["a", "Z", "'s", "'", ".", ",", "!", " ", "\n", "\t", "\u0301", "é", "Σ", "7", "\x1c", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

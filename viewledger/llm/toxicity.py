@@ -31,10 +31,10 @@ _LATIN = {sign: letter for letter, signs in _LOOK_ALIKES.items() for sign in sig
 _NUMBER = re.compile(r"[0-9](?<![\w@$].)[0-9]*+(?![\w@$])")
 
 _REFERENCE_WORDS = 100
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 _STEM_WORDS = 3
 _CHANCE = 0.002
-_MIN_LIFT = 0.8
+_MIN_WEIGHT = 0.3
 
 
 class _Folding(dict):
@@ -62,7 +62,7 @@ def fold(text: str) -> str:
 class Lexicon:
     """Weighted words or phrases, stems (`term*`), and the phrases inside which none of them counts."""
 
-    weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 1.0))
+    weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 1.5))
     exceptions: Sequence[str] = EXCEPTIONS
 
     @cached_property
@@ -79,7 +79,8 @@ class Lexicon:
     def score(self, text: str) -> float:
         """From 0 to 1. Each word counts with the heaviest term that starts at it, and longer texts need more.
 
-        Length is measured in distinct words, so repeating filler does not water a text down.
+        One hit may be a stray, so the heaviest counts half. Length is measured in distinct words, so repeating
+        filler does not water a text down.
         """
         words = f" {fold(text)} "
         hits: dict[int, float] = {}
@@ -90,7 +91,8 @@ class Lexicon:
                 excused.update(range(start, last))
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
-        evidence = sum(weight for start, weight in hits.items() if start not in excused)
+        weights = [weight for start, weight in hits.items() if start not in excused]
+        evidence = sum(weights) - max(weights, default=0) / 2
         return 1 - math.exp(-evidence / (1 + len(set(words.split())) / _REFERENCE_WORDS)) if evidence else 0.0
 
 
@@ -116,8 +118,9 @@ def _scores(docs: DataFrame, lexicon: Lexicon) -> Column:
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), sample_rows: int = 20_000, max_terms: int = 100_000
 ) -> Lexicon:
-    """Extend a lexicon with the words and stems that occur almost only in documents labelled `toxic`.
+    """Extend a lexicon with the words and stems that occur mostly in documents labelled `toxic`.
 
+    A term weighs the share of its occurrences that are toxic, beyond those that chance explains.
     It learns from at most `sample_rows` labelled ids, chosen by hash, and keeps the `max_terms` heaviest terms.
     Null labels are ignored, and an id with both labels is toxic. Without examples of both kinds, nothing is added.
     """
@@ -131,10 +134,9 @@ def learn_lexicon(
 
     support = _support(words.where("toxic")).where(F.col("support") >= least_support)
     terms = support.join(_occurrences(words.where(~F.col("toxic"))), "term", "left")
-    precision = F.col("support") / (F.col("support") + F.zeroifnull("occurrences"))
-    lift = (precision - toxic_share) / (1 - toxic_share)
-    weight = lift * F.col("support") / (F.col("support") + least_support)
-    learned = terms.where(lift >= _MIN_LIFT).select("term", weight.alias("weight"))
+    precision = (F.col("support") - least_support + 1) / (F.col("support") + F.zeroifnull("occurrences") + 1)
+    weight = (precision - toxic_share) / (1 - toxic_share)
+    learned = terms.select("term", weight.alias("weight")).where(F.col("weight") >= _MIN_WEIGHT)
     heaviest = learned.orderBy(F.desc("weight"), "term").limit(max_terms)
     return Lexicon(dict(heaviest.collect()) | dict(base.weights), base.exceptions)
 
