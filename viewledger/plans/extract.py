@@ -90,10 +90,10 @@ def land_extraction(extraction: Extraction, landing: LandingZone, now: datetime
     number = F.concat(F.lit(str(epoch_seconds(now or utc_now()))), roster_digits)
     record = F.struct(*schemas.RECORD).alias("record")
     records = extraction.records.select("execution_date", number.alias("payload"), record)
-    dates = landing.land_payloads(records.hint("rebalance", *PAYLOAD))
+    payloads = landing.land_payloads(records.hint("rebalance", *PAYLOAD))
     return (
         extraction.runs.withColumn("payload", number)
-        .join(landing.payloads(dates), list(PAYLOAD), "left")
+        .join(payloads, list(PAYLOAD), "left")
         .select(*extraction.runs.columns, "payload", F.zeroifnull("bytes").alias("bytes"), "location")
     )
 

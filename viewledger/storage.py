@@ -110,12 +110,16 @@ class Folder:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a fixed schema. Each table has one writer at a time."""
+    """A Parquet table with a fixed schema. Each table has one writer at a time.
+
+    Rows are shuffled to their partitions before they are written, except in a log, where each write adds its own.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: Sequence[str] = ()
+    is_log: bool = False
 
     def exists(self, partition: str = "") -> bool:
         return Folder(self.spark, self.path).exists(partition)
@@ -171,7 +175,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.columns)
-        if self.partition_by:
+        if self.partition_by and not self.is_log:
             # Small partitions get one file each, and large ones are split over as many tasks as they need.
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.mode("overwrite").partitionBy(*self.partition_by)

@@ -21,7 +21,7 @@ def start_ingest(warehouse: Warehouse, landing: LandingZone, every: str | None =
     batch's time is part of the checkpoint and names both the claim and the load, so a batch that is run again
     takes the same files, and adds only the dates that it had not added yet.
     """
-    claims = warehouse.table("ingested_files", _CLAIMS, ["load_id"])
+    claims = warehouse.log("ingested_files", _CLAIMS, ["load_id"])
 
     def load(tick: DataFrame, _: int) -> None:
         batch_time = tick.first().batch_time

@@ -67,16 +67,16 @@ class Warehouse:
         if history is not None:
             self._remember_history(history)
         self.loads = self.table(_RAW, schemas.RAW | _LOAD_ID, ["execution_date", "load_id"])
-        self.unsound_files = self.table("unsound_files", schemas.UNSOUND_FILES | _LOAD_ID, ["load_id"])
-        self.rejects = self.table("staging_rejects", schemas.REJECTS | {"batch": "string"}, ["batch"])
+        self.unsound_files = self.log("unsound_files", schemas.UNSOUND_FILES | _LOAD_ID, ["load_id"])
+        self.rejects = self.log("staging_rejects", schemas.REJECTS | {"batch": "string"}, ["batch"])
         self.staging = self._by_snapshot("stg_videos", schemas.STAGING, LOAD_ORDER)
         self.month_ends = self.table("stg_month_ends", schemas.SNAPSHOT | {"month": "date"}, ["month"])
         self.dim_videos = self.table("dim_videos", schemas.DIM_VIDEOS)
         self.dim_channels = self.table("dim_channels", schemas.DIM_CHANNELS)
         self.fact = self._by_snapshot("fct_daily_video_performance", schemas.STORED_FACT, ["revision"])
         self.check_failures = self.table("check_failures", {"check_name": "string", **schemas.FACT}, ["check_name"])
-        self.extract_runs = self.table("extract_runs", schemas.EXTRACT_RUNS, ["execution_date", "attempt"])
-        self.extract_log = self.table("extract_log", schemas.EXTRACT_LOG, ["execution_date", "attempt"])
+        self.extract_runs = self.log("extract_runs", schemas.EXTRACT_RUNS, ["execution_date", "attempt"])
+        self.extract_log = self.log("extract_log", schemas.EXTRACT_LOG, ["execution_date", "attempt"])
 
     def _by_snapshot(self, name: str, columns: Columns, order: Sequence[str]) -> KeyedTable:
         path = f"{self.folder.path}/{name}"
@@ -106,6 +106,9 @@ class Warehouse:
     def table(self, name: str, columns: Columns, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder.path}/{name}", columns, partition_by)
 
+    def log(self, name: str, columns: Columns, partition_by: Sequence[str]) -> Table:
+        return Table(self.spark, f"{self.folder.path}/{name}", columns, partition_by, is_log=True)
+
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a derived table with these rows, and read it back."""
         table = self.table(name, dict(rows.dtypes), partition_by)
