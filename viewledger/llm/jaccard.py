@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ TILE_SIDE = 128
 _SHARD_BYTES = 12 * MEGABYTE
 _TILE_SIDE_SHINGLES = 1 << 22
 _KNOWN_TO_REPEAT = 0
+_OWNERS = "doc_ids binary, needed binary"
 
 
 def near_duplicate_groups(
@@ -84,11 +86,11 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 owners = {"doc_ids": np.repeat(doc_ids, counts), "needed": np.repeat(needed.astype(np.int32), counts)}
                 yield deal(signatures, shards, keys=signatures.astype(np.uint32), **owners)
 
-    sent = texts.mapInArrow(send, "shard long, keys binary, doc_ids binary, needed binary")
+    sent = texts.mapInArrow(send, f"shard long, keys binary, {_OWNERS}")
     by_shard = spread(sent, "shard", shards).groupBy("shard")
-    shared = by_shard.applyInArrow(_count_shared, "doc_id long, needed int, count_all long")
-    totals = shared.groupBy("doc_id", "needed").agg(F.sum("count_all").alias("shared"))
-    return totals.where(F.col("shared") >= F.col("needed")).select("doc_id", F.lit(True).alias("passed")).distinct()
+    shared = by_shard.applyInArrow(lambda shard: _owners_of_shared(shard, shards), f"shard long, {_OWNERS}")
+    passed = spread(shared, "shard", shards).groupBy("shard").applyInArrow(_with_enough_shared, "doc_id long")
+    return passed.withColumn("passed", F.lit(True))
 
 
 def _sets_of(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, Ragged]]:
@@ -105,15 +107,22 @@ def _salt_repeats(signatures: np.ndarray) -> np.ndarray:
     return signatures
 
 
-def _count_shared(shard: pa.Table) -> pa.Table:
+def _owners_of_shared(shard: pa.Table, shards: int) -> pa.Table:
+    """The owner of each signature that occurs more than once, dealt by document."""
     keys = unpack(shard["keys"], np.uint32).values
     entries = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     keys = entries >> 32
     first = run_starts(keys)
     shared = entries[~(first & np.append(first[1:], True)) | (keys == _KNOWN_TO_REPEAT)].astype(np.uint32)
     doc_ids, needed = unpack(shard["doc_ids"], np.int64).values, unpack(shard["needed"], np.int32).values
-    owners = pa.table({"doc_id": doc_ids[shared], "needed": needed[shared]})
-    return owners.group_by(["doc_id", "needed"], use_threads=False).aggregate([([], "count_all")])
+    return pa.table(deal(mix(doc_ids[shared].view(np.uint64)), shards, doc_ids=doc_ids[shared], needed=needed[shared]))
+
+
+def _with_enough_shared(owners: pa.Table) -> pa.Table:
+    doc_ids, needed = unpack(owners["doc_ids"], np.int64).values, unpack(owners["needed"], np.int32).values
+    sketches = pa.table({"doc_id": doc_ids, "needed": needed}).group_by(["doc_id", "needed"], use_threads=False)
+    enough = sketches.aggregate([([], "count_all")]).filter(pc.field("count_all") >= pc.field("needed"))
+    return pa.table({"doc_id": enough["doc_id"].unique()})
 
 
 def _shingle_sets(screened: DataFrame, similarity: Similarity) -> DataFrame:
