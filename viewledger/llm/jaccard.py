@@ -2,7 +2,8 @@
 
 1. Screen: a document too few of whose sketch blocks occur anywhere else can have no partner. Most stop here.
 2. Fold documents with equal sets into one.
-3. Put each set in the buckets of its rarest blocks, enough of them that any two similar sets meet in one.
+3. Put each set in the buckets of its rarest blocks, enough of them that any two similar sets meet in one. Buckets
+   around the same central set are merged.
 4. Link within buckets. Each set first tries one central member, which joins a group of near copies in linear
    time. After that only sets of different groups are compared: in bounded tiles, by the Hamming distance of their
    sketches. Every link is verified on the sets themselves.
@@ -143,7 +144,7 @@ def _shingle_sets(screened: DataFrame, similarity: Similarity) -> DataFrame:
 def _link_sets(sets: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     """The `component` of every `doc_id` that is linked with a lesser one."""
     sketches = store(_sketches(sets, similarity))
-    members = store(_bucket_members(sketches))
+    members = store(_merged_by_centre(store(_bucket_members(sketches))))
     labels = connected_components(_verified(_pairs_with_centres(members), sets, similarity)).toDF("doc_id", "component")
     # Trying each set's nearest stranger first joins groups that would otherwise propose all their pairs.
     for nearest_only in (True, False):
@@ -204,10 +205,20 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return ranked.where(F.col("as_frequent") >= F.col("needed")).select("bucket", "band", "doc_id", "centrality")
 
 
+def _merged_by_centre(members: DataFrame) -> DataFrame:
+    """Merge the buckets whose most central member is the same `centre`.
+
+    Near copies meet in hundreds of buckets that each lack a few of them, and would be compared in every one.
+    """
+    centre = F.struct((-F.col("centrality")).alias("remoteness"), "doc_id")
+    centres = members.groupBy("bucket").agg(F.min(centre).alias("centre"))
+    merged = attach(members, centres, ["bucket"], "inner").select("doc_id", "band", "centre").distinct()
+    return merged.withColumn("bucket", F.xxhash64("band", "centre.doc_id"))
+
+
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Each set with the most central one that it shares a bucket with."""
-    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("centrality"), "doc_id")).alias("centre"))
-    chosen = attach(members, centres, ["bucket"], "inner").groupBy("doc_id").agg(F.min("centre")["doc_id"])
+    chosen = members.groupBy("doc_id").agg(F.min("centre")["doc_id"])
     return chosen.toDF("one", "other").where(F.col("one") != F.col("other"))
 
 
