@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.llm.arrays import Ragged, deal, mix, pack, run_starts, unpack
+from viewledger.llm.arrays import Ragged, deal, mix, offsets_of, pack, run_offsets, run_starts, unpack
 from viewledger.llm.corpus import MEGABYTE, ids_and_texts, one_per_id, prepare, shard_count, spread, store
 from viewledger.llm.parity_sketches import Similarity
 from viewledger.llm.text import slices
@@ -31,6 +31,8 @@ _SHARD_BYTES = 12 * MEGABYTE
 _TILE_SIDE_SHINGLES = 1 << 22
 _KNOWN_TO_REPEAT = 0
 _OWNERS = "doc_ids binary, needed binary"
+_SKETCHES = "doc_id long, band long, size long, needed long, signatures array<long>, bits binary"
+_PAIRS = "one long, other long"
 
 
 def near_duplicate_groups(
@@ -87,7 +89,8 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 owners = {"doc_ids": np.repeat(doc_ids, counts), "needed": np.repeat(needed.astype(np.int32), counts)}
                 yield deal(signatures, shards, keys=signatures.astype(np.uint32), **owners)
 
-    sent = texts.mapInArrow(send, f"shard long, keys binary, {_OWNERS}")
+    # Salting depends on the order of rows, and a task that is run again must send exactly what it sent before.
+    sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, f"shard long, keys binary, {_OWNERS}")
     by_shard = spread(sent, "shard", shards).groupBy("shard")
     shared = by_shard.applyInArrow(lambda shard: _owners_of_shared(shard, shards), f"shard long, {_OWNERS}")
     passed = spread(shared, "shard", shards).groupBy("shard").applyInArrow(_with_enough_shared, "doc_id long")
@@ -102,8 +105,11 @@ def _sets_of(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np
 def _salt_repeats(signatures: np.ndarray) -> np.ndarray:
     """Two occurrences show a shard that a signature repeats. Spread all further ones evenly, marked as repeats."""
     order = np.argsort(signatures)
-    ordered = signatures[order]
-    further = order[2:][ordered[2:] == ordered[:-2]]
+    runs = Ragged(order, run_offsets(signatures[order]))
+    lengths = runs.lengths[runs.lengths > 2]
+    repeats, starts = order[np.repeat(runs.lengths > 2, runs.lengths)], offsets_of(lengths)[:-1]
+    first, last = (np.repeat(extreme.reduceat(repeats, starts), lengths) for extreme in (np.minimum, np.maximum))
+    further = repeats[(first < repeats) & (repeats < last)]
     signatures[further] = mix(signatures[further] + further.view(np.uint64)) << 32 | _KNOWN_TO_REPEAT
     return signatures
 
@@ -152,7 +158,7 @@ def _link_sets(sets: DataFrame, similarity: Similarity, tile_side: int) -> DataF
         if members.isEmpty():
             break
         tiles = _tiles(members.join(sketches.drop("signatures", "needed"), ["doc_id", "band"]), tile_side)
-        close = store(tiles.mapInArrow(partial(_close_pairs, similarity, nearest_only), "one long, other long").distinct())
+        close = store(tiles.mapInArrow(partial(_close_pairs, similarity, nearest_only), _PAIRS).distinct())
         if close.isEmpty():
             break
         labels = connected_components(labels.union(_verified(close, sets, similarity))).toDF("doc_id", "component")
@@ -180,7 +186,7 @@ def _sketches(sets: DataFrame, similarity: Similarity) -> DataFrame:
                     }
                 )
 
-    return sets.mapInArrow(sketch, "doc_id long, band long, size long, needed long, signatures array<long>, bits binary")
+    return sets.mapInArrow(sketch, _SKETCHES)
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -300,4 +306,4 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
             yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
 
     with_sets = pairs.join(sets.toDF("one", "one_set"), "one").join(sets.toDF("other", "other_set"), "other")
-    return with_sets.mapInArrow(verify, "one long, other long")
+    return with_sets.mapInArrow(verify, _PAIRS)
