@@ -56,7 +56,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     prepare(texts.sparkSession)
-    documents = store(_shingle_sets(texts.join(store(_screen(texts, similarity)), "doc_id", "left"), similarity))
+    # The ids that pass grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    passed = store(_screen(texts, similarity)).hint("shuffle_hash")
+    documents = store(_shingle_sets(texts.join(passed, "doc_id", "left"), similarity))
     sets = store(
         documents.where(F.col("digest").isNotNull())
         .groupBy("digest")
