@@ -66,7 +66,9 @@ def delete_repeated_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
         .withField("deleted_lines", F.coalesce("lines", F.array()))
         .withField("earlier_doc_ids", F.coalesce("earlier", F.array()))
     )
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(store(deletions), "doc_id", "left")
+    # The deletions grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    deletions = store(deletions).hint("shuffle_hash")
+    joined = docs.select("doc_id", F.struct("*").alias("row")).join(deletions, "doc_id", "left")
     return joined.select(row.alias("row")).select("row.*")
 
 
