@@ -43,6 +43,13 @@ def test_a_frequent_passage_goes_but_a_frequent_line_stays(spark):
     assert [rows[n]["text"] for n in range(400)] == texts[:81] + [prose(n, 20) for n in range(81, 400)]
 
 
+def test_short_documents_align_with_the_middle_of_a_very_long_one(spark):
+    lines = [prose(n, 12) for n in range(5_000)]
+    excerpts = ["\n".join(lines[start : start + 3]) for start in (1_000, 3_000)]
+    rows = by_id(delete_repeated_lines(documents(spark, [excerpts[0], "\n".join(lines), f"own\n{excerpts[1]}"])))
+    assert [rows[n]["deleted_lines"] for n in range(3)] == [[], [1_000, 1_001, 1_002], [1, 2, 3]]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     many_lines = "\n".join(map(str, range(30_000)))
     texts = [*ODD_TEXTS, many_lines, many_lines, many_lines, "no id"]

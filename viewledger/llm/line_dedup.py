@@ -46,8 +46,7 @@ def delete_repeated_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     prepare(docs.sparkSession)
     docs = one_per_id(docs)
     lines = store(_hashed_lines(ids_and_texts(docs)))
-    earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-    pairs = _overlapping_pairs(lines, overlap).join(lines, "doc_id").join(earlier, "earlier")
+    pairs = _with_lines(_overlapping_pairs(lines, overlap), lines)
     blocks = pairs.mapInArrow(partial(_align_pairs, overlap), "doc_id long, earlier long, lines array<int>")
     deletions = blocks.groupBy("doc_id").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"),
@@ -82,24 +81,49 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
-    own = lines.select("doc_id", F.inline(F.arrays_zip("hashes", "chars"))).toDF("doc_id", "line", "chars")
-    own = own.where(F.col("chars") > 0).distinct()
-    origins = own.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("documents"))
+    """The pairs, and on each side the stretch of lines that a block around their shared ones could reach.
+
+    No block is longer than the other document, so a very long one is not aligned in full with each short partner.
+    """
+    numbered = F.posexplode(F.arrays_zip("hashes", "chars")).alias("number", "entry")
+    own = (
+        lines.select("doc_id", F.size("hashes").alias("size"), numbered)
+        .where(F.col("entry.chars") > 0)
+        .groupBy("doc_id", "size", F.col("entry.hashes").alias("line"), "entry.chars")
+        .agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    )
+    origins = own.groupBy("line").agg(
+        F.count("*").alias("documents"),
+        F.min("doc_id").alias("earlier"),
+        *(F.min_by(name, "doc_id").alias(f"earlier_{name}") for name in ("size", "first", "last")),
+    )
     shared = attach(own, origins.where(F.col("documents") > 1), ["line"], "inner")
     is_rare = (F.col("documents") <= overlap.rare_documents) & (F.col("chars") >= overlap.block_chars)
-    return (
-        shared.where(F.col("earlier") < F.col("doc_id"))
-        .groupBy("doc_id", "earlier")
-        .agg((F.bool_or(is_rare) | (F.sum("chars") >= overlap.passage_chars)).alias("overlaps"))
-        .where(F.col("overlaps"))
-        .drop("overlaps")
-    )
+
+    def stretch(side: str, other: str) -> list[Column]:
+        start = F.min(F.greatest(F.col(f"{side}first") - F.col(f"{other}size"), F.lit(0)))
+        end = F.max(F.col(f"{side}last") + F.col(f"{other}size"))
+        return [start.alias(f"{side}start"), (end - start).alias(f"{side}length")]
+
+    overlaps = F.bool_or(is_rare) | (F.sum("chars") >= overlap.passage_chars)
+    pairs = shared.where(F.col("earlier") < F.col("doc_id")).groupBy("doc_id", "earlier")
+    return pairs.agg(overlaps.alias("found"), *stretch("", "earlier_"), *stretch("earlier_", "")).where("found")
+
+
+def _with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    def within(name: str, side: str) -> Column:
+        return F.slice(f"{side}{name}", F.col(f"{side}start") + 1, f"{side}length")
+
+    later = pairs.join(lines, "doc_id").withColumns({name: within(name, "") for name in ("hashes", "chars")})
+    earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
+    return later.join(earlier, "earlier").withColumn("earlier_hashes", within("hashes", "earlier_"))
 
 
 def _align_pairs(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(*(batch[name].to_pylist() for name in ("earlier_hashes", "hashes", "chars")))
-        lines = [_repeated_lines(*pair, overlap) for pair in pairs]
+        starts = batch["start"].to_pylist()
+        lines = [[start + line for line in _repeated_lines(*pair, overlap)] for start, pair in zip(starts, pairs)]
         found = batch.select(["doc_id", "earlier"]).append_column("lines", pa.array(lines, pa.list_(pa.int32())))
         yield found.filter(pa.array(map(bool, lines), pa.bool_()))
 
