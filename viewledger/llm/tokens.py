@@ -14,17 +14,16 @@ from viewledger.llm.arrays import Ragged, pack, unpack
 from viewledger.llm.text import Texts, byte_class, decoded
 
 # The steps of a tokenizer that drops white space and never joins a letter with the punctuation after it.
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-_WORD_NORMALIZERS = (
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-)
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 _SPACE, _LETTER, _STOP = map(byte_class, (rb"[ \n]", rb"[A-Za-z]", rb"[.,]"))
 _REMEMBERED_WORDS = 750_000
@@ -36,6 +35,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Words(dict):
+    """The packed ids of words, each encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, code: str):
+        super().__init__()
+        self._encode, self._merge, self._code = tokenizer.encode, tokenizer.model.tokenize, code
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.lstrip(b" \n")
+        # The steps before the model would only lower-case a run of ASCII letters, and they cost more than the model.
+        if letters.isalpha():
+            ids = [token.id for token in self._merge(letters.lower().decode())]
+        else:
+            ids = self._encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        packed = array(self._code, ids).tobytes()
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _REMEMBERED_WORD_BYTES:
+            self[word] = packed
+        return packed
+
+
 class Encoder:
     """Encodes texts without special tokens and appends `end_id` to each. Broadcast it, so that workers keep it.
 
@@ -46,7 +67,6 @@ class Encoder:
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _encodes_words_independently(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
         self.end_id = end_id
 
     @cached_property
@@ -63,29 +83,24 @@ class Encoder:
         """Two bytes an id where that is enough, or else four."""
         return np.dtype("<u2" if max(self.end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
+    @cached_property
+    def _words(self) -> _Words:
+        return _Words(self._tokenizer, self.dtype.char)
+
     def encode(self, texts: Texts) -> Ragged:
         """The ids of each text. A null text is empty, and so is only the end id."""
-        ids = self._encode_by_word(texts) if self._by_word else unpack(self._encode_each(texts), self.dtype)
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(len(ids) + 1))
 
-    def _encode_each(self, texts: Texts) -> pa.Array:
-        encode, code = self._tokenizer.encode, self.dtype.char
-        ids = [array(code, encode(text, add_special_tokens=False).ids).tobytes() for text in decoded(texts)]
-        return pa.array(ids, pa.large_binary())
+    def _encode_whole(self, texts: Texts) -> Ragged:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded(texts))
+        return unpack(pa.array([array(self.dtype.char, ids).tobytes() for ids in encoded], pa.binary()), self.dtype)
 
     def _encode_by_word(self, texts: Texts) -> Ragged:
         content = unpack(texts, np.uint8)
         cuts = _word_cuts(content)
         words = pack(content.values, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        new = [index for index, known in enumerate(ids) if known is None]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for index, encoded in zip(new, self._encode_each(words.dictionary.take(pa.array(new, pa.int64()))).to_pylist()):
-            ids[index] = encoded
-            if len(distinct[index]) <= _REMEMBERED_WORD_BYTES:
-                self._known[distinct[index]] = encoded
+        ids = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
         by_word = unpack(pa.array(ids, pa.large_binary()).take(words.indices), self.dtype)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, content.offsets)])
 
@@ -101,12 +116,10 @@ def _word_cuts(content: Ragged) -> np.ndarray:
 
 
 def _encodes_words_independently(definition: dict) -> bool:
-    normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
+    normalizer, splitter = definition.get("normalizer") or {}, definition.get("pre_tokenizer") or {}
+    added = [token["content"] for token in definition.get("added_tokens", ())]
     return (
-        all(step in _WORD_NORMALIZERS for step in normalizers)
-        and first == _WORD_SPLIT
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(set(token["content"]) & set(" \n.,") for token in definition.get("added_tokens", ()))
+        normalizer.get("normalizers") == _WORD_NORMALIZERS
+        and splitter.get("pretokenizers") == _WORD_SPLITTERS
+        and not any(token.isalpha() or set(token) & set(" \n.,") for token in added)
     )
