@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import mean
 
@@ -48,6 +48,14 @@ def test_neighbours_share_a_subject_whatever_the_row_order(spark, encoder):
     assert sorted(pack_documents(docs.repartition(5), encoder, 256).collect()) == sorted(pieces)
 
 
+def test_related_documents_meet_in_a_shard_and_a_hot_subject_is_spread(spark, encoder):
+    texts = [f"subject{n % 100} the subject{n % 100} own{n}" for n in range(400)] + ["hot copy, hot copy"] * 1600
+    pieces = pack_documents(documents(spark, texts), encoder, 64, shard_bytes=60_000).collect()
+    shard = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert all(shard[n] == shard[n % 100] for n in range(400))
+    assert max(Counter(shard.values()).values()) < 400
+
+
 @pytest.mark.parametrize("count, padding", [(3, 5), (4, 0), (8, 0)])
 def test_sequences_are_padded_unless_a_power_of_two(spark, encoder, count, padding):
     (sequence,) = assemble_sequences(pack_documents(documents(spark, [""] * count), encoder, 8), 9, 8).collect()

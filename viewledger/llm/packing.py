@@ -1,22 +1,33 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-Documents are dealt evenly over shards. Each shard has its own inverted index, weighted by BM25 with the statistics
-of the whole corpus. A seed document opens a sequence and its best unused neighbours fill it, after Staniszewski et
-al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023).
+Each document goes to the shard of its most telling term, so that related ones meet wherever they lay. Each shard has
+its own inverted index, weighted by BM25 with the statistics of the whole corpus. A seed document opens a sequence
+and its best unused neighbours fill it, after Staniszewski et al., "Structured Packing in LLM Training Improves Long
+Context Utilization" (2023).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import Ragged, offsets_of, pack, ranges, run_offsets, scaled
-from viewledger.llm.corpus import MEGABYTE, ids_and_texts, one_per_id, prepare, shard_count, spread, sum_counters
+from viewledger.llm.corpus import (
+    MEGABYTE,
+    ids_and_texts,
+    one_per_id,
+    prepare,
+    shard_count,
+    spread,
+    sum_counters,
+    text_function,
+)
 from viewledger.llm.text import ALPHANUMERIC, Texts, hashed_words, slices
 from viewledger.llm.tokens import Encoder
 
@@ -28,7 +39,9 @@ _K1, _B = 1.2, 0.75
 _NEARLY = 0.5
 _TERM_SLOTS = 1 << 20
 _ROW_BYTES = 256
+_GROUPS_PER_SHARD = 8
 _PIECES_PER_BATCH = 512
+_SUBJECT = "struct<term long, documents double>"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -36,17 +49,23 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 class _Statistics:
     """Of the whole corpus. Terms are hashed to a fixed number of slots, which bounds its size."""
 
-    idf: np.ndarray
+    frequencies: np.ndarray
+    documents: int
     mean_words: float
     size_bytes: int
 
+    @cached_property
+    def idf(self) -> np.ndarray:
+        return np.log((self.documents + 1) / (self.frequencies + 0.5))
+
 
 class _Index:
     """The inverted index of one shard."""
 
     def __init__(self, texts: Texts, statistics: _Statistics):
-        weighted = [_weighted_terms(texts[rows], statistics) for rows in slices(texts, MEGABYTE)]
-        terms, weights, lengths = map(np.concatenate, zip(*weighted))
+        weighted = (_weighted_terms(texts[rows], statistics) for rows in slices(texts, MEGABYTE))
+        parts = ((terms.values.astype(np.int64), terms.lengths, weights) for terms, _, weights in weighted)
+        terms, lengths, weights = map(np.concatenate, zip(*parts))
         self._weights = Ragged(weights, offsets_of(lengths))
         order = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
         self._postings = Ragged(self._weights.owners.astype(np.int32)[order], run_offsets(terms[order]))
@@ -89,7 +108,8 @@ def pack_documents(
         shard = pa.Table.from_batches(batches).sort_by("doc_id")
         yield from _pack_shard(shard, *shared.value, sequence_tokens, query_terms)
 
-    dealt = spread(texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards)), "shard", shards)
+    subject = text_function(lambda part: _subjects(part, shared.value[1]), _SUBJECT, MEGABYTE)("text")
+    dealt = spread(texts.withColumn("shard", F.pmod(_group(subject, shard_bytes), shards)), "shard", shards)
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
@@ -121,17 +141,35 @@ def _corpus_statistics(texts: DataFrame) -> _Statistics:
 
     counters = sum_counters(texts.select("text"), count, _TERM_SLOTS + 3)
     frequencies, (documents, words, text_bytes) = counters[:_TERM_SLOTS], counters[_TERM_SLOTS:].tolist()
-    idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-    return _Statistics(idf, max(words, 1) / max(documents, 1), text_bytes + _ROW_BYTES * documents)
+    mean_words = max(words, 1) / max(documents, 1)
+    return _Statistics(frequencies.astype(np.float32), documents, mean_words, text_bytes + _ROW_BYTES * documents)
 
 
-def _weighted_terms(texts: Texts, statistics: _Statistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms of the texts, their BM25 weights, and how many each text has."""
+def _weighted_terms(texts: Texts, statistics: _Statistics) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The distinct terms of each text, with their counts and BM25 weights."""
     words = _terms(texts)
     terms, counts = words.tally()
     damping = np.repeat(_K1 * (1 - _B + _B * words.lengths / statistics.mean_words), terms.lengths)
     weights = statistics.idf[terms.values] * counts * (_K1 + 1) / (counts + damping)
-    return terms.values.astype(np.int64), weights.astype(np.float32), terms.lengths
+    return terms, counts, weights.astype(np.float32)
+
+
+def _subjects(texts: Texts, statistics: _Statistics) -> pa.Array:
+    """The heaviest `term` that each text repeats and is not alone with, and how many `documents` have it."""
+    terms, counts, weights = _weighted_terms(texts, statistics)
+    telling = (counts > 1) & (statistics.frequencies[terms.values] > 1)
+    rows = zip(terms.where(telling), Ragged(weights, terms.offsets).where(telling))
+    best = np.array([own[weight.argmax()] if len(own) else -1 for own, weight in rows], np.int64)
+    documents = statistics.frequencies[best].astype(np.float64)
+    return pa.StructArray.from_arrays([best, documents], ["term", "documents"], mask=pa.array(best < 0))
+
+
+def _group(subject: Column, shard_bytes: int) -> Column:
+    """A hash that documents of one subject share, unless they could fill more than a small part of a shard."""
+    subject_bytes = subject["documents"] * (F.octet_length("text") + _ROW_BYTES)
+    halvings = F.ceil(F.log2(F.ceil(subject_bytes * _GROUPS_PER_SHARD / shard_bytes)))
+    lot = F.xxhash64("doc_id")
+    return F.xxhash64(subject["term"], F.coalesce(F.pmod(lot, F.pow(2, halvings).cast("long")), lot))
 
 
 def _document_order(index: _Index, sizes: np.ndarray, sequence_tokens: int, query_terms: int) -> Iterator[int]:
