@@ -30,7 +30,7 @@ _LOOK_ALIKES = {
 _LATIN = {sign: letter for letter, signs in _LOOK_ALIKES.items() for sign in signs}
 _NUMBER = re.compile(r"[0-9](?<![\w@$].)[0-9]*+(?![\w@$])")
 
-_REFERENCE_WORDS = 100
+_SHORT_TEXT_WORDS = 100
 _STEM_LENGTHS = range(4, 9)
 _STEM_WORDS = 3
 _CHANCE = 0.002
@@ -93,7 +93,7 @@ class Lexicon:
                 hits[start] = max(weight, hits.get(start, 0.0))
         weights = [weight for start, weight in hits.items() if start not in excused]
         evidence = sum(weights) - max(weights, default=0) / 2
-        return 1 - math.exp(-evidence / (1 + len(set(words.split())) / _REFERENCE_WORDS)) if evidence else 0.0
+        return 1 - math.exp(-evidence / (1 + len(set(words.split())) / _SHORT_TEXT_WORDS)) if evidence else 0.0
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -168,8 +168,9 @@ def _support(words: DataFrame) -> DataFrame:
     shifted = (F.slice("words", first, F.size("words") - 2) for first in (1, 2, 3))
     triples = padded.select(F.inline(F.arrays_zip(*shifted))).toDF("before", "word", "after")
     surroundings = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    is_general = ~F.col("term").endswith("*") | (F.count_distinct("word") >= _STEM_WORDS)
-    return triples.select("*", _terms_of_word()).groupBy("term").agg(F.when(is_general, surroundings).alias("support"))
+    by_word = triples.groupBy("word").agg(surroundings.alias("support")).select(_terms_of_word(), "support")
+    is_general = ~F.col("term").endswith("*") | (F.count("*") >= _STEM_WORDS)
+    return by_word.groupBy("term").agg(F.when(is_general, F.sum("support")).alias("support"))
 
 
 def _occurrences(words: DataFrame) -> DataFrame:
