@@ -52,6 +52,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, encoder, texts)
     assert [ids.tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_every_letter_is_encoded_as_the_tokenizer_does(tokenizer, encoder):
+    letters = [chr(code) for code in (*range(0x3400), *range(0xA000, 0xAD00), *range(0xF900, 0x20000))]
+    letters = list(filter(str.isalpha, letters))
+    text = " ".join(f"{one}{other}Σ \u1100{other}" for one, other in zip(letters, letters[1:]))
+    assert encoder.encode(pa.array([text])).values.tolist() == ids_of(tokenizer, text)
+
+
 def test_a_tokenizer_that_keeps_spaces_is_given_whole_texts():
     path = tokenizer_file("byte_bpe_50k.json")
     encoded, tokenizer = Encoder(path, 1).encode(pa.array(ODD_TEXTS)), Tokenizer.from_file(path)

@@ -148,7 +148,7 @@ def _part_path(root: str, part: int) -> str:
 
 def _compress(encoder: Encoder, bounds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
-    for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], 2 * MEGABYTE)):
+    for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], 4 * MEGABYTE)):
         ids = encoder.encode(batch["text"])
         yield pa.record_batch(
             {

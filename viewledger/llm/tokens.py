@@ -5,6 +5,7 @@ import os
 from array import array
 from functools import cached_property
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_SPACE, _LETTER, _STOP = map(byte_class, (rb"[ \n]", rb"[A-Za-z]", rb"[.,]"))
+_STOPS = ".,:;!?"
+_SPACE, _LETTER, _STOP = map(byte_class, (rb"[ \n]", rb"[A-Za-z]", f"[{_STOPS}]".encode()))
 _REMEMBERED_WORDS = 750_000
 _REMEMBERED_WORD_BYTES = 48
 
@@ -35,20 +37,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Spelling(dict):
+    """A translation table from letters to what the tokenizer's model sees of them, or to a space if they split."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._normalize, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        (first, _), *others = self._split(f"a{self._normalize(chr(code))}a")
+        self[code] = " " if others else first[1:-1]
+        return self[code]
+
+
 class _Words(dict):
     """The packed ids of words, each encoded when it is first asked for."""
 
     def __init__(self, tokenizer: Tokenizer, code: str):
         super().__init__()
         self._encode, self._merge, self._code = tokenizer.encode, tokenizer.model.tokenize, code
+        self._spelling = _Spelling(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.lstrip(b" \n")
-        # The steps before the model would only lower-case a run of ASCII letters, and they cost more than the model.
-        if letters.isalpha():
-            ids = [token.id for token in self._merge(letters.lower().decode())]
+        text = word.lstrip(b" \n").decode(errors="replace")
+        # The steps before the model cost more than the model, and treat composed letters one by one.
+        if text.isalpha() and is_normalized("NFC", text) and " " not in (spelled := text.translate(self._spelling)):
+            ids = [token.id for token in self._merge(spelled)]
         else:
-            ids = self._encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            ids = self._encode(text, add_special_tokens=False).ids
         packed = array(self._code, ids).tobytes()
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
@@ -106,7 +122,7 @@ class Encoder:
 
 
 def _word_cuts(content: Ragged) -> np.ndarray:
-    """Where texts can be cut without changing their ids: before a space, and between a letter and a stop or comma."""
+    """Where texts can be cut without changing their ids: before a space, and between a letter and a stop."""
     data = content.values.tobytes() + b" "
     space, letter, stop = (np.frombuffer(data.translate(table), bool) for table in (_SPACE, _LETTER, _STOP))
     cut = space.copy()
@@ -121,5 +137,5 @@ def _encodes_words_independently(definition: dict) -> bool:
     return (
         normalizer.get("normalizers") == _WORD_NORMALIZERS
         and splitter.get("pretokenizers") == _WORD_SPLITTERS
-        and not any(token.isalpha() or set(token) & set(" \n.,") for token in added)
+        and not any(token.isalpha() or set(token) & set(f" \n{_STOPS}") for token in added)
     )
