@@ -73,10 +73,7 @@ def extract_snapshots(
             responses.total_spent().alias("spent"),
         )
     )
-    # A run's entries all come from one document, which bounds this window.
-    status = F.when(F.count("stage").over(Window.partitionBy(*RUN)) == 0, "SUCCESS").otherwise("FAILED")
-    judged = attach(entries, verdicts, WALK).withColumn("stage", _failing_stage())
-    outcomes = materialize(judged.withColumn("status", status))
+    outcomes = materialize(_with_run_totals(attach(entries, verdicts, WALK).withColumn("stage", _failing_stage())))
 
     wanted = outcomes.where(F.col("status") == "SUCCESS").select("config_path", *WALK)
     records = batches.join(wanted, list(WALK)).select(*RUN, F.inline_outer("items"))
@@ -90,12 +87,11 @@ def land_extraction(extraction: Extraction, landing: LandingZone, now: datetime
     number = F.concat(F.lit(str(epoch_seconds(now or utc_now()))), roster_digits)
     record = F.struct(*schemas.RECORD).alias("record")
     records = extraction.records.select("execution_date", number.alias("payload"), record)
-    payloads = landing.land_payloads(records.hint("rebalance", *PAYLOAD))
-    return (
-        extraction.runs.withColumn("payload", number)
-        .join(payloads, list(PAYLOAD), "left")
-        .select(*extraction.runs.columns, "payload", F.zeroifnull("bytes").alias("bytes"), "location")
-    )
+    runs = extraction.runs.withColumn("payload", number)
+    counts = runs.select(*PAYLOAD, F.col("records_extracted").alias("records")).where(F.col("records") > 0)
+    payloads = landing.land_payloads(records.hint("rebalance", *PAYLOAD), counts)
+    landed = runs.join(payloads, list(PAYLOAD), "left")
+    return landed.select(*runs.columns, F.zeroifnull("bytes").alias("bytes"), "location")
 
 
 def extract_and_land(
@@ -179,7 +175,7 @@ def _fetch_details(items: DataFrame, service: VideoService) -> DataFrame:
     batches = responses.id_batches(items)
     answered = responses.detail_answers(service.video_calls(batches.select(*request)))
     sound = F.coalesce(F.forall("items", lambda item: item["problem"].isNull()), F.lit(False))
-    is_first = F.row_number().over(Window.partitionBy(*request, "playlist_id").orderBy("batch_no")) == 1
+    is_first = ~F.lag("playlist_id").over(Window.partitionBy(*request).orderBy(*WALK)).eqNullSafe(F.col("playlist_id"))
     return materialize(
         attach(batches.withColumn("is_first", is_first), answered, request).select(
             *WALK,
@@ -207,16 +203,27 @@ def _stage_name(index: Column) -> Column:
     return F.get(F.lit(list(STAGES)), index).alias("failed_stage")
 
 
-def _summarise(entries: DataFrame) -> DataFrame:
-    failure = F.min(F.when(F.col("stage").isNotNull(), F.struct("stage", "entry_no", "channel_id")))
-    return entries.groupBy(*RUN, "status").agg(
-        _stage_name(failure["stage"]),
-        F.count("entry_no").alias("channel_count"),
-        F.zeroifnull(F.sum(F.when(F.col("status") == "SUCCESS", F.col("records")))).alias("records_extracted"),
-        failure["channel_id"].alias("failed_channel"),
+def _with_run_totals(entries: DataFrame) -> DataFrame:
+    """Give each entry the outcome of its whole run. They all come from one document, which bounds the window."""
+    in_order = Window.partitionBy(*RUN).orderBy("entry_no")
+    run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    failure = F.min(F.when(F.col("stage").isNotNull(), F.struct("stage", "entry_no", "channel_id"))).over(run)
+    return entries.withColumns(
+        {
+            "opens_run": F.row_number().over(in_order) == 1,
+            "failure": failure,
+            "status": F.when(failure.isNull(), "SUCCESS").otherwise("FAILED"),
+            "channel_count": F.count("entry_no").over(run),
+            "records_extracted": F.zeroifnull(F.when(failure.isNull(), F.sum("records").over(run))),
+        }
     )
 
 
+def _summarise(entries: DataFrame) -> DataFrame:
+    stage, channel = _stage_name(F.col("failure.stage")), F.col("failure.channel_id").alias("failed_channel")
+    return entries.where("opens_run").select(*RUN, "status", stage, "channel_count", "records_extracted", channel)
+
+
 def _log(entries: DataFrame) -> DataFrame:
     """What each entry found and spent, whether or not its run landed. A failing entry has only its stage."""
     began, ended = F.least("lookup.earliest", "spent.earliest"), F.greatest("lookup.latest", "spent.latest")
