@@ -76,15 +76,15 @@ def with_flat_record(rows: DataFrame, text: Column, fields: Columns, name: str)
     """Parse top-level members of a JSON object as `string` or `array<string>`; null unless it is an object.
 
     It is about twice as fast as `with_document`. A string field gives any other value's JSON text, and
-    an array field is null unless its value is an array.
+    an array field is null unless its value is an array. At least one field must be a string.
     """
-    record = _only_element(F.col("_json"))
+    record = _only_element(F.col("_json"), fields)
     lenient = {field: kind if kind == "string" else "variant" for field, kind in fields.items()}
     if lenient != fields:
         # A value that is no array makes the whole text look malformed, so such rows get a slower second try.
-        retried = _only_element(_wrapped_json(F.when(record.isNull(), text), lenient))
+        retried = _only_element(_wrapped_json(F.when(record.isNull(), text), lenient), fields)
         record = F.coalesce(record, retried.try_cast(f"struct<{ddl(fields)}>"))
-    return computed_once(computed_once(rows, _json=_wrapped_json(text, fields)), **{name: record}).drop("_json")
+    return computed_once(rows, _json=_wrapped_json(text, fields)).withColumn(name, record).drop("_json")
 
 
 def _sealed_variant(text: Column) -> Column:
@@ -96,13 +96,15 @@ def _is_sealed(values: Column) -> Column:
 
 
 def _wrapped_json(text: Column, fields: Columns) -> Column:
-    """Only an object can report that it is malformed. A text could repeat its key, so there is a seal on each side."""
-    seal = f'{{"_seal":"{_SEAL}"}}'
-    wrapped = F.concat(F.lit(f'{{"elements":[{seal},'), text, F.lit(f",{seal}]}}"))
-    return F.from_json(wrapped, f"elements array<struct<{ddl(fields)}, _seal string>>, malformed string", _STRICT_JSON)
+    """Only an object can report that it is malformed. Its key is the seal too, so that no text can repeat it."""
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_seal_field(fields)}":"{_SEAL}"}}]}}'))
+    return F.from_json(wrapped, f"`{_SEAL}` array<struct<{ddl(fields)}>>, malformed string", _STRICT_JSON)
 
 
-def _only_element(parsed: Column) -> Column:
-    before, element, after = (F.get(parsed["elements"], index) for index in range(3))
-    is_sealed = parsed["malformed"].isNull() & (before["_seal"] == _SEAL) & (after["_seal"] == _SEAL)
-    return F.when(is_sealed, element.dropFields("_seal"))
+def _only_element(parsed: Column, fields: Columns) -> Column:
+    is_sealed = F.get(parsed[_SEAL], 1)[_seal_field(fields)] == _SEAL
+    return F.when(parsed["malformed"].isNull() & is_sealed, F.get(parsed[_SEAL], 0))
+
+
+def _seal_field(fields: Columns) -> str:
+    return next(name for name, kind in fields.items() if kind == "string")
