@@ -38,26 +38,31 @@ def refresh_marts(
     if not full_refresh:
         condense_history(warehouse, reopened_from(warehouse) or date.min)
     update_fact = refresh_fact_with_feed if change_feed else partial(refresh_fact, full_refresh=full_refresh)
-    side_by_side(warehouse.spark, partial(update_fact, warehouse, now=now), partial(refresh_dimensions, warehouse))
-    publish_views(warehouse)
+    side_by_side(
+        warehouse.spark,
+        partial(update_fact, warehouse, now=now),
+        partial(refresh_dimensions, warehouse),
+        partial(publish_views, warehouse),
+    )
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Offer the stored layers to SQL by name, as they are now. Nothing is built or written."""
-    layers = {
-        "stg_videos": warehouse.staging.read,
-        "daily_video_metrics": lambda: warehouse.metrics().select(*schemas.DAILY_METRICS),
-        "dim_videos": warehouse.dim_videos.read,
-        "dim_channels": warehouse.dim_channels.read,
-        "fct_daily_video_performance": warehouse.fact.read,
-    }
-    for name, rows in zip(layers, side_by_side(warehouse.spark, *layers.values())):
-        rows.createOrReplaceTempView(name)
+    """Offer staging and the daily metrics to SQL as `stg_videos` and `daily_video_metrics`."""
+    staged = warehouse.staging.read()
+    staged.createOrReplaceTempView("stg_videos")
+    daily_metrics(staged).select(*schemas.DAILY_METRICS).createOrReplaceTempView("daily_video_metrics")
+
+
+def publish_marts(warehouse: Warehouse) -> None:
+    """Offer the stored fact and both dimensions to SQL by name, as they are now. Nothing is built or written."""
+    warehouse.dim_videos.read().createOrReplaceTempView("dim_videos")
+    warehouse.dim_channels.read().createOrReplaceTempView("dim_channels")
+    warehouse.fact.read().createOrReplaceTempView("fct_daily_video_performance")
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run an analyst's own Spark SQL on the layers that `publish_views` names."""
-    publish_views(warehouse)
+    """Run an analyst's own Spark SQL on the stored layers, whose names then stay in the session."""
+    side_by_side(warehouse.spark, partial(publish_views, warehouse), partial(publish_marts, warehouse))
     return warehouse.spark.sql(statement)
 
 
