@@ -15,7 +15,7 @@ from viewledger.llm.tokens import Encoder, tokenizer_file
 
 TEXTS = [*ODD_TEXTS, *(prose(n, 50) for n in range(30))]
 IDS = [(n * 37) % 101 - 20 for n in range(len(TEXTS))]
-FRAGMENTS = ["a", "Z", "'s", "'", ".", ",", "!", " ", "\n", "\t", "\u0301", "é", "Σ", "7", "\x1c", "<|endoftext|>"]
+FRAGMENTS = [*"aZ'.,!=_#|< \n\t\u0301\u0338éΣ7\x1c", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, encoder, texts)
     assert [ids.tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_forgetting_words_changes_no_id(tokenizer):
+    text = f"{prose(1, 400).title()} é, É. {prose(1, 400)}"
+    forgetful = Encoder(tokenizer_file(VOCABULARY), 1, remembered_words=20)
+    assert forgetful.encode(pa.array([text])).values.tolist() == ids_of(tokenizer, text)
+
+
 def test_every_letter_is_encoded_as_the_tokenizer_does(tokenizer, encoder):
     letters = [chr(code) for code in (*range(0x3400), *range(0xA000, 0xAD00), *range(0xF900, 0x20000))]
     letters = list(filter(str.isalpha, letters))

@@ -38,7 +38,8 @@ def slices(texts: Texts, size: int) -> Iterator[slice]:
 
 def decoded(texts: Texts) -> list[str]:
     """The texts as strings, with a replacement character for invalid UTF-8."""
-    return [text.decode(errors="replace") if text else "" for text in texts.cast(pa.large_binary()).to_pylist()]
+    rows = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") if text else "" for text in rows]
 
 
 def hashed_words(texts: Texts, letters: bytes, ending: bytes = b"") -> Ragged:
@@ -47,9 +48,17 @@ def hashed_words(texts: Texts, letters: bytes, ending: bytes = b"") -> Ragged:
     inside = np.frombuffer(data.translate(letters), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts = edges[::2].copy()
-    lengths = edges[1::2] - starts
-    eights = _eight_bytes(data, "<u8")
+    return Ragged(_hashed_spans(data, starts, edges[1::2] - starts), np.searchsorted(starts, offsets))
+
+
+def hashed_rows(rows: Texts) -> np.ndarray:
+    """A 64-bit hash of each row's bytes as they are, upper case included."""
+    content = unpack(rows, np.uint8)
+    return _hashed_spans(content.values.tobytes() + b" " * 8, content.offsets[:-1], content.lengths)
 
+
+def _hashed_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    eights = _eight_bytes(data, "<u8")
     hashes = mix((eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * 0xD6E8FEB86659FD93)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
@@ -58,7 +67,7 @@ def hashed_words(texts: Texts, letters: bytes, ending: bytes = b"") -> Ragged:
         longer = longer[left > 8]
     for word in longer.tolist():
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return Ragged(hashes, np.searchsorted(starts, offsets))
+    return hashes
 
 
 def byte_grams(texts: Texts, width: int, padding: bytes) -> Ragged:

@@ -2,17 +2,21 @@
 
 import json
 import os
+import re
 from array import array
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, lru_cache
+from operator import attrgetter
 from pathlib import Path
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from viewledger.llm.arrays import Ragged, pack, unpack
-from viewledger.llm.text import Texts, byte_class, decoded
+from viewledger.llm.arrays import Ragged, pack, scaled, unpack
+from viewledger.llm.text import Texts, byte_class, decoded, hashed_rows
 
 # The steps of a tokenizer that drops white space and never joins a letter with the punctuation after it.
 _WORD_NORMALIZERS = [
@@ -26,10 +30,12 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_STOPS = ".,:;!?"
-_SPACE, _LETTER, _STOP = map(byte_class, (rb"[ \n]", rb"[A-Za-z]", f"[{_STOPS}]".encode()))
-_REMEMBERED_WORDS = 750_000
-_REMEMBERED_WORD_BYTES = 48
+# ASCII punctuation, without the signs that special tokens are written with.
+_STOPS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+_SPACE, _LETTER, _STOP = map(byte_class, (rb"[ \n]", rb"[A-Za-z]", f"[{re.escape(_STOPS)}]".encode()))
+_SLOTS_PER_WORD = 8
+_LONGEST_WORD_BYTES = 48
+_ID = attrgetter("id")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,39 +56,79 @@ class _Spelling(dict):
         return self[code]
 
 
-class _Words(dict):
-    """The packed ids of words, each encoded when it is first asked for."""
+class _WordEncoder:
+    """Gives words straight to the tokenizer's model where it can, since the steps before cost more than the model."""
 
-    def __init__(self, tokenizer: Tokenizer, code: str):
-        super().__init__()
-        self._encode, self._merge, self._code = tokenizer.encode, tokenizer.model.tokenize, code
-        self._spelling = _Spelling(tokenizer)
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.lstrip(b" \n").decode(errors="replace")
-        # The steps before the model cost more than the model, and treat composed letters one by one.
-        if text.isalpha() and is_normalized("NFC", text) and " " not in (spelled := text.translate(self._spelling)):
-            ids = [token.id for token in self._merge(spelled)]
-        else:
-            ids = self._encode(text, add_special_tokens=False).ids
-        packed = array(self._code, ids).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            self[word] = packed
-        return packed
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self._merge, self._dtype, self._spelling = tokenizer.model.tokenize, dtype, _Spelling(tokenizer)
+        self._through_all_steps = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self._of_stops = lru_cache(self._through_all_steps)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        ids, offsets = [], [0]
+        for word in decoded(words):
+            if word.isascii() and word.isalpha():
+                ids += map(_ID, self._merge(word.lower()))
+            else:
+                ids += self._of_any_word(word)
+            offsets.append(len(ids))
+        return pack(np.array(ids, self._dtype), np.array(offsets))
+
+    def _of_any_word(self, word: str) -> list[int]:
+        stem = word.rstrip(_STOPS)
+        # The steps before the model treat composed letters one by one.
+        if stem.isalpha() and is_normalized("NFC", stem) and " " not in (spelled := stem.translate(self._spelling)):
+            return [*map(_ID, self._merge(spelled)), *self._of_stops(word[len(stem) :])]
+        return self._through_all_steps(word)
+
+
+class _Memory:
+    """Remembers what `encode` gave for about `capacity` words, and looks up many words at once.
+
+    A word's hash names the one slot where it can be, and the word found there is compared in full. Frequent words
+    turn up early, so a slot stays with its first word, and the newest words are forgotten when there is no more room.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int):
+        self._encode, self._capacity = encode, capacity
+        # Free slots point to the empty word, which has no ids.
+        self._slots = np.zeros(_SLOTS_PER_WORD * capacity, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        slots = scaled(hashed_rows(words), len(self._slots))
+        found = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(found), words)
+        new_words = words.filter(is_new)
+        new_ids = self._encode(new_words)
+        ids = pc.replace_with_mask(self._ids.take(found), is_new, new_ids)
+        self._remember(new_words, new_ids, slots[is_new.to_numpy(zero_copy_only=False)])
+        return ids
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        held = len(self._words)
+        if held > self._capacity:
+            held = 1 + self._capacity * 3 // 4
+            self._slots[self._slots >= held] = 0
+        kept = np.flatnonzero((self._slots[slots] == 0) & (pc.binary_length(words).to_numpy() <= _LONGEST_WORD_BYTES))
+        self._slots[slots[kept]] = held + np.arange(len(kept))
+        self._words = pa.concat_arrays([self._words[:held], words.take(kept)])
+        self._ids = pa.concat_arrays([self._ids[:held], ids.take(kept)])
 
 
 class Encoder:
     """Encodes texts without special tokens and appends `end_id` to each. Broadcast it, so that workers keep it.
 
     Where the tokenizer's definition shows that words are encoded independently, each distinct word is encoded once
-    and remembered, which gives the same ids several times faster. Other tokenizers are given whole texts.
+    and up to `remembered_words` are kept, which gives the same ids several times faster. Other tokenizers are given
+    whole texts.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, remembered_words: int = 1_000_000):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _encodes_words_independently(json.loads(self._definition))
+        self._remembered_words = max(remembered_words, 1)
         self.end_id = end_id
 
     @cached_property
@@ -100,8 +146,8 @@ class Encoder:
         return np.dtype("<u2" if max(self.end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
     @cached_property
-    def _words(self) -> _Words:
-        return _Words(self._tokenizer, self.dtype.char)
+    def _memory(self) -> _Memory:
+        return _Memory(_WordEncoder(self._tokenizer, self.dtype), self._remembered_words)
 
     def encode(self, texts: Texts) -> Ragged:
         """The ids of each text. A null text is empty, and so is only the end id."""
@@ -116,11 +162,18 @@ class Encoder:
         content = unpack(texts, np.uint8)
         cuts = _word_cuts(content)
         words = pack(content.values, cuts).dictionary_encode()
-        ids = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
-        by_word = unpack(pa.array(ids, pa.large_binary()).take(words.indices), self.dtype)
+        forms = _plain_forms(words.dictionary).dictionary_encode()
+        ids = self._memory.ids(forms.dictionary).cast(pa.large_binary())
+        by_word = unpack(ids.take(forms.indices).take(words.indices), self.dtype)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, content.offsets)])
 
 
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Words without what changes no id: the space before them and, if they are all ASCII letters, upper case."""
+    bare = pc.ascii_ltrim(words.view(pa.string()), " \n")
+    return pc.if_else(pc.ascii_is_alpha(bare), pc.ascii_lower(bare), bare)
+
+
 def _word_cuts(content: Ragged) -> np.ndarray:
     """Where texts can be cut without changing their ids: before a space, and between a letter and a stop."""
     data = content.values.tobytes() + b" "
