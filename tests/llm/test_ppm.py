@@ -45,7 +45,7 @@ def test_the_plain_model_is_a_distribution():
         assert sum(model.probability(context, byte) for byte in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, block_bytes", [(2, 1 << 24), (4, 100_000), (7, 200_000)])
+@pytest.mark.parametrize("order, block_bytes", [(2, 1 << 24), (4, 100_000), (5, 150_000), (7, 200_000)])
 def test_scores_equal_the_plain_model_however_it_is_sharded(spark, order, block_bytes):
     texts = [*ODD_TEXTS, *(prose(n % 25, 40) for n in range(40))]
     docs = documents(spark, texts, block="a", training="b", score="c")
@@ -76,3 +76,9 @@ def test_the_word_baseline_equals_plain_counts(spark):
         assert row["train_tokens"] == total
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
         assert row["base_score"] == pytest.approx(base)
+
+
+def test_held_out_text_is_likelier_than_under_word_counts(spark):
+    held_out = compression_scores(spark, export_folder("sf0.1")).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score

@@ -70,7 +70,7 @@ def _log_probabilities(grams: np.ndarray, counts: np.ndarray, pair_counts: np.nd
     return np.log10(probability)
 
 
-def score_documents(docs: DataFrame, training: Column, order: int = 4, block_bytes: int = 12 * MEGABYTE) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, order: int = 5, block_bytes: int = 12 * MEGABYTE) -> DataFrame:
     """Train on the rows for which `training` is true, and score every row, with A to Z lower-cased.
 
     Returns `doc_id`, `training`, `score` (the log10 probability of the text's bytes and its end, with contexts of
