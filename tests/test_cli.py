@@ -82,6 +82,7 @@ def test_upkeep_commands_work_on_the_stored_tables(run, root):
     assert run(f"freshness --warehouse {root}/tables")[0]["status"] == "pass"
     assert run(f"repair --warehouse {root}/tables") == []
     assert run(f"compact --warehouse {root}/tables") == [{"rows_before": 6, "rows_after": 6}]
+    assert run(f"sketch --warehouse {root}/tables") == [{"sketched_from": str(day(1))}]
     assert run(f"export --warehouse {root}/tables") == [{"rows_exported": 6}]
 
 

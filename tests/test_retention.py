@@ -23,6 +23,7 @@ def test_erasure_reaches_every_layer_and_lets_superseded_copies_count_again(spar
     tables = export_tables(tmp_path, raw_videos=staying + going)
     cli.main(["import", "--raw", f"{tables}/raw_videos.parquet", *place], spark)
     cli.main(["model", *place], spark)
+    cli.main(["sketch", *place], spark)
     stored = files_below(warehouse.loads.path)
 
     for deleted in (3, 0):
@@ -34,6 +35,7 @@ def test_erasure_reaches_every_layer_and_lets_superseded_copies_count_again(spar
         assert_same_rows(warehouse.facts(), brute_force.fact(staying).values())
     assert changed_partitions(stored, files_below(warehouse.loads.path)) == {str(day(2)), str(day(3))}
     assert tuples(warehouse.rejects.read(), "raw_payload") == [('"gone"',)]
+    assert warehouse.activity_sketches.read().isEmpty()
     assert tuples(warehouse.dim_channels.read(), "channel_id") == [("c1",)]
 
 

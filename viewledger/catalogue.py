@@ -13,6 +13,7 @@ from viewledger.models import queries as model_queries
 from viewledger.models.staging import typed_rows
 from viewledger.plans import queries as job_queries
 from viewledger.plans.stage import recent_metrics
+from viewledger.plans.summaries import activity_sketches
 from viewledger.quality import coverage, loads
 from viewledger.quality import queries as quality_queries
 from viewledger.reports import channels, identity, series, sketches, star, subjects, videos
@@ -156,7 +157,7 @@ def _stored_layers(warehouse: Warehouse, names: list[str], roster_path: str | No
         "metrics": warehouse.metrics,
         "newest_metrics": lambda: recent_metrics(warehouse, 0),
         "fortnight_metrics": lambda: recent_metrics(warehouse, 13),
-        "activity_sketches": lambda: sketches.daily_activity_sketches(warehouse.metrics()),
+        "activity_sketches": lambda: activity_sketches(warehouse),
         "fact": warehouse.facts,
         "dim_videos": warehouse.dim_videos.read,
         "dim_channels": warehouse.dim_channels.read,

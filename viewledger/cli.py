@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from viewledger import catalogue, schemas
 from viewledger.functions.times import utc_now
 from viewledger.operators.merge import LOOKBACK_DAYS
-from viewledger.plans import check, daily, extract, load, model, retention, upkeep
+from viewledger.plans import check, daily, extract, load, model, retention, summaries, upkeep
 from viewledger.quality.freshness import source_freshness
 from viewledger.session import configure, local_session
 from viewledger.sources import payload_files
@@ -138,6 +138,12 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     _print_rows(compacted.agg(F.sum("copies").alias("rows_before"), F.count("*").alias("rows_after")))
 
 
+def _sketch(spark: SparkSession, args: Arguments) -> None:
+    """Store the daily sketches that approx_active_videos reads, from the first date that changed."""
+    first = summaries.store_activity_sketches(_warehouse(spark, args))
+    _print({"sketched_from": first})
+
+
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Copy an existing raw table into the warehouse's own."""
     Warehouse(spark, args.warehouse).import_raw(spark.read.schema(schemas.ddl(schemas.RAW)).parquet(args.raw))
@@ -247,6 +253,7 @@ _COMMANDS = {
     "backfill": (_backfill, "--landing", *_STORED, "--first", "--last"),
     "repair": (_repair, *_STORED),
     "compact": (_compact, *_STORED),
+    "sketch": (_sketch, *_STORED),
     "import": (_import, "--warehouse", "--raw"),
     "archive": (_archive, *_STORED, "--horizon"),
     "erase": (_erase, "channel", *_STORED),

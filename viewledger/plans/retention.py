@@ -82,6 +82,7 @@ def erase_channels(warehouse: Warehouse, channels: DataFrame) -> DataFrame:
             warehouse.loads.partition(row.load).clear()
     run_models(warehouse, full_refresh=True)
     warehouse.check_failures.clear()
+    warehouse.activity_sketches.clear()
 
     deleted = counts.groupBy(F.col("erased").alias("channel_id")).agg(F.sum("count").alias("raw_rows_deleted"))
     return channels.join(deleted, "channel_id", "left").fillna(0)

@@ -139,6 +139,8 @@ FACT = {
 
 STORED_FACT = {**FACT, "updated_at": "timestamp_ntz"}
 
+ACTIVITY_SKETCHES = {"channel_id": "string", "snapshot_date": "date", "active_videos": "binary"}
+
 
 def ddl(columns: Columns) -> str:
     """Spell columns as a schema string for readers."""

@@ -74,6 +74,7 @@ class Warehouse:
         self.dim_videos = self.table("dim_videos", schemas.DIM_VIDEOS)
         self.dim_channels = self.table("dim_channels", schemas.DIM_CHANNELS)
         self.fact = self._by_snapshot("fct_daily_video_performance", schemas.STORED_FACT, ["revision"])
+        self.activity_sketches = self.table("activity_sketches", schemas.ACTIVITY_SKETCHES, ["snapshot_date"])
         self.check_failures = self.table("check_failures", {"check_name": "string", **schemas.FACT}, ["check_name"])
         self.extract_runs = self.log("extract_runs", schemas.EXTRACT_RUNS, ["execution_date", "attempt"])
         self.extract_log = self.log("extract_log", schemas.EXTRACT_LOG, ["execution_date", "attempt"])
