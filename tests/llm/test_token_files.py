@@ -1,3 +1,4 @@
+import pickle
 import zlib
 
 import numpy as np
@@ -58,6 +59,13 @@ def test_forgetting_words_changes_no_id(tokenizer):
     assert forgetful.encode(pa.array([text])).values.tolist() == ids_of(tokenizer, text)
 
 
+def test_a_used_encoder_is_sent_without_its_memory(tokenizer, encoder):
+    encoder.encode(pa.array([prose(2, 1000)]))
+    sent = pickle.dumps(encoder)
+    assert len(sent) < len(pickle.dumps(Encoder(tokenizer_file(VOCABULARY), 1))) + 1000
+    assert pickle.loads(sent).encode(pa.array(["So, é."])).values.tolist() == ids_of(tokenizer, "So, é.")
+
+
 def test_every_letter_is_encoded_as_the_tokenizer_does(tokenizer, encoder):
     letters = [chr(code) for code in (*range(0x3400), *range(0xA000, 0xAD00), *range(0xF900, 0x20000))]
     letters = list(filter(str.isalpha, letters))

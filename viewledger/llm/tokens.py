@@ -131,6 +131,10 @@ class Encoder:
         self._remembered_words = max(remembered_words, 1)
         self.end_id = end_id
 
+    def __getstate__(self) -> dict:
+        """Each worker builds its own tokenizer and memory, so an encoder that was used is no larger to send."""
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_memory")}
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark runs a task on every core already.
