@@ -56,6 +56,14 @@ def test_related_documents_meet_in_a_shard_and_a_hot_subject_is_spread(spark, en
     assert max(Counter(shard.values()).values()) < 400
 
 
+def test_a_seed_finds_its_neighbour_among_many_shards(spark, encoder):
+    texts = [f"first{n % 150} second{n % 150} own{n}" for n in range(300)]
+    pieces = pack_documents(documents(spark, texts).repartition(5), encoder, shard_bytes=4_000).collect()
+    sequence = {piece.doc_id: piece.sequence_id for piece in pieces}
+    assert len({number >> 32 for number in sequence.values()}) > 15
+    assert all(sequence[n] == sequence[n + 150] for n in range(150))
+
+
 @pytest.mark.parametrize("count, padding", [(3, 5), (4, 0), (8, 0)])
 def test_sequences_are_padded_unless_a_power_of_two(spark, encoder, count, padding):
     (sequence,) = assemble_sequences(pack_documents(documents(spark, [""] * count), encoder, 8), 9, 8).collect()

@@ -1,9 +1,9 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-Each document goes to the shard of its most telling term, so that related ones meet wherever they lay. Each shard has
-its own inverted index, weighted by BM25 with the statistics of the whole corpus. A seed document opens a sequence
-and its best unused neighbours fill it, after Staniszewski et al., "Structured Packing in LLM Training Improves Long
-Context Utilization" (2023).
+A seed document opens a sequence and its best unused BM25 neighbours in the whole corpus fill it, after Staniszewski
+et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). Seeds search in batches: every
+part of the corpus answers every query, so the work grows with seeds times documents. The application keeps a few
+numbers per document and hands out the merged hits. Only then are the texts dealt to shards, in the order found.
 """
 
 from collections.abc import Iterator
@@ -14,20 +14,12 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.arrays import Ragged, offsets_of, pack, ranges, run_offsets, scaled
-from viewledger.llm.corpus import (
-    MEGABYTE,
-    ids_and_texts,
-    one_per_id,
-    prepare,
-    shard_count,
-    spread,
-    sum_counters,
-    text_function,
-)
+from viewledger.llm.arrays import Ragged, find, offsets_of, pack, ranges, unpack
+from viewledger.llm.corpus import MEGABYTE, ids_and_texts, one_per_id, prepare, spread, store
 from viewledger.llm.text import ALPHANUMERIC, Texts, hashed_words, slices
 from viewledger.llm.tokens import Encoder
 
@@ -37,22 +29,30 @@ SEQUENCE_TOKENS = 4096
 _K1, _B = 1.2, 0.75
 # Below this share of the best score, it is better to cut a good neighbour than to fit a poor one.
 _NEARLY = 0.5
-_TERM_SLOTS = 1 << 20
 _ROW_BYTES = 256
-_GROUPS_PER_SHARD = 8
+# Weights are whole numbers, so that a score does not depend on how the documents are partitioned.
+_WEIGHT_UNITS = 1024
+_INDEX_ENTRIES = 3_000_000
+_DENSE_SHARE = 1 / 24
+# A hit is one number: its score above the complement of the document's number. The greatest hit is the best.
+_LOW_HALF = 0xFFFFFFFF
+_HITS_PER_SEARCH = 1 << 20
+_FIRST_DEPTH = 96
+_SHARD_OVERRUN = 1.25
 _PIECES_PER_BATCH = 512
-_SUBJECT = "struct<term long, documents double>"
+_PROFILES = "doc_id long, tokens int, bytes int, terms binary, weights binary"
+_HITS = "seed long, hits binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 @dataclass(frozen=True)
 class _Statistics:
-    """Of the whole corpus. Terms are hashed to a fixed number of slots, which bounds its size."""
+    """Of the whole corpus. `terms` are the sorted 64-bit hashes of the words that several documents have."""
 
+    terms: np.ndarray
     frequencies: np.ndarray
     documents: int
     mean_words: float
-    size_bytes: int
 
     @cached_property
     def idf(self) -> np.ndarray:
@@ -60,29 +60,99 @@ class _Statistics:
 
 
 class _Index:
-    """The inverted index of one shard."""
-
-    def __init__(self, texts: Texts, statistics: _Statistics):
-        weighted = (_weighted_terms(texts[rows], statistics) for rows in slices(texts, MEGABYTE))
-        parts = ((terms.values.astype(np.int64), terms.lengths, weights) for terms, _, weights in weighted)
-        terms, lengths, weights = map(np.concatenate, zip(*parts))
-        self._weights = Ragged(weights, offsets_of(lengths))
-        order = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
-        self._postings = Ragged(self._weights.owners.astype(np.int32)[order], run_offsets(terms[order]))
-        self._posting_weights = weights[order]
-        self._sizes = self._postings.lengths
-        lists = np.empty(len(order), np.int32)
-        lists[order] = self._postings.owners
-        self._lists = Ragged(lists, self._weights.offsets)
-
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> np.ndarray:
-        """The unused documents that match the seed's most telling terms nearly as well as any, the best first."""
-        shared = self._sizes[self._lists[seed]] > 1
-        query = self._lists[seed][shared][np.argsort(-self._weights[seed][shared], kind="stable")[:query_terms]]
-        entries = ranges(self._postings.offsets[query], self._sizes[query])
-        scores = np.bincount(self._postings.values[entries], self._posting_weights[entries], len(unused))
-        found = np.flatnonzero(unused & (scores > _NEARLY * scores.max(where=unused, initial=0)))
-        return found[np.argsort(-scores[found], kind="stable")]
+    """The inverted index of some documents. A frequent term has a row of weights, which is quicker to add up."""
+
+    def __init__(self, docs: np.ndarray, lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        self._complements = _LOW_HALF - docs
+        owners = np.repeat(np.arange(len(docs), dtype=np.int32), lengths)
+        self._sizes = np.bincount(terms)
+        frequent = np.flatnonzero(self._sizes > _DENSE_SHARE * len(docs))
+        self._sizes[frequent] = 0
+        self._offsets = offsets_of(self._sizes)
+        self._rows = np.full(len(self._sizes), -1, np.int32)
+        self._rows[frequent] = np.arange(len(frequent))
+        rows = self._rows[terms]
+        dense = rows >= 0
+        self._dense = np.zeros((len(frequent), len(docs)), np.uint16)
+        self._dense[rows[dense], owners[dense]] = weights[dense]
+        order = np.sort(terms[~dense].astype(np.int64) << 32 | np.flatnonzero(~dense)) & _LOW_HALF
+        self._postings, self._weights = owners[order], weights[order].astype(np.uint32)
+
+    def hits(self, query: np.ndarray, depth: int, least_score: int) -> np.ndarray:
+        """The best `depth` hits of at least this score."""
+        query = query[query < len(self._rows)]
+        rows = self._rows[query]
+        scores = self._dense[rows[rows >= 0]].sum(axis=0, dtype=np.uint32)
+        entries = ranges(self._offsets[query], self._sizes[query])
+        np.add.at(scores, self._postings[entries], self._weights[entries])
+        found = np.flatnonzero(scores >= least_score)
+        return _best(np.minimum(scores[found], _LOW_HALF >> 1).astype(np.int64) << 32 | self._complements[found], depth)
+
+
+class _Layout:
+    """The order in which the documents, numbered by id, are laid end to end. A place has its shard in the upper half.
+
+    After a seed come those of its neighbours that fit whole into what is left of the sequence. The best of the
+    others runs over its end. It seeds the next one if it is in the batch too and some of its closest neighbours are
+    unused. Otherwise the next unused seed follows.
+    """
+
+    def __init__(self, tokens: np.ndarray, text_bytes: np.ndarray, sequence_tokens: int, shard_bytes: int):
+        self.unused = np.ones(len(tokens), bool)
+        self.places = np.zeros(len(tokens), np.int64)
+        self._tokens, self._text_bytes = tokens, text_bytes
+        self._sequence_tokens, self._shard_bytes = sequence_tokens, shard_bytes
+        self._shard = self._position = self._room = self._filled_bytes = 0
+
+    def extend(self, hits: dict[int, np.ndarray], depth: int) -> bool:
+        """Place the seeds with their neighbours, and tell whether `depth` hits were enough for most of them.
+
+        A seed that has room left waits for the next search if there may be more hits.
+        """
+        placed = starved = 0
+        for seed in sorted(hits):
+            if self._filled_bytes >= self._shard_bytes:
+                self._shard += 1
+                self._position = self._room = self._filled_bytes = 0
+            if not self.unused[seed]:
+                continue
+            while seed in hits and self._filled_bytes < _SHARD_OVERRUN * self._shard_bytes:
+                docs, scores = _LOW_HALF - (hits[seed] & _LOW_HALF), hits[seed] >> 32
+                free = self.unused[docs] & (docs != seed)
+                best_free = scores.max(where=free, initial=0)
+                if not self.unused[seed] and best_free <= _NEARLY * scores.max(where=docs != seed, initial=0):
+                    break
+                near = scores > _NEARLY * best_free
+                chosen, room = self._fill(seed, docs[free & near])
+                if room > 0 and len(docs) == depth and near[-1]:
+                    starved += 1
+                    break
+                self._place(chosen, room)
+                placed += 1
+                seed = chosen[-1] if room <= 0 else None
+        return placed >= starved
+
+    def _fill(self, seed: int, neighbours: np.ndarray) -> tuple[list[int], int]:
+        """The documents that this seed adds, and the room after them, which is negative if the last runs over."""
+        chosen = [seed] if self.unused[seed] else []
+        room = (self._room - int(self._tokens[chosen].sum())) % self._sequence_tokens or self._sequence_tokens
+        too_long = []
+        for doc, tokens in zip(neighbours.tolist(), self._tokens[neighbours].tolist()):
+            if tokens <= room:
+                chosen.append(doc)
+                room -= tokens
+            else:
+                too_long.append(doc)
+        if room and too_long:
+            return [*chosen, too_long[0]], room - int(self._tokens[too_long[0]])
+        return chosen, room
+
+    def _place(self, docs: list[int], room: int) -> None:
+        self.unused[docs] = False
+        self.places[docs] = (self._shard << 32) + self._position + np.arange(len(docs))
+        self._position += len(docs)
+        self._room = room % self._sequence_tokens
+        self._filled_bytes += int(self._text_bytes[docs].sum()) + _ROW_BYTES * len(docs)
 
 
 def pack_documents(
@@ -100,16 +170,23 @@ def pack_documents(
     """
     spark = prepare(docs.sparkSession)
     texts = one_per_id(ids_and_texts(docs))
-    statistics = _corpus_statistics(texts)
-    shards = shard_count(statistics.size_bytes, shard_bytes)
-    shared = spark.sparkContext.broadcast((encoder, statistics))
+    shared = spark.sparkContext.broadcast((encoder, _corpus_statistics(texts)))
+    profiles = store(texts.mapInArrow(lambda batches: _profiles(batches, *shared.value), _PROFILES))
+    sizes = profiles.select("doc_id", "tokens", "bytes").toArrow().sort_by("doc_id")
+    ids = spark.sparkContext.broadcast(sizes["doc_id"].to_numpy())
+    layout = _Layout(sizes["tokens"].to_numpy(), sizes["bytes"].to_numpy(), sequence_tokens, shard_bytes)
+    _lay_out(layout, profiles, ids, query_terms)
+    places = spark.sparkContext.broadcast(layout.places)
+
+    def place_of(doc_ids: pa.Array) -> pa.Array:
+        return pa.array(places.value[np.searchsorted(ids.value, doc_ids.to_numpy())])
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches).sort_by("doc_id")
-        yield from _pack_shard(shard, *shared.value, sequence_tokens, query_terms)
+        yield from _pack_shard(pa.Table.from_batches(batches).sort_by("place"), shared.value[0], sequence_tokens)
 
-    subject = text_function(lambda part: _subjects(part, shared.value[1]), _SUBJECT, MEGABYTE)("text")
-    dealt = spread(texts.withColumn("shard", F.pmod(_group(subject, shard_bytes), shards)), "shard", shards)
+    placed = texts.withColumn("place", F.arrow_udf(place_of, "long")("doc_id"))
+    shards = int(layout.places.max(initial=0) >> 32) + 1
+    dealt = spread(placed.withColumn("shard", F.shiftright("place", 32)), "shard", shards)
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
@@ -127,94 +204,149 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SE
     return sequences.select("sequence_id", *places, "n_tokens", padded.alias("ids"))
 
 
-def _terms(texts: Texts) -> Ragged:
+def _words(texts: Texts) -> Ragged:
     words = hashed_words(texts, ALPHANUMERIC)
-    return Ragged(scaled(words.values, _TERM_SLOTS).astype(np.int32), words.offsets)
+    return Ragged(words.values.view(np.int64), words.offsets)
 
 
 def _corpus_statistics(texts: DataFrame) -> _Statistics:
-    def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-        for part in (batch["text"][rows] for rows in slices(batch["text"], MEGABYTE)):
-            terms = _terms(part)
-            np.add.at(counters, terms.distinct().values, 1)
-            counters[_TERM_SLOTS:] += (len(part), len(terms.values), pc.sum(pc.binary_length(part)).as_py())
-
-    counters = sum_counters(texts.select("text"), count, _TERM_SLOTS + 3)
-    frequencies, (documents, words, text_bytes) = counters[:_TERM_SLOTS], counters[_TERM_SLOTS:].tolist()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _words(batch["text"])
+            terms, documents = np.unique(words.distinct().values, return_counts=True)
+            yield pa.record_batch({"term": terms, "documents": documents, "words": np.zeros_like(terms)})
+            # The row without a term holds the totals.
+            totals = {"documents": [len(batch)], "words": [len(words.values)]}
+            yield pa.record_batch({"term": pa.nulls(1, pa.int64()), **totals})
+
+    counts = texts.select("text").mapInArrow(count, "term long, documents long, words long").groupBy("term")
+    counts = counts.agg(*(F.sum(name).alias(name) for name in ("documents", "words")))
+    table = store(counts.where(F.col("term").isNull() | (F.col("documents") > 1))).toArrow()
+    shared, totals = table.drop_null().sort_by("term"), table.filter(table["term"].is_null())
+    documents, words = (sum(totals[name].to_pylist()) for name in ("documents", "words"))
     mean_words = max(words, 1) / max(documents, 1)
-    return _Statistics(frequencies.astype(np.float32), documents, mean_words, text_bytes + _ROW_BYTES * documents)
+    frequencies = shared["documents"].to_numpy().astype(np.float32)
+    return _Statistics(shared["term"].to_numpy(), frequencies, documents, mean_words)
 
 
-def _weighted_terms(texts: Texts, statistics: _Statistics) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The distinct terms of each text, with their counts and BM25 weights."""
-    words = _terms(texts)
-    terms, counts = words.tally()
+def _weighted_terms(texts: Texts, statistics: _Statistics) -> tuple[Ragged, np.ndarray]:
+    """The numbers of the distinct terms that each text shares with any other, and their BM25 weights."""
+    words = _words(texts)
+    own, counts = words.tally()
+    distinct, places = np.unique(own.values, return_inverse=True)
+    numbers = find(statistics.terms, distinct).astype(np.int32)[places]
+    terms, counts = Ragged(numbers, own.offsets).where(numbers >= 0), counts[numbers >= 0]
     damping = np.repeat(_K1 * (1 - _B + _B * words.lengths / statistics.mean_words), terms.lengths)
     weights = statistics.idf[terms.values] * counts * (_K1 + 1) / (counts + damping)
-    return terms, counts, weights.astype(np.float32)
-
-
-def _subjects(texts: Texts, statistics: _Statistics) -> pa.Array:
-    """The heaviest `term` that each text repeats and is not alone with, and how many `documents` have it."""
-    terms, counts, weights = _weighted_terms(texts, statistics)
-    telling = (counts > 1) & (statistics.frequencies[terms.values] > 1)
-    rows = zip(terms.where(telling), Ragged(weights, terms.offsets).where(telling))
-    best = np.array([own[weight.argmax()] if len(own) else -1 for own, weight in rows], np.int64)
-    documents = statistics.frequencies[best].astype(np.float64)
-    return pa.StructArray.from_arrays([best, documents], ["term", "documents"], mask=pa.array(best < 0))
-
-
-def _group(subject: Column, shard_bytes: int) -> Column:
-    """A hash that documents of one subject share, unless they could fill more than a small part of a shard."""
-    subject_bytes = subject["documents"] * (F.octet_length("text") + _ROW_BYTES)
-    halvings = F.ceil(F.log2(F.ceil(subject_bytes * _GROUPS_PER_SHARD / shard_bytes)))
-    lot = F.xxhash64("doc_id")
-    return F.xxhash64(subject["term"], F.coalesce(F.pmod(lot, F.pow(2, halvings).cast("long")), lot))
-
-
-def _document_order(index: _Index, sizes: np.ndarray, sequence_tokens: int, query_terms: int) -> Iterator[int]:
-    """The order in which the documents are laid end to end.
-
-    After a seed come those of its neighbours that fit whole into what is left of the sequence. The best of the
-    others runs over its end, and so seeds the next one. Without neighbours, the first unused document follows.
-    """
-    unused = np.ones(len(sizes), bool)
-    in_id_order = (doc for doc in range(len(sizes)) if unused[doc])
-    seed, room = next(in_id_order, None), 0
-    while seed is not None:
-        yield seed
-        unused[seed] = False
-        room = (room - sizes[seed]) % sequence_tokens
-        fitting = neighbours = index.neighbours(seed, unused, query_terms)
-        while len(fitting := fitting[sizes[fitting] <= room]):
-            doc, fitting = fitting[0], fitting[1:]
-            yield doc
-            unused[doc] = False
-            room -= sizes[doc]
-        left = neighbours[unused[neighbours]]
-        seed = left[0] if len(left) else next(in_id_order, None)
-
-
-def _pack_shard(
-    shard: pa.Table, encoder: Encoder, statistics: _Statistics, sequence_tokens: int, query_terms: int
-) -> Iterator[pa.RecordBatch]:
+    return terms, np.ceil(weights * _WEIGHT_UNITS).astype(np.uint16)
+
+
+def _profiles(batches: Iterator[pa.RecordBatch], encoder: Encoder, statistics: _Statistics) -> Iterator[pa.RecordBatch]:
+    """Each document's sizes, and the terms that it shares with any other, with their weights."""
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], MEGABYTE)):
+        terms, weights = _weighted_terms(part["text"], statistics)
+        yield pa.record_batch(
+            {
+                "doc_id": part["doc_id"],
+                "tokens": pa.array([len(ids) for ids in encoder.encode(part["text"])], pa.int32()),
+                "bytes": pc.binary_length(part["text"]).cast(pa.int32()),
+                "terms": pack(terms.values, terms.offsets),
+                "weights": pack(weights, terms.offsets),
+            }
+        )
+
+
+def _lay_out(layout: _Layout, profiles: DataFrame, ids: Broadcast, query_terms: int) -> None:
+    """Search for the first unused documents until none is left. Where seeds vie for hits, fewer search deeper."""
+    least_depth = _FIRST_DEPTH
+    while len(seeds := np.flatnonzero(layout.unused)[: max(_HITS_PER_SEARCH // least_depth, 1)]):
+        depth = max(least_depth, _HITS_PER_SEARCH // len(seeds))
+        terms = _heaviest_first(profiles, ids.value, seeds)
+        queries = {seed: own[:query_terms] for seed, own in terms.items()}
+        was_enough = layout.extend(_search(profiles, ids, layout.unused, queries, depth), depth)
+        least_depth = max(least_depth // 2, _FIRST_DEPTH) if was_enough else 4 * depth
+
+
+def _heaviest_first(profiles: DataFrame, ids: np.ndarray, seeds: np.ndarray) -> dict[int, np.ndarray]:
+    """The terms of each seed. The seeds are in ascending order."""
+    wanted = profiles.sparkSession.createDataFrame(pa.table({"doc_id": ids[seeds]}))
+    rows = profiles.join(F.broadcast(wanted), "doc_id", "semi").toArrow().sort_by("doc_id")
+    own = zip(seeds.tolist(), unpack(rows["terms"], np.int32), unpack(rows["weights"], np.uint16))
+    return {seed: terms[np.argsort(~weights, kind="stable")] for seed, terms, weights in own}
+
+
+def _search(
+    profiles: DataFrame, ids: Broadcast, unused: np.ndarray, queries: dict[int, np.ndarray], depth: int
+) -> dict[int, np.ndarray]:
+    """The best `depth` hits of each seed among all unused documents."""
+    asked = profiles.sparkSession.sparkContext.broadcast((unused, queries))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unused, queries = asked.value
+        best = dict.fromkeys(queries, np.empty(0, np.int64))
+        for index in _indexes(batches, ids.value, unused):
+            for seed, query in queries.items():
+                least_score = int(best[seed][-1] >> 32) if len(best[seed]) == depth else 1
+                best[seed] = _best(np.concatenate([best[seed], index.hits(query, depth, least_score)]), depth)
+        return _hit_rows(best)
+
+    answers = profiles.select("doc_id", "terms", "weights").mapInArrow(answer, _HITS).repartition("seed")
+    hits = answers.mapInArrow(lambda batches: _hit_rows(_merged(batches, depth)), _HITS)
+    merged = _merged(store(hits).toArrow().to_batches(), depth)
+    asked.destroy()
+    return merged
+
+
+def _indexes(batches: Iterator[pa.RecordBatch], ids: np.ndarray, unused: np.ndarray) -> Iterator[_Index]:
+    """Indexes of bounded size that together hold all unused documents of the batches."""
+    parts, entries = [], 0
+    for batch in batches:
+        docs = np.searchsorted(ids, batch["doc_id"].to_numpy())
+        if len(kept := batch.filter(unused[docs])):
+            terms = unpack(kept["terms"], np.int32)
+            parts.append((docs[unused[docs]], terms.lengths, terms.values, unpack(kept["weights"], np.uint16).values))
+            entries += len(terms.values) + len(kept)
+        if entries >= _INDEX_ENTRIES:
+            yield _Index(*map(np.concatenate, zip(*parts)))
+            parts, entries = [], 0
+    if parts:
+        yield _Index(*map(np.concatenate, zip(*parts)))
+
+
+def _best(hits: np.ndarray, depth: int) -> np.ndarray:
+    return np.sort(np.partition(hits, -depth)[-depth:] if len(hits) > depth else hits)[::-1]
+
+
+def _merged(batches: Iterator[pa.RecordBatch], depth: int) -> dict[int, np.ndarray]:
+    best = {}
+    for batch in batches:
+        for seed, hits in zip(batch["seed"].to_pylist(), unpack(batch["hits"], np.int64)):
+            best[seed] = _best(np.concatenate([best[seed], hits]), depth) if seed in best else hits
+    return best
+
+
+def _hit_rows(best: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if best:
+        yield pa.record_batch({"seed": list(best), "hits": [hits.tobytes() for hits in best.values()]})
+
+
+def _pack_shard(shard: pa.Table, encoder: Encoder, sequence_tokens: int) -> Iterator[pa.RecordBatch]:
     texts = shard["text"]
     tokens = [ids for rows in slices(texts, 2 * MEGABYTE) for ids in encoder.encode(texts[rows])]
     sizes = np.array([len(ids) for ids in tokens])
-    order = np.fromiter(_document_order(_Index(texts, statistics), sizes, sequence_tokens, query_terms), np.int64)
 
-    doc_starts = offsets_of(sizes[order])
+    doc_starts = offsets_of(sizes)
     cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], sequence_tokens))
     place = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
     pieces = pa.record_batch(
         {
-            "doc_id": shard["doc_id"].to_numpy()[order[place]],
+            "doc_id": shard["doc_id"].to_numpy()[place],
             "start": cuts[:-1] - doc_starts[place],
             "length": np.diff(cuts),
-            "doc_tokens": sizes[order[place]],
+            "doc_tokens": sizes[place],
             "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // sequence_tokens,
             "offset": cuts[:-1] % sequence_tokens,
-            "ids": pack(np.concatenate([tokens[doc] for doc in order], dtype="<u4"), cuts),
+            "ids": pack(np.concatenate(tokens, dtype="<u4"), cuts),
         }
     )
     for rows in batched(range(len(pieces)), _PIECES_PER_BATCH):
