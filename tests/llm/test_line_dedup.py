@@ -43,6 +43,14 @@ def test_a_frequent_passage_goes_but_a_frequent_line_stays(spark):
     assert [rows[n]["text"] for n in range(400)] == texts[:81] + [prose(n, 20) for n in range(81, 400)]
 
 
+def test_a_frequent_passage_goes_when_its_lines_first_stood_apart(spark):
+    a, b, c = (prose(seed, 40)[:94] + "." for seed in "abc")
+    texts = [a, f"{a}\n{b}", f"{b}\n{c}", *(f"own {n}\n{a}\n{b}\n{c}" for n in range(3, 80))]
+    rows = by_id(delete_repeated_lines(documents(spark, texts)))
+    assert [rows[n]["text"] for n in range(80)] == texts[:4] + [f"own {n}" for n in range(4, 80)]
+    assert rows[79]["earlier_doc_ids"] == [3]
+
+
 def test_short_documents_align_with_the_middle_of_a_very_long_one(spark):
     lines = [prose(n, 12) for n in range(5_000)]
     excerpts = ["\n".join(lines[start : start + 3]) for start in (1_000, 3_000)]

@@ -1,7 +1,7 @@
 """Deleting the lines that a document repeats from earlier ones, by aligning pairs of documents.
 
-Every shared line points to the earliest document that has it, so a passage in a million documents makes a million
-pairs and not their square. The earliest occurrence of a line is never deleted.
+Every shared line and passage points to the earliest document that has it, so a passage in a million documents makes
+a million pairs and not their square. The earliest occurrence of a line is never deleted.
 """
 
 from bisect import bisect_left
@@ -11,15 +11,20 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.llm.arrays import offsets_of
 from viewledger.llm.corpus import ids_and_texts, let, one_per_id, prepare, store
 from viewledger.operators.joins import attach
 
 Lines = Sequence[int]
 
+_PASSAGES = "doc_id long, size int, number int, line long, chars int"
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -80,6 +85,30 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _passages(least_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each non-blank line on, the shortest run of several lines that has `least_chars`, hashed like one line.
+
+    The first document with a passage need not be the first with any of its lines, so lines alone may not lead to it.
+    """
+    for batch in batches:
+        hashes, chars = (batch[name].flatten().to_numpy() for name in ("hashes", "chars"))
+        sizes = batch["hashes"].value_lengths().to_numpy()
+        offsets, owners, before = offsets_of(sizes), np.repeat(np.arange(len(sizes)), sizes), offsets_of(chars)
+        ends = np.searchsorted(before, before[:-1] + least_chars)
+        starts = np.flatnonzero((chars > 0) & (chars < least_chars) & (ends <= offsets[owners + 1]))
+        ends, owners = ends[starts], owners[starts]
+        runs = (xxhash.xxh3_64_intdigest(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "size": sizes[owners].astype(np.int32),
+                "number": (starts - offsets[owners]).astype(np.int32),
+                "line": np.fromiter(runs, np.uint64).view(np.int64),
+                "chars": (before[ends] - before[starts]).astype(np.int32),
+            }
+        )
+
+
 def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
     """The pairs, and on each side the stretch of lines that a block around their shared ones could reach.
 
@@ -89,7 +118,9 @@ def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
     own = (
         lines.select("doc_id", F.size("hashes").alias("size"), numbered)
         .where(F.col("entry.chars") > 0)
-        .groupBy("doc_id", "size", F.col("entry.hashes").alias("line"), "entry.chars")
+        .select("doc_id", "size", "number", F.col("entry.hashes").alias("line"), "entry.chars")
+        .unionByName(lines.mapInArrow(partial(_passages, overlap.passage_chars), _PASSAGES))
+        .groupBy("doc_id", "size", "line", "chars")
         .agg(F.min("number").alias("first"), F.max("number").alias("last"))
     )
     origins = own.groupBy("line").agg(
