@@ -64,6 +64,15 @@ def test_a_seed_finds_its_neighbour_among_many_shards(spark, encoder):
     assert all(sequence[n] == sequence[n + 150] for n in range(150))
 
 
+def test_a_seed_goes_on_with_its_lighter_terms(spark, encoder):
+    heavy, other = (" ".join(f"{word}{n}" for n in range(count)) for word, count in (("heavy", 32), ("other", 200)))
+    # The first two documents go together, which leaves no match for the 32 heaviest terms of the third.
+    texts = [f"{other} {heavy}"] * 2 + [f"{heavy} " * 8 + "light"]
+    texts += [prose("unrelated", 80, ["xi", "yo", "zu", "qe"])] * 2 + [f"light {prose('related', 80)}"] * 2
+    pieces = sorted(pack_documents(documents(spark, texts), encoder).collect(), key=lambda piece: piece.offset)
+    assert [piece.doc_id for piece in pieces] == [0, 1, 2, 5, 6, 3, 4]
+
+
 @pytest.mark.parametrize("count, padding", [(3, 5), (4, 0), (8, 0)])
 def test_sequences_are_padded_unless_a_power_of_two(spark, encoder, count, padding):
     (sequence,) = assemble_sequences(pack_documents(documents(spark, [""] * count), encoder, 8), 9, 8).collect()

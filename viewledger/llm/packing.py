@@ -99,15 +99,16 @@ class _Layout:
 
     def __init__(self, tokens: np.ndarray, text_bytes: np.ndarray, sequence_tokens: int, shard_bytes: int):
         self.unused = np.ones(len(tokens), bool)
+        self.needs_all_terms = np.zeros(len(tokens), bool)
         self.places = np.zeros(len(tokens), np.int64)
         self._tokens, self._text_bytes = tokens, text_bytes
         self._sequence_tokens, self._shard_bytes = sequence_tokens, shard_bytes
         self._shard = self._position = self._room = self._filled_bytes = 0
 
-    def extend(self, hits: dict[int, np.ndarray], depth: int) -> bool:
+    def extend(self, hits: dict[int, np.ndarray], depth: int, shortened: set[int]) -> bool:
         """Place the seeds with their neighbours, and tell whether `depth` hits were enough for most of them.
 
-        A seed that has room left waits for the next search if there may be more hits.
+        A seed that has room left waits for the next search if there may be more hits, or its query was `shortened`.
         """
         placed = starved = 0
         for seed in sorted(hits):
@@ -127,6 +128,9 @@ class _Layout:
                 if room > 0 and len(docs) == depth and near[-1]:
                     starved += 1
                     break
+                if room > 0 and seed in shortened:
+                    self.needs_all_terms[seed] = True
+                    break
                 self._place(chosen, room)
                 placed += 1
                 seed = chosen[-1] if room <= 0 else None
@@ -167,6 +171,7 @@ def pack_documents(
     A piece has `doc_id`, its `start` in the document, its `length`, the document's `doc_tokens`, its `sequence_id`,
     its `offset` there, and `ids` as unsigned 32-bit little-endian integers. A seed searches with its `query_terms`
     heaviest terms, and ties go to the lower id. A null text is empty, and ids are treated as in `one_per_id`.
+    A seed whose sequence is not filled by what those terms find searches again with all its terms.
     """
     spark = prepare(docs.sparkSession)
     texts = one_per_id(ids_and_texts(docs))
@@ -262,8 +267,9 @@ def _lay_out(layout: _Layout, profiles: DataFrame, ids: Broadcast, query_terms:
     while len(seeds := np.flatnonzero(layout.unused)[: max(_HITS_PER_SEARCH // least_depth, 1)]):
         depth = max(least_depth, _HITS_PER_SEARCH // len(seeds))
         terms = _heaviest_first(profiles, ids.value, seeds)
-        queries = {seed: own[:query_terms] for seed, own in terms.items()}
-        was_enough = layout.extend(_search(profiles, ids, layout.unused, queries, depth), depth)
+        shortened = {seed for seed, own in terms.items() if len(own) > query_terms and not layout.needs_all_terms[seed]}
+        queries = {seed: own[:query_terms] if seed in shortened else own for seed, own in terms.items()}
+        was_enough = layout.extend(_search(profiles, ids, layout.unused, queries, depth), depth, shortened)
         least_depth = max(least_depth // 2, _FIRST_DEPTH) if was_enough else 4 * depth
 
 
