@@ -51,6 +51,12 @@ def test_a_frequent_passage_goes_when_its_lines_first_stood_apart(spark):
     assert rows[79]["earlier_doc_ids"] == [3]
 
 
+def test_a_block_of_short_rare_lines_goes_but_one_of_them_alone_stays(spark):
+    a, b = (prose(seed, 20)[:29] + "." for seed in "ab")
+    rows = by_id(delete_repeated_lines(documents(spark, [f"{a}\n{b}", f"own\n{a}\n{b}", f"{a}\nother"])))
+    assert [rows[n]["deleted_lines"] for n in range(3)] == [[], [1, 2], []]
+
+
 def test_short_documents_align_with_the_middle_of_a_very_long_one(spark):
     lines = [prose(n, 12) for n in range(5_000)]
     excerpts = ["\n".join(lines[start : start + 3]) for start in (1_000, 3_000)]

@@ -30,7 +30,7 @@ _PASSAGES = "doc_id long, size int, number int, line long, chars int"
 class Overlap:
     """What counts as repeated. Lines are compared without the white space around them.
 
-    Two documents overlap if they share a rare line: one of at least `block_chars` characters that at most
+    Two documents overlap if they share a rare line: one that is not blank, however short, and that at most
     `rare_documents` have. More frequent lines count once they add up to `passage_chars`, so that a menu or a licence
     line alone leaves a document as it is, while a passage goes however often it was copied. Of an overlapping pair,
     aligned blocks of `block_chars` are deleted, and so are passages that were moved out of the alignment's order.
@@ -129,7 +129,7 @@ def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
         *(F.min_by(name, "doc_id").alias(f"earlier_{name}") for name in ("size", "first", "last")),
     )
     shared = attach(own, origins.where(F.col("documents") > 1), ["line"], "inner")
-    is_rare = (F.col("documents") <= overlap.rare_documents) & (F.col("chars") >= overlap.block_chars)
+    is_rare = F.col("documents") <= overlap.rare_documents
 
     def stretch(side: str, other: str) -> list[Column]:
         start = F.min(F.greatest(F.col(f"{side}first") - F.col(f"{other}size"), F.lit(0)))
