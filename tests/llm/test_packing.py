@@ -3,10 +3,13 @@ from itertools import pairwise
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
+from viewledger.llm import packing
+from viewledger.llm.arrays import Ragged, offsets_of, pack
 from viewledger.llm.packing import assemble_sequences, pack_documents
 from viewledger.llm.queries import VOCABULARY
 from viewledger.llm.tokens import Encoder, tokenizer_file
@@ -82,3 +85,40 @@ def test_sequences_are_padded_unless_a_power_of_two(spark, encoder, count, paddi
 
 def test_no_documents_give_no_pieces(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
+
+
+@pytest.mark.parametrize("count, index_entries", [(3_000, 500), (80_000, 10**9)])
+def test_a_batch_of_queries_finds_exactly_what_brute_force_does(monkeypatch, count, index_entries):
+    monkeypatch.setattr(packing, "_INDEX_ENTRIES", index_entries)
+    random = np.random.default_rng(1)
+    has_term = random.random((count, 40)) < 0.75 ** np.arange(40)
+    weights = random.choice(np.uint16([1, 9, 40_000]), (count, 40)) * has_term
+    docs, terms = np.nonzero(weights)
+    offsets = np.searchsorted(docs, np.arange(count + 1))
+    columns = {"terms": pack(terms.astype(np.int32), offsets), "weights": pack(weights[docs, terms], offsets)}
+    batches = pa.table({"doc_id": np.arange(count), **columns}).to_batches(count // 4)
+    unused = random.random(count) < 0.9
+    asked = [random.choice(45, n % 6, replace=False) for n in range(120)]
+    queries = Ragged(np.concatenate(asked), offsets_of(list(map(len, asked))))
+
+    found = packing._best_hits(packing._indexes(batches, np.arange(count), unused), queries, 10)
+    for query, hits in zip(asked, found, strict=True):
+        scores = weights[:, query[query < 40]].sum(axis=1, dtype=np.int64) * unused
+        best = [(scores[doc], doc) for doc in np.argsort(-scores, kind="stable")[:10] if scores[doc]]
+        assert list(zip(hits >> 32, ~hits & 0xFFFFFFFF)) == best
+
+
+def test_a_seed_is_answered_once_per_core_however_many_files_there_are(spark, encoder, monkeypatch):
+    frames = type(spark.range(0))
+    repartition, answers = frames.repartition, []
+
+    def counting(rows, *keys):
+        if keys == ("seed",):
+            answers.append(rows.count())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(frames, "repartition", counting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "20")
+    pack_documents(documents(session, ["one copy"] * 100).repartition(20), encoder)
+    assert answers == [100 * spark.sparkContext.defaultParallelism]

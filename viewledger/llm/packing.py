@@ -9,7 +9,7 @@ numbers per document and hands out the merged hits. Only then are the texts deal
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.arrays import Ragged, find, offsets_of, pack, ranges, unpack
+from viewledger.llm.arrays import Ragged, find, offsets_of, pack, ranges, run_offsets, unpack
 from viewledger.llm.corpus import MEGABYTE, ids_and_texts, one_per_id, prepare, spread, store
 from viewledger.llm.text import ALPHANUMERIC, Texts, hashed_words, slices
 from viewledger.llm.tokens import Encoder
@@ -32,14 +32,23 @@ _NEARLY = 0.5
 _ROW_BYTES = 256
 # Weights are whole numbers, so that a score does not depend on how the documents are partitioned.
 _WEIGHT_UNITS = 1024
-_INDEX_ENTRIES = 3_000_000
+# A posting is one number: its document's place in the index above its weight, in 16 bits each.
+_LOW_QUARTER = 0xFFFF
+_INDEX_ENTRIES = 6_000_000
+_ROWS_PER_STEP = 8192
 _DENSE_SHARE = 1 / 24
+_LEAST_DENSE = 256
+# Up to this many postings, sorting them is quicker than keeping a score for every document.
+_FEW_POSTINGS = 1500
+_POSTINGS_PER_STEP = 1 << 16
 # A hit is one number: its score above the complement of the document's number. The greatest hit is the best.
 _LOW_HALF = 0xFFFFFFFF
-_HITS_PER_SEARCH = 1 << 20
+# Each search reads all profiles, so a larger corpus takes more seeds at a time.
+_HITS_PER_DOCUMENT = 12
+_LEAST_HITS, _MOST_HITS = 1 << 20, 1 << 23
 _FIRST_DEPTH = 96
 _SHARD_OVERRUN = 1.25
-_PIECES_PER_BATCH = 512
+_ROWS_PER_BATCH = 512
 _PROFILES = "doc_id long, tokens int, bytes int, terms binary, weights binary"
 _HITS = "seed long, hits binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -60,33 +69,67 @@ class _Statistics:
 
 
 class _Index:
-    """The inverted index of some documents. A frequent term has a row of weights, which is quicker to add up."""
+    """The inverted index of some documents, from entries that have a term's number above its posting.
 
-    def __init__(self, docs: np.ndarray, lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+    A frequent term has a row of weights, which is quicker to add up.
+    """
+
+    def __init__(self, docs: np.ndarray, entries: np.ndarray):
+        entries.sort()
         self._complements = _LOW_HALF - docs
-        owners = np.repeat(np.arange(len(docs), dtype=np.int32), lengths)
-        self._sizes = np.bincount(terms)
-        frequent = np.flatnonzero(self._sizes > _DENSE_SHARE * len(docs))
-        self._sizes[frequent] = 0
-        self._offsets = offsets_of(self._sizes)
-        self._rows = np.full(len(self._sizes), -1, np.int32)
-        self._rows[frequent] = np.arange(len(frequent))
-        rows = self._rows[terms]
-        dense = rows >= 0
-        self._dense = np.zeros((len(frequent), len(docs)), np.uint16)
-        self._dense[rows[dense], owners[dense]] = weights[dense]
-        order = np.sort(terms[~dense].astype(np.int64) << 32 | np.flatnonzero(~dense)) & _LOW_HALF
-        self._postings, self._weights = owners[order], weights[order].astype(np.uint32)
-
-    def hits(self, query: np.ndarray, depth: int, least_score: int) -> np.ndarray:
-        """The best `depth` hits of at least this score."""
-        query = query[query < len(self._rows)]
-        rows = self._rows[query]
-        scores = self._dense[rows[rows >= 0]].sum(axis=0, dtype=np.uint32)
-        entries = ranges(self._offsets[query], self._sizes[query])
-        np.add.at(scores, self._postings[entries], self._weights[entries])
-        found = np.flatnonzero(scores >= least_score)
-        return _best(np.minimum(scores[found], _LOW_HALF >> 1).astype(np.int64) << 32 | self._complements[found], depth)
+        # The last term has no postings, and stands for all that are greater.
+        self._sizes = np.append(np.bincount(entries >> 32), 0)
+        self._postings = Ragged(entries.astype(np.uint32), offsets_of(self._sizes))
+        self._is_frequent = self._sizes > max(_DENSE_SHARE * len(docs), _LEAST_DENSE)
+        self._sizes[self._is_frequent] = 0
+        self._dense = {term: np.zeros(len(docs), np.uint16) for term in np.flatnonzero(self._is_frequent).tolist()}
+        for term, weights in self._dense.items():
+            weights[self._postings[term] >> 16] = self._postings[term] & _LOW_QUARTER
+
+    def hits(self, queries: Ragged, least_scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The numbers of queries, each with all its hits of at least its score."""
+        terms, lengths = np.minimum(queries.values, len(self._sizes) - 1), queries.lengths
+        frequent = Ragged(terms, queries.offsets).where(self._is_frequent[terms])
+        counts = queries.sums(self._sizes[terms])
+
+        def with_postings(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, Ragged]]:
+            for start, end in pairwise(run_offsets(np.cumsum(counts[chosen]) // _POSTINGS_PER_STEP)):
+                numbers = chosen[start:end]
+                own = terms[ranges(queries.offsets[numbers], lengths[numbers])]
+                postings = self._postings.values[ranges(self._postings.offsets[own], self._sizes[own])]
+                yield numbers, Ragged(postings, offsets_of(counts[numbers]))
+
+        is_broad = (frequent.lengths > 0) | (counts > _FEW_POSTINGS)
+        for numbers, postings in with_postings(np.flatnonzero(~is_broad & (counts > 0))):
+            yield from self._narrow_hits(numbers, postings, least_scores)
+        for numbers, postings in with_postings(np.flatnonzero(is_broad)):
+            for number, own in zip(numbers.tolist(), postings):
+                yield number, self._broad_hits(frequent[number], own, int(least_scores[number]))
+
+    def _narrow_hits(
+        self, numbers: np.ndarray, postings: Ragged, least_scores: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Score many queries at once, at a cost that follows their postings rather than the documents."""
+        entries = np.repeat(numbers << 32, postings.lengths) | postings.values
+        entries.sort()
+        ends = run_offsets(entries >> 16)[1:] - 1
+        pairs, scores = entries[ends], np.diff(np.cumsum(entries & _LOW_QUARTER)[ends], prepend=0)
+        found = np.flatnonzero(scores >= least_scores[pairs >> 32])
+        pairs = pairs[found]
+        offsets = run_offsets(pairs >> 32)
+        hits = self._as_hits(pairs >> 16 & _LOW_QUARTER, scores[found])
+        return zip((pairs[offsets[:-1]] >> 32).tolist(), Ragged(hits, offsets))
+
+    def _broad_hits(self, frequent: np.ndarray, postings: np.ndarray, least_score: int) -> np.ndarray:
+        scores = np.zeros(len(self._complements), np.uint32)
+        for term in frequent.tolist():
+            scores += self._dense[term]
+        np.add.at(scores, postings >> 16, postings & _LOW_QUARTER)
+        (found,) = (scores >= least_score).nonzero()
+        return self._as_hits(found, scores[found])
+
+    def _as_hits(self, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return np.minimum(scores, _LOW_HALF >> 1, dtype=np.int64) << 32 | self._complements[places]
 
 
 class _Layout:
@@ -263,40 +306,55 @@ def _profiles(batches: Iterator[pa.RecordBatch], encoder: Encoder, statistics: _
 
 def _lay_out(layout: _Layout, profiles: DataFrame, ids: Broadcast, query_terms: int) -> None:
     """Search for the first unused documents until none is left. Where seeds vie for hits, fewer search deeper."""
+    hits_per_search = min(max(_HITS_PER_DOCUMENT * len(layout.unused), _LEAST_HITS), _MOST_HITS)
     least_depth = _FIRST_DEPTH
-    while len(seeds := np.flatnonzero(layout.unused)[: max(_HITS_PER_SEARCH // least_depth, 1)]):
-        depth = max(least_depth, _HITS_PER_SEARCH // len(seeds))
-        terms = _heaviest_first(profiles, ids.value, seeds)
-        shortened = {seed for seed, own in terms.items() if len(own) > query_terms and not layout.needs_all_terms[seed]}
-        queries = {seed: own[:query_terms] if seed in shortened else own for seed, own in terms.items()}
-        was_enough = layout.extend(_search(profiles, ids, layout.unused, queries, depth), depth, shortened)
+    while len(seeds := np.flatnonzero(layout.unused)[: max(hits_per_search // least_depth, 1)]):
+        depth = max(least_depth, hits_per_search // len(seeds))
+        queries, is_shortened = _queries(profiles, ids.value[seeds], layout.needs_all_terms[seeds], query_terms)
+        hits = _search(profiles, ids, layout.unused, seeds, queries, depth)
+        was_enough = layout.extend(hits, depth, set(seeds[is_shortened].tolist()))
         least_depth = max(least_depth // 2, _FIRST_DEPTH) if was_enough else 4 * depth
 
 
-def _heaviest_first(profiles: DataFrame, ids: np.ndarray, seeds: np.ndarray) -> dict[int, np.ndarray]:
-    """The terms of each seed. The seeds are in ascending order."""
-    wanted = profiles.sparkSession.createDataFrame(pa.table({"doc_id": ids[seeds]}))
-    rows = profiles.join(F.broadcast(wanted), "doc_id", "semi").toArrow().sort_by("doc_id")
-    own = zip(seeds.tolist(), unpack(rows["terms"], np.int32), unpack(rows["weights"], np.uint16))
-    return {seed: terms[np.argsort(~weights, kind="stable")] for seed, terms, weights in own}
+def _queries(
+    profiles: DataFrame, doc_ids: np.ndarray, needs_all_terms: np.ndarray, query_terms: int
+) -> tuple[Ragged, np.ndarray]:
+    """The terms that each seed searches with, and whether it has more. The seeds are in ascending order."""
+
+    def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = unpack(batch["terms"], np.int32)
+            asked = Ragged(np.ones(len(terms.values), bool), terms.offsets)
+            for own, weights, needs_all in zip(asked, unpack(batch["weights"], np.uint16), batch["all"].to_pylist()):
+                own[np.argsort(~weights, kind="stable")[query_terms:]] = needs_all
+            kept = terms.where(asked.values)
+            query = {"terms": pack(kept.values, kept.offsets), "shortened": kept.lengths < terms.lengths}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **query})
+
+    wanted = profiles.sparkSession.createDataFrame(pa.table({"doc_id": doc_ids, "all": needs_all_terms}))
+    nearby = profiles.where(F.col("doc_id").between(int(doc_ids[0]), int(doc_ids[-1])))
+    seeds = nearby.join(F.broadcast(wanted), "doc_id")
+    rows = seeds.mapInArrow(heaviest, "doc_id long, terms binary, shortened boolean").toArrow().sort_by("doc_id")
+    return unpack(rows["terms"], np.int32), rows["shortened"].to_numpy()
 
 
 def _search(
-    profiles: DataFrame, ids: Broadcast, unused: np.ndarray, queries: dict[int, np.ndarray], depth: int
+    profiles: DataFrame, ids: Broadcast, unused: np.ndarray, seeds: np.ndarray, queries: Ragged, depth: int
 ) -> dict[int, np.ndarray]:
-    """The best `depth` hits of each seed among all unused documents."""
-    asked = profiles.sparkSession.sparkContext.broadcast((unused, queries))
+    """The best `depth` hits of each seed among all unused documents.
+
+    Every task answers every seed, so there is one for each core, which goes through its documents an index at a time.
+    """
+    context = profiles.sparkSession.sparkContext
+    asked = context.broadcast((unused, seeds, queries))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unused, queries = asked.value
-        best = dict.fromkeys(queries, np.empty(0, np.int64))
-        for index in _indexes(batches, ids.value, unused):
-            for seed, query in queries.items():
-                least_score = int(best[seed][-1] >> 32) if len(best[seed]) == depth else 1
-                best[seed] = _best(np.concatenate([best[seed], index.hits(query, depth, least_score)]), depth)
-        return _hit_rows(best)
-
-    answers = profiles.select("doc_id", "terms", "weights").mapInArrow(answer, _HITS).repartition("seed")
+        unused, seeds, queries = asked.value
+        best = _best_hits(_indexes(batches, ids.value, unused), queries, depth)
+        return _hit_rows(dict(zip(seeds.tolist(), best)))
+
+    shares = profiles.select("doc_id", "terms", "weights").coalesce(context.defaultParallelism)
+    answers = shares.mapInArrow(answer, _HITS).repartition("seed")
     hits = answers.mapInArrow(lambda batches: _hit_rows(_merged(batches, depth)), _HITS)
     merged = _merged(store(hits).toArrow().to_batches(), depth)
     asked.destroy()
@@ -305,20 +363,34 @@ def _search(
 
 def _indexes(batches: Iterator[pa.RecordBatch], ids: np.ndarray, unused: np.ndarray) -> Iterator[_Index]:
     """Indexes of bounded size that together hold all unused documents of the batches."""
-    parts, entries = [], 0
-    for batch in batches:
-        docs = np.searchsorted(ids, batch["doc_id"].to_numpy())
-        if len(kept := batch.filter(unused[docs])):
-            terms = unpack(kept["terms"], np.int32)
-            parts.append((docs[unused[docs]], terms.lengths, terms.values, unpack(kept["weights"], np.uint16).values))
-            entries += len(terms.values) + len(kept)
-        if entries >= _INDEX_ENTRIES:
-            yield _Index(*map(np.concatenate, zip(*parts)))
-            parts, entries = [], 0
+    parts, documents, entries = [], 0, 0
+    for rows in (batch.slice(at, _ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP)):
+        docs = np.searchsorted(ids, rows["doc_id"].to_numpy())
+        if len(kept := rows.filter(unused[docs])):
+            terms, weights = unpack(kept["terms"], np.int32), unpack(kept["weights"], np.uint16)
+            places = np.repeat(np.arange(documents, documents + len(kept)) << 16, terms.lengths)
+            parts.append((docs[unused[docs]], terms.values.astype(np.int64) << 32 | places | weights.values))
+            documents += len(kept)
+            entries += len(terms.values)
+        if entries >= _INDEX_ENTRIES or documents + _ROWS_PER_STEP > _LOW_QUARTER:
+            index, parts, documents, entries = _Index(*map(np.concatenate, zip(*parts))), [], 0, 0
+            yield index
     if parts:
         yield _Index(*map(np.concatenate, zip(*parts)))
 
 
+def _best_hits(indexes: Iterator[_Index], queries: Ragged, depth: int) -> list[np.ndarray]:
+    """The best `depth` hits of each query in all the indexes."""
+    found, least_scores = [np.empty(0, np.int64)] * len(queries), np.ones(len(queries), np.int64)
+    for index in indexes:
+        for number, hits in index.hits(queries, least_scores):
+            found[number] = np.concatenate([found[number], hits])
+            if 2 * len(found[number]) >= 3 * depth:
+                found[number] = _best(found[number], depth)
+                least_scores[number] = found[number][-1] >> 32
+    return [_best(hits, depth) for hits in found]
+
+
 def _best(hits: np.ndarray, depth: int) -> np.ndarray:
     return np.sort(np.partition(hits, -depth)[-depth:] if len(hits) > depth else hits)[::-1]
 
@@ -332,8 +404,8 @@ def _merged(batches: Iterator[pa.RecordBatch], depth: int) -> dict[int, np.ndarr
 
 
 def _hit_rows(best: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if best:
-        yield pa.record_batch({"seed": list(best), "hits": [hits.tobytes() for hits in best.values()]})
+    for seeds in batched(best, _ROWS_PER_BATCH):
+        yield pa.record_batch({"seed": list(seeds), "hits": [best[seed].tobytes() for seed in seeds]})
 
 
 def _pack_shard(shard: pa.Table, encoder: Encoder, sequence_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -355,5 +427,5 @@ def _pack_shard(shard: pa.Table, encoder: Encoder, sequence_tokens: int) -> Iter
             "ids": pack(np.concatenate(tokens, dtype="<u4"), cuts),
         }
     )
-    for rows in batched(range(len(pieces)), _PIECES_PER_BATCH):
+    for rows in batched(range(len(pieces)), _ROWS_PER_BATCH):
         yield pieces.take(list(rows))
