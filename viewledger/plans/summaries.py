@@ -59,6 +59,8 @@ def _staged_files(warehouse: Warehouse) -> dict[str, str]:
     for path in sorted(warehouse.staging.read().inputFiles()):
         if place := _STAGED_DATE.search(path):
             digests[place[1]].update(place[0].encode())
+    for day, path in warehouse.staging.revised_files():
+        digests[str(day)].update(path.rpartition("/")[2].encode())
     return {day: digest.hexdigest() for day, digest in digests.items()}
 
 

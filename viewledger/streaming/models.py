@@ -85,8 +85,8 @@ def _correct_fact(warehouse: Warehouse, batch: Batch) -> list:
 
 def _chart(warehouse: Warehouse, dates: list) -> None:
     on_these_dates = is_among("snapshot_date", dates)
-    facts = dated(warehouse.facts().where(on_these_dates))
-    chart = top_per_group(facts, ["snapshot_date"], fastest_first(), CHART_SIZE)
-    titles = warehouse.staging.read().where(on_these_dates).select(*SNAPSHOT_KEY, "video_title")
+    facts = dated(warehouse.fact.read_columns("channel_id", "daily_views").where(on_these_dates))
     # The chart has five rows for each date.
+    chart = materialize(top_per_group(facts, ["snapshot_date"], fastest_first(), CHART_SIZE))
+    titles = warehouse.staging.lookup(chart).where(on_these_dates).select(*SNAPSHOT_KEY, "video_title")
     leaderboard_table(warehouse).replace_partitions(titles.join(F.broadcast(chart), list(SNAPSHOT_KEY)))
