@@ -41,3 +41,10 @@ def test_revisions_are_not_split_by_date_and_a_lookup_applies_them(spark, wareho
     assert warehouse.staging.dates() == [day(number) for number in range(1, 15)]
     wanted = frame(spark, {"video_id": "string", "snapshot_date": "date"}, [("v1", day(2)), ("v2", day(2))])
     assert_same_rows(warehouse.staging.lookup(wanted).select("video_title"), [("New",), ("Video v2",)])
+
+
+def test_imported_payloads_travel_in_order_and_each_small_load_is_one_file(spark, warehouse):
+    warehouse.import_raw(frame(spark, schemas.RAW, HISTORY[::-1]).coalesce(1))
+    files = warehouse.loads.read().inputFiles()
+    payloads = tuples(spark.read.parquet(files[0]), "raw_payload")
+    assert (len(files), len(payloads), payloads) == (14, 10, sorted(payloads))
