@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.frames import assert_same_rows, frame, tuples
 from tests.samples import day, on_time, raw_row, record
 from viewledger import schemas
+from viewledger.models import merge_replay, staging
 from viewledger.operators.snapshots import per_key
 from viewledger.plans import stage
 
@@ -48,3 +49,9 @@ def test_imported_payloads_travel_in_order_and_each_small_load_is_one_file(spark
     files = warehouse.loads.read().inputFiles()
     payloads = tuples(spark.read.parquet(files[0]), "raw_payload")
     assert (len(files), len(payloads), payloads) == (14, 10, sorted(payloads))
+
+
+def test_the_tasks_of_a_merge_replay_follow_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(merge_replay, "VERSIONS_PER_TASK", 15)
+    replayed = merge_replay.replay_daily_merges(staging.typed_rows(frame(spark, schemas.RAW, HISTORY), topics=False))
+    assert replayed.rdd.getNumPartitions() == 10

@@ -14,6 +14,9 @@ from viewledger.operators.snapshots import latest_per_key, with_gains
 from viewledger.schemas import COUNTERS, GAINS, SNAPSHOT_KEY
 from viewledger.storage import materialize
 
+# Each version becomes about five rows, which one task sorts several times over.
+VERSIONS_PER_TASK = 100_000
+
 
 def replay_daily_merges(typed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The fact after one merge per day of ingestion, with `inserted_on` and `changed_on` for each row.
@@ -28,7 +31,7 @@ def replay_daily_merges(typed: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
             *SNAPSHOT_KEY, "run_date", "channel_id", *COUNTERS
         )
     )
-    calendar = versions.groupBy("run_date").agg(F.max("snapshot_date")).orderBy("run_date").collect()
+    calendar = versions.groupBy("run_date").agg(F.max("snapshot_date"), F.count("*")).orderBy("run_date").collect()
     run_dates = F.lit([row[0] for row in calendar]).cast("array<date>")
     newest_stored = F.lit(_newest_before_each_run([row[1] for row in calendar])).cast("array<date>")
 
@@ -41,7 +44,9 @@ def replay_daily_merges(typed: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
             "last_open": F.size(F.filter(newest_stored, is_open)),
         }
     )
-    merged = fact_rows(_metrics_by_run(placed), "run").withColumn("row", F.struct(*schemas.FACT))
+    least_tasks = sum(row[2] for row in calendar) // VERSIONS_PER_TASK + 1
+    spread = placed.repartition(max(least_tasks, typed.sparkSession.sparkContext.defaultParallelism), "video_id")
+    merged = fact_rows(_metrics_by_run(spread), "run").withColumn("row", F.struct(*schemas.FACT))
     in_run_order = Window.partitionBy(*SNAPSHOT_KEY).orderBy("run")
     return (
         merged.withColumn("changed", ~F.col("row").eqNullSafe(F.lag("row").over(in_run_order)))
@@ -70,13 +75,12 @@ def _metrics_by_run(versions: DataFrame) -> DataFrame:
     A version is open from its arrival until it is superseded or its date closes. It also gets one
     closed row, from which on it can only serve as the previous snapshot of a later date.
     """
-    spread = versions.repartition("video_id")
     superseded = F.lead("arrival").over(Window.partitionBy(*SNAPSHOT_KEY).orderBy("arrival"))
     open_until = F.least(superseded - 1, "last_open")
     open_runs = F.when(F.col("arrival") <= open_until, F.sequence("arrival", open_until)).otherwise(F.array())
     runs = F.array_append(open_runs, F.greatest("arrival", F.col("last_open") + 1))
     rows = (
-        spread.withColumn("runs", runs)
+        versions.withColumn("runs", runs)
         .withColumn("run", F.explode("runs"))
         .withColumn("is_open", F.col("run") <= F.col("last_open"))
         .where(F.col("is_open") | F.col("snapshot_date").isNotNull())
