@@ -9,8 +9,10 @@ from tests.frames import assert_same_rows, frame, tuples
 from tests.samples import day, on_time, raw_row, record
 from viewledger import schemas
 from viewledger.models import merge_replay, staging
+from viewledger.models.metrics import daily_metrics
 from viewledger.operators.snapshots import per_key
 from viewledger.plans import stage
+from viewledger.streaming import models
 
 HISTORY = on_time(*(record(f"v{n}", number, n * number) for number in range(1, 15) for n in range(10)))
 
@@ -55,3 +57,11 @@ def test_the_tasks_of_a_merge_replay_follow_its_rows(spark, monkeypatch):
     monkeypatch.setattr(merge_replay, "VERSIONS_PER_TASK", 15)
     replayed = merge_replay.replay_daily_merges(staging.typed_rows(frame(spark, schemas.RAW, HISTORY), topics=False))
     assert replayed.rdd.getNumPartitions() == 10
+
+
+def test_arrivals_are_marked_in_the_shuffle_that_gives_the_gains(spark, capsys):
+    keys = [(video, on) for video in ("a", None) for on in (day(1), day(2), None)]
+    snapshots = [dict(zip(schemas.SNAPSHOT_KEY, key)) for key in keys]
+    marked = models._with_arrivals(*(frame(spark, schemas.SNAPSHOT, rows) for rows in (snapshots, snapshots[1::2])))
+    assert shuffles(daily_metrics(marked), capsys) == 1
+    assert_same_rows(marked.select(*schemas.SNAPSHOT_KEY, "arrived"), [(*key, key in keys[1::2]) for key in keys])

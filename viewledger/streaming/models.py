@@ -7,13 +7,12 @@ batch that died halfway is simply run again. A batch writes only its own rows, a
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.models.marts import fact_rows
 from viewledger.models.metrics import daily_metrics, dated
-from viewledger.operators.joins import null_safe_key
 from viewledger.operators.merge import is_among, partitions_of
 from viewledger.operators.ranking import top_per_group
 from viewledger.operators.snapshots import timeline
@@ -34,6 +33,9 @@ LEADERBOARD = {
     "daily_views": "bigint",
 }
 
+# The videos of a batch of this size are broadcast, so that no other video's history is shuffled.
+_SMALL_BATCH_ROWS = 200_000
+
 
 def leaderboard_table(warehouse: Warehouse) -> Table:
     return warehouse.table("daily_leaderboard", LEADERBOARD, ["snapshot_date"])
@@ -70,17 +72,25 @@ def _correct_fact(warehouse: Warehouse, batch: Batch) -> list:
     """Recompute the batch's snapshots and the one after each; return the dates that were revised."""
     first = min(filter(None, batch.dates), default=date.min)
     condense_history(warehouse, first)
-    video = null_safe_key(["video_id"])
-    arrivals = batch.typed.groupBy(video.alias("video")).agg(F.collect_set(F.struct("snapshot_date")).alias("dates"))
-    history = history_from(warehouse, first).join(arrivals, video == F.col("video"))
-    arrived = history.withColumn("arrived", F.array_contains("dates", F.struct("snapshot_date")))
+    history = history_from(warehouse, first)
+    if batch.typed.count() <= _SMALL_BATCH_ROWS:
+        videos = F.broadcast(batch.typed.select(F.col("video_id").alias("video")))
+        history = history.join(videos, F.col("video_id").eqNullSafe(F.col("video")), "left_semi")
+    arrived = _with_arrivals(history, batch.typed)
     follows_arrival = F.lag("arrived", default=False).over(timeline("video_id", "snapshot_date"))
     affected = daily_metrics(arrived).withColumn("affected", F.col("arrived") | follows_arrival).where("affected")
-    corrected = materialize(stamped(fact_rows(affected)))
     if warehouse.fact.is_due():
         warehouse.fact.fold()
-    warehouse.fact.revise(corrected)
-    return partitions_of(corrected, "snapshot_date")
+    return partitions_of(warehouse.fact.revise(stamped(fact_rows(affected))), "snapshot_date")
+
+
+def _with_arrivals(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Mark the snapshots that `arrived`, in the same shuffle by video that their gains need."""
+    marks = arrivals.select(*SNAPSHOT_KEY, F.lit(True).alias("is_mark"))
+    rows = history.withColumn("is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    marks_after_snapshots = Window.partitionBy("video_id").orderBy(F.asc_nulls_last("snapshot_date"), "is_mark")
+    arrived = F.lead("is_mark", default=False).over(marks_after_snapshots)
+    return rows.withColumn("arrived", arrived).where(~F.col("is_mark")).drop("is_mark")
 
 
 def _chart(warehouse: Warehouse, dates: list) -> None:
