@@ -1,6 +1,7 @@
 """What keeps the shuffles, files and tasks of the jobs small."""
 
 from collections import defaultdict
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,3 +66,8 @@ def test_arrivals_are_marked_in_the_shuffle_that_gives_the_gains(spark, capsys):
     marked = models._with_arrivals(*(frame(spark, schemas.SNAPSHOT, rows) for rows in (snapshots, snapshots[1::2])))
     assert shuffles(daily_metrics(marked), capsys) == 1
     assert_same_rows(marked.select(*schemas.SNAPSHOT_KEY, "arrived"), [(*key, key in keys[1::2]) for key in keys])
+
+
+def test_a_parsed_batch_keeps_the_snapshots_of_a_video_together(spark, warehouse):
+    batch = stage.stage_batch(warehouse, frame(spark, schemas.RAW, HISTORY), "first")
+    assert [len(list(run)) for _, run in groupby(tuples(batch.typed, "video_id"))] == [14] * 10

@@ -19,7 +19,7 @@ from viewledger.functions.times import to_micros
 from viewledger.models import staging
 from viewledger.models.metrics import attributed, daily_metrics
 from viewledger.operators.merge import is_among, partitions_of
-from viewledger.operators.snapshots import precedence
+from viewledger.operators.snapshots import per_key, precedence
 from viewledger.storage import materialize, scratch_scope
 from viewledger.warehouse import Extent, Warehouse
 
@@ -132,9 +132,9 @@ def _parse(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
     """Parse once, and fold copies before anything is written: to a snapshot's winner, or to a reject's count."""
     readable = F.col("reason").isNull()
     classified = staging.classify_raw(raw).withColumn("raw_payload", F.when(~readable, F.col("raw_payload")))
-    keys = [*schemas.SNAPSHOT_KEY, F.when(~readable, F.struct(*schemas.RAW))]
+    keyed = classified.withColumn("reject", F.when(~readable, F.struct(*schemas.RAW)))
     winner = F.max(precedence(classified.columns, staging.LOAD_ORDER)).alias("row")
-    folded = classified.groupBy(F.xxhash64(*keys), *keys).agg(winner, F.count("*").alias("copies"))
+    folded = per_key(keyed, [*schemas.SNAPSHOT_KEY, "reject"], winner, F.count("*").alias("copies"))
     rows = materialize(folded.select("row.*", "copies"), warehouse.spark)
     rejects = rows.where(~readable).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return Batch(rows.where(readable).select(*schemas.STAGING), rejects.withColumn("batch", F.lit(name)))
