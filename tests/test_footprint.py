@@ -13,6 +13,7 @@ from viewledger.models import merge_replay, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.operators.snapshots import per_key
 from viewledger.plans import stage
+from viewledger.storage import materialize
 from viewledger.streaming import models
 
 HISTORY = on_time(*(record(f"v{n}", number, n * number) for number in range(1, 15) for n in range(10)))
@@ -71,3 +72,9 @@ def test_arrivals_are_marked_in_the_shuffle_that_gives_the_gains(spark, capsys):
 def test_a_parsed_batch_keeps_the_snapshots_of_a_video_together(spark, warehouse):
     batch = stage.stage_batch(warehouse, frame(spark, schemas.RAW, HISTORY), "first")
     assert [len(list(run)) for _, run in groupby(tuples(batch.typed, "video_id"))] == [14] * 10
+
+
+def test_tables_and_intermediate_results_are_compressed_with_zstandard(spark, warehouse):
+    rows = frame(spark, schemas.RAW, HISTORY)
+    files = warehouse.store("copy", rows).inputFiles() + materialize(rows).inputFiles()
+    assert {file.split(".")[-2] for file in files} == {"zstd"}
