@@ -15,6 +15,7 @@ from viewledger.operators.snapshots import per_key
 from viewledger.plans import stage
 from viewledger.storage import materialize
 from viewledger.streaming import models
+from viewledger.warehouse import Warehouse
 
 HISTORY = on_time(*(record(f"v{n}", number, n * number) for number in range(1, 15) for n in range(10)))
 
@@ -78,3 +79,11 @@ def test_tables_and_intermediate_results_are_compressed_with_zstandard(spark, wa
     rows = frame(spark, schemas.RAW, HISTORY)
     files = warehouse.store("copy", rows).inputFiles() + materialize(rows).inputFiles()
     assert {file.split(".")[-2] for file in files} == {"zstd"}
+
+
+def test_a_warehouse_lowers_large_task_sizes_and_keeps_small_ones(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    Warehouse(session)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(32 << 20)
