@@ -6,15 +6,15 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.frames import assert_same_rows, frame, tuples
+from tests.frames import assert_same_rows, frame, local_path, tuples
 from tests.samples import day, on_time, raw_row, record
 from viewledger import schemas
 from viewledger.models import merge_replay, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.operators.snapshots import per_key
 from viewledger.plans import stage
-from viewledger.storage import materialize
-from viewledger.streaming import models
+from viewledger.storage import materialize, shared_root
+from viewledger.streaming import models, runner
 from viewledger.warehouse import Warehouse
 
 HISTORY = on_time(*(record(f"v{n}", number, n * number) for number in range(1, 15) for n in range(10)))
@@ -87,3 +87,16 @@ def test_a_warehouse_lowers_large_task_sizes_and_keeps_small_ones(spark):
     Warehouse(session)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(32 << 20)
+
+
+def test_a_replay_writes_each_delivery_when_it_is_due(spark):
+    written = []
+
+    def start(rows: DataFrame):
+        files = local_path(shared_root(spark)).glob("replay-*/**/*.parquet")
+        written.append(tuples(spark.read.parquet(*map(str, files)), *schemas.RAW))
+        return rows.writeStream.format("noop").trigger(availableNow=True).start()
+
+    runner.replay([frame(spark, schemas.RAW, HISTORY)], start, deliveries=2)
+    assert 0 < len(written[0]) < len(HISTORY)
+    assert_same_rows(written[1], HISTORY)

@@ -48,16 +48,13 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], de
     root = Folder(spark, shared_root(spark))
     with root.temporary("replay") as name:
         folders = [Folder(spark, f"{root.path}/{name}/{index}") for index in range(len(tables))]
-        streams = side_by_side(spark, *(partial(_hold, *pair, deliveries) for pair in zip(tables, folders)))
+        streams = [Table(spark, folder.path, dict(table.dtypes)).stream() for table, folder in zip(tables, folders)]
         for delivery in range(deliveries):
-            for folder in folders:
-                if folder.exists(f"held/delivery={delivery}"):
-                    folder.move(f"held/delivery={delivery}", f"inbox/{delivery}")
+            side_by_side(spark, *(partial(_deliver, *pair, delivery, deliveries) for pair in zip(tables, folders)))
             start(*streams).awaitTermination()
 
 
-def _hold(table: DataFrame, folder: Folder, deliveries: int) -> DataFrame:
-    """Write a table's deliveries aside, and return the stream of the inbox that they will be moved to."""
-    delivery = delivery_of(*table.columns, deliveries=deliveries)
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/held")
-    return Table(table.sparkSession, f"{folder.path}/inbox", dict(table.dtypes)).stream()
+def _deliver(table: DataFrame, inbox: Folder, delivery: int, deliveries: int) -> None:
+    """Write one delivery into the inbox. Writing all at once would make each task sort what it reads."""
+    rows = table.where(delivery_of(*table.columns, deliveries=deliveries) == delivery)
+    Table(table.sparkSession, f"{inbox.path}/{delivery}", dict(table.dtypes)).replace(rows)
