@@ -12,7 +12,7 @@ from viewledger import schemas
 from viewledger.models import merge_replay, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.operators.snapshots import per_key
-from viewledger.plans import stage
+from viewledger.plans import retention, stage
 from viewledger.storage import materialize, shared_root
 from viewledger.streaming import models, runner
 from viewledger.warehouse import Warehouse
@@ -100,3 +100,10 @@ def test_a_replay_writes_each_delivery_when_it_is_due(spark):
     runner.replay([frame(spark, schemas.RAW, HISTORY)], start, deliveries=2)
     assert 0 < len(written[0]) < len(HISTORY)
     assert_same_rows(written[1], HISTORY)
+
+
+def test_archiving_keeps_the_payloads_of_a_video_together(spark, monkeypatch):
+    copies = []
+    monkeypatch.setattr(retention, "materialize", lambda rows: copies.append(materialize(rows)) or copies[-1])
+    retention.archive_raw(Warehouse(spark, history=frame(spark, schemas.RAW, HISTORY).coalesce(1)), day(10))
+    assert [len(list(run)) for _, run in groupby(tuples(copies[0], "video_id"))] == [14] * 10

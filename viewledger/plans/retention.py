@@ -41,7 +41,9 @@ def archive_raw(warehouse: Warehouse, horizon: date) -> Tiers:
     horizon, however old. An unreadable row goes by the date in its path. The raw table itself is left as it is: a
     new warehouse can adopt the kept tier as its history.
     """
-    rows = materialize(classify_raw(warehouse.raw(), topics=False).select(*schemas.REJECTS, *schemas.SNAPSHOT_KEY))
+    classified = classify_raw(warehouse.raw(), topics=False).select(*schemas.REJECTS, *schemas.SNAPSHOT_KEY)
+    # Side by side, a video's payloads compress well in this copy and in both shuffles.
+    rows = materialize(classified.sortWithinPartitions("video_id"))
     readable, day = F.col("reason").isNull(), F.col("snapshot_date")
     is_old_snapshot = (readable & (day < horizon)).eqNullSafe(True)
 
