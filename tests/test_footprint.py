@@ -13,6 +13,7 @@ from viewledger.models import merge_replay, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.operators.snapshots import per_key
 from viewledger.plans import retention, stage
+from viewledger.quality.loads import restatements
 from viewledger.storage import materialize, shared_root
 from viewledger.streaming import models, runner
 from viewledger.warehouse import Warehouse
@@ -107,3 +108,10 @@ def test_archiving_keeps_the_payloads_of_a_video_together(spark, monkeypatch):
     monkeypatch.setattr(retention, "materialize", lambda rows: copies.append(materialize(rows)) or copies[-1])
     retention.archive_raw(Warehouse(spark, history=frame(spark, schemas.RAW, HISTORY).coalesce(1)), day(10))
     assert [len(list(run)) for _, run in groupby(tuples(copies[0], "video_id"))] == [14] * 10
+
+
+def test_restatements_count_versions_and_loads_in_two_shuffles(spark, capsys):
+    raw = [raw_row(record("a", 1, views), loaded) for views, loaded in ((5, 1), (5, 1), (6, 1), (6, 2), (5, 3))]
+    found = restatements(staging.typed_rows(frame(spark, schemas.RAW, raw), topics=False))
+    assert shuffles(found, capsys) == 2
+    assert tuples(found, "raw_rows", "versions", "loads", "kept_views") == [(5, 2, 3, 5)]

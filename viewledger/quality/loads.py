@@ -55,13 +55,16 @@ def schema_drift(raw: DataFrame) -> DataFrame:
 
 def restatements(typed: DataFrame) -> DataFrame:
     """The snapshots whose copies disagree on a counter, with the copy that staging keeps."""
+    # A second distinct count would send every row three times through one more shuffle.
+    load = F.dense_rank().over(Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.asc_nulls_last("ingested_at")))
     return (
         _versions(typed, "ingested_at")
+        .withColumn("load", F.when(F.col("ingested_at").isNotNull(), load).otherwise(0).cast("bigint"))
         .groupBy(*SNAPSHOT_KEY)
         .agg(
             F.sum("copies").alias("raw_rows"),
             F.count_distinct(*COUNTERS).alias("versions"),
-            F.count_distinct("ingested_at").alias("loads"),
+            F.max("load").alias("loads"),
             F.min("view_count").alias("min_views"),
             F.max("view_count").alias("max_views"),
             F.max("best")["view_count"].alias("kept_views"),
