@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import mean
@@ -122,3 +123,20 @@ def test_a_seed_is_answered_once_per_core_however_many_files_there_are(spark, en
     session.conf.set("spark.sql.files.minPartitionNum", "20")
     pack_documents(documents(session, ["one copy"] * 100).repartition(20), encoder)
     assert answers == [100 * spark.sparkContext.defaultParallelism]
+
+
+def test_a_search_holds_the_entries_of_one_index_once(monkeypatch):
+    entries, count, width = 1_000_000, 30_000, 100
+    monkeypatch.setattr(packing, "_INDEX_ENTRIES", entries)
+    terms, offsets = np.arange(count * width, dtype=np.int32) % 5_000, np.arange(count + 1) * width
+    columns = {"terms": pack(terms, offsets), "weights": pack(np.ones(len(terms), np.uint16), offsets)}
+    batches = pa.table({"doc_id": np.arange(count), **columns}).to_batches(500)
+    indexes = packing._indexes(batches, np.arange(count), np.ones(count, bool))
+    tracemalloc.start()
+    try:
+        (hits,) = packing._best_hits(indexes, Ragged(np.array([0]), np.array([0, 1])), 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (~hits & 0xFFFFFFFF).tolist() == [0, 50, 100]
+    assert peak < 18 * entries

@@ -76,28 +76,33 @@ class _Index:
 
     def __init__(self, docs: np.ndarray, entries: np.ndarray):
         entries.sort()
+        halves = entries.view("<u4")
+        postings = Ragged(halves[::2], run_offsets(halves[1::2]))
         self._complements = _LOW_HALF - docs
-        # The last term has no postings, and stands for all that are greater.
-        self._sizes = np.append(np.bincount(entries >> 32), 0)
-        self._postings = Ragged(entries.astype(np.uint32), offsets_of(self._sizes))
+        self._terms = halves[1::2][postings.offsets[:-1]]
+        # The last term has no postings, and stands for all that the documents lack.
+        self._sizes = np.append(postings.lengths, 0)
         self._is_frequent = self._sizes > max(_DENSE_SHARE * len(docs), _LEAST_DENSE)
+        rare = postings.values[np.repeat(~self._is_frequent, self._sizes)]
         self._sizes[self._is_frequent] = 0
+        self._postings = pack(rare, offsets_of(self._sizes))
         self._dense = {term: np.zeros(len(docs), np.uint16) for term in np.flatnonzero(self._is_frequent).tolist()}
         for term, weights in self._dense.items():
-            weights[self._postings[term] >> 16] = self._postings[term] & _LOW_QUARTER
+            weights[postings[term] >> 16] = postings[term] & _LOW_QUARTER
 
     def hits(self, queries: Ragged, least_scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The numbers of queries, each with all its hits of at least its score."""
-        terms, lengths = np.minimum(queries.values, len(self._sizes) - 1), queries.lengths
+        places = np.full(self._terms.max(initial=0) + 2, len(self._terms), np.int32)
+        places[self._terms] = np.arange(len(self._terms))
+        terms, lengths = places.take(queries.values, mode="clip"), queries.lengths
         frequent = Ragged(terms, queries.offsets).where(self._is_frequent[terms])
         counts = queries.sums(self._sizes[terms])
 
         def with_postings(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, Ragged]]:
             for start, end in pairwise(run_offsets(np.cumsum(counts[chosen]) // _POSTINGS_PER_STEP)):
                 numbers = chosen[start:end]
-                own = terms[ranges(queries.offsets[numbers], lengths[numbers])]
-                postings = self._postings.values[ranges(self._postings.offsets[own], self._sizes[own])]
-                yield numbers, Ragged(postings, offsets_of(counts[numbers]))
+                own = self._postings.take(terms[ranges(queries.offsets[numbers], lengths[numbers])])
+                yield numbers, Ragged(unpack(own, "<u4").values, offsets_of(counts[numbers]))
 
         is_broad = (frequent.lengths > 0) | (counts > _FEW_POSTINGS)
         for numbers, postings in with_postings(np.flatnonzero(~is_broad & (counts > 0))):
@@ -349,6 +354,8 @@ def _search(
     asked = context.broadcast((unused, seeds, queries))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker still holds the buffers that Arrow freed in its earlier tasks.
+        pa.default_memory_pool().release_unused()
         unused, seeds, queries = asked.value
         best = _best_hits(_indexes(batches, ids.value, unused), queries, depth)
         return _hit_rows(dict(zip(seeds.tolist(), best)))
@@ -362,21 +369,29 @@ def _search(
 
 
 def _indexes(batches: Iterator[pa.RecordBatch], ids: np.ndarray, unused: np.ndarray) -> Iterator[_Index]:
-    """Indexes of bounded size that together hold all unused documents of the batches."""
-    parts, documents, entries = [], 0, 0
+    """Indexes of bounded size that together hold all unused documents of the batches.
+
+    The entries grow in one buffer and are sorted there, so that they are never held twice.
+    """
+    held, entries = [], bytearray()
+
+    def drained() -> _Index:
+        index = _Index(np.array(held), np.frombuffer(entries, "<i8"))
+        held.clear()
+        entries.clear()
+        return index
+
     for rows in (batch.slice(at, _ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP)):
         docs = np.searchsorted(ids, rows["doc_id"].to_numpy())
         if len(kept := rows.filter(unused[docs])):
             terms, weights = unpack(kept["terms"], np.int32), unpack(kept["weights"], np.uint16)
-            places = np.repeat(np.arange(documents, documents + len(kept)) << 16, terms.lengths)
-            parts.append((docs[unused[docs]], terms.values.astype(np.int64) << 32 | places | weights.values))
-            documents += len(kept)
-            entries += len(terms.values)
-        if entries >= _INDEX_ENTRIES or documents + _ROWS_PER_STEP > _LOW_QUARTER:
-            index, parts, documents, entries = _Index(*map(np.concatenate, zip(*parts))), [], 0, 0
-            yield index
-    if parts:
-        yield _Index(*map(np.concatenate, zip(*parts)))
+            places = np.repeat(np.arange(len(held), len(held) + len(kept), dtype=np.uint16), terms.lengths)
+            entries += np.rec.fromarrays([weights.values, places, terms.values], "<u2,<u2,<i4").data
+            held += docs[unused[docs]].tolist()
+        if len(entries) >= 8 * _INDEX_ENTRIES or len(held) + _ROWS_PER_STEP > _LOW_QUARTER:
+            yield drained()
+    if held:
+        yield drained()
 
 
 def _best_hits(indexes: Iterator[_Index], queries: Ragged, depth: int) -> list[np.ndarray]:
@@ -388,6 +403,8 @@ def _best_hits(indexes: Iterator[_Index], queries: Ragged, depth: int) -> list[n
             if 2 * len(found[number]) >= 3 * depth:
                 found[number] = _best(found[number], depth)
                 least_scores[number] = found[number][-1] >> 32
+        # Otherwise this index would stay in memory while the next is built.
+        del index
     return [_best(hits, depth) for hits in found]
 
 
