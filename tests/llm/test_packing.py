@@ -140,3 +140,29 @@ def test_a_search_holds_the_entries_of_one_index_once(monkeypatch):
         tracemalloc.stop()
     assert (~hits & 0xFFFFFFFF).tolist() == [0, 50, 100]
     assert peak < 18 * entries
+
+
+def test_the_pieces_are_cut_from_stored_ids_without_reading_the_texts_again(spark, encoder):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [prose(n, 20) for n in range(30)])
+    pieces = pack_documents(docs.mapInArrow(counted, docs.schema), encoder)
+    reads.value = 0
+    assert {piece.doc_id for piece in pieces.collect()} == set(range(30))
+    assert reads.value == 0
+
+
+def test_setting_the_unused_profiles_apart_changes_no_piece(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "_LEAST_HITS", 80 * packing._FIRST_DEPTH)
+    docs = documents(spark, [f"pair{n // 2} own{n}" for n in range(100)])
+    expected = sorted(pack_documents(docs, encoder, 64).collect())
+    set_apart, left = packing._unused_profiles, []
+    monkeypatch.setattr(packing, "_LEAST_SET_APART", 0)
+    monkeypatch.setattr(packing, "_unused_profiles", lambda *given: left.append(set_apart(*given)) or left[-1])
+    assert sorted(pack_documents(docs, encoder, 64).collect()) == expected
+    assert len(left) == 1

@@ -3,25 +3,30 @@
 A seed document opens a sequence and its best unused BM25 neighbours in the whole corpus fill it, after Staniszewski
 et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). Seeds search in batches: every
 part of the corpus answers every query, so the work grows with seeds times documents. The application keeps a few
-numbers per document and hands out the merged hits. Only then are the texts dealt to shards, in the order found.
+numbers per document and hands out the merged hits. Each text is encoded once, and its ids are dealt to shards at the
+end, in the order found.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, pairwise
+from functools import cached_property, reduce
+from itertools import batched, compress
+from operator import iadd
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.arrays import Ragged, find, offsets_of, pack, ranges, run_offsets, unpack
+from viewledger.llm.arrays import Ragged, deal, find, offsets_of, pack, ranges, run_offsets, sum_by_key, unpack
 from viewledger.llm.corpus import MEGABYTE, ids_and_texts, one_per_id, prepare, spread, store
 from viewledger.llm.text import ALPHANUMERIC, Texts, hashed_words, slices
 from viewledger.llm.tokens import Encoder
+from viewledger.storage import materialize, scratch_scope
 
 SEQUENCE_TOKENS = 4096
 
@@ -38,9 +43,10 @@ _INDEX_ENTRIES = 6_000_000
 _ROWS_PER_STEP = 8192
 _DENSE_SHARE = 1 / 24
 _LEAST_DENSE = 256
-# Up to this many postings, sorting them is quicker than keeping a score for every document.
+# Up to this many postings, following them is quicker than looking at the score of every document.
 _FEW_POSTINGS = 1500
 _POSTINGS_PER_STEP = 1 << 16
+_SCORES_PER_STEP = 1 << 19
 # A hit is one number: its score above the complement of the document's number. The greatest hit is the best.
 _LOW_HALF = 0xFFFFFFFF
 # Each search reads all profiles, so a larger corpus takes more seeds at a time.
@@ -48,8 +54,15 @@ _HITS_PER_DOCUMENT = 12
 _LEAST_HITS, _MOST_HITS = 1 << 20, 1 << 23
 _FIRST_DEPTH = 96
 _SHARD_OVERRUN = 1.25
+_SHARDS_PER_TASK = 8
 _ROWS_PER_BATCH = 512
-_PROFILES = "doc_id long, tokens int, bytes int, terms binary, weights binary"
+_TERM_SHARDS = 256
+_ANSWERS_PER_MERGE = 8
+# Once no more than this share of the stored profiles is unused, those are stored on their own, unless all are few.
+_LEFT_SHARE, _LEAST_SET_APART = 1 / 4, 50_000
+# A row is either a document or, without an id, some terms with the number of a batch's documents that have each.
+_ENCODED = "doc_id long, tokens int, bytes int, words long, ids binary, shard long, terms binary, documents binary"
+_PROFILES = "doc_id long, terms binary, weights binary"
 _HITS = "seed long, hits binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -89,52 +102,71 @@ class _Index:
         self._dense = {term: np.zeros(len(docs), np.uint16) for term in np.flatnonzero(self._is_frequent).tolist()}
         for term, weights in self._dense.items():
             weights[postings[term] >> 16] = postings[term] & _LOW_QUARTER
+        self._greatest = {term: int(weights.max()) for term, weights in self._dense.items()}
 
-    def hits(self, queries: Ragged, least_scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The numbers of queries, each with all its hits of at least its score."""
+    def hits(self, queries: Ragged, least_scores: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The numbers of queries, each with hits of at least its score, among which are the best `depth` such hits."""
         places = np.full(self._terms.max(initial=0) + 2, len(self._terms), np.int32)
         places[self._terms] = np.arange(len(self._terms))
-        terms, lengths = places.take(queries.values, mode="clip"), queries.lengths
-        frequent = Ragged(terms, queries.offsets).where(self._is_frequent[terms])
-        counts = queries.sums(self._sizes[terms])
+        terms = Ragged(places.take(queries.values, mode="clip"), queries.offsets)
+        frequent, rare = terms.where(self._is_frequent[terms.values]), terms.where((self._sizes > 0)[terms.values])
+        counts, lengths = rare.sums(self._sizes[rare.values]), rare.lengths
 
-        def with_postings(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, Ragged]]:
-            for start, end in pairwise(run_offsets(np.cumsum(counts[chosen]) // _POSTINGS_PER_STEP)):
-                numbers = chosen[start:end]
-                own = self._postings.take(terms[ranges(queries.offsets[numbers], lengths[numbers])])
-                yield numbers, Ragged(unpack(own, "<u4").values, offsets_of(counts[numbers]))
+        def postings_of(numbers: np.ndarray) -> Ragged:
+            own = self._postings.take(rare.values[ranges(rare.offsets[numbers], lengths[numbers])])
+            return Ragged(np.frombuffer(own.buffers()[2], "<u4", counts[numbers].sum()), offsets_of(counts[numbers]))
 
         is_broad = (frequent.lengths > 0) | (counts > _FEW_POSTINGS)
-        for numbers, postings in with_postings(np.flatnonzero(~is_broad & (counts > 0))):
-            yield from self._narrow_hits(numbers, postings, least_scores)
-        for numbers, postings in with_postings(np.flatnonzero(is_broad)):
-            for number, own in zip(numbers.tolist(), postings):
-                yield number, self._broad_hits(frequent[number], own, int(least_scores[number]))
-
-    def _narrow_hits(
-        self, numbers: np.ndarray, postings: Ragged, least_scores: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Score many queries at once, at a cost that follows their postings rather than the documents."""
-        entries = np.repeat(numbers << 32, postings.lengths) | postings.values
-        entries.sort()
-        ends = run_offsets(entries >> 16)[1:] - 1
-        pairs, scores = entries[ends], np.diff(np.cumsum(entries & _LOW_QUARTER)[ends], prepend=0)
-        found = np.flatnonzero(scores >= least_scores[pairs >> 32])
-        pairs = pairs[found]
-        offsets = run_offsets(pairs >> 32)
-        hits = self._as_hits(pairs >> 16 & _LOW_QUARTER, scores[found])
-        return zip((pairs[offsets[:-1]] >> 32).tolist(), Ragged(hits, offsets))
-
-    def _broad_hits(self, frequent: np.ndarray, postings: np.ndarray, least_score: int) -> np.ndarray:
-        scores = np.zeros(len(self._complements), np.uint32)
-        for term in frequent.tolist():
-            scores += self._dense[term]
+        narrow, broad = np.flatnonzero(~is_broad & (counts > 0)), np.flatnonzero(is_broad)
+        table, step = np.zeros(_SCORES_PER_STEP, np.uint32), _SCORES_PER_STEP // len(self._complements)
+        for numbers in (narrow[at : at + step] for at in range(0, len(narrow), step)):
+            hits = self._narrow_hits(postings_of(numbers), least_scores[numbers], table)
+            yield from compress(zip(numbers.tolist(), hits), hits.lengths.tolist())
+        for numbers in Ragged(broad, run_offsets(np.cumsum(counts[broad]) // _POSTINGS_PER_STEP)):
+            for number, own in zip(numbers.tolist(), postings_of(numbers)):
+                yield number, self._broad_hits(frequent[number], own, int(least_scores[number]), depth)
+
+    def _narrow_hits(self, postings: Ragged, least_scores: np.ndarray, table: np.ndarray) -> Ragged:
+        """Score many queries at once, at a cost that follows their postings rather than the documents.
+
+        `table` has a cell for each query and document, and is all zeros before and after.
+        """
+        lengths, places = postings.lengths, postings.values >> 16
+        cells = np.repeat(np.arange(len(postings)) * len(self._complements), lengths) + places
+        np.add.at(table, cells, postings.values & _LOW_QUARTER)
+        scores = table.take(cells)
+        (found,) = (scores >= np.repeat(least_scores.astype(np.uint32), lengths)).nonzero()
+        # Of the postings that share a cell, the one that is written there last stands for all.
+        chosen, marks = cells.take(found), found.astype(np.uint32)
+        table[chosen] = marks
+        found = found[table.take(chosen) == marks]
+        table[cells] = 0
+        return Ragged(self._as_hits(places.take(found), scores.take(found)), found.searchsorted(postings.offsets))
+
+    def _broad_hits(self, frequent: np.ndarray, postings: np.ndarray, least_score: int, depth: int) -> np.ndarray:
+        scores = self._dense_scores(frequent.tolist())
         np.add.at(scores, postings >> 16, postings & _LOW_QUARTER)
+        if least_score == 1 and (rows := len(scores) // (4 * depth)):
+            # Each column's greatest score is another document's, so `depth` documents reach this bound.
+            greatest = scores[: rows * 4 * depth].reshape(rows, -1).max(axis=0)
+            greatest.partition(-depth)
+            least_score = max(int(greatest[-depth]), 1)
         (found,) = (scores >= least_score).nonzero()
         return self._as_hits(found, scores[found])
 
+    def _dense_scores(self, terms: list[int]) -> np.ndarray:
+        """Add up rows of weights, in 16 bits for as long as they cannot overflow, which is several times quicker."""
+        subtotals, full, bound = np.zeros(len(self._complements), np.uint16), [], 0
+        for term in terms:
+            if bound + self._greatest[term] > _LOW_QUARTER:
+                full.append(subtotals)
+                subtotals, bound = np.zeros_like(subtotals), 0
+            subtotals += self._dense[term]
+            bound += self._greatest[term]
+        return reduce(iadd, full, subtotals.astype(np.uint32))
+
     def _as_hits(self, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        return np.minimum(scores, _LOW_HALF >> 1, dtype=np.int64) << 32 | self._complements[places]
+        return np.minimum(scores, _LOW_HALF >> 1, dtype=np.int64) << 32 | self._complements.take(places)
 
 
 class _Layout:
@@ -223,23 +255,30 @@ def pack_documents(
     """
     spark = prepare(docs.sparkSession)
     texts = one_per_id(ids_and_texts(docs))
-    shared = spark.sparkContext.broadcast((encoder, _corpus_statistics(texts)))
-    profiles = store(texts.mapInArrow(lambda batches: _profiles(batches, *shared.value), _PROFILES))
-    sizes = profiles.select("doc_id", "tokens", "bytes").toArrow().sort_by("doc_id")
+    shared = spark.sparkContext.broadcast(encoder)
+    rows = materialize(texts.mapInArrow(lambda batches: _encoded(batches, shared.value), _ENCODED), level=1)
+    encoded = rows.where(F.col("doc_id").isNotNull())
+    sizes = encoded.select("doc_id", "tokens", "bytes").toArrow().sort_by("doc_id")
     ids = spark.sparkContext.broadcast(sizes["doc_id"].to_numpy())
     layout = _Layout(sizes["tokens"].to_numpy(), sizes["bytes"].to_numpy(), sequence_tokens, shard_bytes)
-    _lay_out(layout, profiles, ids, query_terms)
+    with scratch_scope(spark):
+        statistics = spark.sparkContext.broadcast(_corpus_statistics(rows))
+        profiles = store(texts.mapInArrow(lambda batches: _profiles(batches, statistics.value), _PROFILES))
+        statistics.destroy()
+        _lay_out(layout, profiles, ids, query_terms)
     places = spark.sparkContext.broadcast(layout.places)
 
     def place_of(doc_ids: pa.Array) -> pa.Array:
         return pa.array(places.value[np.searchsorted(ids.value, doc_ids.to_numpy())])
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _pack_shard(pa.Table.from_batches(batches).sort_by("place"), shared.value[0], sequence_tokens)
+        yield from _pack_shard(pa.Table.from_batches(batches).sort_by("place"), sequence_tokens)
 
-    placed = texts.withColumn("place", F.arrow_udf(place_of, "long")("doc_id"))
     shards = int(layout.places.max(initial=0) >> 32) + 1
-    dealt = spread(placed.withColumn("shard", F.shiftright("place", 32)), "shard", shards)
+    tasks = max(shards // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    place = F.arrow_udf(place_of, "long")("doc_id").alias("place")
+    placed = encoded.coalesce(tasks).select("doc_id", "tokens", "ids", place)
+    dealt = spread(placed.withColumn("shard", F.shiftright("place", 32)), "shard", tasks)
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
@@ -257,63 +296,101 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SE
     return sequences.select("sequence_id", *places, "n_tokens", padded.alias("ids"))
 
 
-def _words(texts: Texts) -> Ragged:
+def _tally(texts: Texts) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """The hashes of the texts' distinct words, the places among them of each text's own, and how often it has each."""
     words = hashed_words(texts, ALPHANUMERIC)
-    return Ragged(words.values.view(np.int64), words.offsets)
+    places, vocabulary = pd.factorize(words.values.view(np.int64), size_hint=len(words.values) // 8)
+    # All occurrences of a word in a text are counted at the one whose position is written last, which spares a sort.
+    written, positions = np.empty(len(vocabulary), np.intp), np.arange(len(places))
+    for own, at in zip(Ragged(places, words.offsets), Ragged(positions, words.offsets)):
+        written[own] = at
+        at[:] = written[own]
+    counts = np.bincount(positions)
+    counted = np.flatnonzero(counts > 0)
+    return vocabulary, Ragged(places[counted], np.searchsorted(counted, words.offsets)), counts[counted]
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """Each document's sizes and ids, and after each batch the counts of its terms."""
+    for batch in filter(len, batches):
+        texts = batch["text"]
+        ids = encoder.encode(texts)
+        vocabulary, own, counts = _tally(texts)
+        docs = {
+            "doc_id": batch["doc_id"],
+            "tokens": ids.lengths.astype(np.int32),
+            "bytes": pc.binary_length(texts).cast(pa.int32()),
+            "words": own.sums(counts),
+            "ids": pack(ids.values, ids.offsets),
+        }
+        documents = np.bincount(own.values).astype(np.uint32)
+        terms = deal(vocabulary.view(np.uint64), _TERM_SHARDS, terms=vocabulary, documents=documents)
+        yield from pa.concat_tables([pa.table(docs), pa.table(terms)], promote_options="default").to_batches()
 
 
-def _corpus_statistics(texts: DataFrame) -> _Statistics:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = _words(batch["text"])
-            terms, documents = np.unique(words.distinct().values, return_counts=True)
-            yield pa.record_batch({"term": terms, "documents": documents, "words": np.zeros_like(terms)})
-            # The row without a term holds the totals.
-            totals = {"documents": [len(batch)], "words": [len(words.values)]}
-            yield pa.record_batch({"term": pa.nulls(1, pa.int64()), **totals})
-
-    counts = texts.select("text").mapInArrow(count, "term long, documents long, words long").groupBy("term")
-    counts = counts.agg(*(F.sum(name).alias(name) for name in ("documents", "words")))
-    table = store(counts.where(F.col("term").isNull() | (F.col("documents") > 1))).toArrow()
-    shared, totals = table.drop_null().sort_by("term"), table.filter(table["term"].is_null())
-    documents, words = (sum(totals[name].to_pylist()) for name in ("documents", "words"))
-    mean_words = max(words, 1) / max(documents, 1)
-    frequencies = shared["documents"].to_numpy().astype(np.float32)
-    return _Statistics(shared["term"].to_numpy(), frequencies, documents, mean_words)
+def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total the counts of terms, and keep those that several documents have."""
+    parts = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for batch in batches:
+        parts.append((unpack(batch["terms"], np.int64).values, unpack(batch["documents"], np.uint32).values))
+        if sum(len(terms) for terms, _ in parts) > 4 * len(parts[0][0]):
+            parts = [sum_by_key(*map(np.concatenate, zip(*parts)))]
+    terms, documents = sum_by_key(*map(np.concatenate, zip(*parts)))
+    yield pa.record_batch({"term": terms, "documents": documents.astype(np.float32)}).filter(documents > 1)
+
+
+def _corpus_statistics(encoded: DataFrame) -> _Statistics:
+    counts = encoded.where(F.col("shard").isNotNull()).select("shard", "terms", "documents").repartition("shard")
+    shared = store(counts.mapInArrow(_shared_terms, "term long, documents float")).toArrow().sort_by("term")
+    documents, words = encoded.agg(F.count("doc_id"), F.sum("words")).first()
+    mean_words = (words or 1) / max(documents, 1)
+    return _Statistics(shared["term"].to_numpy(), shared["documents"].to_numpy(), documents, mean_words)
 
 
 def _weighted_terms(texts: Texts, statistics: _Statistics) -> tuple[Ragged, np.ndarray]:
     """The numbers of the distinct terms that each text shares with any other, and their BM25 weights."""
-    words = _words(texts)
-    own, counts = words.tally()
-    distinct, places = np.unique(own.values, return_inverse=True)
-    numbers = find(statistics.terms, distinct).astype(np.int32)[places]
+    vocabulary, own, counts = _tally(texts)
+    order, known = np.argsort(vocabulary), np.empty(len(vocabulary), np.int32)
+    known[order] = find(statistics.terms, vocabulary[order])
+    numbers, words = known[own.values], own.sums(counts)
     terms, counts = Ragged(numbers, own.offsets).where(numbers >= 0), counts[numbers >= 0]
-    damping = np.repeat(_K1 * (1 - _B + _B * words.lengths / statistics.mean_words), terms.lengths)
+    damping = np.repeat(_K1 * (1 - _B + _B * words / statistics.mean_words), terms.lengths)
     weights = statistics.idf[terms.values] * counts * (_K1 + 1) / (counts + damping)
     return terms, np.ceil(weights * _WEIGHT_UNITS).astype(np.uint16)
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], encoder: Encoder, statistics: _Statistics) -> Iterator[pa.RecordBatch]:
-    """Each document's sizes, and the terms that it shares with any other, with their weights."""
+def _profiles(batches: Iterator[pa.RecordBatch], statistics: _Statistics) -> Iterator[pa.RecordBatch]:
+    """The terms that each document shares with any other, with their weights."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], MEGABYTE)):
         terms, weights = _weighted_terms(part["text"], statistics)
-        yield pa.record_batch(
-            {
-                "doc_id": part["doc_id"],
-                "tokens": pa.array([len(ids) for ids in encoder.encode(part["text"])], pa.int32()),
-                "bytes": pc.binary_length(part["text"]).cast(pa.int32()),
-                "terms": pack(terms.values, terms.offsets),
-                "weights": pack(weights, terms.offsets),
-            }
-        )
+        profile = {"terms": pack(terms.values, terms.offsets), "weights": pack(weights, terms.offsets)}
+        yield pa.record_batch({"doc_id": part["doc_id"], **profile})
+
+
+def _per_core(rows: DataFrame) -> DataFrame:
+    """One task for each core. Starting a Python task costs as much as a light step spends on its rows."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _unused_profiles(profiles: DataFrame, ids: Broadcast, unused: np.ndarray) -> DataFrame:
+    wanted = profiles.sparkSession.sparkContext.broadcast(unused)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(wanted.value[np.searchsorted(ids.value, batch["doc_id"].to_numpy())])
+
+    left = store(_per_core(profiles).mapInArrow(kept, _PROFILES))
+    wanted.destroy()
+    return left
 
 
 def _lay_out(layout: _Layout, profiles: DataFrame, ids: Broadcast, query_terms: int) -> None:
     """Search for the first unused documents until none is left. Where seeds vie for hits, fewer search deeper."""
     hits_per_search = min(max(_HITS_PER_DOCUMENT * len(layout.unused), _LEAST_HITS), _MOST_HITS)
-    least_depth = _FIRST_DEPTH
+    least_depth, stored = _FIRST_DEPTH, len(layout.unused)
     while len(seeds := np.flatnonzero(layout.unused)[: max(hits_per_search // least_depth, 1)]):
+        if (left := np.count_nonzero(layout.unused)) <= _LEFT_SHARE * stored and stored > _LEAST_SET_APART:
+            profiles, stored = _unused_profiles(profiles, ids, layout.unused), left
         depth = max(least_depth, hits_per_search // len(seeds))
         queries, is_shortened = _queries(profiles, ids.value[seeds], layout.needs_all_terms[seeds], query_terms)
         hits = _search(profiles, ids, layout.unused, seeds, queries, depth)
@@ -330,15 +407,17 @@ def _queries(
         for batch in batches:
             terms = unpack(batch["terms"], np.int32)
             asked = Ragged(np.ones(len(terms.values), bool), terms.offsets)
-            for own, weights, needs_all in zip(asked, unpack(batch["weights"], np.uint16), batch["all"].to_pylist()):
-                own[np.argsort(~weights, kind="stable")[query_terms:]] = needs_all
+            ranks = (~unpack(batch["weights"], np.uint16).values).astype(np.int64) << 32 | terms.values
+            for own, rank, needs_all in zip(asked, Ragged(ranks, terms.offsets), batch["all"].to_pylist()):
+                if len(rank) > query_terms and not needs_all:
+                    own[rank.argpartition(query_terms)[query_terms:]] = False
             kept = terms.where(asked.values)
             query = {"terms": pack(kept.values, kept.offsets), "shortened": kept.lengths < terms.lengths}
             yield pa.record_batch({"doc_id": batch["doc_id"], **query})
 
     wanted = profiles.sparkSession.createDataFrame(pa.table({"doc_id": doc_ids, "all": needs_all_terms}))
     nearby = profiles.where(F.col("doc_id").between(int(doc_ids[0]), int(doc_ids[-1])))
-    seeds = nearby.join(F.broadcast(wanted), "doc_id")
+    seeds = _per_core(nearby.join(F.broadcast(wanted), "doc_id"))
     rows = seeds.mapInArrow(heaviest, "doc_id long, terms binary, shortened boolean").toArrow().sort_by("doc_id")
     return unpack(rows["terms"], np.int32), rows["shortened"].to_numpy()
 
@@ -350,8 +429,7 @@ def _search(
 
     Every task answers every seed, so there is one for each core, which goes through its documents an index at a time.
     """
-    context = profiles.sparkSession.sparkContext
-    asked = context.broadcast((unused, seeds, queries))
+    asked = profiles.sparkSession.sparkContext.broadcast((unused, seeds, queries))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A reused worker still holds the buffers that Arrow freed in its earlier tasks.
@@ -360,9 +438,8 @@ def _search(
         best = _best_hits(_indexes(batches, ids.value, unused), queries, depth)
         return _hit_rows(dict(zip(seeds.tolist(), best)))
 
-    shares = profiles.select("doc_id", "terms", "weights").coalesce(context.defaultParallelism)
-    answers = shares.mapInArrow(answer, _HITS).repartition("seed")
-    hits = answers.mapInArrow(lambda batches: _hit_rows(_merged(batches, depth)), _HITS)
+    answers = _per_core(profiles).mapInArrow(answer, _HITS).repartition("seed")
+    hits = _per_core(answers).mapInArrow(lambda batches: _hit_rows(_merged(batches, depth)), _HITS)
     merged = _merged(store(hits).toArrow().to_batches(), depth)
     asked.destroy()
     return merged
@@ -398,26 +475,33 @@ def _best_hits(indexes: Iterator[_Index], queries: Ragged, depth: int) -> list[n
     """The best `depth` hits of each query in all the indexes."""
     found, least_scores = [np.empty(0, np.int64)] * len(queries), np.ones(len(queries), np.int64)
     for index in indexes:
-        for number, hits in index.hits(queries, least_scores):
-            found[number] = np.concatenate([found[number], hits])
-            if 2 * len(found[number]) >= 3 * depth:
-                found[number] = _best(found[number], depth)
-                least_scores[number] = found[number][-1] >> 32
+        for number, hits in index.hits(queries, least_scores, depth):
+            found[number] = hits = np.concatenate([found[number], hits])
+            if 2 * len(hits) >= 3 * depth:
+                hits.partition(-depth)
+                found[number], least_scores[number] = hits[-depth:].copy(), hits[-depth] >> 32
         # Otherwise this index would stay in memory while the next is built.
         del index
     return [_best(hits, depth) for hits in found]
 
 
 def _best(hits: np.ndarray, depth: int) -> np.ndarray:
-    return np.sort(np.partition(hits, -depth)[-depth:] if len(hits) > depth else hits)[::-1]
+    """The greatest `depth` hits in descending order. The given array is reordered."""
+    if len(hits) > 2 * depth:
+        hits.partition(-depth)
+        hits = hits[-depth:].copy()
+    hits.sort()
+    return hits[: -depth - 1 : -1]
 
 
 def _merged(batches: Iterator[pa.RecordBatch], depth: int) -> dict[int, np.ndarray]:
-    best = {}
+    answers = defaultdict(list)
     for batch in batches:
         for seed, hits in zip(batch["seed"].to_pylist(), unpack(batch["hits"], np.int64)):
-            best[seed] = _best(np.concatenate([best[seed], hits]), depth) if seed in best else hits
-    return best
+            answers[seed].append(hits)
+            if len(answers[seed]) == _ANSWERS_PER_MERGE:
+                answers[seed] = [_best(np.concatenate(answers[seed]), depth)]
+    return {seed: _best(np.concatenate(own), depth) if len(own) > 1 else own[0] for seed, own in answers.items()}
 
 
 def _hit_rows(best: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -425,10 +509,10 @@ def _hit_rows(best: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"seed": list(seeds), "hits": [best[seed].tobytes() for seed in seeds]})
 
 
-def _pack_shard(shard: pa.Table, encoder: Encoder, sequence_tokens: int) -> Iterator[pa.RecordBatch]:
-    texts = shard["text"]
-    tokens = [ids for rows in slices(texts, 2 * MEGABYTE) for ids in encoder.encode(texts[rows])]
-    sizes = np.array([len(ids) for ids in tokens])
+def _pack_shard(shard: pa.Table, sequence_tokens: int) -> Iterator[pa.RecordBatch]:
+    sizes = shard["tokens"].to_numpy().astype(np.int64)
+    content = unpack(shard["ids"], np.uint8).values
+    tokens = content.view(f"<u{len(content) // sizes.sum()}")
 
     doc_starts = offsets_of(sizes)
     cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], sequence_tokens))
@@ -441,7 +525,7 @@ def _pack_shard(shard: pa.Table, encoder: Encoder, sequence_tokens: int) -> Iter
             "doc_tokens": sizes[place],
             "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // sequence_tokens,
             "offset": cuts[:-1] % sequence_tokens,
-            "ids": pack(np.concatenate(tokens, dtype="<u4"), cuts),
+            "ids": pack(tokens.astype("<u4"), cuts),
         }
     )
     for rows in batched(range(len(pieces)), _ROWS_PER_BATCH):
