@@ -3,16 +3,18 @@
 from collections import defaultdict
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.frames import assert_same_rows, frame, local_path, tuples
 from tests.samples import day, on_time, raw_row, record
 from viewledger import schemas
 from viewledger.models import merge_replay, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.operators.snapshots import per_key
-from viewledger.plans import retention, stage
+from viewledger.plans import model, retention, stage
 from viewledger.quality.loads import restatements
 from viewledger.storage import materialize, shared_root
 from viewledger.streaming import models, runner
@@ -27,6 +29,19 @@ def shuffles(rows: DataFrame, capsys) -> int:
     return capsys.readouterr().out.count("Exchange ")
 
 
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of the latest write to each table, by the table's name."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def test_a_month_of_one_video_stays_in_one_task_and_each_day_is_its_own_group(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -115,3 +130,13 @@ def test_restatements_count_versions_and_loads_in_two_shuffles(spark, capsys):
     found = restatements(staging.typed_rows(frame(spark, schemas.RAW, raw), topics=False))
     assert shuffles(found, capsys) == 2
     assert tuples(found, "raw_rows", "versions", "loads", "kept_views") == [(5, 2, 3, 5)]
+
+
+def test_a_full_refresh_builds_the_marts_without_reading_staging_back_by_date(spark, monkeypatch):
+    warehouse = Warehouse(spark, history=frame(spark, schemas.RAW, HISTORY))
+    scratch = set(local_path(shared_root(spark)).glob("scratch-*"))
+    monkeypatch.delattr(model, "history_from")
+    model.run_models(warehouse, full_refresh=True)
+    assert_same_rows(warehouse.facts(), brute_force.fact(HISTORY).values())
+    assert (warehouse.dim_videos.read().count(), warehouse.dim_channels.read().count()) == (10, 1)
+    assert set(local_path(shared_root(spark)).glob("scratch-*")) == scratch

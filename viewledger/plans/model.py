@@ -27,21 +27,30 @@ def run_models(
     """
     if full_refresh and change_feed:
         raise ValueError("Only a merge has a change feed, not a full refresh")
-    refresh_staging(warehouse, full_refresh)
-    refresh_marts(warehouse, full_refresh, now, change_feed)
+    with scratch_scope(warehouse.spark):
+        parsed = refresh_staging(warehouse, full_refresh, keep_parsed=full_refresh)
+        refresh_marts(warehouse, full_refresh, now, change_feed, parsed)
 
 
 def refresh_marts(
-    warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None, change_feed: bool = False
+    warehouse: Warehouse,
+    full_refresh: bool = False,
+    now: datetime | None = None,
+    change_feed: bool = False,
+    parsed: DataFrame | None = None,
 ) -> None:
-    """Bring the fact, the dimensions and the views up to date with the stored staging table."""
+    """Bring the fact, the dimensions and the views up to date with the stored staging table.
+
+    `parsed` is a copy of all its snapshots to read in its place, as a rebuild of staging leaves one.
+    """
     if not full_refresh:
         condense_history(warehouse, reopened_from(warehouse) or date.min)
-    update_fact = refresh_fact_with_feed if change_feed else partial(refresh_fact, full_refresh=full_refresh)
+    without_feed = partial(refresh_fact, full_refresh=full_refresh, parsed=parsed)
+    update_fact = refresh_fact_with_feed if change_feed else without_feed
     side_by_side(
         warehouse.spark,
         partial(update_fact, warehouse, now=now),
-        partial(refresh_dimensions, warehouse),
+        partial(refresh_dimensions, warehouse, parsed),
         partial(publish_views, warehouse),
     )
 
@@ -66,9 +75,9 @@ def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
-def refresh_dimensions(warehouse: Warehouse) -> None:
+def refresh_dimensions(warehouse: Warehouse, parsed: DataFrame | None = None) -> None:
     """Replace both dimensions."""
-    snapshots = history_from(warehouse, date.max)
+    snapshots = history_from(warehouse, date.max) if parsed is None else parsed
     side_by_side(
         warehouse.spark,
         partial(warehouse.dim_videos.replace, marts.video_dimension(snapshots)),
@@ -82,14 +91,17 @@ def reopened_from(warehouse: Warehouse) -> date | None:
     return date.fromordinal(max(dates[-1].toordinal() - warehouse.lookback_days, 1)) if dates else None
 
 
-def refresh_fact(warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None) -> None:
+def refresh_fact(
+    warehouse: Warehouse, full_refresh: bool = False, now: datetime | None = None, parsed: DataFrame | None = None
+) -> None:
     """Build the fact, or merge into it the dates that the lookback reopens.
 
     The lookback applies after the gains are computed: a snapshot that came too late for the fact still
     counts as the previous one for the days after it.
     """
     if full_refresh or not warehouse.fact.exists():
-        warehouse.fact.replace(stamped(_facts_from(warehouse, None), now))
+        metrics = daily_metrics(history_from(warehouse, date.min) if parsed is None else parsed)
+        warehouse.fact.replace(stamped(marts.fact_rows(metrics), now))
     else:
         warehouse.fact.fold()
         first = reopened_from(warehouse)

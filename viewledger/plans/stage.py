@@ -6,6 +6,7 @@ need old snapshots too, but only each video's last ones, so past months are cond
 
 import json
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -38,20 +39,28 @@ class Batch:
         return partitions_of(self.typed, "snapshot_date")
 
 
-def refresh_staging(warehouse: Warehouse, full_refresh: bool = False, before: datetime = datetime.max) -> None:
-    """Stage the loads that are new, optionally only those `before` a time, and set unreadable rows aside."""
+def refresh_staging(
+    warehouse: Warehouse, full_refresh: bool = False, before: datetime = datetime.max, keep_parsed: bool = False
+) -> DataFrame | None:
+    """Stage the loads that are new, optionally only those `before` a time, and set unreadable rows aside.
+
+    With `keep_parsed`, a rebuild returns its scratch copy of all snapshots, which lasts as long as the caller's
+    `scratch_scope`. Unlike the table, it has a video's rows side by side, so they fold and compress before a shuffle.
+    """
     fold_staging(warehouse)
     done = None if full_refresh else staged_extent(warehouse)
     wanted = warehouse.extent(before) | (done or Extent())
     if wanted == done:
-        return
-    with scratch_scope(warehouse.spark):
+        return None
+    parsed = None
+    with nullcontext() if keep_parsed else scratch_scope(warehouse.spark):
         raw = warehouse.raw_between(done or Extent(), wanted)
         if done is None:
-            _rebuild(warehouse, raw)
+            parsed = _rebuild(warehouse, raw).typed.select(*schemas.SNAPSHOT)
         else:
             _merge(warehouse, raw, f"after-{len(done.loads)}-loads-{to_micros(done.through)}")
     _mark(warehouse, wanted)
+    return parsed if keep_parsed else None
 
 
 def stage_batch(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
@@ -140,7 +149,7 @@ def _parse(warehouse: Warehouse, raw: DataFrame, name: str) -> Batch:
     return Batch(rows.where(readable).select(*schemas.STAGING), rejects.withColumn("batch", F.lit(name)))
 
 
-def _rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
+def _rebuild(warehouse: Warehouse, raw: DataFrame) -> Batch:
     batch = _parse(warehouse, raw, "initial")
     # Without a mark, a run that dies from here on is followed by another rebuild.
     warehouse.folder.write_text(_MARK, "")
@@ -150,6 +159,7 @@ def _rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
         partial(warehouse.staging.replace, batch.typed),
         partial(warehouse.rejects.replace, batch.rejects),
     )
+    return batch
 
 
 def _mark(warehouse: Warehouse, staged: Extent) -> None:
