@@ -140,3 +140,14 @@ def test_a_full_refresh_builds_the_marts_without_reading_staging_back_by_date(sp
     assert_same_rows(warehouse.facts(), brute_force.fact(HISTORY).values())
     assert (warehouse.dim_videos.read().count(), warehouse.dim_channels.read().count()) == (10, 1)
     assert set(local_path(shared_root(spark)).glob("scratch-*")) == scratch
+
+
+def test_a_full_refresh_leaves_past_months_condensed_for_the_next_merge(spark):
+    raw = HISTORY + on_time(record("v1", 40, 500))
+    warehouse = Warehouse(spark, history=frame(spark, schemas.RAW, raw))
+    model.run_models(warehouse, full_refresh=True)
+    assert tuples(warehouse.month_ends.read(), "snapshot_date") == [(day(14),)] * 10
+
+    raw += [raw_row(record("v2", 20, 600), 41), raw_row(record("v2", 41, 700), 41)]
+    model.run_models(Warehouse(spark, warehouse.folder.path, frame(spark, schemas.RAW, raw)))
+    assert tuples(warehouse.facts().where(F.col("snapshot_date") == day(41)), "daily_views") == [(100,)]

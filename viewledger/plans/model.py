@@ -53,6 +53,9 @@ def refresh_marts(
         partial(refresh_dimensions, warehouse, parsed),
         partial(publish_views, warehouse),
     )
+    if parsed is not None:
+        # The next merge would have to gather each video's days from the files of every date.
+        condense_history(warehouse, reopened_from(warehouse) or date.min, parsed)
 
 
 def publish_views(warehouse: Warehouse) -> None:

@@ -108,10 +108,10 @@ def staged_extent(warehouse: Warehouse) -> Extent | None:
     return Extent(frozenset(mark["loads"]), datetime.fromisoformat(mark["through"])) if intact else None
 
 
-def condense_history(warehouse: Warehouse, until: date) -> None:
-    """Condense the months before that of `until` that are not condensed yet."""
+def condense_history(warehouse: Warehouse, until: date, parsed: DataFrame | None = None) -> None:
+    """Condense the months before that of `until` that are not condensed yet, from staging or its `parsed` copy."""
     past = {month for month in _months(warehouse.staging.dates()) if month < until.replace(day=1)}
-    _condense(warehouse, past - set(warehouse.month_ends.dates()))
+    _condense(warehouse, past - set(warehouse.month_ends.dates()), parsed)
 
 
 def history_from(warehouse: Warehouse, first: date) -> DataFrame:
@@ -167,9 +167,10 @@ def _mark(warehouse: Warehouse, staged: Extent) -> None:
     warehouse.folder.write_text(_MARK, json.dumps(mark, default=str))
 
 
-def _condense(warehouse: Warehouse, months: set[date]) -> None:
+def _condense(warehouse: Warehouse, months: set[date], parsed: DataFrame | None = None) -> None:
     if months:
-        snapshots = warehouse.staging.read().where(staging.snapshot_month().isin(months))
+        staged = warehouse.staging.read() if parsed is None else parsed
+        snapshots = staged.where(staging.snapshot_month().isin(months))
         warehouse.month_ends.replace_partitions(staging.month_ends(snapshots))
 
 
