@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.frames import assert_same_rows, frame, local_path, tuples
 from tests.samples import day, on_time, raw_row, record
-from viewledger import schemas
+from viewledger import schemas, storage
 from viewledger.models import merge_replay, staging
 from viewledger.models.metrics import daily_metrics
 from viewledger.operators.snapshots import per_key
@@ -151,3 +151,21 @@ def test_a_full_refresh_leaves_past_months_condensed_for_the_next_merge(spark):
     raw += [raw_row(record("v2", 20, 600), 41), raw_row(record("v2", 41, 700), 41)]
     model.run_models(Warehouse(spark, warehouse.folder.path, frame(spark, schemas.RAW, raw)))
     assert tuples(warehouse.facts().where(F.col("snapshot_date") == day(41)), "daily_views") == [(100,)]
+
+
+def merged_warehouse(spark, raw: list[tuple], **options) -> Warehouse:
+    """A warehouse that was built from the first nine days of the history, and then merged these rows."""
+    first = Warehouse(spark, history=frame(spark, schemas.RAW, HISTORY[:90]))
+    model.run_models(first)
+    warehouse = Warehouse(spark, first.folder.path, frame(spark, schemas.RAW, raw))
+    model.run_models(warehouse, **options)
+    return warehouse
+
+
+def test_a_merge_shuffles_staged_rows_once_and_writes_its_feed_where_it_is_found(spark, write_plans, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_SLICE", 25, raising=False)
+    raw = [*HISTORY, raw_row(record("v1", 8, 999), 12)]
+    warehouse = merged_warehouse(spark, raw, change_feed=True)
+    assert write_plans["stg_videos"].count("Exchange ") == 1
+    assert "REBALANCE" not in write_plans["fact_changes"]
+    assert_same_rows(warehouse.staging.read(), brute_force.staged(raw).values())

@@ -123,7 +123,7 @@ def refresh_fact_with_feed(warehouse: Warehouse, now: datetime | None = None) ->
     with scratch_scope(warehouse.spark):
         source = materialize(_facts_from(warehouse, first))
         changes = differences(warehouse.facts().where(_is_from(first)), source, "old")
-        feed = warehouse.table("fact_changes", {**dict(changes.dtypes), "run": "bigint"}, ["run"])
+        feed = warehouse.log("fact_changes", {**dict(changes.dtypes), "run": "bigint"}, ["run"])
         feed.replace_partitions(changes.withColumn("run", F.lit(run)))
         upsert_within(warehouse.fact, stamped(source, now), SNAPSHOT_KEY, _is_from(first))
     return feed.read().where(F.col("run") == run).drop("run")

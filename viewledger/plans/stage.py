@@ -21,7 +21,7 @@ from viewledger.models import staging
 from viewledger.models.metrics import attributed, daily_metrics
 from viewledger.operators.merge import is_among, partitions_of
 from viewledger.operators.snapshots import per_key, precedence
-from viewledger.storage import materialize, scratch_scope
+from viewledger.storage import SLICE, materialize, scratch_scope
 from viewledger.warehouse import Extent, Warehouse
 
 _MARK = "stg_videos.mark.json"
@@ -86,9 +86,11 @@ def _merge(warehouse: Warehouse, raw: DataFrame, name: str) -> None:
     """Merge raw rows into staging, rewriting only their dates. Repeating a batch under its name is harmless."""
     batch = _parse(warehouse, raw, name)
     contenders = warehouse.staging.read().where(is_among("snapshot_date", batch.dates)).unionByName(batch.typed)
+    # Each side has one row per snapshot, so there are no copies to fold before the shuffle.
+    winners = staging.latest_snapshots(warehouse.staging.slice(contenders, schemas.SNAPSHOT_KEY), SLICE)
     side_by_side(
         warehouse.spark,
-        partial(warehouse.staging.replace_partitions, staging.latest_snapshots(contenders)),
+        partial(warehouse.staging.replace_partitions, winners, dealt=True),
         partial(warehouse.rejects.replace_partitions, batch.rejects),
     )
     _condense(warehouse, _months(batch.dates) & set(warehouse.month_ends.dates()))
