@@ -13,6 +13,7 @@ from tests.samples import day, on_time, raw_row, record
 from viewledger import schemas, storage
 from viewledger.models import merge_replay, staging
 from viewledger.models.metrics import daily_metrics
+from viewledger.operators.merge import upsert
 from viewledger.operators.snapshots import per_key
 from viewledger.plans import model, retention, stage
 from viewledger.quality.loads import restatements
@@ -169,3 +170,14 @@ def test_a_merge_shuffles_staged_rows_once_and_writes_its_feed_where_it_is_found
     assert write_plans["stg_videos"].count("Exchange ") == 1
     assert "REBALANCE" not in write_plans["fact_changes"]
     assert_same_rows(warehouse.staging.read(), brute_force.staged(raw).values())
+
+
+def test_an_upsert_is_one_shuffle_whose_tasks_follow_its_rows(spark, warehouse, write_plans, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_SLICE", 25)
+    columns = {"id": "int", "day": "date", "value": "int"}
+    table = warehouse.table("values", columns, ["day"])
+    table.replace(frame(spark, columns, [(n, day(1), 0) for n in range(100)]))
+    upsert(table, frame(spark, columns, [(n, day(1), 1) for n in range(50, 150)]), ["id", "day"])
+    (exchange,) = (line for line in write_plans["values"].splitlines() if "Exchange " in line)
+    assert ", 8)" in exchange
+    assert_same_rows(table.read(), [(n, day(1), int(n >= 50)) for n in range(150)])
