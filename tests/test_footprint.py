@@ -1,6 +1,7 @@
 """What keeps the shuffles, files and tasks of the jobs small."""
 
 from collections import defaultdict
+from hashlib import md5
 from itertools import groupby
 
 import pytest
@@ -16,6 +17,7 @@ from viewledger.models.metrics import daily_metrics
 from viewledger.operators.merge import upsert
 from viewledger.operators.snapshots import per_key
 from viewledger.plans import model, retention, stage
+from viewledger.quality import checks
 from viewledger.quality.loads import restatements
 from viewledger.storage import materialize, shared_root
 from viewledger.streaming import models, runner
@@ -181,3 +183,17 @@ def test_an_upsert_is_one_shuffle_whose_tasks_follow_its_rows(spark, warehouse,
     (exchange,) = (line for line in write_plans["values"].splitlines() if "Exchange " in line)
     assert ", 8)" in exchange
     assert_same_rows(table.read(), [(n, day(1), int(n >= 50)) for n in range(150)])
+
+
+def test_the_offending_rows_of_a_few_keys_are_listed_without_shuffling_the_fact(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    ids = [md5(bytes(n)).hexdigest() for n in range(2_000)]
+    rows = [dict(performance_pk=key, video_id=key, channel_id="c1", snapshot_date=day(1)) for key in ids]
+    fact = materialize(frame(session, schemas.FACT, [*rows, rows[1] | {"channel_id": "c2"}]))
+    videos = materialize(frame(session, {"video_id": "string"}, zip(ids[1:])))
+    found = checks.offending_rows(fact, videos, frame(session, {"channel_id": "string"}, [("c1",)]), day(1))
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    expected = [("relationships_video_id", ids[0]), ("relationships_channel_id", ids[1])]
+    assert_same_rows(found.select("check_name", "video_id"), expected + [("unique_performance_pk", ids[1])] * 2)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.joins import attach
 from viewledger.operators.snapshots import having, union_batches
+from viewledger.storage import materialize
 
 REQUIRED_KEYS = ("performance_pk", "video_id", "channel_id", "snapshot_date")
 
@@ -89,14 +90,19 @@ def quality_gate(fact: DataFrame, videos: DataFrame, channels: DataFrame, today:
 
 
 def offending_rows(fact: DataFrame, videos: DataFrame, channels: DataFrame, today: date) -> DataFrame:
-    """Each fact row once for every check that it fails, with the `check_name`. All rows of a repeated key fail."""
+    """Each fact row once for every check that it fails, with the `check_name`. All rows of a repeated key fail.
+
+    The failing keys are found and stored first. Spark then knows whether they are few, and if so moves no fact row.
+    """
     broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in _row_rules(today).items())))
     repeated = repeated_values(fact, "performance_pk").select(F.col("key_value").alias("performance_pk"))
-    findings = {
-        _UNIQUE: attach(fact, repeated, ["performance_pk"], "left_semi"),
-        "relationships_video_id": orphans(fact, "video_id", videos),
-        "relationships_channel_id": orphans(fact, "channel_id", channels),
+    failing = {
+        _UNIQUE: repeated,
+        "relationships_video_id": orphans(fact.select("video_id").distinct(), "video_id", videos),
+        "relationships_channel_id": orphans(fact.select("channel_id").distinct(), "channel_id", channels),
     }
+    stored = {name: materialize(keys.drop("column_name")) for name, keys in failing.items()}
+    findings = {name: attach(fact, keys, keys.columns, "left_semi") for name, keys in stored.items()}
     return union_batches(
         fact.select(F.explode(broken).alias("check_name"), *fact.columns),
         *(rows.select(F.lit(name).alias("check_name"), *fact.columns) for name, rows in findings.items()),
