@@ -197,3 +197,10 @@ def test_the_offending_rows_of_a_few_keys_are_listed_without_shuffling_the_fact(
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     expected = [("relationships_video_id", ids[0]), ("relationships_channel_id", ids[1])]
     assert_same_rows(found.select("check_name", "video_id"), expected + [("unique_performance_pk", ids[1])] * 2)
+
+
+def test_the_surrogate_key_of_a_new_fact_is_computed_after_the_last_shuffle(spark, write_plans):
+    model.run_models(Warehouse(spark, history=frame(spark, schemas.RAW, HISTORY)), full_refresh=True)
+    after, _, before = write_plans["fct_daily_video_performance"].partition("Exchange ")
+    assert "md5(" in after
+    assert "md5(" not in before and "video_title" not in before

@@ -104,7 +104,8 @@ def refresh_fact(
     """
     if full_refresh or not warehouse.fact.exists():
         metrics = daily_metrics(history_from(warehouse, date.min) if parsed is None else parsed)
-        warehouse.fact.replace(stamped(marts.fact_rows(metrics), now))
+        # The surrogate key does not compress, so it is computed only once the rows have reached their writers.
+        warehouse.fact.replace(stamped(marts.fact_rows(warehouse.fact.deal(metrics)), now), dealt=True)
     else:
         warehouse.fact.fold()
         first = reopened_from(warehouse)
