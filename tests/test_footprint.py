@@ -19,6 +19,7 @@ from viewledger.operators.snapshots import per_key
 from viewledger.plans import model, retention, stage
 from viewledger.quality import checks
 from viewledger.quality.loads import restatements
+from viewledger.quality.profile import profile_statement
 from viewledger.storage import materialize, shared_root
 from viewledger.streaming import models, runner
 from viewledger.warehouse import Warehouse
@@ -204,3 +205,13 @@ def test_the_surrogate_key_of_a_new_fact_is_computed_after_the_last_shuffle(spar
     after, _, before = write_plans["fct_daily_video_performance"].partition("Exchange ")
     assert "md5(" in after
     assert "md5(" not in before and "video_title" not in before
+
+
+def test_a_profile_does_not_repeat_rows_for_each_column(spark, warehouse, capsys):
+    warehouse.fact.replace(model.stamped(frame(spark, schemas.FACT, [{"video_id": key} for key in ("a", "a", None)])))
+    profile = model.run_sql(warehouse, profile_statement())
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+    counts = {row[:2]: row[2:] for row in tuples(profile)}
+    assert counts["fct_daily_video_performance", "video_id"] == (3, 1, 1)
+    assert (len(counts), counts["dim_videos", "video_id"]) == (22, (0, 0, 0))

@@ -10,14 +10,17 @@ MARTS = {
 
 
 def profile_statement() -> str:
-    """The rows, nulls and exact distinct values of every column. Each table is scanned once, and may be empty."""
+    """The rows, nulls and exact distinct values of every column. A table may be empty.
 
-    def profile(table: str, columns: schemas.Columns) -> str:
-        measures = (
-            f"named_struct('column_name', '{name}', 'row_count', count(*), "
-            f"'null_count', count(*) - count({name}), 'distinct_count', count(DISTINCT {name}))"
-            for name in columns
+    Each column is read and counted on its own. Several distinct counts in one aggregate would repeat every row
+    once per column, each time at the table's full width.
+    """
+
+    def profile(table: str, column: str) -> str:
+        return (
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, coalesce(sum(copies), 0) AS row_count, "
+            "coalesce(sum(copies) FILTER (WHERE value IS NULL), 0) AS null_count, count(value) AS distinct_count "
+            f"FROM (SELECT {column} AS value, count(*) AS copies FROM {table} GROUP BY {column})"
         )
-        return f"SELECT '{table}' AS table_name, inline(array({', '.join(measures)})) FROM {table}"
 
-    return " UNION ALL ".join(profile(table, columns) for table, columns in MARTS.items())
+    return " UNION ALL ".join(profile(table, column) for table, columns in MARTS.items() for column in columns)
