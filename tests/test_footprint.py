@@ -215,3 +215,13 @@ def test_a_profile_does_not_repeat_rows_for_each_column(spark, warehouse, capsys
     counts = {row[:2]: row[2:] for row in tuples(profile)}
     assert counts["fct_daily_video_performance", "video_id"] == (3, 1, 1)
     assert (len(counts), counts["dim_videos", "video_id"]) == (22, (0, 0, 0))
+
+
+def test_the_gate_halves_digests_and_still_tells_similar_keys_apart(spark):
+    text = "jklmnopqrstuvwxy"
+    digest = text.encode().hex()
+    keys = [digest, digest.upper(), f"{digest}\n", text, "", None, None, "0" * 32, "0" * 32]
+    fact = frame(spark, schemas.FACT, [{"performance_pk": key} for key in keys])
+    assert len(fact.select(checks._compact(F.lit(digest))).first()[0]) == 17
+    failures = dict(tuples(checks.quality_gate(fact, fact, fact, day(1)), "check_name", "failures"))
+    assert failures["unique_performance_pk"] == 1

@@ -58,6 +58,12 @@ def _row_rules(today: date) -> dict[str, Column]:
     return rules | {"non_negative_views": _has_negative_views(), "snapshot_date_not_future": _is_after(today)}
 
 
+def _compact(key: Column) -> Column:
+    """A text as bytes, at half its length if it is an MD5 in lower-case hexadecimal. Different texts stay different."""
+    as_digest, as_text = F.concat(F.lit(b"d"), F.unhex(key)), F.concat(F.lit(b"t"), key.cast("binary"))
+    return F.when(key.rlike(r"\A[0-9a-f]{32}\z"), as_digest).otherwise(as_text)
+
+
 def quality_gate(fact: DataFrame, videos: DataFrame, channels: DataFrame, today: date) -> DataFrame:
     """All nine checks as `check_name`, `failures` and `passed`, also for an empty fact.
 
@@ -68,7 +74,8 @@ def quality_gate(fact: DataFrame, videos: DataFrame, channels: DataFrame, today:
     keyed = {_UNIQUE: "performance_pk", "relationships_video_id": "video_id", "relationships_channel_id": "channel_id"}
 
     def entry(check: str, key: Column, rows: int = 1) -> Column:
-        return F.struct(F.lit(check).alias("check"), key.cast("string").alias("key"), F.lit(rows).alias("rows"))
+        key = _compact(key.cast("string"))
+        return F.struct(F.lit(check).alias("check"), key.alias("key"), F.lit(rows).alias("rows"))
 
     entries = [F.when(F.col(key).isNotNull(), entry(check, F.col(key))) for check, key in keyed.items()]
     entries += [F.when(broken, entry(check, F.lit(None))) for check, broken in rules.items()]
