@@ -1,6 +1,7 @@
 """What keeps the shuffles, files and tasks of the jobs small."""
 
 from collections import defaultdict
+from functools import partial
 from hashlib import md5
 from itertools import groupby
 
@@ -21,7 +22,7 @@ from viewledger.quality import checks
 from viewledger.quality.loads import restatements
 from viewledger.quality.profile import profile_statement
 from viewledger.storage import materialize, shared_root
-from viewledger.streaming import models, runner
+from viewledger.streaming import milestones, models, runner
 from viewledger.warehouse import Warehouse
 
 HISTORY = on_time(*(record(f"v{n}", number, n * number) for number in range(1, 15) for n in range(10)))
@@ -225,3 +226,12 @@ def test_the_gate_halves_digests_and_still_tells_similar_keys_apart(spark):
     assert len(fact.select(checks._compact(F.lit(digest))).first()[0]) == 17
     failures = dict(tuples(checks.quality_gate(fact, fact, fact, day(1)), "check_name", "failures"))
     assert failures["unique_performance_pk"] == 1
+
+
+def test_milestones_take_a_large_delivery_in_several_batches_and_lose_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(milestones, "_RAW_BYTES_PER_TASK", 1)
+    raw = frame(spark, schemas.RAW, on_time(*(record("a", n, 10**n) for n in range(1, 5))))
+    start = partial(milestones.start_milestones, warehouse)
+    runner.replay([raw.coalesce(2)], start, deliveries=1, batch_bytes=milestones.batch_bytes(spark))
+    assert len(milestones.milestone_table(warehouse).revisions()) == 2
+    assert sorted(tuples(milestones.milestones(warehouse), "milestone")) == [(1_000,), (10_000,)]

@@ -22,6 +22,7 @@ from viewledger.sources import discovery, responses
 from viewledger.sources import queries as source_queries
 from viewledger.sources.roster import read_roster_files, roster_entries
 from viewledger.sources.service import RecordedService, call_stream
+from viewledger.storage import BATCH_BYTES
 from viewledger.streaming import milestones, models, monitors
 from viewledger.streaming import queries as stream_queries
 from viewledger.warehouse import Warehouse
@@ -141,7 +142,8 @@ def start_job(warehouse: Warehouse, name: str, call_log: str | None = None, ever
     """Start a stream job on the warehouse's own raw table, or on the calls that extraction keeps."""
     start, *sources = STREAMS[name]
     if sources == ["raw"]:
-        return start(warehouse, warehouse.raw_stream(), every=every)
+        batch_bytes = milestones.batch_bytes(warehouse.spark) if name == "milestones" else BATCH_BYTES
+        return start(warehouse, warehouse.raw_stream(batch_bytes), every=every)
     if call_log is None:
         raise FileNotFoundError(f"The stream {name} needs a call log, and none was named")
     return start(warehouse, *(call_stream(warehouse.spark, call_log, source) for source in sources), every=every)

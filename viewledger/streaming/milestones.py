@@ -1,18 +1,20 @@
 """When each video was first seen past a thousand views, ten thousand, and so on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.models.staging import typed_rows
 from viewledger.operators.revisions import KeyedTable
 from viewledger.operators.snapshots import having
+from viewledger.storage import BATCH_BYTES
 from viewledger.streaming.runner import start_stream
 from viewledger.warehouse import Warehouse
 
 THRESHOLDS = [10**power for power in range(3, 19)]
 
 _BUCKETS = 8
+_RAW_BYTES_PER_TASK = 32 << 20
 _CROSSINGS = "array<struct<milestone: bigint, reached_at: timestamp, view_count: bigint>>"
 
 
@@ -28,6 +30,14 @@ def milestones(warehouse: Warehouse) -> DataFrame:
     return milestone_table(warehouse).read().select("video_id", F.inline("crossings"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of the raw table one batch should take; the rest follows in further batches.
+
+    The state has a fixed number of tasks, each of which sorts its whole share of a batch.
+    """
+    return min(_RAW_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), BATCH_BYTES)
+
+
 def start_milestones(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the earliest observation at or above each threshold, which an earlier one may still replace.
 

@@ -52,7 +52,8 @@ def stream_daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each video was first seen past each power of ten from a thousand views."""
     warehouse = Warehouse(spark)
-    replay([Dataset(spark, data_dir).raw], partial(milestones.start_milestones, warehouse))
+    start = partial(milestones.start_milestones, warehouse)
+    replay([Dataset(spark, data_dir).raw], start, batch_bytes=milestones.batch_bytes(spark))
     return milestones.milestones(warehouse)
 
 

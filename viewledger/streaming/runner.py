@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.concurrency import side_by_side
-from viewledger.storage import Folder, Table, scratch_scope, shared_root
+from viewledger.storage import BATCH_BYTES, Folder, Table, scratch_scope, shared_root
 from viewledger.warehouse import Warehouse
 
 DELIVERIES = 3
@@ -38,7 +38,12 @@ def delivery_of(*columns: str, deliveries: int = DELIVERIES) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(deliveries))
 
 
-def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES) -> None:
+def replay(
+    tables: Sequence[DataFrame],
+    start: Callable[..., StreamingQuery],
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Feed all rows of stored tables to a stream job, out of order and in several deliveries.
 
     `start` takes one stream per table. The job is stopped after each delivery and restarted from its
@@ -48,7 +53,8 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], de
     root = Folder(spark, shared_root(spark))
     with root.temporary("replay") as name:
         folders = [Folder(spark, f"{root.path}/{name}/{index}") for index in range(len(tables))]
-        streams = [Table(spark, folder.path, dict(table.dtypes)).stream() for table, folder in zip(tables, folders)]
+        inboxes = [Table(spark, folder.path, dict(table.dtypes)) for table, folder in zip(tables, folders)]
+        streams = [inbox.stream(batch_bytes) for inbox in inboxes]
         for delivery in range(deliveries):
             side_by_side(spark, *(partial(_deliver, *pair, delivery, deliveries) for pair in zip(tables, folders)))
             start(*streams).awaitTermination()
