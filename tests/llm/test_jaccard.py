@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, export_folder, exported, prose
+from viewledger.llm import jaccard
 from viewledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from viewledger.llm.parity_sketches import Similarity
 from viewledger.llm.queries import near_duplicate_components
@@ -81,3 +82,12 @@ def test_one_document_of_each_group_stays(spark):
 def test_exported_documents_equal_brute_force(spark):
     texts = {row["doc_id"]: row["text"] for row in exported("documents", "sf0.001")}
     assert by_id(near_duplicate_components(spark, export_folder("sf0.001"))) == plain_groups(texts)
+
+
+def test_several_shards_share_a_scratch_file(spark, monkeypatch):
+    texts = [edited(prose(n % 40, 80), n, n % 2) for n in range(120)]
+    store, stored = jaccard.store, []
+    monkeypatch.setattr(jaccard, "_SHARD_BYTES", sum(map(len, texts)) // 30)
+    monkeypatch.setattr(jaccard, "store", lambda rows: stored.append(store(rows)) or stored[-1])
+    assert by_id(near_duplicate_groups(documents(spark, texts))) == plain_groups(dict(enumerate(texts)))
+    assert max(len(rows.inputFiles()) for rows in stored) <= spark.sparkContext.defaultParallelism

@@ -28,6 +28,7 @@ from viewledger.operators.joins import attach
 TILE_SIDE = 128
 
 _SHARD_BYTES = 12 * MEGABYTE
+_SHARDS_PER_FILE = 8
 _TILE_SIDE_SHINGLES = 1 << 22
 _KNOWN_TO_REPEAT = 0
 _OWNERS = "doc_ids binary, needed binary"
@@ -55,28 +56,32 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
-    prepare(texts.sparkSession)
+    spark = prepare(texts.sparkSession)
+    shards = shard_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _SHARD_BYTES)
+    # Little is left of a shard, and for each file on a mounted disk Hadoop may start processes from the executor.
+    # A task that writes for several shards still takes them one at a time.
+    files = max(shards // _SHARDS_PER_FILE, spark.sparkContext.defaultParallelism)
     # The ids that pass grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
-    passed = store(_screen(texts, similarity)).hint("shuffle_hash")
+    passed = store(_screen(texts, similarity, shards).coalesce(files)).hint("shuffle_hash")
     documents = store(_shingle_sets(texts.join(passed, "doc_id", "left"), similarity))
     sets = store(
         documents.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+        .coalesce(files)
     )
     labels = _link_sets(sets.drop("digest"), similarity, tile_side)
     by_digest = _labelled(sets.select("doc_id", "digest"), labels).drop("doc_id")
     screened_in = documents.join(by_digest, "digest").select("doc_id", "n_shingles", "component")
     alone = documents.where(F.col("digest").isNull()).select("doc_id", "n_shingles", "doc_id")
-    return screened_in.union(alone).withColumnRenamed("component", "component_id")
+    return screened_in.union(alone).coalesce(files).withColumnRenamed("component", "component_id")
 
 
-def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _screen(texts: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
     """The documents that share enough blocks with the rest of the corpus to have a partner.
 
     Signatures travel packed and cut to 32 bits within their shard. A collision can only let more documents pass.
     """
-    shards = shard_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _SHARD_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
