@@ -1,11 +1,14 @@
+import re
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -13,7 +16,8 @@ from viewledger.llm import packing
 from viewledger.llm.arrays import Ragged, offsets_of, pack
 from viewledger.llm.packing import assemble_sequences, pack_documents
 from viewledger.llm.queries import VOCABULARY
-from viewledger.llm.tokens import Encoder, tokenizer_file
+from viewledger.llm.text import hashed_rows
+from viewledger.llm.tokens import Encoder, Words, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +170,36 @@ def test_setting_the_unused_profiles_apart_changes_no_piece(spark, encoder, monk
     monkeypatch.setattr(packing, "_unused_profiles", lambda *given: left.append(set_apart(*given)) or left[-1])
     assert sorted(pack_documents(docs, encoder, 64).collect()) == expected
     assert len(left) == 1
+
+
+def test_each_text_is_read_once(spark, encoder):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.arrow_udf(lambda texts: reads.add(len(texts)) or texts, "string")
+    docs = documents(spark, [prose(n, 20) for n in range(30)]).withColumn("text", counted("text"))
+    assert {piece.doc_id for piece in pack_documents(docs, encoder).collect()} == set(range(30))
+    assert reads.value == 30
+
+
+@pytest.mark.parametrize("texts", [["", "?!"], [*ODD_TEXTS, *[""] * 9, "a-b.A a_1 b", "b", "b", ""]])
+def test_a_tally_gives_back_how_often_each_document_has_each_term(texts):
+    tally = packing._tally(np.arange(len(texts)) - 3, Words(pa.array(texts)))
+    (counts,) = tally["counts"].to_pylist()
+    hashes = pa.array([[shard["terms"] for shard in counts]], pa.list_(pa.binary()))
+    doc_ids, terms, own, repeats = packing._read_tally(*tally.append_column("terms", hashes).to_batches())
+
+    words = [re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()) for text in texts]
+    expected = [Counter(hashed_rows(pa.array(row, pa.binary())).view(np.int64)) for row in words]
+    assert doc_ids.tolist() == list(range(-3, len(texts) - 3))
+    assert [dict(zip(terms[places], times)) for places, times in zip(own, Ragged(repeats, own.offsets))] == expected
+    frequencies = np.frombuffer(b"".join(shard["documents"] for shard in counts), np.uint32)
+    assert dict(zip(terms, frequencies)) == Counter(term for row in expected for term in row)
+
+
+def test_only_the_newest_profiles_stay_on_disk(spark, encoder, monkeypatch):
+    root, search, held = Path(spark.conf.get("spark.checkpoint.dir")), packing._search, []
+    monkeypatch.setattr(packing, "_LEAST_HITS", 80 * packing._FIRST_DEPTH)
+    monkeypatch.setattr(packing, "_LEAST_SET_APART", 0)
+    monkeypatch.setattr(packing, "_search", lambda *given: held.append([*root.glob("profiles-*")]) or search(*given))
+    pack_documents(documents(spark, [f"pair{n // 2} own{n}" for n in range(100)]), encoder, 64)
+    (first,), (second,) = held
+    assert first != second and not second.exists()

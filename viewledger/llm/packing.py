@@ -3,19 +3,18 @@
 A seed document opens a sequence and its best unused BM25 neighbours in the whole corpus fill it, after Staniszewski
 et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). Seeds search in batches: every
 part of the corpus answers every query, so the work grows with seeds times documents. The application keeps a few
-numbers per document and hands out the merged hits. Each text is encoded once, and its ids are dealt to shards at the
-end, in the order found.
+numbers per document and hands out the merged hits. Each text is read once, for both its terms and its ids. The ids
+are dealt to shards at the end, in the order found.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import batched, compress
-from operator import iadd
+from functools import cached_property
+from itertools import batched, pairwise, starmap
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -23,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import Ragged, deal, find, offsets_of, pack, ranges, run_offsets, sum_by_key, unpack
-from viewledger.llm.corpus import MEGABYTE, ids_and_texts, one_per_id, prepare, spread, store
-from viewledger.llm.text import ALPHANUMERIC, Texts, hashed_words, slices
-from viewledger.llm.tokens import Encoder
-from viewledger.storage import materialize, scratch_scope
+from viewledger.llm.corpus import MEGABYTE, ids_and_texts, one_per_id, prepare, shard_count, spread, store
+from viewledger.llm.text import ALPHANUMERIC, distinct_rows, hashed_words
+from viewledger.llm.tokens import Encoder, Words
+from viewledger.storage import Folder, materialize, scratch_scope, shared_root
 
 SEQUENCE_TOKENS = 4096
 
@@ -45,8 +44,10 @@ _DENSE_SHARE = 1 / 24
 _LEAST_DENSE = 256
 # Up to this many postings, following them is quicker than looking at the score of every document.
 _FEW_POSTINGS = 1500
-_POSTINGS_PER_STEP = 1 << 16
+_POSTINGS_PER_CHUNK, _CHUNKS_PER_STEP = 4, 8192
 _SCORES_PER_STEP = 1 << 19
+# Scores that are all looked at should stay in the processor's cache.
+_SCANNED_SCORES = 1 << 17
 # A hit is one number: its score above the complement of the document's number. The greatest hit is the best.
 _LOW_HALF = 0xFFFFFFFF
 # Each search reads all profiles, so a larger corpus takes more seeds at a time.
@@ -60,8 +61,13 @@ _TERM_SHARDS = 256
 _ANSWERS_PER_MERGE = 8
 # Once no more than this share of the stored profiles is unused, those are stored on their own, unless all are few.
 _LEFT_SHARE, _LEAST_SET_APART = 1 / 4, 50_000
-# A row is either a document or, without an id, some terms with the number of a batch's documents that have each.
-_ENCODED = "doc_id long, tokens int, bytes int, words long, ids binary, shard long, terms binary, documents binary"
+_TALLIED_BYTES_PER_TASK = 64 * MEGABYTE
+_ROW_GROUP_BYTES = 8 * MEGABYTE
+# A row is either a document or, without an id, the tally of a batch of documents.
+_ENCODED = (
+    "doc_id long, tokens int, bytes int, ids binary, doc_ids binary, words long, steps binary, long_steps binary, "
+    "counts array<struct<shard long, terms binary, documents binary>>"
+)
 _PROFILES = "doc_id long, terms binary, weights binary"
 _HITS = "seed long, hits binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -84,7 +90,8 @@ class _Statistics:
 class _Index:
     """The inverted index of some documents, from entries that have a term's number above its posting.
 
-    A frequent term has a row of weights, which is quicker to add up.
+    A frequent term has a row of weights, which is quicker to add up. The postings of any other are fetched in chunks,
+    the last of which is filled up with weights of zero.
     """
 
     def __init__(self, docs: np.ndarray, entries: np.ndarray):
@@ -94,37 +101,38 @@ class _Index:
         self._complements = _LOW_HALF - docs
         self._terms = halves[1::2][postings.offsets[:-1]]
         # The last term has no postings, and stands for all that the documents lack.
-        self._sizes = np.append(postings.lengths, 0)
-        self._is_frequent = self._sizes > max(_DENSE_SHARE * len(docs), _LEAST_DENSE)
-        rare = postings.values[np.repeat(~self._is_frequent, self._sizes)]
-        self._sizes[self._is_frequent] = 0
-        self._postings = pack(rare, offsets_of(self._sizes))
-        self._dense = {term: np.zeros(len(docs), np.uint16) for term in np.flatnonzero(self._is_frequent).tolist()}
-        for term, weights in self._dense.items():
+        sizes = np.append(postings.lengths, 0)
+        self._is_frequent = sizes > max(_DENSE_SHARE * len(docs), _LEAST_DENSE)
+        self._chunks = _in_chunks(postings, np.where(self._is_frequent, 0, sizes))
+        self._dense, frequent = {}, np.flatnonzero(self._is_frequent).tolist()
+        for term, weights in zip(frequent, np.zeros((len(frequent), len(docs)), np.uint16)):
             weights[postings[term] >> 16] = postings[term] & _LOW_QUARTER
-        self._greatest = {term: int(weights.max()) for term, weights in self._dense.items()}
+            self._dense[term] = weights, int(weights.max())
 
-    def hits(self, queries: Ragged, least_scores: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray]]:
+    def hits(self, queries: Ragged, least_scores: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, Ragged]]:
         """The numbers of queries, each with hits of at least its score, among which are the best `depth` such hits."""
         places = np.full(self._terms.max(initial=0) + 2, len(self._terms), np.int32)
         places[self._terms] = np.arange(len(self._terms))
-        terms = Ragged(places.take(queries.values, mode="clip"), queries.offsets)
-        frequent, rare = terms.where(self._is_frequent[terms.values]), terms.where((self._sizes > 0)[terms.values])
-        counts, lengths = rare.sums(self._sizes[rare.values]), rare.lengths
+        terms, sizes = Ragged(places.take(queries.values, mode="clip"), queries.offsets), self._chunks.lengths
+        frequent, rare = terms.where(self._is_frequent[terms.values]), terms.where((sizes > 0)[terms.values])
+        starts, sizes, lengths = self._chunks.offsets[rare.values], sizes[rare.values], rare.lengths
+        counts = rare.sums(sizes) * _POSTINGS_PER_CHUNK
 
         def postings_of(numbers: np.ndarray) -> Ragged:
-            own = self._postings.take(rare.values[ranges(rare.offsets[numbers], lengths[numbers])])
-            return Ragged(np.frombuffer(own.buffers()[2], "<u4", counts[numbers].sum()), offsets_of(counts[numbers]))
+            own = ranges(rare.offsets[numbers], lengths[numbers])
+            chunks = self._chunks.values.take(ranges(starts[own], sizes[own]), axis=0)
+            return Ragged(chunks.ravel(), offsets_of(counts[numbers]))
 
         is_broad = (frequent.lengths > 0) | (counts > _FEW_POSTINGS)
         narrow, broad = np.flatnonzero(~is_broad & (counts > 0)), np.flatnonzero(is_broad)
+        narrow = narrow[np.argsort(counts[narrow])]
         table, step = np.zeros(_SCORES_PER_STEP, np.uint32), _SCORES_PER_STEP // len(self._complements)
         for numbers in (narrow[at : at + step] for at in range(0, len(narrow), step)):
-            hits = self._narrow_hits(postings_of(numbers), least_scores[numbers], table)
-            yield from compress(zip(numbers.tolist(), hits), hits.lengths.tolist())
-        for numbers in Ragged(broad, run_offsets(np.cumsum(counts[broad]) // _POSTINGS_PER_STEP)):
-            for number, own in zip(numbers.tolist(), postings_of(numbers)):
-                yield number, self._broad_hits(frequent[number], own, int(least_scores[number]), depth)
+            yield numbers, self._narrow_hits(postings_of(numbers), least_scores[numbers], table)
+        step = _SCANNED_SCORES // len(self._complements)
+        for numbers in (broad[at : at + step] for at in range(0, len(broad), step)):
+            dense = [frequent[number].tolist() for number in numbers.tolist()]
+            yield numbers, self._broad_hits(dense, postings_of(numbers), least_scores[numbers], depth)
 
     def _narrow_hits(self, postings: Ragged, least_scores: np.ndarray, table: np.ndarray) -> Ragged:
         """Score many queries at once, at a cost that follows their postings rather than the documents.
@@ -135,7 +143,7 @@ class _Index:
         cells = np.repeat(np.arange(len(postings)) * len(self._complements), lengths) + places
         np.add.at(table, cells, postings.values & _LOW_QUARTER)
         scores = table.take(cells)
-        (found,) = (scores >= np.repeat(least_scores.astype(np.uint32), lengths)).nonzero()
+        (found,) = (scores >= np.repeat(least_scores, lengths)).nonzero()
         # Of the postings that share a cell, the one that is written there last stands for all.
         chosen, marks = cells.take(found), found.astype(np.uint32)
         table[chosen] = marks
@@ -143,27 +151,36 @@ class _Index:
         table[cells] = 0
         return Ragged(self._as_hits(places.take(found), scores.take(found)), found.searchsorted(postings.offsets))
 
-    def _broad_hits(self, frequent: np.ndarray, postings: np.ndarray, least_score: int, depth: int) -> np.ndarray:
-        scores = self._dense_scores(frequent.tolist())
-        np.add.at(scores, postings >> 16, postings & _LOW_QUARTER)
-        if least_score == 1 and (rows := len(scores) // (4 * depth)):
+    def _broad_hits(self, frequent: list[list[int]], postings: Ragged, least_scores: np.ndarray, depth: int) -> Ragged:
+        """Score every document for a few queries."""
+        docs = len(self._complements)
+        scores = np.empty((len(postings), docs), np.uint32)
+        places, weights = postings.values >> 16, postings.values & _LOW_QUARTER
+        for own, terms, (start, end) in zip(scores, frequent, pairwise(postings.offsets.tolist())):
+            self._sum_dense(own, terms)
+            np.add.at(own, places[start:end], weights[start:end])
+        if least_scores.min() == 1 and (rows := docs // (4 * depth)):
             # Each column's greatest score is another document's, so `depth` documents reach this bound.
-            greatest = scores[: rows * 4 * depth].reshape(rows, -1).max(axis=0)
-            greatest.partition(-depth)
-            least_score = max(int(greatest[-depth]), 1)
-        (found,) = (scores >= least_score).nonzero()
-        return self._as_hits(found, scores[found])
-
-    def _dense_scores(self, terms: list[int]) -> np.ndarray:
+            greatest = scores[:, : rows * 4 * depth].reshape(len(scores), rows, -1).max(axis=1)
+            greatest.sort()
+            least_scores = np.maximum(least_scores, greatest[:, -depth])
+        found = np.flatnonzero(scores >= least_scores[:, None])
+        offsets = found.searchsorted(np.arange(len(scores) + 1) * docs)
+        return Ragged(self._as_hits(found % docs, scores.take(found)), offsets)
+
+    def _sum_dense(self, scores: np.ndarray, terms: list[int]) -> None:
         """Add up rows of weights, in 16 bits for as long as they cannot overflow, which is several times quicker."""
-        subtotals, full, bound = np.zeros(len(self._complements), np.uint16), [], 0
-        for term in terms:
-            if bound + self._greatest[term] > _LOW_QUARTER:
-                full.append(subtotals)
-                subtotals, bound = np.zeros_like(subtotals), 0
-            subtotals += self._dense[term]
-            bound += self._greatest[term]
-        return reduce(iadd, full, subtotals.astype(np.uint32))
+        subtotals, room = [], 0
+        for weights, greatest in map(self._dense.get, terms):
+            if greatest > room:
+                subtotals.append(weights.copy())
+                room = _LOW_QUARTER
+            else:
+                subtotals[-1] += weights
+            room -= greatest
+        scores[:] = subtotals.pop() if subtotals else 0
+        for subtotal in subtotals:
+            scores += subtotal
 
     def _as_hits(self, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.minimum(scores, _LOW_HALF >> 1, dtype=np.int64) << 32 | self._complements.take(places)
@@ -261,11 +278,10 @@ def pack_documents(
     sizes = encoded.select("doc_id", "tokens", "bytes").toArrow().sort_by("doc_id")
     ids = spark.sparkContext.broadcast(sizes["doc_id"].to_numpy())
     layout = _Layout(sizes["tokens"].to_numpy(), sizes["bytes"].to_numpy(), sequence_tokens, shard_bytes)
-    with scratch_scope(spark):
-        statistics = spark.sparkContext.broadcast(_corpus_statistics(rows))
-        profiles = store(texts.mapInArrow(lambda batches: _profiles(batches, statistics.value), _PROFILES))
-        statistics.destroy()
-        _lay_out(layout, profiles, ids, query_terms)
+    text_bytes = pc.sum(sizes["bytes"], min_count=0).as_py()
+    parts = max(shard_count(text_bytes, _TALLIED_BYTES_PER_TASK), 2 * spark.sparkContext.defaultParallelism)
+    tallies = rows.where(F.col("words").isNotNull()).coalesce(parts)
+    _lay_out(layout, _all_profiles(tallies, len(sizes), parts), ids, query_terms)
     places = spark.sparkContext.broadcast(layout.places)
 
     def place_of(doc_ids: pa.Array) -> pa.Array:
@@ -296,36 +312,58 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SE
     return sequences.select("sequence_id", *places, "n_tokens", padded.alias("ids"))
 
 
-def _tally(texts: Texts) -> tuple[np.ndarray, Ragged, np.ndarray]:
-    """The hashes of the texts' distinct words, the places among them of each text's own, and how often it has each."""
-    words = hashed_words(texts, ALPHANUMERIC)
-    places, vocabulary = pd.factorize(words.values.view(np.int64), size_hint=len(words.values) // 8)
-    # All occurrences of a word in a text are counted at the one whose position is written last, which spares a sort.
-    written, positions = np.empty(len(vocabulary), np.intp), np.arange(len(places))
-    for own, at in zip(Ragged(places, words.offsets), Ragged(positions, words.offsets)):
-        written[own] = at
-        at[:] = written[own]
-    counts = np.bincount(positions)
-    counted = np.flatnonzero(counts > 0)
-    return vocabulary, Ragged(places[counted], np.searchsorted(counted, words.offsets)), counts[counted]
+def _tally(doc_ids: np.ndarray, words: Words) -> pa.Table:
+    """One row with the terms of some documents. No term spans two words, so only the words' forms are read.
+
+    `counts` lists the hashes of the terms in ascending order, and how many documents have each. An occurrence is a
+    cell in a table of documents by terms, and is kept as the step from the cell before: a repeat is a step of zero.
+    """
+    of_forms = hashed_words(words.forms, ALPHANUMERIC)
+    terms, numbers = np.unique(of_forms.values, return_inverse=True)
+    own = words.joined(pack(numbers.astype(np.int32), of_forms.offsets), np.int32)
+    own = Ragged(own.values.copy(), own.offsets)
+    for row in own:
+        row.sort()
+    steps = np.diff(np.repeat(np.arange(len(own)) * len(terms), own.lengths) + own.values, prepend=-1)
+    documents = np.bincount(own.values, steps > 0).astype(np.uint32)
+    counts = deal(terms, _TERM_SHARDS, terms=terms, documents=documents).to_struct_array()
+    return pa.table(
+        {
+            "doc_ids": [doc_ids.tobytes()],
+            "words": [len(steps)],
+            "steps": [np.minimum(steps, _LOW_QUARTER).astype(np.uint16).tobytes()],
+            "long_steps": [steps[steps >= _LOW_QUARTER].tobytes()],
+            "counts": pa.ListArray.from_arrays([0, len(counts)], counts),
+        }
+    )
+
+
+def _read_tally(tally: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Ragged, np.ndarray]:
+    """The ids of the documents, the terms, the places among them of each document's own, and how often it has each."""
+    doc_ids, terms = unpack(tally["doc_ids"], np.int64).values, unpack(tally["terms"].flatten(), np.int64).values
+    steps = unpack(tally["steps"], np.uint16).values
+    firsts = np.flatnonzero(steps > 0)
+    moves = steps.take(firsts).astype(np.int64)
+    moves[moves == _LOW_QUARTER] = unpack(tally["long_steps"], np.int64).values
+    cells, row_starts = moves.cumsum() - 1, np.arange(len(doc_ids) + 1) * len(terms)
+    offsets = cells.searchsorted(row_starts)
+    own = Ragged(cells - np.repeat(row_starts[:-1], np.diff(offsets)), offsets)
+    return doc_ids, terms, own, np.diff(firsts, append=len(steps))
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
-    """Each document's sizes and ids, and after each batch the counts of its terms."""
+    """Each document's sizes and ids, and after each batch its tally."""
     for batch in filter(len, batches):
-        texts = batch["text"]
-        ids = encoder.encode(texts)
-        vocabulary, own, counts = _tally(texts)
+        texts, words = batch["text"], Words(batch["text"])
+        ids = encoder.encode(texts, words)
         docs = {
             "doc_id": batch["doc_id"],
             "tokens": ids.lengths.astype(np.int32),
             "bytes": pc.binary_length(texts).cast(pa.int32()),
-            "words": own.sums(counts),
             "ids": pack(ids.values, ids.offsets),
         }
-        documents = np.bincount(own.values).astype(np.uint32)
-        terms = deal(vocabulary.view(np.uint64), _TERM_SHARDS, terms=vocabulary, documents=documents)
-        yield from pa.concat_tables([pa.table(docs), pa.table(terms)], promote_options="default").to_batches()
+        tally = _tally(batch["doc_id"].to_numpy(), words)
+        yield from pa.concat_tables([pa.table(docs), tally], promote_options="default").to_batches()
 
 
 def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,32 +377,43 @@ def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"term": terms, "documents": documents.astype(np.float32)}).filter(documents > 1)
 
 
-def _corpus_statistics(encoded: DataFrame) -> _Statistics:
-    counts = encoded.where(F.col("shard").isNotNull()).select("shard", "terms", "documents").repartition("shard")
-    shared = store(counts.mapInArrow(_shared_terms, "term long, documents float")).toArrow().sort_by("term")
-    documents, words = encoded.agg(F.count("doc_id"), F.sum("words")).first()
-    mean_words = (words or 1) / max(documents, 1)
+def _corpus_statistics(tallies: DataFrame, documents: int, tasks: int) -> _Statistics:
+    counts = spread(tallies.select(F.inline("counts")), "shard", min(tasks, _TERM_SHARDS))
+    with scratch_scope(tallies.sparkSession):
+        shared = store(counts.mapInArrow(_shared_terms, "term long, documents float")).toArrow().sort_by("term")
+    mean_words = (tallies.agg(F.sum("words")).first()[0] or 1) / max(documents, 1)
     return _Statistics(shared["term"].to_numpy(), shared["documents"].to_numpy(), documents, mean_words)
 
 
-def _weighted_terms(texts: Texts, statistics: _Statistics) -> tuple[Ragged, np.ndarray]:
-    """The numbers of the distinct terms that each text shares with any other, and their BM25 weights."""
-    vocabulary, own, counts = _tally(texts)
-    order, known = np.argsort(vocabulary), np.empty(len(vocabulary), np.int32)
-    known[order] = find(statistics.terms, vocabulary[order])
-    numbers, words = known[own.values], own.sums(counts)
-    terms, counts = Ragged(numbers, own.offsets).where(numbers >= 0), counts[numbers >= 0]
-    damping = np.repeat(_K1 * (1 - _B + _B * words / statistics.mean_words), terms.lengths)
-    weights = statistics.idf[terms.values] * counts * (_K1 + 1) / (counts + damping)
-    return terms, np.ceil(weights * _WEIGHT_UNITS).astype(np.uint16)
-
-
 def _profiles(batches: Iterator[pa.RecordBatch], statistics: _Statistics) -> Iterator[pa.RecordBatch]:
-    """The terms that each document shares with any other, with their weights."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], MEGABYTE)):
-        terms, weights = _weighted_terms(part["text"], statistics)
+    """The numbers of the distinct terms that each tallied document shares with any other, and their BM25 weights."""
+    for doc_ids, hashes, own, counts in (_read_tally(rows.slice(at, 1)) for rows in batches for at in range(len(rows))):
+        numbers, words = find(statistics.terms, hashes).astype(np.int32).take(own.values), own.sums(counts)
+        terms, counts = Ragged(numbers, own.offsets).where(numbers >= 0), counts[numbers >= 0]
+        damping = np.repeat(_K1 * (1 - _B + _B * words / statistics.mean_words), terms.lengths)
+        weights = statistics.idf.take(terms.values) * counts * (_K1 + 1) / (counts + damping)
+        weights = np.ceil(weights * _WEIGHT_UNITS).astype(np.uint16)
         profile = {"terms": pack(terms.values, terms.offsets), "weights": pack(weights, terms.offsets)}
-        yield pa.record_batch({"doc_id": part["doc_id"], **profile})
+        yield pa.record_batch({"doc_id": doc_ids, **profile})
+
+
+@contextmanager
+def _stored_profiles(profiles: DataFrame) -> Iterator[DataFrame]:
+    """Keep profiles for as long as the block lasts. They hardly compress, and every search reads them."""
+    root = Folder(profiles.sparkSession, shared_root(profiles.sparkSession))
+    with root.temporary("profiles") as name:
+        path = f"{root.path}/{name}/rows"
+        profiles.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="none")
+        yield profiles.sparkSession.read.schema(_PROFILES).parquet(path)
+
+
+@contextmanager
+def _all_profiles(tallies: DataFrame, documents: int, tasks: int) -> Iterator[DataFrame]:
+    statistics = tallies.sparkSession.sparkContext.broadcast(_corpus_statistics(tallies, documents, tasks))
+    rows = tallies.select("doc_ids", "steps", "long_steps", "counts.terms")
+    with _stored_profiles(rows.mapInArrow(lambda batches: _profiles(batches, statistics.value), _PROFILES)) as stored:
+        statistics.destroy()
+        yield stored
 
 
 def _per_core(rows: DataFrame) -> DataFrame:
@@ -372,30 +421,34 @@ def _per_core(rows: DataFrame) -> DataFrame:
     return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _unused_profiles(profiles: DataFrame, ids: Broadcast, unused: np.ndarray) -> DataFrame:
+@contextmanager
+def _unused_profiles(profiles: DataFrame, ids: Broadcast, unused: np.ndarray) -> Iterator[DataFrame]:
     wanted = profiles.sparkSession.sparkContext.broadcast(unused)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(wanted.value[np.searchsorted(ids.value, batch["doc_id"].to_numpy())])
 
-    left = store(_per_core(profiles).mapInArrow(kept, _PROFILES))
-    wanted.destroy()
-    return left
+    with _stored_profiles(_per_core(profiles).mapInArrow(kept, _PROFILES)) as left:
+        wanted.destroy()
+        yield left
 
 
-def _lay_out(layout: _Layout, profiles: DataFrame, ids: Broadcast, query_terms: int) -> None:
+def _lay_out(layout: _Layout, source: AbstractContextManager[DataFrame], ids: Broadcast, query_terms: int) -> None:
     """Search for the first unused documents until none is left. Where seeds vie for hits, fewer search deeper."""
     hits_per_search = min(max(_HITS_PER_DOCUMENT * len(layout.unused), _LEAST_HITS), _MOST_HITS)
     least_depth, stored = _FIRST_DEPTH, len(layout.unused)
-    while len(seeds := np.flatnonzero(layout.unused)[: max(hits_per_search // least_depth, 1)]):
-        if (left := np.count_nonzero(layout.unused)) <= _LEFT_SHARE * stored and stored > _LEAST_SET_APART:
-            profiles, stored = _unused_profiles(profiles, ids, layout.unused), left
-        depth = max(least_depth, hits_per_search // len(seeds))
-        queries, is_shortened = _queries(profiles, ids.value[seeds], layout.needs_all_terms[seeds], query_terms)
-        hits = _search(profiles, ids, layout.unused, seeds, queries, depth)
-        was_enough = layout.extend(hits, depth, set(seeds[is_shortened].tolist()))
-        least_depth = max(least_depth // 2, _FIRST_DEPTH) if was_enough else 4 * depth
+    with ExitStack() as held:
+        profiles = held.enter_context(source)
+        while len(seeds := np.flatnonzero(layout.unused)[: max(hits_per_search // least_depth, 1)]):
+            if (left := np.count_nonzero(layout.unused)) <= _LEFT_SHARE * stored and stored > _LEAST_SET_APART:
+                with held.pop_all():
+                    profiles, stored = held.enter_context(_unused_profiles(profiles, ids, layout.unused)), left
+            depth = max(least_depth, hits_per_search // len(seeds))
+            queries, is_shortened = _queries(profiles, ids.value[seeds], layout.needs_all_terms[seeds], query_terms)
+            hits = _search(profiles, ids, layout.unused, seeds, queries, depth)
+            was_enough = layout.extend(hits, depth, set(seeds[is_shortened].tolist()))
+            least_depth = max(least_depth // 2, _FIRST_DEPTH) if was_enough else 4 * depth
 
 
 def _queries(
@@ -428,6 +481,7 @@ def _search(
     """The best `depth` hits of each seed among all unused documents.
 
     Every task answers every seed, so there is one for each core, which goes through its documents an index at a time.
+    Seeds with equal queries share one answer.
     """
     asked = profiles.sparkSession.sparkContext.broadcast((unused, seeds, queries))
 
@@ -435,12 +489,14 @@ def _search(
         # A reused worker still holds the buffers that Arrow freed in its earlier tasks.
         pa.default_memory_pool().release_unused()
         unused, seeds, queries = asked.value
-        best = _best_hits(_indexes(batches, ids.value, unused), queries, depth)
-        return _hit_rows(dict(zip(seeds.tolist(), best)))
+        distinct, places = distinct_rows(pack(queries.values, queries.offsets))
+        best = _best_hits(_indexes(batches, ids.value, unused), unpack(distinct, np.int32), depth)
+        return _hit_rows({seed: best[place] for seed, place in zip(seeds.tolist(), places.tolist())})
 
     answers = _per_core(profiles).mapInArrow(answer, _HITS).repartition("seed")
     hits = _per_core(answers).mapInArrow(lambda batches: _hit_rows(_merged(batches, depth)), _HITS)
-    merged = _merged(store(hits).toArrow().to_batches(), depth)
+    with scratch_scope(profiles.sparkSession):
+        merged = _merged(store(hits).toArrow().to_batches(), depth)
     asked.destroy()
     return merged
 
@@ -471,18 +527,33 @@ def _indexes(batches: Iterator[pa.RecordBatch], ids: np.ndarray, unused: np.ndar
         yield drained()
 
 
+def _in_chunks(postings: Ragged, sizes: np.ndarray) -> Ragged:
+    """The first `sizes` postings of each term, as whole chunks."""
+    offsets = offsets_of(-(-sizes // _POSTINGS_PER_CHUNK))
+    chunks = np.zeros((offsets[-1], _POSTINGS_PER_CHUNK), np.uint32)
+    for terms in starmap(slice, pairwise(run_offsets(offsets[:-1] // _CHUNKS_PER_STEP))):
+        own = postings.values[ranges(postings.offsets[terms], sizes[terms])]
+        chunks.ravel()[ranges(offsets[terms] * _POSTINGS_PER_CHUNK, sizes[terms])] = own
+    return Ragged(chunks, offsets)
+
+
 def _best_hits(indexes: Iterator[_Index], queries: Ragged, depth: int) -> list[np.ndarray]:
     """The best `depth` hits of each query in all the indexes."""
-    found, least_scores = [np.empty(0, np.int64)] * len(queries), np.ones(len(queries), np.int64)
+    # A query's least hit comes first, and is zero while it has fewer than `depth`.
+    best = np.zeros((len(queries), depth), np.int64)
     for index in indexes:
-        for number, hits in index.hits(queries, least_scores, depth):
-            found[number] = hits = np.concatenate([found[number], hits])
-            if 2 * len(hits) >= 3 * depth:
-                hits.partition(-depth)
-                found[number], least_scores[number] = hits[-depth:].copy(), hits[-depth] >> 32
+        for numbers, hits in index.hits(queries, np.maximum(best[:, 0] >> 32, 1).astype(np.uint32), depth):
+            lengths = hits.lengths
+            if most := lengths.max():
+                merged = np.zeros((len(numbers), most + depth), np.int64)
+                merged[np.arange(most + depth) < lengths[:, None]] = hits.values
+                merged[:, most:] = best[numbers]
+                merged.partition(most)
+                best[numbers] = merged[:, most:]
         # Otherwise this index would stay in memory while the next is built.
         del index
-    return [_best(hits, depth) for hits in found]
+    best.sort()
+    return [hits[:count] for hits, count in zip(best[:, ::-1], np.count_nonzero(best, axis=1).tolist())]
 
 
 def _best(hits: np.ndarray, depth: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -27,6 +28,8 @@ BOUNDARY = b"\xff"
 
 _LONG_WORD_BYTES = 40
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_KEY_BYTES, _TAIL_FACTOR = 16, 0x9E3779B97F4A7C15
+_KEY_MASKS = np.array([(_LOW_BYTES[min(count, 8)], _LOW_BYTES[max(count - 8, 0)]) for count in range(_KEY_BYTES)])
 
 
 def slices(texts: Texts, size: int) -> Iterator[slice]:
@@ -57,6 +60,28 @@ def hashed_rows(rows: Texts) -> np.ndarray:
     return _hashed_spans(content.values.tobytes() + b" " * 8, content.offsets[:-1], content.lengths)
 
 
+def distinct_rows(rows: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct rows and the place of each row among them: `dictionary_encode`, but quicker for short rows."""
+    content = unpack(rows, np.uint8)
+    data, lengths = content.values.tobytes() + b" " * _KEY_BYTES, content.lengths
+    # Two numbers tell rows apart exactly: the bytes and length of a short row, or the number of a long one.
+    keys = np.ndarray((len(content.values) + 1,), f"V{_KEY_BYTES}", data, strides=(1,))[content.offsets[:-1]]
+    keys = keys.view("<u8").reshape(-1, 2)
+    keys &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
+    heads, tails = keys[:, 0], keys[:, 1] << 8 | lengths.view(np.uint64)
+    long = np.flatnonzero(lengths >= _KEY_BYTES)
+    heads[long], tails[long] = rows.take(long).dictionary_encode().indices.to_numpy(), _KEY_BYTES
+    hashes = (tails * _TAIL_FACTOR + heads) * 0xBF58476D1CE4E5B9
+    places, distinct = pd.factorize(hashes.view(np.int64), size_hint=len(rows) // 4)
+    examples = np.empty(len(distinct), np.intp)
+    examples[places] = np.arange(len(rows))
+    # Equal hashes with equal tails have equal heads, so this finds any collision.
+    if np.array_equal(tails.take(examples).take(places), tails):
+        return rows.take(examples), places
+    encoded = rows.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
 def _hashed_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     eights = _eight_bytes(data, "<u8")
     hashes = mix((eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * 0xD6E8FEB86659FD93)

@@ -13,10 +13,11 @@ from unicodedata import is_normalized
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from tokenizers import Tokenizer
 
 from viewledger.llm.arrays import Ragged, pack, scaled, unpack
-from viewledger.llm.text import Texts, byte_class, decoded, hashed_rows
+from viewledger.llm.text import Texts, byte_class, decoded, distinct_rows, hashed_rows
 
 # The steps of a tokenizer that drops white space and never joins a letter with the punctuation after it.
 _WORD_NORMALIZERS = [
@@ -33,6 +34,7 @@ _WORD_SPLITTERS = [
 # ASCII punctuation, without the signs that special tokens are written with.
 _STOPS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 _SPACE, _LETTER, _STOP = map(byte_class, (rb"[ \n]", rb"[A-Za-z]", f"[{re.escape(_STOPS)}]".encode()))
+_KINDS = bytes(space + 2 * letter + 3 * stop for space, letter, stop in zip(_SPACE, _LETTER, _STOP))
 _SLOTS_PER_WORD = 8
 _LONGEST_WORD_BYTES = 48
 _ID = attrgetter("id")
@@ -117,6 +119,21 @@ class _Memory:
         self._ids = pa.concat_arrays([self._ids[:held], ids.take(kept)])
 
 
+class Words:
+    """Texts cut before spaces and between a letter and a stop: the words' `forms`, and each text's `places` in them."""
+
+    def __init__(self, texts: Texts):
+        content = unpack(texts, np.uint8)
+        cuts = _word_cuts(content)
+        distinct, places = distinct_rows(pack(content.values, cuts))
+        self.forms, self.places = _plain_forms(distinct), Ragged(places, np.searchsorted(cuts, content.offsets))
+
+    def joined(self, of_forms: pa.Array, dtype: DTypeLike) -> Ragged:
+        """For each text the values of its words end to end, given those of each form packed."""
+        by_word = unpack(of_forms.cast(pa.large_binary()).take(self.places.values), dtype)
+        return Ragged(by_word.values, by_word.offsets[self.places.offsets])
+
+
 class Encoder:
     """Encodes texts without special tokens and appends `end_id` to each. Broadcast it, so that workers keep it.
 
@@ -153,23 +170,17 @@ class Encoder:
     def _memory(self) -> _Memory:
         return _Memory(_WordEncoder(self._tokenizer, self.dtype), self._remembered_words)
 
-    def encode(self, texts: Texts) -> Ragged:
-        """The ids of each text. A null text is empty, and so is only the end id."""
-        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+    def encode(self, texts: Texts, words: Words | None = None) -> Ragged:
+        """The ids of each text. A null text is empty, and so is only the end id. Pass their `words` if at hand."""
+        ids = self._encode_by_word(words or Words(texts)) if self._by_word else self._encode_whole(texts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(len(ids) + 1))
 
     def _encode_whole(self, texts: Texts) -> Ragged:
         encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded(texts))
         return unpack(pa.array([array(self.dtype.char, ids).tobytes() for ids in encoded], pa.binary()), self.dtype)
 
-    def _encode_by_word(self, texts: Texts) -> Ragged:
-        content = unpack(texts, np.uint8)
-        cuts = _word_cuts(content)
-        words = pack(content.values, cuts).dictionary_encode()
-        forms = _plain_forms(words.dictionary).dictionary_encode()
-        ids = self._memory.ids(forms.dictionary).cast(pa.large_binary())
-        by_word = unpack(ids.take(forms.indices).take(words.indices), self.dtype)
-        return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, content.offsets)])
+    def _encode_by_word(self, words: Words) -> Ragged:
+        return words.joined(self._memory.ids(words.forms), self.dtype)
 
 
 def _plain_forms(words: pa.Array) -> pa.Array:
@@ -180,9 +191,8 @@ def _plain_forms(words: pa.Array) -> pa.Array:
 
 def _word_cuts(content: Ragged) -> np.ndarray:
     """Where texts can be cut without changing their ids: before a space, and between a letter and a stop."""
-    data = content.values.tobytes() + b" "
-    space, letter, stop = (np.frombuffer(data.translate(table), bool) for table in (_SPACE, _LETTER, _STOP))
-    cut = space.copy()
+    kinds = np.frombuffer((content.values.tobytes() + b" ").translate(_KINDS), np.uint8)
+    cut, letter, stop = kinds == 1, kinds == 2, kinds == 3
     cut[1:] |= letter[:-1] & stop[1:]
     cut[content.offsets] = True
     return np.flatnonzero(cut)
